@@ -23,19 +23,22 @@ def _checksum(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def _framed(text: Column, before_checksum: str, after_checksum: str) -> Column:
+    marker = [F.lit(f',{before_checksum}"'), _checksum(text), F.lit(f'"{after_checksum}]')]
+    return F.concat(F.lit("["), F.try_validate_utf8(text), *marker)
+
+
 def is_json(text: Column) -> Column:
-    """Whether the text is one valid JSON value of any shape. Never null."""
-    framed = F.concat(F.lit("["), text, F.lit(","), _checksum(text), F.lit("]"))
-    rest = F.slice(F.from_json(framed, "array<string>", _STRICT), 2, 2)
-    return rest.eqNullSafe(F.array(_checksum(text)))
+    """Whether the text is valid UTF-8 and one JSON value of any shape. Never null."""
+    values = F.from_json(_framed(text, "", ""), "array<string>", _STRICT)
+    return F.get(values, 1).eqNullSafe(_checksum(text))
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """A struct with the named top-level fields as text; null unless the text is one valid JSON object."""
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{names[0]}":'), _checksum(text), F.lit("}]"))
+    """A struct with the named top-level fields as text; null unless the text is one UTF-8 JSON object."""
     fields = ", ".join(f"`{name}`: string" for name in names)
     return evaluated_once(
-        F.from_json(framed, f"array<struct<{fields}>>", _STRICT),
+        F.from_json(_framed(text, f'{{"{names[0]}":', "}"), f"array<struct<{fields}>>", _STRICT),
         lambda values: F.when(F.get(values, 1)[names[0]] == _checksum(text), F.get(values, 0)),
     )
 
@@ -53,19 +56,20 @@ def field_types(text: Column) -> Column:
     """
     tagged = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), "map<string, string>")
 
-    def describe(fields: Column) -> Column:
-        names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field_name"),
-                evaluated_once(F.element_at(values, F.array_position(names, name).cast("int")), _type_of).alias(
-                    "json_type"
-                ),
-            ),
-        )
-
-    return evaluated_once(tagged, describe)
+    described = F.transform(
+        F.reverse(F.map_entries(tagged)),
+        lambda field: F.struct(
+            F.substr(field["key"], F.lit(2)).alias("field_name"), _type_of(field["value"]).alias("json_type")
+        ),
+    )
+    return evaluated_once(described, _first_of_each_name)
+
+
+def _first_of_each_name(fields: Column) -> Column:
+    return evaluated_once(
+        fields["field_name"],
+        lambda names: F.filter(fields, lambda field, index: F.array_position(names, field["field_name"]) == index + 1),
+    )
 
 
 def _type_of(tagged_value: Column) -> Column:

@@ -21,11 +21,6 @@ def on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def utf8_text(payload: Column) -> Column:
-    """Decode bytes as UTF-8; null if they are not valid."""
-    return F.try_validate_utf8(payload.cast("string"))
-
-
 def first_reason(checks: dict[str, Column]) -> Column:
     """The name of the first check that holds, null if none does."""
     return F.coalesce(*[F.when(applies, F.lit(reason)) for reason, applies in checks.items()])

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import integer_field, object_fields
-from shoplake.functions.parsing import from_epoch_seconds, read_iso_timestamp
-from shoplake.functions.text import first_reason, utf8_text
+from shoplake.functions.json_text import evaluated_once, integer_field, object_fields
+from shoplake.functions.parsing import from_epoch_seconds, read_integer, read_iso_timestamp
+from shoplake.functions.text import first_reason
 from shoplake.functions.times import ISO_TIMESTAMP_FORMAT
 from shoplake.schemas import CLICK_FIELDS, TEXT_LIMIT
 
@@ -17,11 +17,11 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     epoch seconds, and null if unreadable. A payload that is not a UTF-8 JSON object gives five nulls.
     `is_object` and `has_timestamp` tell these cases apart.
     """
-    text = utf8_text(F.col("payload"))
+    text = F.col("payload").cast("string")
 
     def typed(fields: Column) -> Column:
-        has_timestamp = fields["timestamp"].isNotNull()
-        as_epoch = F.when(has_timestamp, from_epoch_seconds(integer_field(text, "timestamp")))
+        is_digits = read_integer(fields["timestamp"], "bigint").isNotNull()
+        as_epoch = F.when(is_digits, evaluated_once(integer_field(text, "timestamp"), from_epoch_seconds))
         return F.struct(
             fields["eventid"].alias("eventid"),
             fields["userid"].alias("userid"),
@@ -29,7 +29,7 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
             F.coalesce(read_iso_timestamp(fields["timestamp"]), as_epoch).alias("event_timestamp"),
             fields["action"].alias("action"),
             fields.isNotNull().alias("is_object"),
-            has_timestamp.alias("has_timestamp"),
+            fields["timestamp"].isNotNull().alias("has_timestamp"),
         )
 
     # Filters cannot be pushed below a generator, so they do not parse the payload again.

@@ -8,10 +8,14 @@ only decide how the work is spread; the results are exact wherever they fall.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import groupby
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoplake.functions.times import micros, micros_between
 from shoplake.session import shuffle_partitions
@@ -22,49 +26,56 @@ PROBES_PER_RANGE = 8
 
 
 class _Ranges:
-    """Cuts rows, sorted by `columns`, into ranges. Each range but the first starts with a cut row.
+    """Cuts the rows of each large key, sorted by `order`, into ranges that start with a cut row.
 
-    The number of cut points follows the number of shuffle partitions, not the size of the data.
+    A random probe of the rows finds the large keys and their cuts. Its size follows the number of shuffle
+    partitions, not the size of the data.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         types = dict(rows.dtypes)
-        self._parts = {name: self._lossless_in_json(name, types[name]) for name in columns}
-        self.position = F.struct(*[part.alias(name) for name, part in self._parts.items()])
+        self._rows, self._keys = rows, keys
+        self._position = F.struct(*[_lossless_in_json(name, types[name]).alias(name) for name in (*keys, *order)])
+        positions = rows.select(self._position.alias("position"))
+        self._list_type = ArrayType(positions.schema["position"].dataType)
 
-        probes = shuffle_partitions(rows.sparkSession) * RANGES_PER_TASK * PROBES_PER_RANGE
-        probed = rows.select(self.position.alias("position")).sample(min(1.0, probes / (rows.count() or 1)), 0)
+        wanted = shuffle_partitions(rows.sparkSession) * RANGES_PER_TASK * PROBES_PER_RANGE
         in_order = F.sort_array(F.collect_set("position"))
-        cuts = probed.agg(F.filter(in_order, lambda _, index: (index + 1) % PROBES_PER_RANGE == 0).alias("cuts"))
-        text, self._cut_count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-        self._cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
-
-    @staticmethod
-    def _lossless_in_json(name: str, data_type: str) -> Column:
-        if data_type == "timestamp":
-            return F.unix_micros(name)
-        return F.col(name).cast("binary") if data_type == "string" else F.col(name)
-
-    def number(self) -> Column:
-        """The row's range: how many cuts lie at or before it, found by binary search."""
-        strides = [1 << bit for bit in reversed(range(max(self._cut_count.bit_length(), 1)))]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda passed, stride: passed + F.when(self.start(passed + stride) <= self.position, stride).otherwise(0),
-        )
+        as_json = F.transform(in_order, lambda at: F.struct(F.to_json(at), *[at[key] for key in keys]))
+        probes = positions.sample(min(1.0, wanted / (rows.count() or 1)), seed=0).agg(as_json).first()[0]
+        per_key = [[probe[0] for probe in run] for _, run in groupby(probes, lambda probe: probe[1:])]
+        self.cuts = [cut for run in per_key for cut in run[PROBES_PER_RANGE::PROBES_PER_RANGE]]
+
+    def placed(self) -> DataFrame:
+        """The rows with their `_position` and their `_home` range: the number of cuts at or before them.
+
+        The binary search is unrolled into one projection per step, which keeps it in generated code.
+        """
+        rows = self._rows.withColumns({"_position": self._position, "_home": F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoint = F.get(self._literal(self.cuts[(1 << bit) - 1 :: 2 << bit]), "_home")
+            rows = rows.withColumn("_home", 2 * F.col("_home") + F.when(midpoint <= F.col("_position"), 1).otherwise(0))
+        # A filter pushed through those steps would double in size at each; a generator stops it here.
+        return rows.withColumn("_home", F.explode(F.array("_home")))
+
+    def is_cut(self) -> Column:
+        """Whether a placed row is the one that starts its range."""
+        return F.get(self._literal(self.cuts), F.col("_home") - 1) == F.col("_position")
+
+    def key_continues(self) -> Column:
+        """Whether a placed row's key goes on into the next range."""
+        next_cut = F.get(self._literal(self.cuts), "_home")
+        same_keys = [next_cut[key].eqNullSafe(F.col("_position")[key]) for key in self._keys]
+        return reduce(and_, same_keys, next_cut.isNotNull())
+
+    def _literal(self, positions: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), self._list_type)
 
-    def start(self, number: Column) -> Column:
-        """The position at which a range starts; null for the first range and beyond the last."""
-        return F.get(self._cuts, number - 1)
 
-    def key_continues(self, number: Column, keys: Sequence[str]) -> Column:
-        """Whether the row's key goes on into the range after `number`."""
-        following = self.start(number + 1)
-        continues = following.isNotNull()
-        for key in keys:
-            continues &= following[key].eqNullSafe(self._parts[key])
-        return continues
+def _lossless_in_json(name: str, data_type: str) -> Column:
+    if data_type == "timestamp":
+        return F.unix_micros(name)
+    return F.col(name).cast("binary") if data_type == "string" else F.col(name)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -73,16 +84,16 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column
     `order` must be unique within a key. A cut row is also copied to the end of the range before it, so one
     shuffle is enough.
     """
-    ranges = _Ranges(rows, [*keys, *order])
+    ranges = _Ranges(rows, keys, order)
     home = F.col("_home")
-    seen_in = F.when(ranges.start(home) == ranges.position, F.array(home - 1, home)).otherwise(F.array(home))
+    seen_in = F.when(ranges.is_cut(), F.array(home - 1, home)).otherwise(F.array(home))
     window = Window.partitionBy(*keys, "_range").orderBy(*order)
     return (
-        rows.withColumn("_home", ranges.number())
+        ranges.placed()
         .withColumn("_range", F.explode(seen_in))
         .withColumns({f"next_{name}": F.lead(name).over(window) for name in columns})
         .where(F.col("_range") == home)
-        .drop("_home", "_range")
+        .drop("_position", "_home", "_range")
     )
 
 
@@ -99,25 +110,21 @@ def with_running(
     `aggregate` is `F.sum`, `F.min` or `F.max`, and `keys` may be empty. The rows are read several times, so
     pass a stored table. Each range is opened by one extra row that carries the total of the earlier ranges.
     """
-    ranges = _Ranges(rows, [*keys, *order])
-    placed = rows.withColumns({"_range": ranges.number(), "_value": F.col(column), "_is_row": F.lit(True)})
+    ranges = _Ranges(rows, keys, order)
+    placed = ranges.placed().withColumns({"_value": F.col(column), "_is_row": F.lit(True)})
     so_far = (Window.unboundedPreceding, Window.currentRow)
-
-    across_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*so_far)
-    carried = (
-        placed.where(ranges.key_continues(F.col("_range"), keys))
-        .groupBy(*keys, "_range")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumn("_value", aggregate("_value").over(across_ranges))
-        .withColumns({"_range": F.col("_range") + 1, "_is_row": F.lit(False)})
-    )
-    within_range = Window.partitionBy(*keys, "_range").orderBy("_is_row", *order).rowsBetween(*so_far)
-    return (
-        placed.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(within_range))
-        .where("_is_row")
-        .drop("_range", "_value", "_is_row")
-    )
+    if ranges.cuts:
+        across_ranges = Window.partitionBy(*keys).orderBy("_home").rowsBetween(*so_far)
+        carried = (
+            placed.where(ranges.key_continues())
+            .groupBy(*keys, "_home")
+            .agg(aggregate("_value").alias("_value"))
+            .withColumn("_value", aggregate("_value").over(across_ranges))
+            .withColumns({"_home": F.col("_home") + 1, "_is_row": F.lit(False)})
+        )
+        placed = placed.unionByName(carried, allowMissingColumns=True)
+    within_range = Window.partitionBy(*keys, "_home").orderBy("_is_row", *order).rowsBetween(*so_far)
+    return placed.withColumn(name, aggregate("_value").over(within_range)).where("_is_row").select(*rows.columns, name)
 
 
 def with_rank(rows: DataFrame, measure: str, tie_break: str, name: str) -> DataFrame:

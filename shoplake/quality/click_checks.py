@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.json_text import field_types, is_json
-from shoplake.functions.text import utf8_text
 from shoplake.functions.times import HOUR, MINUTE, floor_time, micros, micros_between
 from shoplake.operators.cleaning import having
 from shoplake.operators.ordered import with_running
@@ -18,7 +17,7 @@ CANDIDATE_LIMITS_IN_MINUTES = (1, 5, 15, 60, 1440)
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: each top-level field name and JSON type seen, how often and since when."""
-    text = utf8_text(F.col("payload"))
+    text = F.col("payload").cast("string")
     fields = messages.where(is_json(text)).select("received_at", F.inline(field_types(text)))
     return (
         fields.groupBy(floor_time("received_at", HOUR).alias("received_hour"), "field_name", "json_type")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.functions.json_text import is_json
-from shoplake.functions.text import on_one_line, utf8_text
+from shoplake.functions.text import on_one_line
 from shoplake.functions.times import ISO_TIMESTAMP_FORMAT, day_prefix
 from shoplake.schemas import MESSAGE_COLUMNS, TableSpec, ddl
 
@@ -57,7 +57,7 @@ def archive_lines(messages: DataFrame) -> DataFrame:
     Valid JSON of any shape is kept as written, so that unknown fields survive. Any other message becomes a
     JSON record that holds its bytes in Base64.
     """
-    text = utf8_text(F.col("payload"))
+    text = F.col("payload").cast("string")
     record = F.to_json(F.struct(*MESSAGE_COLUMNS), _JSON_OPTIONS)
     return messages.withColumn("valid", is_json(text)).select(
         F.when(F.col("valid"), on_one_line(text)).otherwise(record).alias("value"),
