@@ -1,83 +1,56 @@
 """Strict JSON reading with `from_json`.
 
-On its own, `from_json` stops after the first value and so accepts `{"a": 1} junk`. Here the text is
-read as the first element of a two-element array whose second element is a checksum of the text. The
-checksum arrives in its place only if the text is exactly one JSON value, and it takes a single parse.
+On its own, `from_json` stops after the first value and so accepts `{"a": 1} junk`. Here the text is read as
+the first element of an array whose second is a random marker. The marker arrives in its place only if the
+text is exactly one JSON value, and finding out takes no second parse.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import secrets
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-
-
-def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, computing an expensive `value` once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+from shoplake.schemas import ddl
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKER = secrets.token_hex(8)
 
-def _checksum(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+# Spark's names for the kinds of JSON value, numbers aside.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
-def _framed(text: Column, before_checksum: str, after_checksum: str) -> Column:
-    marker = [F.lit(f',{before_checksum}"'), _checksum(text), F.lit(f'"{after_checksum}]')]
-    return F.concat(F.lit("["), F.try_validate_utf8(text), *marker)
+def _followed_by(text: Column, value: object) -> Column:
+    return F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f",{json.dumps(value)}]"))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is valid UTF-8 and one JSON value of any shape. Never null."""
-    values = F.from_json(_framed(text, "", ""), "array<string>", _STRICT)
-    return F.get(values, 1).eqNullSafe(_checksum(text))
+    return F.get(F.from_json(_followed_by(text, _MARKER), "array<string>", _STRICT), 1).eqNullSafe(_MARKER)
 
 
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """A struct with the named top-level fields as text; null unless the text is one UTF-8 JSON object."""
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return evaluated_once(
-        F.from_json(_framed(text, f'{{"{names[0]}":', "}"), f"array<struct<{fields}>>", _STRICT),
-        lambda values: F.when(F.get(values, 1)[names[0]] == _checksum(text), F.get(values, 0)),
-    )
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add the struct `name` with the given top-level fields; it is null unless `text` is one UTF-8 JSON object.
 
+    The first of the fields must be a string.
+    """
+    first = next(iter(fields))
+    values = F.from_json(_followed_by(text, {first: _MARKER}), f"array<struct<{ddl(fields)}>>", _STRICT)
+    return rows.withColumn(name, values).withColumn(name, F.when(F.get(name, 1)[first] == _MARKER, F.get(name, 0)))
 
-def integer_field(text: Column, name: str) -> Column:
-    """A top-level field if it is written as a JSON integer, so not `"12"` or `1.5`."""
-    return F.from_json(text, f"`{name}` bigint")[name]
 
+def object_members(text: Column) -> Column:
+    """A valid JSON object as a map of variants, null for any other value. Of a repeated name the last counts."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
 
-def field_types(text: Column) -> Column:
-    """An array of (field_name, json_type) for the top level of a valid JSON object.
 
-    Of a repeated name the last value counts. Every string token is tagged with a leading `s` before
-    parsing, so that a value's first character tells its type, and `"1"` stays apart from `1`.
-    """
-    tagged = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), "map<string, string>")
-
-    described = F.transform(
-        F.reverse(F.map_entries(tagged)),
-        lambda field: F.struct(
-            F.substr(field["key"], F.lit(2)).alias("field_name"), _type_of(field["value"]).alias("json_type")
-        ),
-    )
-    return evaluated_once(described, _first_of_each_name)
-
-
-def _first_of_each_name(fields: Column) -> Column:
-    return evaluated_once(
-        fields["field_name"],
-        lambda names: F.filter(fields, lambda field, index: F.array_position(names, field["field_name"]) == index + 1),
-    )
-
-
-def _type_of(tagged_value: Column) -> Column:
-    return (
-        F.when(tagged_value.isNull(), "null")
-        .when(tagged_value.startswith("s"), "string")
-        .when(tagged_value.startswith("{"), "object")
-        .when(tagged_value.startswith("["), "array")
-        .when(tagged_value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def json_type(value: Column) -> Column:
+    """How a variant was written: as a string, number, boolean, null, array or object."""
+    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+
+
+def json_integer(value: Column) -> Column:
+    """A variant's number if it was written as a JSON integer, so not as `"12"` or `1.5`."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

@@ -34,6 +34,11 @@ def week_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
+def day_start(day: date | None) -> Column:
+    """Midnight at the start of a day."""
+    return F.lit(day and day.isoformat()).cast("timestamp")
+
+
 def day_prefix(day: date) -> str:
     """The lake folder of a day: `YYYY/MM/DD`."""
     return day.isoformat().replace("-", "/")

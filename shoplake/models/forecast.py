@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import HOUR, floor_time
+from shoplake.functions.times import HOUR, day_start, floor_time
 from shoplake.models.training import HOLDOUT_DAYS
 from shoplake.schemas import ACTIONS
 
@@ -19,7 +19,7 @@ def hourly_forecast(clicks: DataFrame, cutoff: date | None, history_days: int =
     from the `history_days` before the cutoff. Pooling this way keeps rare actions from being fitted to noise.
     Days without any click are taken for gaps in the record; a weekday with no record gets the average day.
     """
-    start = F.lit(cutoff).cast("timestamp")
+    start = day_start(cutoff)
     past = F.when(F.col("hour_start") < start, F.col("count"))
     totals = _hourly_counts(clicks, start, -24 * history_days, 24 * HOLDOUT_DAYS).withColumns(
         {

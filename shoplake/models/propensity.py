@@ -6,7 +6,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import micros_between
+from shoplake.functions.times import day_start, micros_between
 from shoplake.functions.urls import path_segments
 from shoplake.models.training import with_class_chances
 from shoplake.operators.cleaning import having
@@ -52,7 +52,7 @@ def checkout_propensity(clicks: DataFrame, cutoff: date | None) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     sessions = hasher.transform(materialize(described, "sessions"))
 
-    start = F.lit(cutoff).cast("timestamp")
+    start = day_start(cutoff)
     known_outcome = F.when(F.col("checkout_at") < start, 1.0).otherwise(0.0)
     training = sessions.where(F.col("opened_at") < start).withColumn("label", known_outcome)
     return with_class_chances(training, sessions.where(F.col("session_start") >= start), 2).select(

@@ -14,6 +14,7 @@ from shoplake.analytics.cross_selling import product_pairs
 from shoplake.operators.baskets import ProductSets
 from shoplake.operators.joins import lookup
 from shoplake.operators.ordered import top_per_group, with_rank
+from shoplake.operators.repeats import repeat
 from shoplake.workspace import materialize
 
 SUGGESTIONS = 10
@@ -22,7 +23,6 @@ SUGGESTIONS = 10
 MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.02
 
-_RANKS_PER_BLOCK = 10_000
 _PAIR = ["user_id", "product_id"]
 
 
@@ -73,12 +73,9 @@ class Recommender:
 
     def _chart_toppers(self, purchases: DataFrame) -> DataFrame:
         """For each buyer, enough best sellers to fill their list even if all they bought is among them."""
-        needed = F.col("basket_size") + self._count
-        first_ranks = F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_BLOCK))
-        blocks = purchases.select("user_id", "basket_size").distinct().withColumn("first", F.explode(first_ranks))
-        ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, needed))
-        spread = blocks.repartition("user_id", "first")
-        return spread.select("user_id", F.explode(ranks).alias("chart_rank")).join(self._chart, "chart_rank")
+        buyers = purchases.select("user_id", "basket_size").distinct()
+        ranks = repeat(buyers, F.col("basket_size") + self._count, "chart_rank").drop("basket_size")
+        return ranks.join(self._chart, "chart_rank")
 
     def _best_unbought(self, scored: DataFrame) -> DataFrame:
         unbought = scored.join(self._purchases, _PAIR, "left_anti")

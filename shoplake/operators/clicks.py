@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import evaluated_once, integer_field, object_fields
-from shoplake.functions.parsing import from_epoch_seconds, read_integer, read_iso_timestamp
+from shoplake.functions.json_text import json_integer, with_json_object
+from shoplake.functions.parsing import from_epoch_seconds, read_iso_timestamp
 from shoplake.functions.text import first_reason
 from shoplake.functions.times import ISO_TIMESTAMP_FORMAT
 from shoplake.schemas import CLICK_FIELDS, TEXT_LIMIT
@@ -17,23 +17,20 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     epoch seconds, and null if unreadable. A payload that is not a UTF-8 JSON object gives five nulls.
     `is_object` and `has_timestamp` tell these cases apart.
     """
-    text = F.col("payload").cast("string")
-
-    def typed(fields: Column) -> Column:
-        is_digits = read_integer(fields["timestamp"], "bigint").isNotNull()
-        as_epoch = F.when(is_digits, evaluated_once(integer_field(text, "timestamp"), from_epoch_seconds))
-        return F.struct(
-            fields["eventid"].alias("eventid"),
-            fields["userid"].alias("userid"),
-            fields["url"].alias("url"),
-            F.coalesce(read_iso_timestamp(fields["timestamp"]), as_epoch).alias("event_timestamp"),
-            fields["action"].alias("action"),
-            fields.isNotNull().alias("is_object"),
-            fields["timestamp"].isNotNull().alias("has_timestamp"),
-        )
-
+    parsed = with_json_object(messages, "_fields", F.col("payload").cast("string"), CLICK_FIELDS)
+    written = parsed.withColumn("_time_text", F.col("_fields.timestamp").cast("string"))
+    as_epoch = from_epoch_seconds(json_integer(F.col("_fields.timestamp")))
+    click = F.struct(
+        "_fields.eventid",
+        "_fields.userid",
+        "_fields.url",
+        F.coalesce(read_iso_timestamp(F.col("_time_text")), as_epoch).alias("event_timestamp"),
+        "_fields.action",
+        F.isnotnull("_fields").alias("is_object"),
+        F.isnotnull("_time_text").alias("has_timestamp"),
+    )
     # Filters cannot be pushed below a generator, so they do not parse the payload again.
-    return messages.select("*", F.inline(F.transform(F.array(object_fields(text, CLICK_FIELDS)), typed)))
+    return written.select(*messages.columns, F.inline(F.array(click)))
 
 
 def unusable_reason() -> Column:

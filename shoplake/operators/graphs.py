@@ -1,7 +1,7 @@
 """Iterative algorithms on a table of directed edges (source, target).
 
 Every iteration is a join and a pre-aggregated group-by, so no node's neighbours are ever gathered in one
-place. Iterations are written to shared storage: plans stay short, and a lost executor costs one at most.
+place. Progress is written to shared storage: plans stay short, and a lost executor costs a few iterations.
 """
 
 from functools import reduce
@@ -11,41 +11,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
-from shoplake.workspace import materialize, materialize_measured
+from shoplake.workspace import materialize
+
+STEPS_PER_WRITE = 5
 
 # The most tables that one plan reads before they are folded into one.
 _MAX_UNION = 16
 
+_POOL_ID = -1
+
+
+def _propagate(values: DataFrame, terms: DataFrame, steps: int) -> DataFrame:
+    """Iterate a linear map on (id, value) rows. Numbers stand for the nodes, so no names are shuffled.
+
+    In each step, every term (id, from_id, factor, constant) adds `factor * value of from_id + constant` to the
+    new value of `id`. Each id needs at least one term.
+    """
+    terms = materialize(terms.toDF("id", "from_id", "factor", "constant"), "terms")
+    new_value = F.sum(F.col("factor") * F.col("value") + F.col("constant")).alias("value")
+    for step in range(1, steps + 1):
+        values = lookup(terms, values.toDF("from_id", "value"), ["from_id"]).groupBy("id").agg(new_value)
+        if step % STEPS_PER_WRITE == 0:
+            values = materialize(values, "values")
+    return values.toDF("id", "value")
+
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank as (node, score) over distinct edges with a `weight`.
 
-    A node without outgoing edges spreads its score over all nodes.
+    Nodes without outgoing edges spread their score over all nodes. One extra node, the pool, tracks their
+    total by receiving a copy of whatever they receive, so no iteration has to wait for a global sum.
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
     degrees = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    nodes, node_count = materialize_measured(
-        degrees.withColumn("id", F.monotonically_increasing_id()), "nodes", F.count("*")
+    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    even = 1 / (nodes.count() or 1)
+
+    pool = F.lit(_POOL_ID).cast("bigint")
+    receivers = nodes.select(
+        F.col("node").alias("target"),
+        F.explode(F.when(F.col("out_weight") == 0, F.array("id", pool)).otherwise(F.array("id"))).alias("receiver"),
     )
-    if not node_count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    # Iterations shuffle numbers instead of names. A loop of share 0 keeps nodes without incoming edges alive.
-    sources = nodes.select(F.col("node").alias("source"), "id", "out_weight")
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    numbered = edges.join(sources, "source").join(targets, "target")
-    shares = numbered.select("id", "target_id", (F.col("weight") / F.col("out_weight")).alias("share"))
-    links = materialize(shares.union(nodes.select("id", "id", F.lit(0.0))), "links")
-
-    # Scores sum to 1, so whatever does not arrive over a link is what gets spread evenly.
-    received, spread = nodes.select("id", F.lit(0.0).alias("received")), 1 / node_count
-    for _ in range(iterations):
-        passed = F.sum((F.col("received") + spread) * F.col("share")) * damping
-        arrivals = links.join(received, "id").groupBy("target_id").agg(passed).toDF("id", "received")
-        received, total = materialize_measured(arrivals, "scores", F.sum("received"))
-        spread = (1 - total) / node_count
-    return nodes.join(received, "id").select("node", (F.col("received") + spread).alias("score"))
+    links = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).join(receivers, "target")
+    over_links = links.select("receiver", "id", damping * F.col("weight") / F.col("out_weight"), F.lit(0.0))
+
+    # The pool is among the shares even if it stands for no node.
+    copies = nodes.selectExpr(f"stack(2, id, 1, {_POOL_ID}L, int(out_weight = 0)) AS (id, nodes)")
+    shares = copies.groupBy("id").agg((F.sum("nodes") * even).alias("share"))
+    evenly = shares.select("id", pool, damping * F.col("share"), (1 - damping) * F.col("share"))
+
+    scores = _propagate(shares, over_links.union(evenly), iterations)
+    return nodes.join(scores, "id").select("node", F.col("value").alias("score"))
 
 
 def hitting_probability(edges: DataFrame, steps: int) -> DataFrame:
@@ -57,15 +74,13 @@ def hitting_probability(edges: DataFrame, steps: int) -> DataFrame:
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.sum("hits").alias("hits"))
     nodes = materialize(totals.withColumn("id", F.monotonically_increasing_id()), "nodes")
     targets = nodes.select(F.col("source").alias("target"), F.col("id").alias("target_id"))
-    numbered = edges.drop("hits").join(targets, "target").join(nodes, "source")
-    links = materialize(numbered.select("id", "target_id", (F.col("weight") / F.col("total")).alias("share")), "links")
-
-    chances = at_once = nodes.select("id", (F.col("hits") / F.col("total")).alias("chance"))
-    for _ in range(steps - 1):
-        onward = links.join(chances.toDF("target_id", "chance"), "target_id")
-        later = onward.select("id", F.col("share") * F.col("chance"))
-        chances = materialize(at_once.union(later).groupBy("id").agg(F.sum("chance").alias("chance")), "chances")
-    found = nodes.join(chances, "id").select("source", "total", F.least("chance", F.lit(1.0)))
+    links = edges.drop("hits").join(targets, "target").join(nodes, "source")
+
+    at_once = F.col("hits") / F.col("total")
+    onward = links.select("id", "target_id", F.col("weight") / F.col("total"), F.lit(0.0))
+    terms = onward.union(nodes.select("id", "id", F.lit(0.0), at_once))
+    chances = _propagate(nodes.select("id", at_once), terms, steps - 1)
+    found = nodes.join(chances, "id").select("source", "total", F.least("value", F.lit(1.0)))
     return found.toDF("node", "weight", "probability")
 
 
@@ -74,23 +89,24 @@ def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
 
     Returns (node, depth, previous) for the reachable nodes; `previous` is the smallest node one step closer.
     """
-    frontier = start.select("node", F.lit(0).alias("depth"), F.when(F.lit(False), F.col("node")).alias("previous"))
-    frontier, found = materialize_measured(frontier, "level", F.count("*"))
     edges = materialize(edges, "edges")
-    levels = [frontier]
-    while found:
+    origin = start.select("node", F.lit(0).alias("depth"), F.when(F.lit(False), F.col("node")).alias("previous"))
+    frontier, levels = materialize(origin, "level"), []
+    while True:
+        levels.append(frontier)
         reached = reduce(DataFrame.union, levels)
+        if frontier.isEmpty():
+            return reached
         if len(levels) > _MAX_UNION:
-            levels = [reached := materialize(reached, "levels")]
+            reached = materialize(reached, "levels")
+            levels = [reached]
         arrivals = (
             edges.join(frontier, F.col("source") == F.col("node"))
             .groupBy("target")
             .agg(F.min("depth") + 1, F.min("source"))
             .toDF("node", "depth", "previous")
         )
-        frontier, found = materialize_measured(arrivals.join(reached, "node", "left_anti"), "level", F.count("*"))
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+        frontier = materialize(arrivals.join(reached, "node", "left_anti"), "level")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -103,8 +119,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for iteration in count():
         undirected = edges.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target")
-        edges, remaining = materialize_measured(undirected.where("source < target").distinct(), "edges", F.count("*"))
-        if not remaining:
+        edges = materialize(undirected.where("source < target").distinct(), "edges")
+        if edges.isEmpty():
             break
         ranked = [F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("node")) for end in edges.columns]
         choices = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("choice"))
@@ -115,7 +131,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = edges.toDF("node", "component")
     for merged in reversed(merges):
-        later = components.toDF("component", "final")
-        followed = merged.join(later, "component", "left")
+        followed = lookup(merged, components.toDF("component", "final"), ["component"], "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components

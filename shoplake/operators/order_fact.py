@@ -10,6 +10,7 @@ from shoplake.functions.parsing import read_timestamp
 from shoplake.operators.cleaning import drop_incomplete
 from shoplake.operators.conform import conform_values
 from shoplake.operators.joins import lookup
+from shoplake.operators.repeats import count_copies
 from shoplake.schemas import FACT_ORDERS
 
 
@@ -38,8 +39,15 @@ def join_orders(tables: ShopTables, per: Sequence[str] = ()) -> DataFrame:
 
 
 def fact_candidates(tables: ShopTables, per: Sequence[str] = ()) -> DataFrame:
-    """All joined rows in the fact's column order, with their values still unchecked."""
-    return join_orders(clean(tables), per).select(*per, *FACT_ORDERS.columns)
+    """The joined rows in the fact's column order, with their values still unchecked.
+
+    Each stands for `copies` equal rows. Exact copies of a user or product are counted instead of multiplied
+    out, so an export that repeats one line a million times costs the join nothing.
+    """
+    users, products, orders = clean(tables)
+    counted = ShopTables(count_copies(users, "user_copies"), count_copies(products, "product_copies"), orders)
+    copies = (F.col("user_copies") * F.col("product_copies")).alias("copies")
+    return join_orders(counted, per).select(*per, *FACT_ORDERS.columns, copies)
 
 
 def order_fact(tables: ShopTables) -> DataFrame:

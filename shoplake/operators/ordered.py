@@ -24,6 +24,9 @@ from shoplake.workspace import materialize
 RANGES_PER_TASK = 4
 PROBES_PER_RANGE = 8
 
+# A range of fewer rows is not worth a cut.
+MIN_RANGE_ROWS = 25_000
+
 
 class _Ranges:
     """Cuts the rows of each large key, sorted by `order`, into ranges that start with a cut row.
@@ -38,13 +41,19 @@ class _Ranges:
         self._position = F.struct(*[_lossless_in_json(name, types[name]).alias(name) for name in (*keys, *order)])
         positions = rows.select(self._position.alias("position"))
         self._list_type = ArrayType(positions.schema["position"].dataType)
-
-        wanted = shuffle_partitions(rows.sparkSession) * RANGES_PER_TASK * PROBES_PER_RANGE
+        self.cuts = self._find_cuts(positions, rows.count())
+
+    def _find_cuts(self, positions: DataFrame, row_count: int) -> list[str]:
+        """The positions of the cut rows in order, as JSON."""
+        ranges = min(shuffle_partitions(positions.sparkSession) * RANGES_PER_TASK, row_count // MIN_RANGE_ROWS)
+        if ranges < 2:
+            return []
+        sample = positions.sample(min(1.0, ranges * PROBES_PER_RANGE / row_count), seed=0)
         in_order = F.sort_array(F.collect_set("position"))
-        as_json = F.transform(in_order, lambda at: F.struct(F.to_json(at), *[at[key] for key in keys]))
-        probes = positions.sample(min(1.0, wanted / (rows.count() or 1)), seed=0).agg(as_json).first()[0]
+        described = F.transform(in_order, lambda at: F.struct(F.to_json(at), *[at[key] for key in self._keys]))
+        probes = sample.agg(described).first()[0]
         per_key = [[probe[0] for probe in run] for _, run in groupby(probes, lambda probe: probe[1:])]
-        self.cuts = [cut for run in per_key for cut in run[PROBES_PER_RANGE::PROBES_PER_RANGE]]
+        return [cut for run in per_key for cut in run[PROBES_PER_RANGE::PROBES_PER_RANGE]]
 
     def placed(self) -> DataFrame:
         """The rows with their `_position` and their `_home` range: the number of cuts at or before them.

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import without
+
 
 def latest_per_key(log: DataFrame, key: Sequence[str], version: str, *measures: Column) -> DataFrame:
     """Each key's row with the highest `version`, and any `measures` over all its rows."""
@@ -29,6 +31,12 @@ def change_set(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
+def apply_changes(older: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table that a `change_set` leads to."""
+    written = changes.where("change_type <> 'delete'").drop("change_type")
+    return without(older, changes, key).unionByName(written)
+
+
 def validity_periods(snapshots: DataFrame, key: str, attribute: str, dates: Sequence[date]) -> DataFrame:
     """Turn daily snapshots into a versioned dimension: one row per key and unbroken run of one value.
 

@@ -1,25 +1,28 @@
 """Batch upkeep of the click tables: rebuilding and repairing the page-view fact, compacting the archive."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.clicks import parse_clicks
+from shoplake.functions.times import day_start
 from shoplake.operators.conform import conform_values, fits, require_key
 from shoplake.operators.versions import latest_per_key
 from shoplake.operators.windows import page_views
-from shoplake.schemas import CLICK_COLUMNS, FACT_PAGE_VIEWS, Partitioning, TableSpec
-from shoplake.session import overridden
+from shoplake.schemas import CLICK_COLUMNS, FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, Partitioning, TableSpec
+from shoplake.session import overridden, together
 from shoplake.sinks.base import KeyedTable, Refresh, Table
 from shoplake.sinks.files import FileTable
-from shoplake.sources.lake import read_archive
+from shoplake.sources.lake import read_archived_clicks
 from shoplake.workspace import materialize
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 COMPACTED_PAGE_VIEWS = replace(
-    FACT_PAGE_VIEWS,
+    FACT_PAGE_VIEWS_BY_DAY,
     name="compacted_page_views",
     columns={**FACT_PAGE_VIEWS.columns, "last_refresh": "timestamp", "version_count": "bigint", "overcount": "bigint"},
 )
@@ -31,30 +34,29 @@ COMPACTED_CLICKS = TableSpec(
 )
 
 
-def rebuild_page_views(spark: SparkSession, lake: str, table: Table, quarantine: Table) -> None:
-    """Replace the page-view fact by a count of the lake's whole click archive, with no lateness limit."""
-    clicks = parse_clicks(read_archive(spark, lake).select(F.col("json_line").alias("payload")))
-    accepted, rejected = conform_values(materialize(page_views(clicks), "page-views"), table.spec)
-    quarantine.replace(rejected)
-    table.replace(accepted)
+def rebuild_page_views(spark: SparkSession, lake: str, tables: Sequence[Table], quarantine: Table) -> None:
+    """Replace the page-view fact in each table by a count of the lake's whole click archive, with no lateness limit."""
+    counts = materialize(page_views(read_archived_clicks(spark, lake)), "page-views")
+    accepted, rejected = conform_values(counts, FACT_PAGE_VIEWS)
+    together(spark, *[partial(table.replace, accepted) for table in tables], partial(quarantine.replace, rejected))
 
 
-def repair_page_views(table: KeyedTable, clicks: DataFrame, refresh: Refresh) -> DataFrame:
+def repair_page_views(table: KeyedTable, clicks: DataFrame, refresh: Refresh, since: date = date.min) -> DataFrame:
     """Raise stored counts to those of the archived `clicks`, which include what came too late for the stream.
 
     Returns the corrected rows as stored, with their `old_count`. No count is lowered, because the archive may
-    lag behind the stream. That also makes it safe to pass only the clicks of recent days.
+    lag behind the stream. Minutes before the day `since` are neither read nor changed.
     """
-    key = list(FACT_PAGE_VIEWS.key)
+    key, recent = list(FACT_PAGE_VIEWS.key), F.col("window_start") >= day_start(since)
 
     def compare() -> DataFrame:
-        stored = table.read().select(*key, F.col("view_count").alias("old_count"))
-        archived = page_views(clicks).where(fits(FACT_PAGE_VIEWS))
+        stored = table.read().where(recent).select(*key, F.col("view_count").alias("old_count"))
+        archived = page_views(clicks).where(recent & fits(FACT_PAGE_VIEWS))
         return archived.join(stored, key, "left").fillna(0, "old_count").where("view_count > old_count")
 
     corrections = refresh.once("corrections", compare)
     table.upsert(corrections, refresh)
-    corrected = table.read().join(corrections.select(*key, "old_count"), key)
+    corrected = table.read().where(recent).join(corrections.select(*key, "old_count"), key)
     return corrected.select("window_start", "window_end", "url", "old_count", "view_count")
 
 

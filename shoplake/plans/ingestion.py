@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
-from shoplake.session import in_parallel
+from shoplake.session import together
 from shoplake.sources.lake import CLICKSTREAM, day_folder, read_archive, read_landed_lines
 from shoplake.sources.messages import MessageStore
 from shoplake.streaming.archive import RECORD_LIMIT, start_archive
@@ -37,12 +38,12 @@ def land_file(spark: SparkSession, source: str, destination: str) -> bool:
 def land_drop_folders(spark: SparkSession, drop_folders: Mapping[date, str], lake: str) -> int:
     """Land the top-level `*.csv` files of each day's drop folder under that day; return their number."""
     copies = [
-        (entry.path, f"{day_folder(lake, day)}/{entry.name}")
+        partial(land_file, spark, entry.path, f"{day_folder(lake, day)}/{entry.name}")
         for day, folder in drop_folders.items()
         for entry in storage.list_folder(spark, folder)
         if entry.name.endswith(".csv")
     ]
-    landed = sum(in_parallel(spark, lambda copy: land_file(spark, *copy), copies))
+    landed = sum(together(spark, *copies))
     log.info("Landed %d files in %s", landed, lake)
     return landed
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
-from shoplake.functions.json_text import object_fields
+from shoplake.functions.json_text import with_json_object
 from shoplake.operators.clicks import click_json, parse_clicks
-from shoplake.operators.order_fact import fact_candidates, order_fact
+from shoplake.operators.order_fact import clean, join_orders, order_fact
 from shoplake.operators.versions import validity_periods
 from shoplake.plans import click_upkeep, ingestion, order_loads, seeding
 from shoplake.plans.warehouse import Warehouse
@@ -20,7 +20,7 @@ from shoplake.schemas import (
     CLICK_FIELDS,
     CSV_LAYOUTS,
     FACT_ORDERS,
-    FACT_PAGE_VIEWS,
+    FACT_PAGE_VIEWS_BY_DAY,
     USERS_CSV,
     TableSpec,
 )
@@ -96,7 +96,7 @@ def fact_orders_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = FileTable.scratch(spark, order_loads.ORDER_REJECTS)
     order_loads.load_order_fact(raw_tables.current_shop(spark, data_dir), [], quarantine)
     flags = ["duplicate_key", "text_too_long", "money_out_of_range"]
-    return quarantine.read().select("order_id", "user_id", "product_id", *flags)
+    return order_loads.rejected_rows(quarantine).select("order_id", "user_id", "product_id", *flags)
 
 
 def fact_orders_database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,8 @@ def click_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = JsonLinesFolder(scratch_path(spark, "messages"))
     seeding.publish_clicks(read_table(spark, data_dir, "click_history"), destination)
     payloads = destination.read(spark).select(F.col("payload").cast("string"))
-    decoded = payloads.select(F.inline(F.array(object_fields(F.col("payload"), CLICK_FIELDS))), "payload")
-    return decoded.withColumnRenamed("timestamp", "timestamp_text")
+    decoded = with_json_object(payloads, "fields", F.col("payload"), dict.fromkeys(CLICK_FIELDS, "string"))
+    return decoded.select("fields.*", "payload").withColumnRenamed("timestamp", "timestamp_text")
 
 
 def page_views_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +172,8 @@ def page_views_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     )
     lake = scratch_path(spark, "lake")
     import_archive(messages, lake)
-    table = FileTable.scratch(spark, FACT_PAGE_VIEWS)
-    click_upkeep.rebuild_page_views(spark, lake, table, FileTable.scratch(spark, PAGE_VIEW_QUARANTINE))
+    table = FileTable.scratch(spark, FACT_PAGE_VIEWS_BY_DAY)
+    click_upkeep.rebuild_page_views(spark, lake, [table], FileTable.scratch(spark, PAGE_VIEW_QUARANTINE))
     return table.read()
 
 
@@ -190,7 +190,7 @@ def seed_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = [raw_tables.latest_snapshot(table).count() for table in read_snapshots(spark, data_dir)]
     folder = scratch_path(spark, "seeded")
     seeding.seed_shop(spark, folder, *sizes)
-    return FACT_ORDERS.project(fact_candidates(read_shop_files(spark, folder)))
+    return FACT_ORDERS.project(join_orders(clean(read_shop_files(spark, folder))))
 
 
 def seed_click_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

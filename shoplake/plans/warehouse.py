@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.versions import change_set
 from shoplake.plans.order_loads import load_day
 from shoplake.schemas import FACT_ORDERS, FACT_PAGE_VIEWS
 from shoplake.sinks.base import Table
@@ -17,6 +18,8 @@ from shoplake.streaming.counts import LATENESS
 from shoplake.streaming.feeds import Feed, Schedule, supervise
 from shoplake.streaming.page_view_load import reset_page_view_load, start_page_view_load
 
+_UNITS = {FACT_ORDERS.name: "quantity", FACT_PAGE_VIEWS.name: "view_count"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -39,28 +42,53 @@ class Warehouse:
         day: date,
         clicks: MessageStore,
         lateness: str | None = LATENESS,
+        drop_redeliveries: bool = False,
         watch: Callable[[Feed], None] | None = None,
     ) -> None:
         """Load the orders landed on `day`. Only if that succeeds, run the stream for as long as scheduled."""
         load_day(self.spark, lake, day, self.targets, self.quarantine)
         for target in self.targets:
             target.keyed_table(self.spark, FACT_PAGE_VIEWS).create()
-        feeds = start_page_view_load(self.spark, clicks, self.targets, self.quarantine, self.schedule, lateness)
+        feeds = start_page_view_load(
+            self.spark, clicks, self.targets, self.quarantine, self.schedule, lateness, drop_redeliveries
+        )
         supervise(*feeds, watch=watch)
 
     def summary(self) -> DataFrame:
         """Rows and units (items ordered, pages viewed) per target and table, measured on the stored tables."""
-        totals = []
-        for target in self.targets:
-            totals.append(_totals(target, target.table(self.spark, FACT_ORDERS), "quantity"))
-            totals.append(_totals(target, target.keyed_table(self.spark, FACT_PAGE_VIEWS), "view_count"))
+        totals = [_totals(target, table) for target in self.targets for table in _facts(self.spark, target)]
         return reduce(DataFrame.union, totals)
 
 
-def _totals(target: Target, table: Table, units: str) -> DataFrame:
+def target_differences(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
+    """Count the `missing`, `surplus` and `different` rows of each target, measured against the first.
+
+    Targets are loaded independently, so a failed load or a stalled feed can leave them apart.
+    """
+    first, *others = targets
+    if not others:
+        raise ValueError("A comparison takes at least two targets")
+    kinds = {"delete": "missing", "insert": "surplus", "update": "different"}
+    counts = [
+        change_set(expected.read(), actual.read(), actual.spec.key)
+        .groupBy("change_type")
+        .count()
+        .replace(kinds, subset="change_type")
+        .select(F.lit(actual.spec.name), F.lit(other.name), "count", "change_type")
+        for other in others
+        for expected, actual in zip(_facts(spark, first), _facts(spark, other))
+    ]
+    return reduce(DataFrame.union, counts).toDF("table_name", "target", "row_count", "difference")
+
+
+def _facts(spark: SparkSession, target: Target) -> tuple[Table, Table]:
+    return target.table(spark, FACT_ORDERS), target.keyed_table(spark, FACT_PAGE_VIEWS)
+
+
+def _totals(target: Target, table: Table) -> DataFrame:
     return table.read().agg(
         F.lit(target.name).alias("target"),
         F.lit(table.spec.name).alias("table_name"),
         F.count("*").alias("row_count"),
-        F.coalesce(F.sum(units), F.lit(0)).alias("unit_total"),
+        F.coalesce(F.sum(_UNITS[table.spec.name]), F.lit(0)).alias("unit_total"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import field_types, is_json
+from shoplake.functions.json_text import is_json, json_type, object_members
 from shoplake.functions.times import HOUR, MINUTE, floor_time, micros, micros_between
 from shoplake.operators.cleaning import having
 from shoplake.operators.ordered import with_running
@@ -18,9 +18,11 @@ CANDIDATE_LIMITS_IN_MINUTES = (1, 5, 15, 60, 1440)
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: each top-level field name and JSON type seen, how often and since when."""
     text = F.col("payload").cast("string")
-    fields = messages.where(is_json(text)).select("received_at", F.inline(field_types(text)))
     return (
-        fields.groupBy(floor_time("received_at", HOUR).alias("received_hour"), "field_name", "json_type")
+        messages.where(is_json(text))
+        .select("received_at", F.explode(object_members(text)).alias("field_name", "value"))
+        .withColumn("json_type", json_type(F.col("value")))
+        .groupBy(floor_time("received_at", HOUR).alias("received_hour"), "field_name", "json_type")
         .agg(F.count("*").alias("message_count"), F.min("received_at").alias("first_received"))
         .withColumn("is_declared", F.col("field_name").isin(*CLICK_FIELDS))
     )

@@ -29,6 +29,11 @@ def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_checks.repeated_and_null_keys(read_snapshots(spark, data_dir))
 
 
+def snapshot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an export was missing or much shorter than the one before."""
+    return snapshot_checks.deliveries(read_snapshots(spark, data_dir))
+
+
 def order_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each current order that never reaches the join result is lost."""
     return snapshot_checks.lost_orders(current_shop(spark, data_dir))

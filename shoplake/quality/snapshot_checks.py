@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import first_reason
@@ -49,6 +49,28 @@ def repeated_and_null_keys(snapshots: ShopTables) -> DataFrame:
     return _labelled({name: key_violations(table, ["snapshot_date", "key_value"]) for name, table in keyed.items()})
 
 
+def deliveries(snapshots: ShopTables, shrink_percent: int = 10) -> DataFrame:
+    """Each table's rows on every calendar day from the first snapshot to the last, beside its previous upload.
+
+    A load replaces the whole fact, so a cut-off export would silently delete orders. The `status` is `missing`
+    without an upload, `shrunk` if it lost over `shrink_percent` of its rows, and otherwise `ok`.
+    """
+    uploads = _labelled({name: table.groupBy("snapshot_date").count() for name, table in snapshots._asdict().items()})
+    days = uploads.agg(F.explode(F.sequence(F.min("snapshot_date"), F.max("snapshot_date"))).alias("snapshot_date"))
+    expected = days.withColumn("table_name", F.explode(F.lit(list(ShopTables._fields))))
+    previous = F.last("count", ignorenulls=True).over(
+        Window.partitionBy("table_name").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    shrunk = 100 * F.col("count") < (100 - shrink_percent) * previous
+    return expected.join(uploads, ["table_name", "snapshot_date"], "left").select(
+        "table_name",
+        "snapshot_date",
+        F.zeroifnull("count").alias("row_count"),
+        previous.alias("previous_row_count"),
+        first_reason({"missing": F.isnull("count"), "shrunk": shrunk, "ok": F.lit(True)}).alias("status"),
+    )
+
+
 def lost_orders(shop: ShopTables) -> DataFrame:
     """Each order row that cleaning and the two inner joins lose, with the first `reason` that applies."""
     orders = shop.orders.select("order_id", "user_id", "product_id", is_complete(shop.orders).alias("complete"))

@@ -13,8 +13,8 @@ MONEY = "decimal(10,2)"
 CATEGORIES = ("electronics", "books", "clothing", "home goods", "sports")
 ACTIONS = VIEW, ADD_TO_CART, CHECKOUT = ("view_item", "add_to_cart", "checkout")
 
-# The fields of a JSON click message, and the columns they are parsed into.
-CLICK_FIELDS = ("eventid", "userid", "url", "timestamp", "action")
+# The fields of a JSON click message, and the columns they are parsed into. The time is text or a number.
+CLICK_FIELDS = {"eventid": "string", "userid": "string", "url": "string", "timestamp": "variant", "action": "string"}
 CLICK_COLUMNS = {
     "eventid": "string",
     "userid": "string",
@@ -77,10 +77,6 @@ class Partitioning:
     def by_hour(cls, time_column: str) -> "Partitioning":
         return cls("hour", f"date_format({time_column}, 'yyyy-MM-dd-HH')")
 
-    @classmethod
-    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
-        return cls("bucket", f"pmod(xxhash64({column}), {buckets})")
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -132,10 +128,14 @@ FACT_ORDERS = TableSpec(
     text_limit=TEXT_LIMIT,
 )
 
+# In files, an upsert rewrites the partitions it touches. Hours keep that small for a refresh every minute.
 FACT_PAGE_VIEWS = TableSpec(
     "fact_page_views",
     {"window_start": "timestamp", "window_end": "timestamp", "url": "string", "view_count": "bigint"},
     key=("window_start", "url"),
-    partitioning=Partitioning.by_day("window_start"),
+    partitioning=Partitioning.by_hour("window_start"),
     text_limit=TEXT_LIMIT,
 )
+
+# The same fact in fewer, larger folders, for a copy that only batch jobs write.
+FACT_PAGE_VIEWS_BY_DAY = replace(FACT_PAGE_VIEWS, partitioning=Partitioning.by_day("window_start"))

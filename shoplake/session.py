@@ -1,25 +1,32 @@
 """Spark session set-up."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-# Days, hours and minutes are UTC throughout, and hot join keys are split by adaptive execution even
-# where that costs the following aggregate a shuffle of its own.
 REQUIRED_SETTINGS = {
+    # Days, hours and minutes are UTC throughout.
     "spark.sql.session.timeZone": "UTC",
+    # Hot join keys are split even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A JSON object may repeat a name, whose last value then counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Unlike the legacy INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A feed runs the same few plans at every refresh; these two keep building and compiling them cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Keeps streaming state on executor disks instead of the heap.
@@ -80,8 +87,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Run an independent Spark job for each item at the same time, so that small ones share the cluster."""
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent Spark jobs at the same time, so that small ones share the cluster; return their results.
+
+    All jobs run to their end before the first failure is raised.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]

@@ -38,13 +38,16 @@ class Refresh:
         This is for rows computed from a table that the refresh goes on to change: computed again, they would
         count the change twice or read a half-written table.
         """
-        complete = f"{self.folder}/{name}.complete"
-        if storage.exists(self.spark, complete):
+        if self.has(name):
             return self.spark.read.parquet(storage.literal(f"{self.folder}/{name}"))
         stored = self.store(name, build())
-        storage.make_folder(self.spark, complete)
+        storage.make_folder(self.spark, f"{self.folder}/{name}.complete")
         return stored
 
+    def has(self, name: str) -> bool:
+        """Whether `once` has completed these rows."""
+        return storage.exists(self.spark, f"{self.folder}/{name}.complete")
+
 
 class Table(Protocol):
     """A stored table. Writers match columns by name and store them in declared order."""

@@ -1,5 +1,6 @@
 """Tables behind a warehouse's Spark connector, which can overwrite and append but not merge."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -41,7 +42,10 @@ class ConnectorTable:
 
 @dataclass(frozen=True)
 class LoggedTable:
-    """A keyed table on top of an append-only log: each key's row is the one of its latest refresh."""
+    """A keyed table on top of an append-only log: each key's row is the one of its latest refresh.
+
+    Refreshes are numbered by the clock here, so that those of a stream and of a repair sort together.
+    """
 
     spec: TableSpec
     log: LogTable
@@ -56,4 +60,4 @@ class LoggedTable:
         self.log.replace(rows.withColumn("refresh_no", F.lit(-1)))
 
     def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
-        self.log.append(rows, refresh)
+        self.log.append(rows, Refresh(refresh.spark, time.time_ns(), refresh.folder))

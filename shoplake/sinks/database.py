@@ -28,6 +28,7 @@ class Database:
     """A JDBC url with options for Spark's JDBC source. `numPartitions` bounds the open connections.
 
     User and password come from the environment variables in `CREDENTIAL_VARIABLES` unless given as options.
+    Times are stored in the JVM's zone, so run all JVMs in UTC.
     """
 
     url: str
@@ -53,12 +54,20 @@ class Database:
         credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
         return {**_DEFAULT_OPTIONS, **credentials, **self.options}
 
-    @contextmanager
-    def _transaction(self, spark: SparkSession) -> Iterator:
-        properties = spark._jvm.java.util.Properties()
+    def _connect(self, spark: SparkSession):
+        java = spark._jvm.java
+        properties = java.util.Properties()
         for name, value in self.properties().items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        if "driver" not in self.options:
+            return java.sql.DriverManager.getConnection(self.url, properties)
+        # The JDBC registry does not see the jars that spark-submit adds, so a named class is loaded directly.
+        jdbc_class = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self.options["driver"])
+        return jdbc_class.newInstance().connect(self.url, properties)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator:
+        connection = self._connect(spark)
         try:
             connection.setAutoCommit(False)
             yield connection

@@ -1,6 +1,6 @@
 """Tables in plain partitioned files, which any Parquet or ORC reader can use."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +12,9 @@ from shoplake.schemas import TableSpec, ddl
 from shoplake.sinks.base import Refresh
 from shoplake.workspace import scratch_path
 
+# Partitions are named by their value as text. None stands for the whole table.
+Partitions = Collection[str] | None
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -31,39 +34,32 @@ class FileTable:
     def create(self) -> None:
         storage.make_folder(self.spark, self.path)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The stored rows. With `partitions`, no other partition's files are even listed."""
-        if partitions is None or not self.spec.partitioning:
-            paths = [self.path] if storage.exists(self.spark, self.path) else []
-        else:
-            paths = [self._folder(partition) for partition in sorted(self.partitions() & set(partitions))]
-        if not paths:
+        folders = self._existing_folders(partitions)
+        if not folders:
             return self.spec.empty(self.spark)
         reader = self.spark.read.format(self.format).schema(ddl(self.spec.columns))
-        rows = reader.options(**self.options, basePath=self.path).load([storage.literal(path) for path in paths])
+        rows = reader.options(**self.options, basePath=self.path).load([storage.literal(path) for path in folders])
         return rows.select(*self.spec.columns)
 
-    def partitions(self) -> set[str]:
-        """The partitions that exist."""
-        prefix = f"{self.spec.partitioning.column}="
-        names = [entry.name for entry in storage.list_folder(self.spark, self.path)]
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that `rows` belong in."""
+        if not self.spec.partitioning:
+            return None
         return set(rows.agg(F.collect_set(F.expr(self.spec.partitioning.expression).cast("string"))).first()[0])
 
     def replace(self, rows: DataFrame) -> None:
         self._writer(self._arranged(rows)).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make `rows` the content of `partitions` and leave the others alone. The rows are read twice."""
-        self._overwrite_partitions(self._arranged(rows))
-        self._empty_partitions(set(partitions) - self.partitions_of(rows))
+        """Make `rows` the content of `partitions` and leave the others alone. The rows may be read twice."""
+        self._empty_vacated(partitions, rows)
+        self._overwrite(self._arranged(rows))
 
     def append(self, rows: DataFrame, refresh: Refresh) -> None:
         """Add a refresh to a log. Each refresh is a partition, so a repeated one takes its own place."""
-        self._overwrite_partitions(self._arranged(rows.withColumn("refresh_no", F.lit(refresh.number))))
+        self._overwrite(self.spec.project(rows.withColumn("refresh_no", F.lit(refresh.number))))
 
     def insert(self, rows: DataFrame) -> None:
         """Add `rows` without looking at what is stored."""
@@ -74,32 +70,44 @@ class FileTable:
         known = matching(self.read(self.partitions_of(rows)), rows, self.spec.key)
         self.insert(without(rows, known, self.spec.key))
 
-    def upsert(self, rows: DataFrame, refresh: Refresh, deleted: DataFrame | None = None) -> None:
-        """Upsert `rows` and remove the keys of `deleted`. Both are read more than once, so store them first.
-
-        Swapping partitions is not atomic. Their new content is therefore completed in the refresh's folder
-        beforehand, from where a repeated refresh finishes the swap.
-        """
+    def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
+        """Insert new keys and replace known ones. The rows are read more than once, so store them first."""
         rows = self.spec.project(rows)
-        changed = rows if deleted is None else rows.unionByName(self.spec.project(deleted))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            kept = without(stored, changed, self.spec.key)
-            return refresh.once(f"{self.spec.name}-merged", lambda: self._arranged(kept.unionByName(rows)))
-
-        if not self.spec.partitioning:
-            self._writer(merged(self.read())).save(self.path, mode="overwrite")
-            return
-        touched = self.partitions_of(changed)
-        if not touched:
-            return
-        content = merged(self.read(touched))
-        self._overwrite_partitions(content)
-        if deleted is not None:
-            self._empty_partitions(touched - self.partitions_of(content))
-
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.spec.partitioning.column}={partition}"
+        touched = self.partitions_of(rows)
+        if self._existing_folders(touched) or refresh.has(self._staging_name):
+            self.rewrite(touched, lambda stored: without(stored, rows, self.spec.key).unionByName(rows), refresh)
+        elif touched is None or touched:
+            self._overwrite(self._arranged(rows))
+
+    def rewrite(
+        self, partitions: Partitions, change: Callable[[DataFrame], DataFrame], refresh: Refresh, removes: bool = False
+    ) -> None:
+        """Replace the rows of `partitions` by `change(rows)`, once however often the refresh is repeated.
+
+        Swapping files is not atomic. The new rows are therefore completed in the refresh's folder first, from
+        where a repeated refresh finishes the swap. Set `removes` if the change can leave a partition empty.
+        """
+        content = refresh.once(self._staging_name, lambda: self._arranged(change(self.read(partitions))))
+        if removes and self.spec.partitioning:
+            self._empty_vacated(self._partitions() if partitions is None else partitions, content)
+        self._overwrite(content)
+
+    @property
+    def _staging_name(self) -> str:
+        return f"new-{self.spec.name}"
+
+    def _partitions(self) -> set[str]:
+        entries = storage.list_folder(self.spark, self.path)
+        folders = [entry.name.split("=", 1) for entry in entries if entry.is_folder and "=" in entry.name]
+        if foreign := {column for column, _ in folders} - {self.spec.partitioning.column}:
+            raise ValueError(f"{self.path} is divided by {foreign.pop()}, not by {self.spec.partitioning.column}")
+        return {value for _, value in folders}
+
+    def _existing_folders(self, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return [self.path] if storage.exists(self.spark, self.path) else []
+        column = self.spec.partitioning.column
+        return [f"{self.path}/{column}={value}" for value in sorted(self._partitions() & set(partitions))]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's shape, spread so that small partitions get one file and hot ones many tasks."""
@@ -113,10 +121,13 @@ class FileTable:
         writer = arranged.write.format(self.format).options(**self.options)
         return writer.partitionBy(self.spec.partitioning.column) if self.spec.partitioning else writer
 
-    def _overwrite_partitions(self, arranged: DataFrame) -> None:
+    def _overwrite(self, arranged: DataFrame) -> None:
+        """Replace the partitions that the rows fall in, or the whole of a table that has none."""
         self._writer(arranged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def _empty_partitions(self, partitions: set[str]) -> None:
+    def _empty_vacated(self, partitions: Collection[str], content: DataFrame) -> None:
+        if not self._existing_folders(partitions):
+            return
         nothing = self.spec.empty(self.spark).drop(self.spec.partitioning.column)
-        for partition in partitions & self.partitions():
-            nothing.write.save(self._folder(partition), self.format, "overwrite", **self.options)
+        for folder in self._existing_folders(set(partitions) - self.partitions_of(content)):
+            nothing.write.save(folder, self.format, "overwrite", **self.options)

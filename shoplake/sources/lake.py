@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from shoplake import storage
 from shoplake.functions.json_text import is_json
 from shoplake.functions.text import on_one_line
-from shoplake.functions.times import ISO_TIMESTAMP_FORMAT, day_prefix
-from shoplake.schemas import MESSAGE_COLUMNS, TableSpec, ddl
+from shoplake.functions.times import ISO_TIMESTAMP_FORMAT, day_prefix, day_start
+from shoplake.operators.clicks import parse_clicks
+from shoplake.schemas import CLICK_COLUMNS, MESSAGE_COLUMNS, TableSpec, ddl
 
 CLICKSTREAM = "clickstream"
 CLICK_SCHEMA_VERSION = 1
@@ -25,6 +26,7 @@ ARCHIVE_FOLDERS = ("status", "schema_version", "year", "month", "day")
 _ARCHIVED, _QUARANTINED = "archived", "quarantined"
 _JSON_OPTIONS = {"timestampFormat": ISO_TIMESTAMP_FORMAT}
 _LANDED_LINES = TableSpec("landed_lines", {"day_prefix": "string", "file_name": "string", "line_text": "string"})
+_ARCHIVE_LINES = TableSpec("archive_lines", {"value": "string", "year": "int", "month": "int", "day": "int"})
 
 
 def day_folder(lake: str, day: date) -> str:
@@ -47,8 +49,8 @@ def read_landed_lines(spark: SparkSession, lake: str) -> DataFrame:
         return _LANDED_LINES.empty(spark)
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
     encoded_name = F.replace(F.substring_index(folder, "/", -1), F.lit("+"), F.lit("%2B"))
-    located = lines.select(F.substring_index(folder, "/", 3), F.url_decode(encoded_name), "value")
-    return located.toDF(*_LANDED_LINES.columns)
+    name = F.replace(F.url_decode(encoded_name), F.lit(storage.ESCAPED_COLON), F.lit(":"))
+    return lines.select(F.substring_index(folder, "/", 3), name, "value").toDF(*_LANDED_LINES.columns)
 
 
 def archive_lines(messages: DataFrame) -> DataFrame:
@@ -76,15 +78,22 @@ def import_archive(messages: DataFrame, lake: str) -> None:
 
 
 def _read_lines(spark: SparkSession, lake: str, status: str) -> DataFrame:
-    schema = ddl(dict.fromkeys(("value", *ARCHIVE_FOLDERS), "string"))
-    return spark.read.schema(schema).text(storage.literal(archive_folder(lake))).where(F.col("status") == status)
+    lines = spark.read.text(storage.literal(archive_folder(lake)))
+    has_files = "status" in lines.columns
+    return lines.where(F.col("status") == status) if has_files else _ARCHIVE_LINES.empty(spark)
 
 
-def read_archive(spark: SparkSession, lake: str) -> DataFrame:
-    """The committed archive as (day_prefix, json_line)."""
-    return _read_lines(spark, lake, _ARCHIVED).select(
-        F.concat_ws("/", "year", "month", "day").alias("day_prefix"), F.col("value").alias("json_line")
-    )
+def read_archive(spark: SparkSession, lake: str, since: date = date.min) -> DataFrame:
+    """The committed archive as (day_prefix, json_line). The folders of days before `since` are not read."""
+    day = F.make_date("year", "month", "day")
+    lines = _read_lines(spark, lake, _ARCHIVED).where(day >= day_start(since))
+    return lines.select(F.date_format(day, "yyyy/MM/dd").alias("day_prefix"), F.col("value").alias("json_line"))
+
+
+def read_archived_clicks(spark: SparkSession, lake: str, since: date = date.min) -> DataFrame:
+    """The archive parsed into the five click columns."""
+    payloads = read_archive(spark, lake, since).select(F.col("json_line").alias("payload"))
+    return parse_clicks(payloads).select(*CLICK_COLUMNS)
 
 
 def read_quarantined_messages(spark: SparkSession, lake: str) -> DataFrame:

@@ -26,17 +26,21 @@ class MessageStore(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. `options` go to Spark's connector, for example `maxOffsetsPerTrigger`."""
+    """A Kafka topic. `options` go to Spark's connector, for example `maxOffsetsPerTrigger`.
+
+    The offsets are split between all cores, so a topic with few or lopsided partitions is parsed in parallel.
+    """
 
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
@@ -47,10 +51,10 @@ class KafkaTopic:
         return records.select(position, "timestamp", "value").toDF(*MESSAGE_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return self.as_messages(spark.readStream.format("kafka").options(**self.reader_options(spark)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.format("kafka").options(**self.reader_options()).load())
+        return self.as_messages(spark.read.format("kafka").options(**self.reader_options(spark)).load())
 
     def publish(self, payloads: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}

@@ -85,5 +85,6 @@ def restore_files(lines: DataFrame, root: str) -> dict[date, str]:
         if {"", ".", ".."} & set(name.split("/")):
             log.warning("%r is not a path inside the folder of %s", name, day)
             continue
-        storage.move(spark, f"{pieces}/upload_date={day}/file_key={file_key}", f"{folders[day]}/{name}")
+        destination = f"{folders[day]}/{storage.stored_name(name)}"
+        storage.move(spark, f"{pieces}/upload_date={day}/file_key={file_key}", destination)
     return folders

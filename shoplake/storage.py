@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+ESCAPED_COLON = "%3A"
+
 
 class Entry(NamedTuple):
     """One item of a folder listing."""
@@ -24,6 +26,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def stored_name(name: str) -> str:
+    """A file name as it can be stored: Hadoop paths have no room for a colon."""
+    return name.replace(":", ESCAPED_COLON)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)

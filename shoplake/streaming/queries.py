@@ -127,6 +127,16 @@ def page_views_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def page_views_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per minute and page, counting a click once however often the topic delivered it."""
+
+    def start(messages: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
+        write = counts.upsert_valid_into(table)
+        return counts.start_page_views("page_views", messages, write, schedule, drop_redeliveries=True)
+
+    return _backlog_into(spark, data_dir, start, FACT_PAGE_VIEWS)
+
+
 def page_views_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views as read from a keyed database table into which hourly deliveries were merged.
 

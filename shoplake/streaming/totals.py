@@ -1,8 +1,7 @@
 """Streams that add each refresh to the totals in their own table.
 
 These jobs accept input of any age, so Spark's state store could never release anything. The table is their
-state instead: a refresh is summed up first, which absorbs hot keys, and then combined with the stored rows
-of the same keys.
+state instead: a refresh is summed up, which absorbs hot keys, and combined with the stored rows.
 """
 
 from collections.abc import Callable
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake import storage
 from shoplake.operators.cleaning import drop_incomplete, having
 from shoplake.operators.clicks import parse_clicks
-from shoplake.operators.joins import lookup, matching
+from shoplake.operators.joins import lookup
 from shoplake.operators.windows import per_window
 from shoplake.schemas import ADD_TO_CART, CHECKOUT, Partitioning, TableSpec, ddl
 from shoplake.sinks.base import Refresh
@@ -27,7 +26,7 @@ COUNTRY_ACTIONS = TableSpec(
     "country_actions",
     {"window_start": "timestamp", "country": "string", **ACTIVITY_COUNTS},
     key=("window_start", "country"),
-    partitioning=Partitioning.by_day("window_start"),
+    partitioning=Partitioning.by_hour("window_start"),
 )
 KNOWN_ORDERS = TableSpec(
     "known_orders",
@@ -60,13 +59,6 @@ def sum_activity() -> list[Column]:
     return [F.sum(name).alias(name) for name in ACTIVITY_COUNTS]
 
 
-def with_stored_rows(table: FileTable, additions: DataFrame) -> DataFrame:
-    """`additions` together with the table's rows of the same keys."""
-    partitions = table.partitions_of(additions) if table.spec.partitioning else None
-    stored = matching(table.read(partitions), additions, table.spec.key)
-    return additions.unionByName(stored, allowMissingColumns=True)
-
-
 def start_country_actions(
     messages: DataFrame, current_users: Callable[[], DataFrame], table: FileTable, schedule: Schedule
 ) -> Feed:
@@ -76,14 +68,14 @@ def start_country_actions(
     are counted per user before the lookup, so a busy account is one row per minute in the join.
     """
 
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*table.spec.key).agg(*sum_activity())
+
     def write(clicks: DataFrame, refresh: Refresh) -> None:
         countries = current_users().groupBy(F.col("user_id").alias("userid")).agg(F.min("country").alias("country"))
         located = lookup(per_window(clicks, ["userid"], count_activity()), countries, ["userid"], "left")
-        additions = refresh.store("additions", located.groupBy(*table.spec.key).agg(*sum_activity()))
-        totals = refresh.once(
-            "totals", lambda: with_stored_rows(table, additions).groupBy(*table.spec.key).agg(*sum_activity())
-        )
-        table.upsert(totals, refresh)
+        added = refresh.store("added", summed(located))
+        table.rewrite(table.partitions_of(added), lambda stored: summed(stored.unionByName(added)), refresh)
 
     clicks = having(parse_clicks(messages), "event_timestamp").select("event_timestamp", "userid", "action")
     return start_feed(table.spec.name, clicks, write, schedule)
@@ -99,13 +91,13 @@ def order_file_stream(spark: SparkSession, folder: str, file_format: str = "parq
 def start_order_arrivals(orders: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
     """Keep `KNOWN_ORDERS` current: the latest complete version of every order ever seen.
 
-    Each order keeps the dates it was seen on, so files may arrive in any order, in parts or twice.
+    Each order keeps the dates it was seen on, so files may arrive in any order, in parts or twice. A daily
+    file repeats nearly every order, so it is merged with the whole table in a single aggregate.
     """
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         sightings = arrived.withColumns({"last_seen": F.col("snapshot_date"), "dates": F.array("snapshot_date")})
-        additions = refresh.store("additions", _latest_versions(sightings))
-        table.upsert(refresh.once("totals", lambda: _latest_versions(with_stored_rows(table, additions))), refresh)
+        table.rewrite(None, lambda known: _latest_versions(sightings.unionByName(known, True)), refresh)
 
     return start_feed(table.spec.name, drop_incomplete(orders), write, schedule)
 

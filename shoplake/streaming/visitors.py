@@ -5,24 +5,25 @@ state store. A refresh reads only the partitions that its clicks can affect.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.operators.cleaning import having
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import lookup, matching
 from shoplake.operators.ordered import with_nearest
-from shoplake.operators.sessions import SESSION_GAP, join_pieces, number_sessions, session_pieces
+from shoplake.operators.sessions import CLICK_ORDER, SESSION_GAP, join_pieces, number_sessions, session_pieces
 from shoplake.schemas import ADD_TO_CART, CHECKOUT, CLICK_COLUMNS, Partitioning, TableSpec, ddl
+from shoplake.session import together
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.files import FileTable
 from shoplake.sources.raw_tables import RAW_TABLES
 from shoplake.streaming.feeds import Feed, Schedule, start_feed
-from shoplake.streaming.totals import ACTIVITY_COUNTS, count_activity, sum_activity, with_stored_rows
+from shoplake.streaming.totals import ACTIVITY_COUNTS, count_activity, sum_activity
 
 CHECKOUT_WITHIN = timedelta(minutes=30)
-USER_BUCKETS = 8
 
 UNIQUE_CLICKS = TableSpec(
     "unique_clicks", CLICK_COLUMNS, key=tuple(CLICK_COLUMNS), partitioning=Partitioning.by_day("event_timestamp")
@@ -57,8 +58,7 @@ CART_OUTCOMES = TableSpec(
 )
 CHECKOUTS = TableSpec(
     "checkouts",
-    {"userid": "string", "event_timestamp": "timestamp"},
-    key=("userid", "event_timestamp"),
+    {"record_id": "bigint", "userid": "string", "event_timestamp": "timestamp"},
     partitioning=Partitioning.by_day("event_timestamp"),
 )
 
@@ -76,14 +76,8 @@ USER_STATE = TableSpec(
         "last_checkout": "timestamp",
     },
     key=("userid",),
-    partitioning=Partitioning.by_hash("userid", USER_BUCKETS),
-)
-OPEN_CARTS = TableSpec(
-    "open_carts",
-    {"userid": "string", "cart_at": "timestamp", "cart_count": "bigint"},
-    key=("userid", "cart_at"),
-    partitioning=Partitioning.by_hash("userid", USER_BUCKETS),
 )
+OPEN_CARTS = TableSpec("open_carts", {"userid": "string", "cart_at": "timestamp", "cart_count": "bigint"})
 
 
 def archived_click_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,20 +107,16 @@ def start_unique_clicks(clicks: DataFrame, table: FileTable, schedule: Schedule)
 
 def start_sessions(clicks: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
     """Keep `USER_SESSIONS` current. A late click may extend a stored session or join two into one."""
-
-    def changing_pieces(new: DataFrame) -> DataFrame:
-        lookback = SESSION_GAP + timedelta(hours=_LONG_SESSION_HOURS)
-        days = _days_between(new, F.col("session_start") - lookback, F.col("session_end") + SESSION_GAP)
-        stored = table.read(days | {"long"}).join(new.select("userid"), "userid", "left_semi")
-        pieces = new.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        has_new_piece = F.max("is_new").over(Window.partitionBy("userid", "session_no"))
-        return number_sessions(pieces).withColumn("changes", has_new_piece).where("changes")
+    lookback = SESSION_GAP + timedelta(hours=_LONG_SESSION_HOURS)
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        new = refresh.store("new", session_pieces(arrived, *count_activity()).drop("slot"))
-        pieces = refresh.once("pieces", lambda: changing_pieces(new))
-        sessions = refresh.store("sessions", join_pieces(pieces, *sum_activity()))
-        table.upsert(sessions, refresh, deleted=pieces.where("NOT is_new"))
+        pieces = refresh.store("pieces", session_pieces(arrived, *count_activity()).drop("slot"))
+        days = _days_between(pieces, F.col("session_start") - lookback, F.col("session_end") + SESSION_GAP)
+
+        def extended(stored: DataFrame) -> DataFrame:
+            return join_pieces(number_sessions(stored.unionByName(pieces)), *sum_activity())
+
+        table.rewrite(days | {"long"}, extended, refresh, removes=True)
 
     return start_feed(table.spec.name, clicks.select("userid", "event_timestamp", "action"), write, schedule)
 
@@ -135,34 +125,28 @@ def start_cart_outcomes(clicks: DataFrame, outcomes: FileTable, checkouts: FileT
     """Keep `CART_OUTCOMES` current: each cart addition with the first checkout within `CHECKOUT_WITHIN`.
 
     A cart counts as abandoned until its checkout arrives. `checkouts` (see `CHECKOUTS`) remembers the
-    checkouts for carts that arrive after them.
+    checkouts for carts that arrive after them; a repeated refresh stores them twice, which changes no outcome.
     """
-
-    def changed_outcomes(steps: DataFrame) -> DataFrame:
-        time = F.col("event_timestamp")
-        days = _days_between(steps, time - CHECKOUT_WITHIN, time + CHECKOUT_WITHIN)
-        users = steps.groupBy("userid").agg(F.max(F.col("action") == CHECKOUT).alias("checked_out"))
-        stored_carts = lookup(outcomes.read(days), users.where("checked_out"), ["userid"], "left_semi")
-        new_carts = steps.where(F.col("action") == ADD_TO_CART).drop("action")
-        carts = stored_carts.withColumnRenamed("cart_at", "event_timestamp").unionByName(new_carts, True)
-        known = lookup(checkouts.read(days), users, ["userid"], "left_semi").withColumn("record_id", F.lit(0))
-        matched = with_nearest(carts, known, "userid", "event_timestamp", "record_id", "after", CHECKOUT_WITHIN)
-        found = F.col("nearest.event_timestamp")
-        is_new = F.isnull("abandoned")
-        return outcomes.spec.project(
-            matched.where(is_new | ~found.eqNullSafe(F.col("checkout_at"))).withColumns(
-                {"cart_at": time, "checkout_at": found, "abandoned": found.isNull()}
-            )
-        )
+    time, action = F.col("event_timestamp"), F.col("action")
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         steps = refresh.store("steps", arrived)
-        checkouts.insert_missing(checkouts.spec.project(steps.where(F.col("action") == CHECKOUT)).distinct())
-        outcomes.upsert(refresh.once("outcomes", lambda: changed_outcomes(steps)), refresh)
+        days = _days_between(steps, time - CHECKOUT_WITHIN, time + CHECKOUT_WITHIN)
+        new_checkouts = checkouts.spec.project(steps.where(action == CHECKOUT))
+        paid = checkouts.read(days).unionByName(new_checkouts)
+
+        def judged(stored: DataFrame) -> DataFrame:
+            waiting = stored.select("record_id", "userid", "url", F.col("cart_at").alias("event_timestamp"))
+            carts = waiting.unionByName(steps.where(action == ADD_TO_CART).drop("action"))
+            matched = with_nearest(carts, paid, "userid", *CLICK_ORDER, "after", CHECKOUT_WITHIN)
+            found = F.col("nearest.event_timestamp")
+            return matched.withColumns({"cart_at": time, "checkout_at": found, "abandoned": found.isNull()})
 
-    relevant = having(clicks, "userid", "event_timestamp").where(F.col("action").isin(ADD_TO_CART, CHECKOUT))
-    columns = ["record_id", "userid", "url", "event_timestamp", "action"]
-    return start_feed(outcomes.spec.name, relevant.select(columns), write, schedule)
+        remember = partial(checkouts.insert, new_checkouts)
+        together(refresh.spark, remember, partial(outcomes.rewrite, days, judged, refresh))
+
+    relevant = having(clicks, "userid", "event_timestamp").where(action.isin(ADD_TO_CART, CHECKOUT))
+    return start_feed(outcomes.spec.name, relevant.select("userid", "url", "action", *CLICK_ORDER), write, schedule)
 
 
 def start_user_state(clicks: DataFrame, states: FileTable, open_carts: FileTable, schedule: Schedule) -> Feed:
@@ -172,27 +156,25 @@ def start_user_state(clicks: DataFrame, states: FileTable, open_carts: FileTable
     of `open_carts` (see `OPEN_CARTS`), where a user can have any number of them.
     """
 
-    def carts_of(users: DataFrame, activity: DataFrame) -> DataFrame:
-        added = having(activity, "cart_at").select("userid", "cart_at", F.col("event_count").alias("cart_count"))
-        carts = open_carts.read(open_carts.partitions_of(users)).unionByName(added)
-        is_open = F.coalesce(F.col("cart_at") > F.col("last_checkout"), F.lit(True))
-        return (
-            carts.join(users.select("userid", "last_checkout"), "userid")
-            .groupBy("userid", "cart_at", is_open.alias("is_open"))
-            .agg(F.sum("cart_count").alias("cart_count"))
-        )
-
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         activity = refresh.store("activity", _combine_states(arrived, "userid", "cart_at"))
-        users = refresh.once("users", lambda: _combine_states(with_stored_rows(states, activity), "userid"))
-        carts = refresh.once("carts", lambda: carts_of(users, activity))
-        open_carts.upsert(carts.where("is_open"), refresh, deleted=carts.where("NOT is_open"))
-        sizes = carts.where("is_open").groupBy("userid").agg(F.sum("cart_count").alias("open_cart_count"))
-        changed = users.join(sizes, "userid", "left").fillna(0, "open_cart_count")
-        states.upsert(refresh.store("states", changed), refresh)
 
+        def changed_users() -> DataFrame:
+            before = matching(states.read(), activity, ["userid"])
+            return _combine_states(activity.unionByName(before, allowMissingColumns=True), "userid")
+
+        users = refresh.once("users", changed_users)
+        open_carts.rewrite(None, lambda stored: _still_open(stored, activity, users), refresh)
+        sizes = open_carts.read().groupBy("userid").agg(F.sum("cart_count").alias("open_cart_count"))
+        states.upsert(users.join(sizes, "userid", "left").fillna(0, "open_cart_count"), refresh)
+
+    return start_feed(states.spec.name, _one_click_states(clicks), write, schedule)
+
+
+def _one_click_states(clicks: DataFrame) -> DataFrame:
+    """Each click as the state of a user who made no other, with `cart_at` if it adds to the cart."""
     time, action = F.col("event_timestamp"), F.col("action")
-    one_click_states = having(clicks, "userid", "event_timestamp").select(
+    return having(clicks, "userid", "event_timestamp").select(
         "userid",
         F.when(action == ADD_TO_CART, time).alias("cart_at"),
         F.lit(1).alias("event_count"),
@@ -203,7 +185,6 @@ def start_user_state(clicks: DataFrame, states: FileTable, open_carts: FileTable
         action.alias("last_action"),
         F.when(action == CHECKOUT, time).alias("last_checkout"),
     )
-    return start_feed(states.spec.name, one_click_states, write, schedule)
 
 
 def _combine_states(states: DataFrame, *keys: str) -> DataFrame:
@@ -217,3 +198,9 @@ def _combine_states(states: DataFrame, *keys: str) -> DataFrame:
         )
         .select(*keys, "event_count", "first_seen", "last_checkout", "last.*")
     )
+
+
+def _still_open(stored_carts: DataFrame, activity: DataFrame, changed_users: DataFrame) -> DataFrame:
+    added = having(activity, "cart_at").select("userid", "cart_at", F.col("event_count").alias("cart_count"))
+    carts = lookup(stored_carts.unionByName(added), changed_users.select("userid", "last_checkout"), ["userid"], "left")
+    return carts.where("last_checkout IS NULL OR cart_at > last_checkout")

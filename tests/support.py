@@ -98,7 +98,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def assert_matches_sql(result: pa.Table, data_dir: str, sql: str) -> None:
     """Same column names, types and rows. Doubles may differ by rounding."""
-    expected = database_of(data_dir).execute(sql).to_arrow_table()
+    expected = database_of(data_dir).sql(sql).to_arrow_table()
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
 
