@@ -1,10 +1,12 @@
 """Aggregates of clicks per event-time window, for batches and streams alike."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.times import MINUTE, micros
 from shoplake.schemas import CLICK_COLUMNS
 
 
@@ -12,34 +14,43 @@ def per_window(
     clicks: DataFrame,
     keys: Sequence[str],
     measures: Sequence[Column],
-    length: str = "1 minute",
-    slide: str | None = None,
+    step: timedelta = MINUTE,
+    steps: int = 1,
     lateness: str | None = None,
     drop_redeliveries: bool = False,
 ) -> DataFrame:
     """Aggregate clicks per window and keys into flat rows that start with `window_start` and `window_end`.
 
-    Windows tumble unless `slide` is given, and clicks without a time are skipped. In a stream, a window
-    that ended `lateness` before the newest click is closed: its state is released and later clicks for it
-    are dropped. Without `lateness`, no window ever closes. `drop_redeliveries` counts clicks that agree in
-    all five columns once; the event id alone would not do, because senders restart their count.
+    A window starts at every `step` and lasts `steps` of them. Clicks without a time are skipped. In a stream,
+    a window that ended `lateness` before the newest click is closed: its state is released and later clicks
+    for it are dropped. Without `lateness`, no window ever closes. `drop_redeliveries` counts clicks that agree
+    in all five columns once; the event id alone would not do, because senders restart their count.
     """
+    timed = clicks.where("event_timestamp IS NOT NULL").withColumn("_time", F.col("event_timestamp"))
+    if steps > 1:
+        # A click is counted in the first step of each window that holds it.
+        timed = timed.withColumn("_time", F.explode(F.array(*[F.col("_time") - back * step for back in range(steps)])))
+
     # Spark's watermark starts at 1970 and would drop older clicks even from the first batch. They are moved
     # forward by whole days for the windowing, and their windows are moved back.
-    moved_days = F.greatest(-F.unix_date(F.to_date("event_timestamp")), F.lit(0))
-    timed = clicks.withColumns(
-        {"_moved_days": moved_days, "_time": F.col("event_timestamp") + F.make_dt_interval(moved_days)}
-    ).where("event_timestamp IS NOT NULL")
+    timed = timed.withColumn("_moved", F.make_dt_interval(F.greatest(-F.unix_date(F.to_date("_time")), F.lit(0))))
+    timed = timed.withColumn("_time", F.col("_time") + F.col("_moved"))
     if lateness:
-        timed = timed.withWatermark("_time", lateness)
+        timed = timed.withWatermark("_time", f"{lateness} {_interval((steps - 1) * step)}")
     if drop_redeliveries:
         timed = timed.dropDuplicates([*CLICK_COLUMNS, "_time"])
 
-    grouped = timed.groupBy(F.window("_time", length, slide), "_moved_days", *keys).agg(*measures)
-    moved = F.make_dt_interval("_moved_days")
-    return grouped.select(
-        (F.col("window.start") - moved).alias("window_start"), (F.col("window.end") - moved).alias("window_end"), "*"
-    ).drop("window", "_moved_days")
+    start = F.col("window.start") - F.col("_moved")
+    return (
+        timed.groupBy(F.window("_time", _interval(step)), "_moved", *keys)
+        .agg(*measures)
+        .select(start.alias("window_start"), (start + steps * step).alias("window_end"), "*")
+        .drop("window", "_moved")
+    )
+
+
+def _interval(duration: timedelta) -> str:
+    return f"{micros(duration)} microseconds"
 
 
 def page_views(clicks: DataFrame, lateness: str | None = None, drop_redeliveries: bool = False) -> DataFrame:

@@ -80,7 +80,12 @@ def compact_clicks(clicks: DataFrame, table: FileTable, target_file_bytes: int =
     A day is one file until it outgrows `target_file_bytes`, measured as shuffled; a larger day is split.
     """
     events = clicks.groupBy(*CLICK_COLUMNS).agg(F.min("archived_at").alias("archived_at"))
-    with overridden(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}):
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
+        # A day can be split only between the tasks that feed it, so those must stay well below the target.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_file_bytes // 256 + 1),
+    }
+    with overridden(table.spark, sizes):
         table.replace(events.withColumn("event_date", F.to_date("event_timestamp")))
 
 

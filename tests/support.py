@@ -39,6 +39,11 @@ def at(clock: str, day: int = 0) -> datetime:
     return datetime.fromisoformat(f"2025-03-03T{clock}") + timedelta(days=day)
 
 
+def minute(clock: str, url: str | None, view_count: int) -> tuple:
+    """A row of the page-view fact."""
+    return at(clock), at(clock) + timedelta(minutes=1), url, view_count
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
