@@ -31,9 +31,9 @@ def per_window(
         # A click is counted in the first step of each window that holds it.
         timed = timed.withColumn("_time", F.explode(F.array(*[F.col("_time") - back * step for back in range(steps)])))
 
-    # Spark's watermark starts at 1970 and would drop older clicks even from the first batch. They are moved
-    # forward by whole days for the windowing, and their windows are moved back.
-    timed = timed.withColumn("_moved", F.make_dt_interval(F.greatest(-F.unix_date(F.to_date("_time")), F.lit(0))))
+    # Spark's watermark starts at 1970 and would drop clicks up to then even from the first batch. They are
+    # moved past it by whole days for the windowing, and their windows are moved back.
+    timed = timed.withColumn("_moved", F.make_dt_interval(F.greatest(1 - F.unix_date(F.to_date("_time")), F.lit(0))))
     timed = timed.withColumn("_time", F.col("_time") + F.col("_moved"))
     if lateness:
         timed = timed.withWatermark("_time", f"{lateness} {_interval((steps - 1) * step)}")
