@@ -7,9 +7,11 @@ from datetime import UTC, date, datetime
 
 from shoplake import commands
 from shoplake.catalog import QUERIES
+from shoplake.plans.click_upkeep import TARGET_FILE_BYTES
 from shoplake.session import ROCKSDB_STATE_SETTINGS, build_session, object_store_settings
 from shoplake.streaming.archive import RECORD_LIMIT, TIME_LIMIT
 from shoplake.streaming.counts import LATENESS, REFRESH_INTERVAL
+from shoplake.streaming.side_feeds import COUNT_FEEDS, VISITOR_FEEDS
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +65,8 @@ _OPTIONS = {
     "folder": {"help": "where the files are written"},
     "file": {"help": "a CSV file, or a folder of its pieces"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
+    "counts": {"choices": COUNT_FEEDS, "help": "the table to keep"},
+    "subject": {"choices": VISITOR_FEEDS, "help": "the table to keep"},
     "--data": {"required": True, "help": "the folder of the raw tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it the first rows are printed"},
     "--users": {"type": int, "default": 100, "help": "the number of users (default: %(default)s)"},
@@ -80,6 +84,8 @@ _OPTIONS = {
     "--clicks": {"required": True, "help": "kafka://servers/topic, a *.parquet table or a folder of JSON lines"},
     "--click-option": {**_PAIRS, "help": "an option of Spark's source, such as maxOffsetsPerTrigger"},
     "--targets": {"required": True, "help": "a TOML file with each target's format and options"},
+    "--tables": {"required": True, "help": "the folder in which each table is kept under its name"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the target file size (default: %(default)s)"},
     "--quarantine": {"required": True, "help": "the folder for refused rows"},
     "--progress": {"required": True, "help": "the durable folder in which streams save their progress"},
     "--every": {"help": "the time between refreshes (default: %(default)s)"},
@@ -87,6 +93,7 @@ _OPTIONS = {
     "--record-limit": {"type": int, "default": RECORD_LIMIT, "help": "records per archive file (default: %(default)s)"},
     "--lateness": {"default": LATENESS, "help": "how long a minute stays open (default: %(default)s)"},
     "--drop-redeliveries": {"action": "store_true", "help": "count copies of a click once"},
+    "--incremental": {"action": "store_true", "help": "send the targets only the orders that changed"},
     "--reset": {"action": "store_true", "help": "first empty both facts and start the stream over"},
     "--health": {"help": "a folder in which each refresh's rate, backlog, state size and write time are recorded"},
 }
@@ -99,7 +106,14 @@ _COMMANDS = {
     commands.replay: "--lake --since --clicks --click-option",
     commands.ingest: f"--drop --lake --day {_STREAM} --record-limit",
     commands.schema: "file",
-    commands.load: f"--lake --day --targets --quarantine {_STREAM} --lateness --drop-redeliveries --reset --health",
+    commands.load: (
+        f"--lake --day --targets --quarantine --incremental {_STREAM} --lateness --drop-redeliveries --reset --health"
+    ),
+    commands.count: f"counts --tables {_STREAM} --lateness",
+    commands.follow: f"subject --tables {_STREAM}",
+    commands.triage: f"--tables {_STREAM}",
+    commands.backfill: "--data --tables --quarantine --since",
+    commands.compact: "--data --tables --file-bytes",
     commands.rebuild: "--lake --targets --quarantine",
     commands.repair: "--lake --targets --since",
     commands.compare: "--targets",

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from shoplake.catalog import QUERIES
 from shoplake.config import load_targets, message_store
-from shoplake.plans import click_upkeep, ingestion, seeding
+from shoplake.plans import click_upkeep, ingestion, order_loads, seeding
+from shoplake.plans.order_quarantine import OrderQuarantine
 from shoplake.plans.warehouse import Warehouse, target_differences
 from shoplake.schemas import FACT_PAGE_VIEWS
 from shoplake.sinks.base import Refresh
@@ -15,10 +16,14 @@ from shoplake.sinks.files import FileTable
 from shoplake.sources import synthetic
 from shoplake.sources.csv_files import read_undeclared_csv
 from shoplake.sources.lake import read_archived_clicks
-from shoplake.sources.messages import MessageStore
+from shoplake.sources.messages import JsonLinesFolder, MessageStore
+from shoplake.sources.raw_tables import read_snapshots, read_table, snapshot_dates
+from shoplake.streaming.archive import start_message_sorting
 from shoplake.streaming.counts import PAGE_VIEW_QUARANTINE
 from shoplake.streaming.feeds import Schedule, supervise
 from shoplake.streaming.health import HealthMonitor
+from shoplake.streaming.side_feeds import COUNT_FEEDS, VISITOR_FEEDS
+from shoplake.streaming.visitors import as_click_records
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +78,44 @@ def load(spark: SparkSession, args: Namespace) -> None:
     if args.reset:
         warehouse.reset()
     monitor = HealthMonitor(spark, clicks, args.health) if args.health else None
-    warehouse.run(args.lake, args.day, clicks, args.lateness, args.drop_redeliveries, watch=monitor)
+    warehouse.run(args.lake, args.day, clicks, args.lateness, args.drop_redeliveries, args.incremental, monitor)
     warehouse.summary().show(2 * len(warehouse.targets), truncate=False)
 
 
+def count(spark: SparkSession, args: Namespace) -> None:
+    """Keep a further windowed count of the click stream current."""
+    feed = COUNT_FEEDS[args.counts]
+    supervise(feed.start(_clicks(args).stream(spark), *feed.tables(spark, args.tables), _schedule(args), args.lateness))
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep the click stream's unique clicks, sessions, cart outcomes or user states current."""
+    feed, source = VISITOR_FEEDS[args.subject], _clicks(args)
+    if isinstance(source, JsonLinesFolder):
+        raise ValueError("These feeds tell clicks apart by their message id, which JSON lines lack")
+    supervise(feed.start(as_click_records(source.stream(spark)), *feed.tables(spark, args.tables), _schedule(args)))
+
+
+def triage(spark: SparkSession, args: Namespace) -> None:
+    """Split the click stream into usable messages and dead letters."""
+    supervise(start_message_sorting(_clicks(args).stream(spark), f"{args.tables}/messages", _schedule(args)))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the history of the order fact from the daily snapshots."""
+    snapshots, spec = read_snapshots(spark, args.data), order_loads.ORDER_HISTORY
+    dates = [day for day in snapshot_dates(snapshots.orders) if day >= args.since]
+    quarantine = OrderQuarantine(spark, f"{args.quarantine}/{spec.name}", by_date=True)
+    order_loads.load_history(snapshots, dates, FileTable(spark, spec, f"{args.tables}/{spec.name}"), quarantine)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact the click history into a table by event day, without redeliveries."""
+    spec = click_upkeep.COMPACTED_CLICKS
+    table = FileTable(spark, spec, f"{args.tables}/{spec.name}")
+    click_upkeep.compact_clicks(read_table(spark, args.data, "click_history"), table, args.file_bytes)
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace fact_page_views in every target by a count of the whole click archive."""
     tables = [target.keyed_table(spark, FACT_PAGE_VIEWS) for target in load_targets(args.targets)]

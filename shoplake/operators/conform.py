@@ -60,7 +60,7 @@ def conform_values(rows: DataFrame, spec: TableSpec) -> Conformed:
 def conform(rows: DataFrame, spec: TableSpec, copies: str | None = None) -> Conformed:
     """Check values and key. All rows of a repeated key are refused, since none is known to be the right one.
 
-    `copies` names a column that counts how many equal rows each stands for. Only the keys are shuffled to
+    `copies` names a column that counts how many rows each stands for. Only the keys are shuffled to
     find the repeats; the wide rows stay in place while the repeats are few.
     """
     stored = materialize(rows, f"{spec.name}-candidates")

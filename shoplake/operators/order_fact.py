@@ -10,7 +10,7 @@ from shoplake.functions.parsing import read_timestamp
 from shoplake.operators.cleaning import drop_incomplete
 from shoplake.operators.conform import conform_values
 from shoplake.operators.joins import lookup
-from shoplake.operators.repeats import count_copies
+from shoplake.operators.repeats import one_per_key
 from shoplake.schemas import FACT_ORDERS
 
 
@@ -39,30 +39,19 @@ def join_orders(tables: ShopTables, per: Sequence[str] = ()) -> DataFrame:
 
 
 def fact_candidates(tables: ShopTables, per: Sequence[str] = ()) -> DataFrame:
-    """The joined rows in the fact's column order, with their values still unchecked.
+    """One row per order that has a user and a product, in the fact's column order and still unchecked.
 
-    Each stands for `copies` equal rows. Exact copies of a user or product are counted instead of multiplied
-    out, so an export that repeats one line a million times costs the join nothing.
+    Repeated users and products would repeat the order's key, so such an order is refused whatever they hold.
+    They are counted instead of multiplied out: the row stands for `copies` joined rows and lacks their values.
     """
     users, products, orders = clean(tables)
-    counted = ShopTables(count_copies(users, "user_copies"), count_copies(products, "product_copies"), orders)
-    copies = (F.col("user_copies") * F.col("product_copies")).alias("copies")
-    return join_orders(counted, per).select(*per, *FACT_ORDERS.columns, copies)
+    users = one_per_key(users, [*per, "user_id"], "user_rows")
+    products = one_per_key(products, [*per, "product_id"], "product_rows")
+    copies = (F.col("user_rows") * F.col("product_rows")).alias("copies")
+    return join_orders(ShopTables(users, products, orders), per).select(*per, *FACT_ORDERS.columns, copies)
 
 
 def order_fact(tables: ShopTables) -> DataFrame:
-    """The rows that a load accepts, for readers that have no use for the rejects.
-
-    An order that meets a repeated user or product is refused anyway, so repeats are counted instead of
-    multiplied out. The joins then never yield more rows than there are orders.
-    """
-    users, products, orders = clean(tables)
-    joined = join_orders(ShopTables(_one_per(users, "user_id"), _one_per(products, "product_id"), orders))
-    unique = _one_per(joined, "order_id").where("order_id_rows = 1 AND user_id_rows = 1 AND product_id_rows = 1")
-    return conform_values(unique, FACT_ORDERS).accepted
-
-
-def _one_per(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, with the count `<key>_rows`. Its values mean something only where that is 1."""
-    values = [F.first(name).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(F.count("*").alias(f"{key}_rows"), *values)
+    """The rows that a load accepts, as one lazy plan for readers that have no use for the rejects."""
+    candidates = one_per_key(fact_candidates(tables), FACT_ORDERS.key, "order_rows")
+    return conform_values(candidates.where("order_rows = 1 AND copies = 1"), FACT_ORDERS).accepted

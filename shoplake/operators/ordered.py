@@ -8,7 +8,7 @@ only decide how the work is spread; the results are exact wherever they fall.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import and_
 from typing import Literal
@@ -161,12 +161,13 @@ def with_nearest(
     row_id: str,
     direction: Literal["before", "after"],
     within: timedelta,
+    store: Callable[[DataFrame], DataFrame] = partial(materialize, label="as-of"),
 ) -> DataFrame:
     """As-of join: add `nearest`, the key's closest row of `events` strictly before or after each probe.
 
     It is a struct of the event's columns, null if no event lies `within` the limit. Both inputs have the
     columns `key`, `time` and `row_id`. Among events at the same time, the highest `row_id` wins. Probes
-    and events are merged into one sequence, so no pairs are formed.
+    and events are merged into one sequence, so no pairs are formed; `store` writes that sequence out.
     """
     clock = F.unix_micros(time) * (1 if direction == "before" else -1)
     event = F.struct(clock.alias("clock"), F.col(row_id).alias("id"), F.struct(*events.columns).alias("row"))
@@ -174,7 +175,7 @@ def with_nearest(
         events.select(key, row_id, clock.alias("_clock"), F.lit(True).alias("_is_event"), event.alias("_event")),
         allowMissingColumns=True,
     )
-    sequence = materialize(merged, "as-of")
+    sequence = store(merged)
     found = F.col("_found.row")
     close_enough = F.abs(micros_between(time, found[time])) <= micros(within)
     return (

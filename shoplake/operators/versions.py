@@ -31,10 +31,19 @@ def change_set(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
+def written_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a `change_set` inserts or updates."""
+    return changes.where("change_type <> 'delete'").drop("change_type")
+
+
+def deleted_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a `change_set` deletes."""
+    return changes.where("change_type = 'delete'").drop("change_type")
+
+
 def apply_changes(older: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table that a `change_set` leads to."""
-    written = changes.where("change_type <> 'delete'").drop("change_type")
-    return without(older, changes, key).unionByName(written)
+    return without(older, changes, key).unionByName(written_rows(changes))
 
 
 def validity_periods(snapshots: DataFrame, key: str, attribute: str, dates: Sequence[date]) -> DataFrame:

@@ -38,7 +38,9 @@ def per_window(
     if lateness:
         timed = timed.withWatermark("_time", f"{lateness} {_interval((steps - 1) * step)}")
     if drop_redeliveries:
-        timed = timed.dropDuplicates([*CLICK_COLUMNS, "_time"])
+        # A stream drops copies only after the shuffle. A salted pass first keeps a flood of one click off one task.
+        salted = timed.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*CLICK_COLUMNS, "_time", "_salt"])
+        timed = salted.dropDuplicates([*CLICK_COLUMNS, "_time"])
 
     start = F.col("window.start") - F.col("_moved")
     return (

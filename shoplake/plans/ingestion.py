@@ -38,10 +38,10 @@ def land_file(spark: SparkSession, source: str, destination: str) -> bool:
 def land_drop_folders(spark: SparkSession, drop_folders: Mapping[date, str], lake: str) -> int:
     """Land the top-level `*.csv` files of each day's drop folder under that day; return their number."""
     copies = [
-        partial(land_file, spark, entry.path, f"{day_folder(lake, day)}/{entry.name}")
+        partial(land_file, spark, f"{folder}/{name}", f"{day_folder(lake, day)}/{name}")
         for day, folder in drop_folders.items()
-        for entry in storage.list_folder(spark, folder)
-        if entry.name.endswith(".csv")
+        for name in storage.list_folder(spark, folder)
+        if name.endswith(".csv")
     ]
     landed = sum(together(spark, *copies))
     log.info("Landed %d files in %s", landed, lake)

@@ -14,6 +14,7 @@ from shoplake.operators.clicks import click_json, parse_clicks
 from shoplake.operators.order_fact import clean, join_orders, order_fact
 from shoplake.operators.versions import validity_periods
 from shoplake.plans import click_upkeep, ingestion, order_loads, seeding
+from shoplake.plans.order_quarantine import FAULTS, OrderQuarantine
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import (
     CLICK_COLUMNS,
@@ -27,6 +28,7 @@ from shoplake.schemas import (
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import JournalTable
 from shoplake.sinks.targets import read_targets, scratch_targets
 from shoplake.sources import raw_tables, synthetic
 from shoplake.sources.csv_files import export_csv, read_export, read_shop_files
@@ -93,10 +95,9 @@ def warehouse_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined order rows that the fact's key, lengths or decimal types refuse, with a flag for each."""
-    quarantine = FileTable.scratch(spark, order_loads.ORDER_REJECTS)
+    quarantine = OrderQuarantine.scratch(spark)
     order_loads.load_order_fact(raw_tables.current_shop(spark, data_dir), [], quarantine)
-    flags = ["duplicate_key", "text_too_long", "money_out_of_range"]
-    return order_loads.rejected_rows(quarantine).select("order_id", "user_id", "product_id", *flags)
+    return quarantine.joined_rows().select("order_id", "user_id", "product_id", *FAULTS)
 
 
 def fact_orders_database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,7 @@ def fact_orders_database_refresh(spark: SparkSession, data_dir: str) -> DataFram
     table.create()
     dates = snapshot_dates(snapshots.orders)
     for day in dates[:1] + dates[-1:]:
-        quarantine = FileTable.scratch(spark, order_loads.ORDER_REJECTS)
-        order_loads.load_order_fact(shop_on(snapshots, day), [table], quarantine)
+        order_loads.load_order_fact(shop_on(snapshots, day), [table], OrderQuarantine.scratch(spark))
     return table.read()
 
 
@@ -115,7 +115,7 @@ def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact of every snapshot date, backfilled at once, after which the last date is reloaded."""
     snapshots = read_snapshots(spark, data_dir)
     history = FileTable.scratch(spark, order_loads.ORDER_HISTORY)
-    quarantine = FileTable.scratch(spark, order_loads.ORDER_REJECTS_HISTORY)
+    quarantine = OrderQuarantine.scratch(spark, by_date=True)
     dates = snapshot_dates(snapshots.orders)
     order_loads.load_history(snapshots, dates, history, quarantine)
     order_loads.load_history(snapshots, dates[-1:], history, quarantine)
@@ -126,7 +126,7 @@ def fact_orders_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     """Merge the last snapshot's fact into the one before; every order with what happened to it."""
     snapshots = read_snapshots(spark, data_dir)
     older_day, newer_day = [None, None, *snapshot_dates(snapshots.orders)][-2:]
-    table = FileTable.scratch(spark, FACT_ORDERS)
+    table = JournalTable.scratch(spark, FACT_ORDERS)
     table.replace(order_fact(shop_on(snapshots, older_day)))
     changes = order_loads.merge_order_fact(table, order_fact(shop_on(snapshots, newer_day)), Refresh.single(spark))
     stored = changes.select("order_id", "change_type").join(table.read(), "order_id", "right")

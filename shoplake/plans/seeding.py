@@ -1,9 +1,12 @@
 """Puts generated or archived data where the jobs expect their input, for load tests and replays."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.clicks import click_json
 from shoplake.schemas import ORDERS_CSV, PRODUCTS_CSV, USERS_CSV
+from shoplake.session import together
 from shoplake.sources import synthetic
 from shoplake.sources.csv_files import export_csv
 from shoplake.sources.messages import MessageStore
@@ -12,12 +15,12 @@ from shoplake.streaming.feeds import Feed, Schedule, start_feed
 
 def seed_shop(spark: SparkSession, folder: str, users: int, products: int, orders: int, seed: int = 0) -> None:
     """Write the three CSV files with the given numbers of rows into `folder`, replacing earlier ones."""
-    for layout, rows in (
+    files = (
         (USERS_CSV, synthetic.users(spark, users, seed)),
         (PRODUCTS_CSV, synthetic.products(spark, products, seed)),
         (ORDERS_CSV, synthetic.orders(spark, orders, users, products, seed)),
-    ):
-        export_csv(rows, f"{folder}/{layout.file_name}", layout)
+    )
+    together(spark, *[partial(export_csv, rows, f"{folder}/{layout.file_name}", layout) for layout, rows in files])
 
 
 def publish_clicks(clicks: DataFrame, destination: MessageStore) -> None:

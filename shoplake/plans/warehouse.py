@@ -43,10 +43,11 @@ class Warehouse:
         clicks: MessageStore,
         lateness: str | None = LATENESS,
         drop_redeliveries: bool = False,
+        incremental: bool = False,
         watch: Callable[[Feed], None] | None = None,
     ) -> None:
         """Load the orders landed on `day`. Only if that succeeds, run the stream for as long as scheduled."""
-        load_day(self.spark, lake, day, self.targets, self.quarantine)
+        load_day(self.spark, lake, day, self.targets, self.quarantine, incremental)
         for target in self.targets:
             target.keyed_table(self.spark, FACT_PAGE_VIEWS).create()
         feeds = start_page_view_load(

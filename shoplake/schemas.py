@@ -25,6 +25,17 @@ CLICK_COLUMNS = {
 
 MESSAGE_COLUMNS = {"message_id": "bigint", "received_at": "timestamp", "payload": "binary"}
 
+# The three exports, split into columns but not cleaned.
+USER_COLUMNS = {"user_id": "string", "signup_date": "string", "country": "string"}
+PRODUCT_COLUMNS = {"product_id": "string", "category": "string", "price": "double"}
+ORDER_COLUMNS = {
+    "order_id": "string",
+    "user_id": "string",
+    "product_id": "string",
+    "quantity": "int",
+    "total_amount": "double",
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A Spark schema string for column names and their types."""
@@ -60,7 +71,10 @@ CSV_LAYOUTS = (USERS_CSV, PRODUCTS_CSV, ORDERS_CSV)
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a file table is divided into folders: their column name and the SQL that computes it."""
+    """How a file table is divided into folders: their column name and the SQL that computes it.
+
+    A key must stay in its folder for life, since an upsert looks for it only there.
+    """
 
     column: str
     expression: str
@@ -110,6 +124,16 @@ class TableSpec:
             partitioning=Partitioning.by_column("refresh_no"),
         )
 
+    def as_history(self) -> "TableSpec":
+        """The table that holds one copy of this table for each snapshot date."""
+        return replace(
+            self,
+            name=f"{self.name}_history",
+            columns={"snapshot_date": "date", **self.columns},
+            key=("snapshot_date", *self.key) if self.key else (),
+            partitioning=Partitioning.by_column("snapshot_date"),
+        )
+
 
 FACT_ORDERS = TableSpec(
     "fact_orders",

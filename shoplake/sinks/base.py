@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +71,14 @@ class KeyedTable(Table, Protocol):
         """Insert new keys and replace the rows of known ones. Repeating a refresh changes nothing."""
 
 
+@runtime_checkable
+class MergeableTable(KeyedTable, Protocol):
+    """A keyed table that can also lose rows."""
+
+    def merge(self, changes: DataFrame, refresh: Refresh) -> None:
+        """Apply a stored `change_set` of inserts, updates and deletes. Repeating a refresh changes nothing."""
+
+
 class LogTable(Table, Protocol):
     """An unkeyed table that only grows; see `TableSpec.as_log`."""
 

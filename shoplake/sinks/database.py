@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.versions import deleted_rows, written_rows
 from shoplake.schemas import TableSpec
 from shoplake.sinks.base import Refresh
 
@@ -144,16 +145,16 @@ class DatabaseTable:
             self.database.execute(self.spark, f"DELETE FROM {self.spec.name}", self._insert_from(staging))
 
     def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
-        table, key = self.spec.name, self.spec.key
-        same_key = [f"s.{name} = {table}.{name}" for name in key]
-        same_key += [f"LENGTH(s.{name}) = LENGTH({table}.{name})" for name in key if name in self._padded_columns()]
-        with self._staged(rows) as staging:
-            self.database.execute(self.spark, f"CREATE INDEX {staging}_key ON {staging} ({', '.join(key)})")
-            self.database.execute(
-                self.spark,
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {' AND '.join(same_key)})",
-                self._insert_from(staging),
-            )
+        with self._staged(rows, indexed=True) as staging:
+            self.database.execute(self.spark, self._delete_keys_of(staging), self._insert_from(staging))
+
+    def merge(self, changes: DataFrame, refresh: Refresh) -> None:
+        with (
+            self._staged(deleted_rows(changes), indexed=True) as deleted,
+            self._staged(written_rows(changes), indexed=True) as written,
+        ):
+            statements = self._delete_keys_of(deleted), self._delete_keys_of(written), self._insert_from(written)
+            self.database.execute(self.spark, *statements)
 
     def append(self, rows: DataFrame, refresh: Refresh) -> None:
         """Add a refresh of distinct rows to a log. A repeated refresh takes its own place."""
@@ -164,6 +165,12 @@ class DatabaseTable:
     def _padded_columns(self) -> list[str]:
         return [name for name, kind in self.spec.columns.items() if kind == "string" and self._is_derby]
 
+    def _delete_keys_of(self, staging: str) -> str:
+        table, key = self.spec.name, self.spec.key
+        same_key = [f"s.{name} = {table}.{name}" for name in key]
+        same_key += [f"LENGTH(s.{name}) = LENGTH({table}.{name})" for name in key if name in self._padded_columns()]
+        return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {' AND '.join(same_key)})"
+
     def _insert_from(self, staging: str) -> str:
         """A task that is retried after its commit stages its rows twice, hence DISTINCT."""
         names = ", ".join(self.spec.columns)
@@ -172,12 +179,15 @@ class DatabaseTable:
         return f"INSERT INTO {self.spec.name} ({names}) SELECT {names} FROM ({staged}) s"
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, indexed: bool = False) -> Iterator[str]:
         self.create()
         staging = f"{self.spec.name}_staging_{uuid.uuid4().hex[:8]}"
         self.database.execute(self.spark, f"CREATE TABLE {staging} ({', '.join(self._column_definitions())})")
         try:
             self.spec.project(rows).write.jdbc(self.database.url, staging, "append", self.database.properties())
+            if indexed:
+                key = ", ".join(self.spec.key)
+                self.database.execute(self.spark, f"CREATE INDEX {staging}_key ON {staging} ({key})")
             yield staging
         finally:
             self.database.execute(self.spark, f"DROP TABLE {staging}")

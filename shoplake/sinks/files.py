@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.operators.joins import matching, without
+from shoplake.operators.versions import written_rows
 from shoplake.schemas import TableSpec, ddl
 from shoplake.sinks.base import Refresh
 from shoplake.workspace import scratch_path
@@ -43,6 +44,13 @@ class FileTable:
         rows = reader.options(**self.options, basePath=self.path).load([storage.literal(path) for path in folders])
         return rows.select(*self.spec.columns)
 
+    def partitions(self) -> set[str]:
+        """The partitions that are stored."""
+        folders = [name.split("=", 1) for name in storage.list_folder(self.spark, self.path) if "=" in name]
+        if foreign := {column for column, _ in folders} - {self.spec.partitioning.column}:
+            raise ValueError(f"{self.path} is divided by {foreign.pop()}, not by {self.spec.partitioning.column}")
+        return {value for _, value in folders}
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that `rows` belong in."""
         if not self.spec.partitioning:
@@ -72,12 +80,10 @@ class FileTable:
 
     def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
         """Insert new keys and replace known ones. The rows are read more than once, so store them first."""
-        rows = self.spec.project(rows)
-        touched = self.partitions_of(rows)
-        if self._existing_folders(touched) or refresh.has(self._staging_name):
-            self.rewrite(touched, lambda stored: without(stored, rows, self.spec.key).unionByName(rows), refresh)
-        elif touched is None or touched:
-            self._overwrite(self._arranged(rows))
+        self._replace_keys(rows, rows, refresh)
+
+    def merge(self, changes: DataFrame, refresh: Refresh) -> None:
+        self._replace_keys(changes, written_rows(changes), refresh, removes=True)
 
     def rewrite(
         self, partitions: Partitions, change: Callable[[DataFrame], DataFrame], refresh: Refresh, removes: bool = False
@@ -89,25 +95,26 @@ class FileTable:
         """
         content = refresh.once(self._staging_name, lambda: self._arranged(change(self.read(partitions))))
         if removes and self.spec.partitioning:
-            self._empty_vacated(self._partitions() if partitions is None else partitions, content)
+            self._empty_vacated(self.partitions() if partitions is None else partitions, content)
         self._overwrite(content)
 
     @property
     def _staging_name(self) -> str:
         return f"new-{self.spec.name}"
 
-    def _partitions(self) -> set[str]:
-        entries = storage.list_folder(self.spark, self.path)
-        folders = [entry.name.split("=", 1) for entry in entries if entry.is_folder and "=" in entry.name]
-        if foreign := {column for column, _ in folders} - {self.spec.partitioning.column}:
-            raise ValueError(f"{self.path} is divided by {foreign.pop()}, not by {self.spec.partitioning.column}")
-        return {value for _, value in folders}
+    def _replace_keys(self, keys: DataFrame, rows: DataFrame, refresh: Refresh, removes: bool = False) -> None:
+        keys, rows = self.spec.project(keys), self.spec.project(rows)
+        touched = self.partitions_of(keys)
+        if self._existing_folders(touched) or refresh.has(self._staging_name):
+            self.rewrite(touched, lambda stored: without(stored, keys, self.spec.key).union(rows), refresh, removes)
+        elif touched is None or touched:
+            self._overwrite(self._arranged(rows))
 
     def _existing_folders(self, partitions: Partitions) -> list[str]:
         if partitions is None:
             return [self.path] if storage.exists(self.spark, self.path) else []
         column = self.spec.partitioning.column
-        return [f"{self.path}/{column}={value}" for value in sorted(self._partitions() & set(partitions))]
+        return [f"{self.path}/{column}={value}" for value in sorted(self.partitions() & set(partitions))]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's shape, spread so that small partitions get one file and hot ones many tasks."""

@@ -12,6 +12,7 @@ from shoplake.sinks.base import KeyedTable, Table
 from shoplake.sinks.connectors import ConnectorTable, LoggedTable
 from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import JournalTable
 from shoplake.workspace import scratch_path
 
 
@@ -20,7 +21,7 @@ class Target:
     """A Spark format with its options.
 
     The format `jdbc` with a `url` is a database. A file format with a `path` keeps one folder per table
-    there. Anything else is taken to be a warehouse connector.
+    there, with a journal of changes if `journal` is true. Anything else is taken to be a warehouse connector.
     """
 
     name: str
@@ -33,7 +34,8 @@ class Target:
         if self.format == "jdbc":
             return DatabaseTable(spark, spec, Database(options.pop("url"), options))
         if "path" in options:
-            return FileTable(spark, spec, f"{options.pop('path')}/{spec.name}", self.format, options)
+            table_type = JournalTable if options.pop("journal", None) == "true" else FileTable
+            return table_type(spark, spec, f"{options.pop('path')}/{spec.name}", self.format, options)
         return ConnectorTable(spark, spec, self.format, options)
 
     def keyed_table(self, spark: SparkSession, spec: TableSpec) -> KeyedTable:

@@ -73,8 +73,7 @@ def archive_lines(messages: DataFrame) -> DataFrame:
 
 def import_archive(messages: DataFrame, lake: str) -> None:
     """Write stored messages as the archive of a lake that has none yet, for batch jobs to read."""
-    lines = archive_lines(messages).hint("rebalance", *ARCHIVE_FOLDERS)
-    lines.write.partitionBy(*ARCHIVE_FOLDERS).text(archive_folder(lake))
+    archive_lines(messages).write.partitionBy(*ARCHIVE_FOLDERS).text(archive_folder(lake))
 
 
 def _read_lines(spark: SparkSession, lake: str, status: str) -> DataFrame:

@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.operators.order_fact import ShopTables
-from shoplake.schemas import CLICK_COLUMNS, MESSAGE_COLUMNS, ddl
+from shoplake.schemas import CLICK_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, USER_COLUMNS, ddl
 from shoplake.session import prepare
 from shoplake.sources.messages import MessageTable
 
 RAW_TABLES = {
     "export_lines": {"line_id": "bigint", "upload_date": "date", "file_name": "string", "line_text": "string"},
-    "user_snapshots": {"snapshot_date": "date", "user_id": "string", "signup_date": "string", "country": "string"},
-    "product_snapshots": {"snapshot_date": "date", "product_id": "string", "category": "string", "price": "double"},
-    "order_snapshots": {
-        "snapshot_date": "date",
-        "order_id": "string",
-        "user_id": "string",
-        "product_id": "string",
-        "quantity": "int",
-        "total_amount": "double",
-    },
+    "user_snapshots": {"snapshot_date": "date", **USER_COLUMNS},
+    "product_snapshots": {"snapshot_date": "date", **PRODUCT_COLUMNS},
+    "order_snapshots": {"snapshot_date": "date", **ORDER_COLUMNS},
     "click_messages": MESSAGE_COLUMNS,
     "click_history": {"record_id": "bigint", "archived_at": "timestamp", **CLICK_COLUMNS},
 }

@@ -26,16 +26,16 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column, folder_column: str = "delivery"):
         self._spark = rows.sparkSession
         root = scratch_path(self._spark, "replay")
-        self.inbox = f"{root}/inbox"
+        self.inbox, self._store = f"{root}/inbox", f"{root}/waiting"
         storage.make_folder(self._spark, self.inbox)
-        rows.withColumn(folder_column, delivery).write.parquet(f"{root}/waiting", partitionBy=folder_column)
-        folders = [entry for entry in storage.list_folder(self._spark, f"{root}/waiting") if entry.is_folder]
-        self._waiting = {entry.name.partition("=")[2]: entry for entry in folders}
+        rows.withColumn(folder_column, delivery).write.parquet(self._store, partitionBy=folder_column)
+        folders = [name for name in storage.list_folder(self._spark, self._store) if "=" in name]
+        self._waiting = {name.partition("=")[2]: name for name in folders}
 
     def release(self, label: str) -> None:
         """Deliver the rows with this label, if there are any."""
         if folder := self._waiting.pop(label, None):
-            storage.move(self._spark, folder.path, f"{self.inbox}/{folder.name}")
+            storage.move(self._spark, f"{self._store}/{folder}", f"{self.inbox}/{folder}")
 
     def deliveries(self) -> Iterator[str]:
         """Release each remaining delivery in turn and yield its label."""

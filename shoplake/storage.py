@@ -1,23 +1,18 @@
 """Folder operations on any file system that Spark can reach (local, HDFS, S3A and so on)."""
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 ESCAPED_COLON = "%3A"
 
 
-class Entry(NamedTuple):
-    """One item of a folder listing."""
-
-    name: str
-    path: str
-    is_folder: bool
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,13 +32,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The direct children of a folder, by name. A missing folder has none."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of a folder's direct children. A missing folder has none."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    found = [(status.getPath().getName(), status.isDirectory()) for status in file_system.listStatus(location)]
-    return [Entry(name, f"{path}/{name}", is_folder) for name, is_folder in sorted(found)]
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    # A table may have thousands of partitions, so they leave the JVM as one text and not in a call each.
+    paths = _java_class(spark, "scala.Predef").genericWrapArray(children).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in paths.split("\0") if child)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -57,8 +57,8 @@ class Schedule:
         storage.make_folder(spark, self._generation_folder(name, self._generation(spark, name) + 1))
 
     def _generation(self, spark: SparkSession, name: str) -> int:
-        entries = storage.list_folder(spark, f"{self.progress}/{name}")
-        return max((int(entry.name) for entry in entries if entry.name.isdecimal()), default=0)
+        folders = storage.list_folder(spark, f"{self.progress}/{name}")
+        return max((int(folder) for folder in folders if folder.isdecimal()), default=0)
 
     def _generation_folder(self, name: str, generation: int) -> str:
         return f"{self.progress}/{name}/{generation}"
@@ -73,15 +73,16 @@ class _RefreshFolders:
         self._made: dict[int, storage.OwnFolder] = {}
 
     def begin(self, number: int) -> Refresh:
-        self.committed(number - 1)
+        self.remove_committed()
         path = f"{self._checkpoint}/refreshes/{number}"
         if not storage.exists(self._spark, path):
             self._made[number] = storage.OwnFolder(self._spark, path)
         return Refresh(self._spark, number, path)
 
-    def committed(self, number: int) -> None:
-        if folder := self._made.pop(number, None):
-            folder.remove()
+    def remove_committed(self) -> None:
+        for number in list(self._made):
+            if storage.exists(self._spark, f"{self._checkpoint}/commits/{number}"):
+                self._made.pop(number).remove()
 
 
 @dataclass
@@ -111,8 +112,8 @@ class Feed:
     def stop(self) -> None:
         """Stop the query. An unfinished refresh is repeated at the next start."""
         self.query.stop()
-        if self._folders and (completed := self.refreshes()):
-            self._folders.committed(completed[-1].batchId)
+        if self._folders:
+            self._folders.remove_committed()
 
 
 def start_sink(spark: SparkSession, name: str, writer: DataStreamWriter, schedule: Schedule) -> Feed:

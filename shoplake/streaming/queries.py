@@ -15,6 +15,7 @@ from shoplake.schemas import FACT_PAGE_VIEWS, TableSpec
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import JournalTable
 from shoplake.sinks.targets import read_targets, scratch_targets
 from shoplake.sources.lake import read_archive
 from shoplake.sources.messages import MessageTable
@@ -24,6 +25,7 @@ from shoplake.streaming import archive, counts, drills, totals, visitors
 from shoplake.streaming.feeds import Feed, Schedule, supervise
 from shoplake.streaming.health import HealthMonitor
 from shoplake.streaming.page_view_load import start_page_view_load
+from shoplake.streaming.side_feeds import VISITOR_FEEDS
 from shoplake.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -43,14 +45,14 @@ def _backlog_into(spark: SparkSession, data_dir: str, start: Callable[..., Feed]
     return table.read()
 
 
-def _history_into(spark: SparkSession, data_dir: str, start: Callable[..., Feed], *specs: TableSpec) -> DataFrame:
-    """Run `start(clicks, *tables, schedule)` once per delivery of the click history; read the first table."""
+def _follow_history(spark: SparkSession, data_dir: str, name: str) -> JournalTable | FileTable:
+    """Start one of the `VISITOR_FEEDS` anew for each delivery of the click history; return its result table."""
     replay = replay_in_spans(read_table(spark, data_dir, "click_history"), "archived_at")
-    clicks = visitors.archived_click_stream(spark, replay.inbox)
-    tables, schedule = [FileTable.scratch(spark, spec) for spec in specs], Schedule.scratch(spark)
+    feed, clicks = VISITOR_FEEDS[name], visitors.archived_click_stream(spark, replay.inbox)
+    tables, schedule = feed.tables(spark, scratch_path(spark, name)), Schedule.scratch(spark)
     for _ in replay.deliveries():
-        supervise(start(clicks, *tables, schedule))
-    return tables[0].read()
+        supervise(feed.start(clicks, *tables, schedule))
+    return tables[0]
 
 
 def fact_page_views_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,23 +184,24 @@ def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_redelivery_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived click event once, without its redeliveries."""
-    return _history_into(spark, data_dir, visitors.start_unique_clicks, visitors.UNIQUE_CLICKS)
+    return _follow_history(spark, data_dir, "unique_clicks").read()
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user session with its span, clicks, cart additions and checkouts."""
-    return _history_into(spark, data_dir, visitors.start_sessions, visitors.USER_SESSIONS)
+    sessions = _follow_history(spark, data_dir, "user_sessions")
+    sessions.compact(Refresh.single(spark))
+    return sessions.read()
 
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart addition with the checkout that followed within 30 minutes, if one did."""
-    return _history_into(spark, data_dir, visitors.start_cart_outcomes, visitors.CART_OUTCOMES, visitors.CHECKOUTS)
+    return _follow_history(spark, data_dir, "cart_outcomes").read()
 
 
 def user_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's click count, first and last time, last page and action, and open cart additions."""
-    states = _history_into(spark, data_dir, visitors.start_user_state, visitors.USER_STATE, visitors.OPEN_CARTS)
-    return states.drop("last_record_id", "last_checkout")
+    return _follow_history(spark, data_dir, "user_state").read().drop("last_record_id", "last_checkout")
 
 
 def order_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

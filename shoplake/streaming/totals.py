@@ -14,10 +14,9 @@ from shoplake.operators.cleaning import drop_incomplete, having
 from shoplake.operators.clicks import parse_clicks
 from shoplake.operators.joins import lookup
 from shoplake.operators.windows import per_window
-from shoplake.schemas import ADD_TO_CART, CHECKOUT, Partitioning, TableSpec, ddl
+from shoplake.schemas import ADD_TO_CART, CHECKOUT, ORDER_COLUMNS, Partitioning, TableSpec, ddl
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.files import FileTable
-from shoplake.sources.raw_tables import RAW_TABLES
 from shoplake.streaming.feeds import Feed, Schedule, start_feed
 
 ACTIVITY_COUNTS = {"event_count": "bigint", "cart_count": "bigint", "checkout_count": "bigint"}
@@ -83,8 +82,7 @@ def start_country_actions(
 
 def order_file_stream(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """The order files in `<folder>/snapshot_date=YYYY-MM-DD/`, as they land."""
-    columns = dict(RAW_TABLES["order_snapshots"])
-    columns["snapshot_date"] = columns.pop("snapshot_date")
+    columns = {**ORDER_COLUMNS, "snapshot_date": "date"}
     return spark.readStream.schema(ddl(columns)).load(storage.literal(folder), file_format)
 
 

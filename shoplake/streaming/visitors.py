@@ -1,7 +1,7 @@
 """Streams that follow users through their clicks: unique events, sessions, carts and current state.
 
 No click is ever too late for these jobs, so their state lives in partitioned tables rather than in Spark's
-state store. A refresh reads only the partitions that its clicks can affect.
+state store. A refresh reads only the partitions that its clicks can affect, and writes only the rows that change.
 """
 
 from datetime import timedelta
@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
+from shoplake.functions.times import floor_time
 from shoplake.operators.cleaning import having
+from shoplake.operators.clicks import parse_clicks
 from shoplake.operators.joins import lookup, matching
 from shoplake.operators.ordered import with_nearest
 from shoplake.operators.sessions import CLICK_ORDER, SESSION_GAP, join_pieces, number_sessions, session_pieces
+from shoplake.operators.versions import change_set
 from shoplake.schemas import ADD_TO_CART, CHECKOUT, CLICK_COLUMNS, Partitioning, TableSpec, ddl
 from shoplake.session import together
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import JournalTable
 from shoplake.sources.raw_tables import RAW_TABLES
 from shoplake.streaming.feeds import Feed, Schedule, start_feed
 from shoplake.streaming.totals import ACTIVITY_COUNTS, count_activity, sum_activity
@@ -35,7 +39,7 @@ _LONG_SESSION_HOURS = 12
 USER_SESSIONS = TableSpec(
     "user_sessions",
     {"userid": "string", "session_start": "timestamp", "session_end": "timestamp", **ACTIVITY_COUNTS},
-    key=("userid", "session_start"),
+    key=("userid", "session_start", "session_end"),
     partitioning=Partitioning(
         "day",
         f"IF(session_end > session_start + INTERVAL {_LONG_SESSION_HOURS} HOURS,"
@@ -77,7 +81,9 @@ USER_STATE = TableSpec(
     },
     key=("userid",),
 )
-OPEN_CARTS = TableSpec("open_carts", {"userid": "string", "cart_at": "timestamp", "cart_count": "bigint"})
+OPEN_CARTS = TableSpec(
+    "open_carts", {"userid": "string", "cart_at": "timestamp", "cart_count": "bigint"}, key=("userid", "cart_at")
+)
 
 
 def archived_click_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +92,11 @@ def archived_click_stream(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(storage.literal(folder))
 
 
+def as_click_records(messages: DataFrame) -> DataFrame:
+    """Raw messages in the shape of `click_history`, so that these jobs can also follow a topic."""
+    return parse_clicks(messages).select("message_id", "received_at", *CLICK_COLUMNS).toDF(*RAW_TABLES["click_history"])
+
+
 def _days_between(rows: DataFrame, earliest: Column, latest: Column) -> set[str]:
     """The day partitions that the rows' spans from `earliest` to `latest` reach into."""
     days = rows.select(F.explode(F.sequence(F.to_date(earliest), F.to_date(latest))).alias("day"))
@@ -105,51 +116,65 @@ def start_unique_clicks(clicks: DataFrame, table: FileTable, schedule: Schedule)
     return start_feed(table.spec.name, having(clicks, "event_timestamp").select(*CLICK_COLUMNS), write, schedule)
 
 
-def start_sessions(clicks: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
+def start_sessions(clicks: DataFrame, table: JournalTable, schedule: Schedule) -> Feed:
     """Keep `USER_SESSIONS` current. A late click may extend a stored session or join two into one."""
     lookback = SESSION_GAP + timedelta(hours=_LONG_SESSION_HOURS)
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         pieces = refresh.store("pieces", session_pieces(arrived, *count_activity()).drop("slot"))
-        days = _days_between(pieces, F.col("session_start") - lookback, F.col("session_end") + SESSION_GAP)
 
-        def extended(stored: DataFrame) -> DataFrame:
-            return join_pieces(number_sessions(stored.unionByName(pieces)), *sum_activity())
+        def changes() -> DataFrame:
+            days = _days_between(pieces, F.col("session_start") - lookback, F.col("session_end") + SESSION_GAP)
+            before = refresh.store("before", matching(table.read(days | {"long"}), pieces, ["userid"]))
+            after = join_pieces(number_sessions(before.unionByName(pieces)), *sum_activity())
+            return change_set(before, after, table.spec.key)
 
-        table.rewrite(days | {"long"}, extended, refresh, removes=True)
+        table.merge(refresh.once("changes", changes), refresh)
 
     return start_feed(table.spec.name, clicks.select("userid", "event_timestamp", "action"), write, schedule)
 
 
-def start_cart_outcomes(clicks: DataFrame, outcomes: FileTable, checkouts: FileTable, schedule: Schedule) -> Feed:
+def start_cart_outcomes(clicks: DataFrame, outcomes: JournalTable, checkouts: FileTable, schedule: Schedule) -> Feed:
     """Keep `CART_OUTCOMES` current: each cart addition with the first checkout within `CHECKOUT_WITHIN`.
 
     A cart counts as abandoned until its checkout arrives. `checkouts` (see `CHECKOUTS`) remembers the
     checkouts for carts that arrive after them; a repeated refresh stores them twice, which changes no outcome.
     """
-    time, action = F.col("event_timestamp"), F.col("action")
+    action = F.col("action")
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         steps = refresh.store("steps", arrived)
-        days = _days_between(steps, time - CHECKOUT_WITHIN, time + CHECKOUT_WITHIN)
-        new_checkouts = checkouts.spec.project(steps.where(action == CHECKOUT))
-        paid = checkouts.read(days).unionByName(new_checkouts)
-
-        def judged(stored: DataFrame) -> DataFrame:
-            waiting = stored.select("record_id", "userid", "url", F.col("cart_at").alias("event_timestamp"))
-            carts = waiting.unionByName(steps.where(action == ADD_TO_CART).drop("action"))
-            matched = with_nearest(carts, paid, "userid", *CLICK_ORDER, "after", CHECKOUT_WITHIN)
-            found = F.col("nearest.event_timestamp")
-            return matched.withColumns({"cart_at": time, "checkout_at": found, "abandoned": found.isNull()})
-
-        remember = partial(checkouts.insert, new_checkouts)
-        together(refresh.spark, remember, partial(outcomes.rewrite, days, judged, refresh))
+        changed = refresh.once("outcomes", lambda: _changed_outcomes(steps, outcomes, checkouts, refresh))
+        remember = partial(checkouts.insert, steps.where(action == CHECKOUT))
+        together(refresh.spark, remember, partial(outcomes.upsert, changed, refresh))
 
     relevant = having(clicks, "userid", "event_timestamp").where(action.isin(ADD_TO_CART, CHECKOUT))
     return start_feed(outcomes.spec.name, relevant.select("userid", "url", "action", *CLICK_ORDER), write, schedule)
 
 
-def start_user_state(clicks: DataFrame, states: FileTable, open_carts: FileTable, schedule: Schedule) -> Feed:
+def _changed_outcomes(steps: DataFrame, outcomes: JournalTable, checkouts: FileTable, refresh: Refresh) -> DataFrame:
+    """The carts among the new `steps`, and the stored carts for which they bring a first or an earlier checkout."""
+    time, action = F.col("event_timestamp"), F.col("action")
+    days = _days_between(steps, time - CHECKOUT_WITHIN, time + CHECKOUT_WITHIN)
+    slot = floor_time(time, CHECKOUT_WITHIN)
+    slots_in_reach = F.explode(F.array(slot - CHECKOUT_WITHIN, slot, slot + CHECKOUT_WITHIN))
+    reach = steps.select("userid", slots_in_reach.alias("slot")).distinct()
+
+    def with_new(stored: DataFrame, step: str) -> DataFrame:
+        nearby = lookup(stored.withColumn("slot", slot), reach, ["userid", "slot"], "left_semi")
+        return nearby.unionByName(steps.where(action == step), allowMissingColumns=True).select(stored.columns)
+
+    carts = with_new(outcomes.read(days).withColumnRenamed("cart_at", "event_timestamp"), ADD_TO_CART)
+    paid = with_new(checkouts.read(days), CHECKOUT)
+    store = partial(refresh.store, "carts-and-checkouts")
+    matched = with_nearest(carts, paid, "userid", *CLICK_ORDER, "after", CHECKOUT_WITHIN, store)
+    is_new, earliest = F.isnull("abandoned"), F.least("checkout_at", "nearest.event_timestamp")
+    return matched.where(is_new | ~earliest.eqNullSafe(F.col("checkout_at"))).withColumns(
+        {"cart_at": time, "checkout_at": earliest, "abandoned": earliest.isNull()}
+    )
+
+
+def start_user_state(clicks: DataFrame, states: JournalTable, open_carts: JournalTable, schedule: Schedule) -> Feed:
     """Keep `USER_STATE` current. A late click never overwrites newer values.
 
     A late checkout may close any part of a cart, so the additions since the last checkout are kept as rows
@@ -160,13 +185,17 @@ def start_user_state(clicks: DataFrame, states: FileTable, open_carts: FileTable
         activity = refresh.store("activity", _combine_states(arrived, "userid", "cart_at"))
 
         def changed_users() -> DataFrame:
-            before = matching(states.read(), activity, ["userid"])
+            before = lookup(states.read(), activity.select("userid").distinct(), ["userid"], "left_semi")
             return _combine_states(activity.unionByName(before, allowMissingColumns=True), "userid")
 
         users = refresh.once("users", changed_users)
-        open_carts.rewrite(None, lambda stored: _still_open(stored, activity, users), refresh)
-        sizes = open_carts.read().groupBy("userid").agg(F.sum("cart_count").alias("open_cart_count"))
-        states.upsert(users.join(sizes, "userid", "left").fillna(0, "open_cart_count"), refresh)
+        carts = refresh.once("carts", lambda: _cart_additions(open_carts.read(), activity, users))
+        sizes = carts.where("is_open").groupBy("userid").agg(F.sum("cart_count").alias("open_cart_count"))
+        together(
+            refresh.spark,
+            partial(states.upsert, users.join(sizes, "userid", "left").fillna(0, "open_cart_count"), refresh),
+            partial(open_carts.merge, having(carts, "change_type"), refresh),
+        )
 
     return start_feed(states.spec.name, _one_click_states(clicks), write, schedule)
 
@@ -200,7 +229,16 @@ def _combine_states(states: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _still_open(stored_carts: DataFrame, activity: DataFrame, changed_users: DataFrame) -> DataFrame:
-    added = having(activity, "cart_at").select("userid", "cart_at", F.col("event_count").alias("cart_count"))
-    carts = lookup(stored_carts.unionByName(added), changed_users.select("userid", "last_checkout"), ["userid"], "left")
-    return carts.where("last_checkout IS NULL OR cart_at > last_checkout")
+def _cart_additions(stored: DataFrame, activity: DataFrame, users: DataFrame) -> DataFrame:
+    """The stored and the open additions of `users`, with the `change_type` that `OPEN_CARTS` needs, if any."""
+    added = having(activity, "cart_at").select("userid", "cart_at", F.col("event_count").alias("added"))
+    both = stored.withColumnRenamed("cart_count", "stored").unionByName(added, allowMissingColumns=True)
+    is_open = F.isnull("last_checkout") | (F.col("cart_at") > F.col("last_checkout"))
+    change_type = F.when(~F.col("is_open"), "delete").when(F.count("added") > 0, "update")
+    return (
+        lookup(both, users.select("userid", "last_checkout"), ["userid"])
+        .withColumn("is_open", is_open)
+        .where("is_open OR stored IS NOT NULL")
+        .groupBy("userid", "cart_at", "is_open")
+        .agg(F.sum(F.coalesce("stored", "added")).alias("cart_count"), change_type.alias("change_type"))
+    )

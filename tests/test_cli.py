@@ -11,6 +11,8 @@ from shoplake.config import load_targets, message_store
 from shoplake.schemas import FACT_ORDERS, FACT_PAGE_VIEWS
 from shoplake.sinks.database import Database
 from shoplake.sources.messages import JsonLinesFolder, KafkaTopic, MessageTable
+from shoplake.streaming.archive import read_accepted
+from shoplake.streaming.side_feeds import COUNT_FEEDS, VISITOR_FEEDS
 
 DAY = "--day 2025-03-03"
 INGEST = f"ingest --drop @/drop --lake @/lake --clicks @/topic --progress @/progress --catch-up {DAY}"
@@ -69,6 +71,35 @@ def test_from_seeding_to_a_repaired_warehouse(spark, tmp_path, run, totals):
     assert totals() == [(300, 470)] * 2
 
 
+def test_an_incremental_load_follows_a_changed_export(run, totals):
+    for line in ("seed @/drop --orders 300", backlog(10, hour=12), INGEST, f"{LOAD} {DAY} --catch-up --incremental"):
+        assert run(line) == 0
+    for line in ("seed @/drop --orders 250 --users 90", INGEST, f"{LOAD} {DAY} --catch-up --incremental"):
+        assert run(line) == 0
+    assert totals() == [(250, 10)] * 2
+    assert run("compare --targets @/targets.toml") == 0
+
+
+def test_side_feeds_keep_their_tables_from_one_source(spark, tmp_path, run):
+    where = "--tables @/tables --progress @/progress --catch-up --clicks @/topic"
+    assert run(backlog(40, hour=12).replace("@/topic", "@/topic.parquet")) == 0
+    for command in ("count action_counts", "follow user_sessions", "triage"):
+        assert run(f"{command} {where}.parquet") == 0
+    for feed in (COUNT_FEEDS["action_counts"], VISITOR_FEEDS["user_sessions"]):
+        [table] = feed.tables(spark, f"{tmp_path}/tables")
+        assert table.read().groupBy().sum("event_count").first()[0] == 40
+    assert read_accepted(spark, f"{tmp_path}/tables/messages").count() == 40
+    assert run(f"follow cart_outcomes {where}") == FAILED
+
+
+def test_the_raw_tables_are_backfilled_and_compacted(tmp_path, shops, run):
+    assert run(f"backfill --data {shops['odd']} --tables @/tables --quarantine @/refused --since 2025-03-05") == 0
+    dates = {folder.name for folder in (tmp_path / "tables/fact_orders_history").glob("snapshot_date=*")}
+    assert dates == {"snapshot_date=2025-03-05", "snapshot_date=2025-03-08"}
+    assert run(f"compact --data {shops['odd']} --tables @/tables") == 0
+    assert len(list((tmp_path / "tables/compacted_clicks/event_date=2025-03-04").glob("*.parquet"))) == 1
+
+
 def test_the_stream_does_not_start_after_a_failed_batch(tmp_path, run, caplog):
     assert run(backlog(5, hour=12)) == 0
     assert run(f"{LOAD} {DAY} --catch-up") == FAILED

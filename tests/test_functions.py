@@ -95,7 +95,7 @@ def is_json_to_python(text: str) -> bool:
     return True
 
 
-JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"', '"a"', '{"a":1}', "[1]", "1", "01", "-", "NaN", "null", " ", "'", "\\"]
+JSON_PIECES = [*"{}[],:", '"', '"a"', '{"a":1}', "[1]", "1", "01", "-", "NaN", "null", " ", "'", "\\"]
 
 
 @FEW_LARGE_EXAMPLES

@@ -73,7 +73,8 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = frame(spark, columns, [(0, 5, at("10:00"), b"a"), (1, 5, at("10:00"), None)])
     assert_rows(KafkaTopic.as_messages(records), [(5, at("10:00"), b"a"), (2**48 + 5, at("10:00"), None)])
     options = KafkaTopic("broker:9092", "clicks", {"maxOffsetsPerTrigger": "10"}).reader_options(spark)
-    assert options.items() >= {"subscribe": "clicks", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}.items()
+    expected = {"subscribe": "clicks", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
+    assert options.items() >= expected.items()
 
 
 def test_every_value_survives_a_csv_export(spark, tmp_path):

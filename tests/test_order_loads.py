@@ -12,9 +12,12 @@ from shoplake.operators.cleaning import snake_case_columns
 from shoplake.operators.conform import KeyViolationError, conform, require_key
 from shoplake.operators.order_fact import ShopTables, fact_candidates, order_fact
 from shoplake.plans import order_loads
+from shoplake.plans.order_quarantine import FAULTS, OrderQuarantine
 from shoplake.schemas import FACT_ORDERS, ORDERS_CSV, PRODUCTS_CSV, USERS_CSV
 from shoplake.sinks.base import Refresh
+from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import JournalTable
 from shoplake.sinks.targets import Target
 from shoplake.sources.raw_tables import RAW_TABLES, current_shop
 from tests.support import assert_rows, frame, rows_of
@@ -33,8 +36,8 @@ def shop(spark, orders, users=(USER,), products=(PRODUCT,)) -> ShopTables:
     return ShopTables(*[table.drop("snapshot_date") for table in dated])
 
 
-def load(spark, tables: ShopTables) -> tuple[FileTable, FileTable]:
-    fact, quarantine = FileTable.scratch(spark, FACT_ORDERS), FileTable.scratch(spark, order_loads.ORDER_REJECTS)
+def load(spark, tables: ShopTables) -> tuple[FileTable, OrderQuarantine]:
+    fact, quarantine = FileTable.scratch(spark, FACT_ORDERS), OrderQuarantine.scratch(spark)
     order_loads.load_order_fact(tables, [fact], quarantine)
     return fact, quarantine
 
@@ -86,7 +89,30 @@ def test_copies_of_a_user_and_product_are_counted_instead_of_multiplied(spark):
     fact, quarantine = load(spark, shop(spark, [order("o")], [USER] * 300, [PRODUCT] * 101))
     assert fact.read().isEmpty()
     assert_rows(quarantine.read().select("order_id", "copies"), [("o", 30_300)])
-    assert order_loads.rejected_rows(quarantine).count() == 30_300
+    assert quarantine.joined_rows().count() == 30_300
+
+
+def test_an_id_that_many_users_and_orders_share_is_quarantined_without_their_join(spark):
+    guests = [("guest", USER[1], f"Country {number}") for number in range(50_000)]
+    orders = [order(f"ord_{number}", "guest") for number in range(50_000)]
+    fact, quarantine = load(spark, shop(spark, [*orders, order("fine")], [*guests, USER]))
+    assert_rows(fact.read().select("order_id"), [("fine",)])
+    assert_rows(quarantine.read().groupBy("reason", "copies").count(), [("duplicate_key", 50_000, 50_000)])
+    assert spark.read.parquet(f"{quarantine.path}/users").count() == 50_000
+
+
+def test_the_quarantine_gives_back_each_version_of_a_conflict_with_its_own_faults(spark):
+    users, products = [USER, ("u", "junk", "x" * 256), ("u", USER[1], None)], [PRODUCT, ("p", "books", inf)]
+    _, quarantine = load(spark, shop(spark, [order("o")], users, products))
+    assert_rows(
+        quarantine.joined_rows().select("country", "product_price", *FAULTS),
+        [
+            ("Avalon", 9.99, True, False, False),
+            ("Avalon", inf, True, False, True),
+            ("x" * 256, 9.99, True, True, False),
+            ("x" * 256, inf, True, True, True),
+        ],
+    )
 
 
 def test_reports_see_the_rows_that_a_load_accepts(spark, shops):
@@ -131,18 +157,25 @@ def test_reloading_a_date_leaves_the_others_alone_and_can_empty_it(spark):
         return ShopTables(*[table.withColumn("snapshot_date", dates) for table in shop(spark, orders)])
 
     history = FileTable.scratch(spark, order_loads.ORDER_HISTORY)
-    quarantine = FileTable.scratch(spark, order_loads.ORDER_REJECTS_HISTORY)
+    quarantine = OrderQuarantine.scratch(spark, by_date=True)
     order_loads.load_history(on_both_days(order("o")), [MONDAY, TUESDAY], history, quarantine)
     order_loads.load_history(on_both_days(order("o", amount=inf)), [TUESDAY], history, quarantine)
     assert_rows(history.read().select("snapshot_date", "order_id"), [(MONDAY, "o")])
     assert_rows(quarantine.read().select("snapshot_date", "order_id"), [(TUESDAY, "o")])
+    assert_rows(quarantine.joined_rows().select("snapshot_date", "order_id"), [(TUESDAY, "o")])
+
+
+def database_table(spark, spec) -> DatabaseTable:
+    return DatabaseTable(spark, spec, Database.embedded(spark))
 
 
-def test_a_merge_gives_the_newer_fact_and_a_second_one_finds_nothing(spark):
-    table = FileTable.scratch(spark, FACT_ORDERS)
+@pytest.mark.parametrize("new_table", [FileTable.scratch, JournalTable.scratch, database_table])
+def test_a_merge_gives_the_newer_fact_and_a_second_one_finds_nothing(spark, new_table):
+    table = new_table(spark, FACT_ORDERS)
     table.replace(order_fact(shop(spark, [order("same"), order("amended"), order("gone")])))
     newer = order_fact(shop(spark, [order("same"), order("amended", quantity=2), order("new")]))
     changes = order_loads.merge_order_fact(table, newer, Refresh.single(spark))
-    assert dict(rows_of(changes.select("change_type", "order_id"))) == dict(insert="new", update="amended", delete="gone")
+    expected = [("insert", "new"), ("update", "amended"), ("delete", "gone")]
+    assert_rows(changes.select("change_type", "order_id"), expected)
     assert order_loads.merge_order_fact(table, newer, Refresh.single(spark)).isEmpty()
     assert_rows(table.read(), rows_of(newer))

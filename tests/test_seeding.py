@@ -43,7 +43,7 @@ def test_there_are_no_orders_without_users_or_products(spark):
 
 def test_seeded_files_are_as_large_as_the_shop_and_every_order_joins(spark):
     shop = sample_shop("sf0.01")
-    [(size,)] = sql_rows(shop, "SELECT count(*) FROM order_snapshots GROUP BY snapshot_date ORDER BY snapshot_date")[-1:]
+    *_, (size,) = sql_rows(shop, "SELECT count(*) FROM order_snapshots GROUP BY snapshot_date ORDER BY snapshot_date")
     fact = collected(seed_shop_tables(spark, shop)).to_pandas()
     assert sorted(fact.order_id) == sorted(f"ord_{number}" for number in range(1, size + 1))
     assert fact.notna().all(axis=None)

@@ -1,4 +1,4 @@
-"""File, database and connector tables. The database is Derby inside Spark's own process."""
+"""File, journal, database and connector tables. The database is Derby inside Spark's own process."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -11,6 +11,7 @@ from shoplake.schemas import FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import CREDENTIAL_VARIABLES, Database, DatabaseTable
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import JournalTable
 from shoplake.sinks.targets import Target
 from tests.support import assert_rows, frame, minute
 
@@ -23,10 +24,12 @@ def views(spark, *rows):
     return frame(spark, FACT_PAGE_VIEWS.columns, rows).select("url", "view_count", "window_end", "window_start")
 
 
-@pytest.fixture(params=["files", "database", "connector"])
+@pytest.fixture(params=["files", "journal", "database", "connector"])
 def target(request, spark, tmp_path) -> Target:
     if request.param == "files":
         return Target("files", "parquet", {"path": str(tmp_path / "odd [name]")})
+    if request.param == "journal":
+        return Target("journal", "parquet", {"path": str(tmp_path / "odd [name]"), "journal": "true"})
     source = "jdbc" if request.param == "database" else CONNECTOR
     return Target(request.param, source, {"url": Database.embedded(spark).url})
 
@@ -119,3 +122,35 @@ def test_a_repeated_rewrite_finishes_an_interrupted_swap_without_adding_twice(sp
     add_one()
     add_one()
     assert_rows(table.read(), [minute("10:00", "/a", 2)])
+
+
+def as_changes(change_type: str, rows):
+    return rows.withColumn("change_type", F.lit(change_type))
+
+
+def test_a_journal_leaves_the_rows_alone_until_it_is_compacted(spark, tmp_path):
+    table = JournalTable(spark, FACT_PAGE_VIEWS, str(tmp_path), compact_every=3)
+    table.replace(views(spark, minute("10:00", "/a", 1), minute("11:00", "/a", 1), minute("12:00", "/a", 1)))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(views(spark, minute("10:00", "/a", 2)), Refresh.single(spark))
+    table.merge(as_changes("delete", views(spark, minute("11:00", "/a", 1))), Refresh.single(spark))
+    assert set((tmp_path / "rows").rglob("*.parquet")) == before
+    assert_rows(table.read(), [minute("10:00", "/a", 2), minute("12:00", "/a", 1)])
+    assert_rows(table.read(["2025-03-03-11", "2025-03-03-12"]), [minute("12:00", "/a", 1)])
+
+    table.upsert(views(spark, minute("10:00", "/a", 3)), Refresh.single(spark))
+    assert not list((tmp_path / "journal").rglob("*.parquet"))
+    assert {file.parent.name for file in before if file.exists()} == {"hour=2025-03-03-12"}
+    plain_files = spark.read.parquet(str(tmp_path / "rows")).drop("hour")
+    assert_rows(plain_files, [minute("10:00", "/a", 3), minute("12:00", "/a", 1)])
+
+
+def test_a_repeated_refresh_finishes_an_interrupted_compaction(spark, tmp_path):
+    table, refresh = JournalTable(spark, FACT_PAGE_VIEWS, str(tmp_path), compact_every=2), Refresh.single(spark)
+    table.replace(views(spark, minute("10:00", "/a", 1)))
+    table.upsert(views(spark, minute("10:00", "/b", 1)), Refresh.single(spark))
+    table.upsert(views(spark, minute("10:00", "/c", 1)), refresh)
+    # A crash in the middle of the swap leaves neither the old files nor the new.
+    FileTable(spark, FACT_PAGE_VIEWS, str(tmp_path / "rows")).replace(views(spark))
+    table.upsert(views(spark, minute("10:00", "/c", 1)), refresh)
+    assert_rows(table.read(), [minute("10:00", url, 1) for url in ("/a", "/b", "/c")])

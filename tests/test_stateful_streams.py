@@ -1,15 +1,18 @@
 """Streams whose table is their state. Every delivery is written, crashes, and is written again."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from shoplake.schemas import MESSAGE_COLUMNS
+from shoplake.schemas import MESSAGE_COLUMNS, ORDER_COLUMNS
 from shoplake.sinks.files import FileTable
+from shoplake.sinks.journal import COMPACT_EVERY, JournalTable
 from shoplake.sources.messages import MessageTable
 from shoplake.sources.raw_tables import RAW_TABLES
 from shoplake.streaming import totals, visitors
 from shoplake.streaming.feeds import FeedFailure, start_feed, supervise
+from shoplake.streaming.side_feeds import VISITOR_FEEDS
 from tests.support import assert_rows, at, deliver, frame
 
 CART, CHECKOUT = "add_to_cart", "checkout"
@@ -43,17 +46,21 @@ def click(record_id, time, action="view_item", url="/", eventid="evt1"):
     return record_id, at("00:00"), eventid, "user1", url, time, action
 
 
-@pytest.fixture
-def job(spark, tmp_path, schedule):
+@pytest.fixture(params=[1, COMPACT_EVERY], ids=["compacted", "journaled"])
+def job(request, spark, tmp_path, schedule):
     """Sets up a job on archived clicks. Calling the result delivers clicks and returns the job's first table."""
 
-    def set_up(start, *specs):
-        tables = [FileTable.scratch(spark, spec) for spec in specs]
+    def set_up(name):
+        feed = VISITOR_FEEDS[name]
+        tables = [
+            replace(table, compact_every=request.param) if isinstance(table, JournalTable) else table
+            for table in feed.tables(spark, str(tmp_path))
+        ]
 
         def take(*clicks):
             deliver(tmp_path / "inbox", RAW_TABLES["click_history"], clicks)
             stream = visitors.archived_click_stream(spark, str(tmp_path / "inbox"))
-            crash_and_recover(lambda: start(stream, *tables, schedule))
+            crash_and_recover(lambda: feed.start(stream, *tables, schedule))
             return tables[0].read()
 
         return take
@@ -61,15 +68,16 @@ def job(spark, tmp_path, schedule):
     return set_up
 
 
+@pytest.mark.parametrize("job", [COMPACT_EVERY], indirect=True)
 def test_a_copy_is_recognised_after_a_year_but_a_reused_id_is_not_a_copy(job):
-    take = job(visitors.start_unique_clicks, visitors.UNIQUE_CLICKS)
+    take = job("unique_clicks")
     take(click(1, at("10:00"), url=None), click(2, at("10:00"), url=None), click(3, at("10:00", day=365)))
     unique = take(click(4, at("10:00"), url=None), click(5, at("10:00:00.000001"), url=None), click(6, None))
     assert_rows(unique.select("event_timestamp"), [(at("10:00"),), (at("10:00:00.000001"),), (at("10:00", day=365),)])
 
 
 def test_a_late_click_joins_two_sessions_across_midnight(job):
-    take = job(visitors.start_sessions, visitors.USER_SESSIONS)
+    take = job("user_sessions")
     apart = at("01:00:00.000001", day=1)
     assert take(click(1, at("23:30"), CART), click(2, at("00:30", day=1), CHECKOUT), click(3, apart)).count() == 3
     assert_rows(
@@ -79,13 +87,13 @@ def test_a_late_click_joins_two_sessions_across_midnight(job):
 
 
 def test_a_session_that_moves_to_the_day_before_leaves_nothing_behind(job):
-    take = job(visitors.start_sessions, visitors.USER_SESSIONS)
+    take = job("user_sessions")
     take(click(1, at("00:10", day=1)))
     assert_rows(take(click(2, at("23:50"))), [("user1", at("23:50"), at("00:10", day=1), 2, 0, 0)])
 
 
 def test_carts_and_checkouts_meet_in_either_order_of_arrival(job):
-    take = job(visitors.start_cart_outcomes, visitors.CART_OUTCOMES, visitors.CHECKOUTS)
+    take = job("cart_outcomes")
     paid = at("00:20", day=1)
     waiting = take(click(1, at("23:50"), CART), click(2, at("23:49:59"), CART), click(3, at("12:30"), CHECKOUT))
     assert_rows(waiting.select("record_id", "abandoned"), [(1, True), (2, True)])
@@ -96,8 +104,18 @@ def test_carts_and_checkouts_meet_in_either_order_of_arrival(job):
     )
 
 
+def test_a_cart_keeps_its_checkout_unless_an_earlier_one_arrives(job):
+    take = job("cart_outcomes")
+    take(
+        *[click(1, at("10:29"), CART), click(2, at("10:58"), CHECKOUT)],
+        *[click(3, at("12:00"), CART), click(4, at("12:20"), CHECKOUT)],
+    )
+    outcomes = take(click(5, at("09:30"), CHECKOUT), click(6, at("12:10"), CHECKOUT))
+    assert_rows(outcomes.select("record_id", "checkout_at"), [(1, at("10:58")), (3, at("12:10"))])
+
+
 def test_a_late_checkout_closes_part_of_the_cart_and_overwrites_nothing_newer(job):
-    take = job(visitors.start_user_state, visitors.USER_STATE, visitors.OPEN_CARTS)
+    take = job("user_state")
     take(click(1, at("10:00"), CART), click(2, at("12:00"), CART), click(3, at("12:00"), CART, url=None))
     state = take(click(4, at("10:00"), CHECKOUT), click(5, at("09:00"), CART), click(6, at("11:00"), CART))
     assert_rows(state.drop("last_record_id", "last_checkout"), [("user1", 6, at("09:00"), at("12:00"), None, CART, 3)])
@@ -116,9 +134,9 @@ def test_a_new_user_snapshot_applies_to_later_clicks_only(spark, tmp_path, sched
 
 def test_order_files_may_land_out_of_order_and_twice(spark, tmp_path, schedule):
     table, inbox = FileTable.scratch(spark, totals.KNOWN_ORDERS), tmp_path / "inbox"
-    columns = {name: kind for name, kind in RAW_TABLES["order_snapshots"].items() if name != "snapshot_date"}
     for day, amount in ((5, 1.0), (3, 9.0), (5, 2.0)):
-        deliver(inbox / f"snapshot_date=2025-03-0{day}", columns, [("o", "u", "p", 1, amount), ("x", "u", "p", 1, None)])
+        rows = [("o", "u", "p", 1, amount), ("x", "u", "p", 1, None)]
+        deliver(inbox / f"snapshot_date=2025-03-0{day}", ORDER_COLUMNS, rows)
         orders = totals.order_file_stream(spark, str(inbox))
         crash_and_recover(lambda: totals.start_order_arrivals(orders, table, schedule))
     assert_rows(table.read().drop("dates"), [("o", "u", "p", 1, 2.0, date(2025, 3, 3), date(2025, 3, 5), 2)])
