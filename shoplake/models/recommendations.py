@@ -1,8 +1,9 @@
 """Suggests products to buyers from what the buyers of their products also bought.
 
-A product's score for a user is its share of all buyers, plus the confidence of every rule that leads to it
-from a product of theirs. A product without such a rule can only rank as a best seller, so the exact top of
-each user's list is found without scoring every product for every user.
+Picture a walk from one of the user's products to a random buyer of it, and on to a random product of that buyer.
+A product's score is the chance that the walk ends there, plus its share of all purchases. A product that no
+likely walk leads to can only rank as a best seller, so the exact top of each user's list is found without
+scoring every product for every user.
 """
 
 from typing import NamedTuple
@@ -10,8 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.analytics.cross_selling import product_pairs
-from shoplake.operators.baskets import ProductSets
+from shoplake.operators.baskets import with_basket_sizes
 from shoplake.operators.joins import lookup
 from shoplake.operators.ordered import top_per_group, with_rank
 from shoplake.operators.repeats import repeat
@@ -19,9 +19,8 @@ from shoplake.workspace import materialize
 
 SUGGESTIONS = 10
 
-# "Buyers of A also buy B" is a rule if at least this many, and this share, of A's buyers did.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.02
+# Less likely walks from one product to another are noise. This leaves a product 50 rules at most.
+MIN_CHANCE = 0.02
 
 _PAIR = ["user_id", "product_id"]
 
@@ -34,28 +33,52 @@ class HitRates(NamedTuple):
     best_sellers: float | None
 
 
+def walk_rules(purchases: DataFrame, min_chance: float = MIN_CHANCE) -> DataFrame:
+    """Every (product_id, suggested, chance) whose walk has at least `min_chance`, from purchases with basket sizes.
+
+    A chance is a mean of 1 / basket size over the product's buyers, so it needs a common buyer whose basket is
+    small. Only such baskets are paired up, and the large ones are looked up for the pairs that could still
+    qualify. The result is exact, and the work stays below 1 / `min_chance` rows per purchase.
+    """
+    steps = purchases.select(*_PAIR, (1 / F.col("basket_size")).alias("weight"))
+    is_small = F.col("weight") >= min_chance
+    small, large = steps.where(is_small), steps.where(~is_small)
+    products = steps.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.sum(F.when(is_small, 0.0).otherwise(F.col("weight"))).alias("large_weight")
+    )
+    pairs = (
+        small.join(small.select(_PAIR).toDF("user_id", "suggested"), "user_id")
+        .where("product_id <> suggested")
+        .groupBy("product_id", "suggested")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    could_qualify = F.col("weight") + F.col("large_weight") >= min_chance * F.col("buyers")
+    candidates = materialize(lookup(pairs, products, ["product_id"]).where(could_qualify), "candidate-rules")
+    via_large = (
+        candidates.drop("weight")
+        .join(large, "product_id")
+        .join(large.select(_PAIR).toDF("user_id", "suggested"), ["user_id", "suggested"], "left_semi")
+    )
+    walks = candidates.unionByName(via_large.drop("user_id")).groupBy("product_id", "suggested")
+    return walks.agg((F.sum("weight") / F.max("buyers")).alias("chance")).where(F.col("chance") >= min_chance)
+
+
 class Recommender:
     """A model learned from distinct (user_id, product_id) purchases."""
 
     def __init__(self, purchases: DataFrame, count: int = SUGGESTIONS):
         self._count = count
-        self._products = ProductSets.singles(purchases, MIN_SUPPORT)
-        self._purchases = self._products.purchases
-        all_buyers = self._purchases.agg(F.count_distinct("user_id")).scalar()
-        shares = self._purchases.groupBy("product_id").count().withColumn("score", F.col("count") / all_buyers)
-        shares = materialize(shares.drop("count"), "shares")
+        self._purchases = with_basket_sizes(purchases)
+        share = F.count("*") / max(self._purchases.count(), 1)
+        shares = materialize(self._purchases.groupBy("product_id").agg(share.alias("score")), "shares")
         self._chart = materialize(with_rank(shares, "score", "product_id", "chart_rank"), "chart")
 
     def suggest(self) -> DataFrame:
         """Each buyer's best unbought products, as (user_id, suggestion_rank, product_id, score)."""
-        rules = product_pairs(self._products).selectExpr(
-            "stack(2, product_a, product_b, common_buyers / buyers_a, product_b, product_a, common_buyers / buyers_b)"
-            " AS (product_id, suggested, score)"
-        )
-        votes = self._purchases.join(rules.where(F.col("score") >= MIN_CONFIDENCE), "product_id")
-        candidates = votes.select("user_id", F.col("suggested").alias("product_id"), "score").union(
-            self._chart_toppers(self._purchases).select(*_PAIR, F.lit(0.0))
+        votes = lookup(self._purchases, walk_rules(self._purchases), ["product_id"]).select(
+            "user_id", F.col("suggested").alias("product_id"), (F.col("chance") / F.col("basket_size")).alias("score")
         )
+        candidates = votes.union(self._chart_toppers(self._purchases).select(*_PAIR, F.lit(0.0)))
         summed = candidates.groupBy(*_PAIR).agg(F.sum("score").alias("from_rules"))
         scored = lookup(summed, self._chart, ["product_id"]).withColumn("score", F.col("score") + F.col("from_rules"))
         return self._best_unbought(scored)

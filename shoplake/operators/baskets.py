@@ -23,6 +23,12 @@ def purchases_of(orders: DataFrame) -> DataFrame:
     return having(orders, "user_id", "product_id").select("user_id", "product_id").distinct()
 
 
+def with_basket_sizes(purchases: DataFrame) -> DataFrame:
+    """Distinct purchases as a stored table, each with the number of its user's purchases as `basket_size`."""
+    baskets = purchases.groupBy("user_id").agg(F.count("*").alias("basket_size"))
+    return materialize(lookup(purchases, baskets, ["user_id"]), "purchases")
+
+
 class ProductSets:
     """The sets of `size` products that at least `min_buyers` users bought, where `min_buyers` is 2 or more.
 
@@ -39,8 +45,7 @@ class ProductSets:
     @classmethod
     def singles(cls, purchases: DataFrame, min_buyers: int) -> "ProductSets":
         """Start from distinct purchases, with sets of one product."""
-        baskets = purchases.groupBy("user_id").agg(F.count("*").alias("basket_size"))
-        sized = materialize(lookup(purchases, baskets, ["user_id"]), "purchases")
+        sized = with_basket_sizes(purchases)
         holdings = sized.select(F.array("product_id").alias("products"), "user_id", "basket_size")
         return cls(holdings, sized, 1, min_buyers)
 

@@ -1,4 +1,4 @@
-"""Checks on the click stream: what its messages look like, and how late they come."""
+"""Checks on the click stream: what its messages look like, and how late and how often they come."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from shoplake.functions.json_text import is_json, json_type, object_members
 from shoplake.functions.times import HOUR, MINUTE, floor_time, micros, micros_between
 from shoplake.operators.cleaning import having
 from shoplake.operators.ordered import with_running
-from shoplake.schemas import CLICK_FIELDS
+from shoplake.schemas import CLICK_COLUMNS, CLICK_FIELDS
 from shoplake.workspace import materialize
 
 CANDIDATE_LIMITS_IN_MINUTES = (1, 5, 15, 60, 1440)
@@ -53,3 +53,19 @@ def lateness_profile(clicks: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS
         for limit in limits
     ]
     return clocked.groupBy(F.to_date("archived_at").alias("archive_date")).agg(F.inline(F.array(*per_limit)))
+
+
+def redelivery_profile(clicks: DataFrame) -> DataFrame:
+    """Per day of first delivery: the events, those delivered again, their surplus copies and the longest delay.
+
+    The copies are what the page views overcount. The delay is how long a job must remember an event to spot them.
+    """
+    events = clicks.groupBy(*CLICK_COLUMNS).agg(
+        (F.count("*") - 1).alias("copies"), F.min("archived_at").alias("first"), F.max("archived_at").alias("last")
+    )
+    return events.groupBy(F.to_date("first").alias("archive_date")).agg(
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("copies") > 0).alias("redelivered_events"),
+        F.sum("copies").alias("surplus_copies"),
+        (F.max(micros_between("first", "last")) / 1e6).alias("longest_delay_seconds"),
+    )

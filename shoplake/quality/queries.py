@@ -34,6 +34,11 @@ def snapshot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_checks.deliveries(read_snapshots(spark, data_dir))
 
 
+def order_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change to an existing order between two snapshots, which the daily overwrite hides."""
+    return snapshot_checks.amendments(read_table(spark, data_dir, "order_snapshots"))
+
+
 def order_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each current order that never reaches the join result is lost."""
     return snapshot_checks.lost_orders(current_shop(spark, data_dir))
@@ -47,3 +52,8 @@ def click_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived clicks each candidate lateness limit would have lost."""
     return click_checks.lateness_profile(read_table(spark, data_dir, "click_history"))
+
+
+def click_redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many archived clicks were delivered more than once each day, and how long afterwards."""
+    return click_checks.redelivery_profile(read_table(spark, data_dir, "click_history"))

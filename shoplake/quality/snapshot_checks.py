@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import first_reason
-from shoplake.operators.cleaning import is_complete, missing_values
+from shoplake.operators.cleaning import drop_incomplete, is_complete, missing_values
 from shoplake.operators.conform import key_violations
 from shoplake.operators.joins import lookup
 from shoplake.operators.order_fact import ShopTables
@@ -71,6 +71,31 @@ def deliveries(snapshots: ShopTables, shrink_percent: int = 10) -> DataFrame:
     )
 
 
+def amendments(order_snapshots: DataFrame) -> DataFrame:
+    """Each complete order that differs from its previous snapshot, with `changed_columns` and its old figures.
+
+    Of several rows on one date, the one with the highest amount, quantity, user and product counts.
+    """
+    columns = ["total_amount", "quantity", "user_id", "product_id"]
+    daily = drop_incomplete(order_snapshots).groupBy("order_id", "snapshot_date")
+    # An order has one row per date by now, so this window is bounded by the calendar.
+    by_date = Window.partitionBy("order_id").orderBy("snapshot_date")
+    steps = daily.agg(F.max(F.struct(*columns)).alias("new")).withColumns(
+        {"old": F.lag("new").over(by_date), "previous_date": F.lag("snapshot_date").over(by_date)}
+    )
+    changed = [F.when(F.col(f"old.{name}") != F.col(f"new.{name}"), F.lit(name)) for name in columns]
+    return steps.where("old <> new").select(
+        "order_id",
+        "snapshot_date",
+        "previous_date",
+        F.concat_ws(",", *changed).alias("changed_columns"),
+        F.col("old.quantity").alias("old_quantity"),
+        "new.quantity",
+        F.col("old.total_amount").alias("old_total_amount"),
+        "new.total_amount",
+    )
+
+
 def lost_orders(shop: ShopTables) -> DataFrame:
     """Each order row that cleaning and the two inner joins lose, with the first `reason` that applies."""
     orders = shop.orders.select("order_id", "user_id", "product_id", is_complete(shop.orders).alias("complete"))

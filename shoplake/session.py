@@ -29,6 +29,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, Spark's default checkpoint writer starts several processes for each file that it renames.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Keeps streaming state on executor disks instead of the heap.
 ROCKSDB_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from shoplake import storage
-from shoplake.session import on_one_machine, overridden
+from shoplake.session import SINGLE_MACHINE_SETTINGS, on_one_machine, overridden
 from shoplake.sinks.base import Refresh
 from shoplake.workspace import scratch_path
 
@@ -119,7 +119,7 @@ class Feed:
 def start_sink(spark: SparkSession, name: str, writer: DataStreamWriter, schedule: Schedule) -> Feed:
     """Start a feed into one of Spark's own streaming sinks."""
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    with overridden(spark, _state_partitions(spark)):
+    with overridden(spark, _single_machine_defaults(spark)):
         return Feed(name, writer.trigger(**trigger).start(checkpointLocation=schedule.checkpoint(spark, name)))
 
 
@@ -133,12 +133,12 @@ def start_feed(name: str, rows: DataFrame, write: Writer, schedule: Schedule) ->
     return Feed(name, start_sink(spark, name, writer, schedule).query, folders)
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
+def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
     """State partitions are never coalesced, and Spark's default of 200 would swamp a single machine."""
-    setting = "spark.sql.shuffle.partitions"
-    if on_one_machine(spark) and spark.conf.get(setting, None) is None:
-        return {setting: str(spark.sparkContext.defaultParallelism)}
-    return {}
+    if not on_one_machine(spark):
+        return {}
+    defaults = {**SINGLE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def supervise(*feeds: Feed, watch: Callable[[Feed], None] | None = None) -> None:

@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         # The inputs are tiny, so optimising compilation would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Any job that plans a Cartesian product fails.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.log.level": "FATAL",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }

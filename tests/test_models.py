@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import chain, islice, permutations
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -13,14 +14,16 @@ from shoplake.functions.times import day_start
 from shoplake.models import queries
 from shoplake.models.categories import impute_categories
 from shoplake.models.forecast import hourly_forecast
+from shoplake.models.recommendations import walk_rules
 from shoplake.models.returns import return_chances
-from shoplake.operators.baskets import purchases_of
+from shoplake.operators.baskets import purchases_of, with_basket_sizes
 from shoplake.schemas import CATEGORIES
 from shoplake.sources.raw_tables import current_shop, read_table
 from shoplake.sql_definitions import definition
-from tests.support import assert_rows, collected, rows_of, sample_shop, sql_rows
+from tests.support import assert_rows, collected, frame, rows_of, sample_shop, sql_rows
 
 CUTOFF = "(SELECT max(archived_at)::DATE - 6 FROM click_history)"
+PURCHASES = {"user_id": "string", "product_id": "string"}
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +73,26 @@ def test_suggestions_beat_the_best_sellers(spark, large_shop):
     assert hits["model"] > hits["baseline"] > 0
 
 
+def test_walk_rules_equal_following_every_walk(spark):
+    draw, catalogue, min_chance = Random(0), [f"p{number}" for number in range(30)], 0.0613
+    bought = [draw.sample(catalogue, size) for size in [30, 25, 17, 16, 9, *[3] * 20, 1]]
+    buyers, chances = Counter(chain(*bought)), Counter()
+    for basket in bought:
+        chances.update({(start, end): 1 / len(basket) / buyers[start] for start, end in permutations(basket, 2)})
+    purchases = frame(spark, PURCHASES, [(f"u{user}", item) for user, basket in enumerate(bought) for item in basket])
+    rules = rows_of(walk_rules(with_basket_sizes(purchases), min_chance))
+    expected = {pair: chance for pair, chance in chances.items() if chance >= min_chance}
+    assert expected
+    assert {(start, end): chance for start, end, chance in rules} == pytest.approx(expected)
+
+
+def test_several_accounts_that_bought_everything_are_never_paired_up(spark):
+    guests = spark.range(100_000).select(F.explode(F.lit(["g1", "g2", "g3"])), F.concat(F.lit("p"), "id"))
+    purchases = guests.toDF(*PURCHASES).union(frame(spark, PURCHASES, [("u", "p1"), ("u", "p2")]))
+    chance = pytest.approx((1 / 2 + 3 / 100_000) / 4)
+    assert sorted(rows_of(walk_rules(with_basket_sizes(purchases)))) == [("p1", "p2", chance), ("p2", "p1", chance)]
+
+
 def test_segments_are_tight_clusters(spark, large_shop):
     buyers = collected(queries.customer_segments(spark, large_shop)).to_pandas()
     logs = np.log1p(buyers[["order_count", "revenue", "category_count"]].astype(float).clip(lower=0))
