@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from shoplake import commands
 from shoplake.catalog import QUERIES
@@ -54,11 +54,16 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("%", " percent")
 
 
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+_DURATION = {"type": _seconds, "metavar": "SECONDS"}
 
 # Every option that a command may take, so that it means the same wherever it appears.
 _OPTIONS = {
@@ -90,15 +95,18 @@ _OPTIONS = {
     "--progress": {"required": True, "help": "the durable folder in which streams save their progress"},
     "--every": {"help": "the time between refreshes (default: %(default)s)"},
     "--catch-up": {"action": "store_true", "help": "work off the waiting clicks and stop"},
+    "--retry-after": {**_DURATION, "help": "start a failed feed again after this time (default: never)"},
     "--record-limit": {"type": int, "default": RECORD_LIMIT, "help": "records per archive file (default: %(default)s)"},
     "--lateness": {"default": LATENESS, "help": "how long a minute stays open (default: %(default)s)"},
     "--drop-redeliveries": {"action": "store_true", "help": "count copies of a click once"},
+    "--max-clock-lead": {**_DURATION, "help": "leave clicks stamped further ahead of their arrival to the repair"},
     "--incremental": {"action": "store_true", "help": "send the targets only the orders that changed"},
     "--reset": {"action": "store_true", "help": "first empty both facts and start the stream over"},
     "--health": {"help": "a folder in which each refresh's rate, backlog, state size and write time are recorded"},
 }
 
-_STREAM = "--clicks --click-option --progress --every --catch-up"
+_STREAM = "--clicks --click-option --progress --every --catch-up --retry-after"
+_RULES = "--lateness --drop-redeliveries --max-clock-lead"
 _COMMANDS = {
     commands.seed: "folder --users --products --orders --seed",
     commands.backlog: "--clicks --click-option --count --start --end --users --seed",
@@ -106,9 +114,7 @@ _COMMANDS = {
     commands.replay: "--lake --since --clicks --click-option",
     commands.ingest: f"--drop --lake --day {_STREAM} --record-limit",
     commands.schema: "file",
-    commands.load: (
-        f"--lake --day --targets --quarantine --incremental {_STREAM} --lateness --drop-redeliveries --reset --health"
-    ),
+    commands.load: f"--lake --day --targets --quarantine --incremental {_STREAM} {_RULES} --reset --health",
     commands.count: f"counts --tables {_STREAM} --lateness",
     commands.follow: f"subject --tables {_STREAM}",
     commands.triage: f"--tables {_STREAM}",

@@ -19,7 +19,7 @@ from shoplake.sources.lake import read_archived_clicks
 from shoplake.sources.messages import JsonLinesFolder, MessageStore
 from shoplake.sources.raw_tables import read_snapshots, read_table, snapshot_dates
 from shoplake.streaming.archive import start_message_sorting
-from shoplake.streaming.counts import PAGE_VIEW_QUARANTINE
+from shoplake.streaming.counts import PAGE_VIEW_QUARANTINE, CountingRules
 from shoplake.streaming.feeds import Schedule, supervise
 from shoplake.streaming.health import HealthMonitor
 from shoplake.streaming.side_feeds import COUNT_FEEDS, VISITOR_FEEDS
@@ -37,7 +37,7 @@ def _clicks(args: Namespace) -> MessageStore:
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.progress, None if args.catch_up else args.every)
+    return Schedule(args.progress, None if args.catch_up else args.every, args.retry_after)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +78,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
     if args.reset:
         warehouse.reset()
     monitor = HealthMonitor(spark, clicks, args.health) if args.health else None
-    warehouse.run(args.lake, args.day, clicks, args.lateness, args.drop_redeliveries, args.incremental, monitor)
+    rules = CountingRules(args.lateness, args.drop_redeliveries, args.max_clock_lead)
+    warehouse.run(args.lake, args.day, clicks, rules, args.incremental, monitor)
     warehouse.summary().show(2 * len(warehouse.targets), truncate=False)
 
 

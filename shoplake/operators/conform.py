@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
 from shoplake.schemas import TableSpec
-from shoplake.workspace import materialize
+from shoplake.workspace import Store, materialize
 
 
 class KeyViolationError(ValueError):
@@ -57,15 +57,15 @@ def conform_values(rows: DataFrame, spec: TableSpec) -> Conformed:
     return _split(rows, spec, row_faults(spec))
 
 
-def conform(rows: DataFrame, spec: TableSpec, copies: str | None = None) -> Conformed:
+def conform(rows: DataFrame, spec: TableSpec, copies: str | None = None, store: Store = materialize) -> Conformed:
     """Check values and key. All rows of a repeated key are refused, since none is known to be the right one.
 
     `copies` names a column that counts how many rows each stands for. Only the keys are shuffled to
     find the repeats; the wide rows stay in place while the repeats are few.
     """
-    stored = materialize(rows, f"{spec.name}-candidates")
+    stored = store(rows, f"{spec.name}-candidates")
     repeats = stored.groupBy(*spec.key).agg(F.sum(copies or F.lit(1)).alias("row_count")).where("row_count > 1")
-    repeated = materialize(repeats.select(*spec.key, F.lit(True).alias("duplicate_key")), "repeated-keys")
+    repeated = store(repeats.select(*spec.key, F.lit(True).alias("duplicate_key")), "repeated-keys")
     marked = lookup(stored, repeated, spec.key, "left").select(*rows.columns, "duplicate_key")
     return _split(marked, spec, {"duplicate_key": F.isnotnull("duplicate_key"), **row_faults(spec)})
 

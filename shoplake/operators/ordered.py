@@ -8,7 +8,7 @@ only decide how the work is spread; the results are exact wherever they fall.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import and_
 from typing import Literal
@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from shoplake.functions.times import micros, micros_between
 from shoplake.session import shuffle_partitions
-from shoplake.workspace import materialize
+from shoplake.workspace import Store, materialize
 
 RANGES_PER_TASK = 4
 PROBES_PER_RANGE = 8
@@ -161,7 +161,7 @@ def with_nearest(
     row_id: str,
     direction: Literal["before", "after"],
     within: timedelta,
-    store: Callable[[DataFrame], DataFrame] = partial(materialize, label="as-of"),
+    store: Store = materialize,
 ) -> DataFrame:
     """As-of join: add `nearest`, the key's closest row of `events` strictly before or after each probe.
 
@@ -175,7 +175,7 @@ def with_nearest(
         events.select(key, row_id, clock.alias("_clock"), F.lit(True).alias("_is_event"), event.alias("_event")),
         allowMissingColumns=True,
     )
-    sequence = store(merged)
+    sequence = store(merged, "as-of")
     found = F.col("_found.row")
     close_enough = F.abs(micros_between(time, found[time])) <= micros(within)
     return (

@@ -34,7 +34,7 @@ from shoplake.sources import raw_tables, synthetic
 from shoplake.sources.csv_files import export_csv, read_export, read_shop_files
 from shoplake.sources.lake import day_folder, import_archive
 from shoplake.sources.messages import JsonLinesFolder
-from shoplake.sources.raw_tables import read_snapshots, read_table, shop_on, snapshot_dates
+from shoplake.sources.raw_tables import read_snapshots, read_spread, read_table, shop_on, snapshot_dates
 from shoplake.sources.replay import restore_files
 from shoplake.streaming.archive import BULK_RECORD_LIMIT
 from shoplake.streaming.counts import PAGE_VIEW_QUARANTINE
@@ -153,13 +153,13 @@ def users_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_messages_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click message with its five typed fields."""
-    return parse_clicks(read_table(spark, data_dir, "click_messages")).select("message_id", *CLICK_COLUMNS)
+    return parse_clicks(read_spread(spark, data_dir, "click_messages")).select("message_id", *CLICK_COLUMNS)
 
 
 def click_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived clicks published as JSON messages and read back, with each field as written."""
     destination = JsonLinesFolder(scratch_path(spark, "messages"))
-    seeding.publish_clicks(read_table(spark, data_dir, "click_history"), destination)
+    seeding.publish_clicks(read_spread(spark, data_dir, "click_history"), destination)
     payloads = destination.read(spark).select(F.col("payload").cast("string"))
     decoded = with_json_object(payloads, "fields", F.col("payload"), dict.fromkeys(CLICK_FIELDS, "string"))
     return decoded.select("fields.*", "payload").withColumnRenamed("timestamp", "timestamp_text")
@@ -167,7 +167,7 @@ def click_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-view fact, rebuilt from the click history laid out as a JSON archive."""
-    messages = read_table(spark, data_dir, "click_history").select(
+    messages = read_spread(spark, data_dir, "click_history").select(
         F.col("record_id").alias("message_id"), F.col("archived_at").alias("received_at"), click_json().alias("payload")
     )
     lake = scratch_path(spark, "lake")

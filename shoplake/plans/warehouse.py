@@ -14,7 +14,7 @@ from shoplake.schemas import FACT_ORDERS, FACT_PAGE_VIEWS
 from shoplake.sinks.base import Table
 from shoplake.sinks.targets import Target
 from shoplake.sources.messages import MessageStore
-from shoplake.streaming.counts import LATENESS
+from shoplake.streaming.counts import DEFAULT_RULES, CountingRules
 from shoplake.streaming.feeds import Feed, Schedule, supervise
 from shoplake.streaming.page_view_load import reset_page_view_load, start_page_view_load
 
@@ -41,8 +41,7 @@ class Warehouse:
         lake: str,
         day: date,
         clicks: MessageStore,
-        lateness: str | None = LATENESS,
-        drop_redeliveries: bool = False,
+        rules: CountingRules = DEFAULT_RULES,
         incremental: bool = False,
         watch: Callable[[Feed], None] | None = None,
     ) -> None:
@@ -50,9 +49,7 @@ class Warehouse:
         load_day(self.spark, lake, day, self.targets, self.quarantine, incremental)
         for target in self.targets:
             target.keyed_table(self.spark, FACT_PAGE_VIEWS).create()
-        feeds = start_page_view_load(
-            self.spark, clicks, self.targets, self.quarantine, self.schedule, lateness, drop_redeliveries
-        )
+        feeds = start_page_view_load(self.spark, clicks, self.targets, self.quarantine, self.schedule, rules)
         supervise(*feeds, watch=watch)
 
     def summary(self) -> DataFrame:

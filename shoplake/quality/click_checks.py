@@ -18,9 +18,9 @@ CANDIDATE_LIMITS_IN_MINUTES = (1, 5, 15, 60, 1440)
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: each top-level field name and JSON type seen, how often and since when."""
     text = F.col("payload").cast("string")
+    members = object_members(F.when(is_json(text), text))
     return (
-        messages.where(is_json(text))
-        .select("received_at", F.explode(object_members(text)).alias("field_name", "value"))
+        messages.select("received_at", F.explode(members).alias("field_name", "value"))
         .withColumn("json_type", json_type(F.col("value")))
         .groupBy(floor_time("received_at", HOUR).alias("received_hour"), "field_name", "json_type")
         .agg(F.count("*").alias("message_count"), F.min("received_at").alias("first_received"))

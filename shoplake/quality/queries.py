@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.quality import click_checks, csv_checks, snapshot_checks
 from shoplake.sinks.files import FileTable
-from shoplake.sources.raw_tables import current_shop, read_snapshots, read_table
+from shoplake.sources.raw_tables import current_shop, read_snapshots, read_spread, read_table
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of every daily CSV file, so that type drift shows before a load."""
-    return csv_checks.infer_schemas(read_table(spark, data_dir, "export_lines"))
+    return csv_checks.infer_schemas(read_spread(spark, data_dir, "export_lines"))
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty CSV lines with their reason, as quarantined by upload date."""
     quarantine = FileTable.scratch(spark, csv_checks.MALFORMED_LINES)
-    quarantine.replace(csv_checks.malformed_lines(read_table(spark, data_dir, "export_lines")))
+    quarantine.replace(csv_checks.malformed_lines(read_spread(spark, data_dir, "export_lines")))
     return quarantine.read()
 
 
@@ -46,7 +46,7 @@ def order_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, misspelt and retyped fields of the click messages, hour by hour."""
-    return click_checks.schema_drift(read_table(spark, data_dir, "click_messages"))
+    return click_checks.schema_drift(read_spread(spark, data_dir, "click_messages"))
 
 
 def click_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ class Refresh:
         """A refresh outside any stream."""
         return cls(spark, number, scratch_path(spark, "refresh"))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute `rows` into the folder and return a scan of them."""
         rows.write.parquet(f"{self.folder}/{name}", mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(storage.literal(f"{self.folder}/{name}"))
@@ -40,7 +40,7 @@ class Refresh:
         """
         if self.has(name):
             return self.spark.read.parquet(storage.literal(f"{self.folder}/{name}"))
-        stored = self.store(name, build())
+        stored = self.store(build(), name)
         storage.make_folder(self.spark, f"{self.folder}/{name}.complete")
         return stored
 

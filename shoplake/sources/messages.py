@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.schemas import MESSAGE_COLUMNS, ddl
+from shoplake.sources.spreading import spread_single_file
 
 
 class MessageStore(Protocol):
@@ -79,7 +80,7 @@ class MessageTable:
 
     def _load(self, reader) -> DataFrame:
         reader = reader.schema(ddl(MESSAGE_COLUMNS)).options(recursiveFileLookup="true", **self.options)
-        return reader.parquet(_watched(self.path))
+        return spread_single_file(reader.parquet(_watched(self.path)), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.readStream)

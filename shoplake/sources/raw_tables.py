@@ -10,6 +10,7 @@ from shoplake.operators.order_fact import ShopTables
 from shoplake.schemas import CLICK_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, USER_COLUMNS, ddl
 from shoplake.session import prepare
 from shoplake.sources.messages import MessageTable
+from shoplake.sources.spreading import spread_single_file
 
 RAW_TABLES = {
     "export_lines": {"line_id": "bigint", "upload_date": "date", "file_name": "string", "line_text": "string"},
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(ddl(RAW_TABLES[name])).parquet(storage.literal(table_path(data_dir, name)))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for jobs that parse or format every row."""
+    return spread_single_file(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def message_backlog(spark: SparkSession, data_dir: str) -> MessageTable:
     """The click messages as a source that can be streamed where it lies."""
     prepare(spark)

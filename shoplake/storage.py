@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length of a file in bytes; None for a folder or a missing path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's direct children. A missing folder has none."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ from shoplake import storage
 from shoplake.operators.clicks import parse_clicks, unusable_reason
 from shoplake.schemas import CLICK_COLUMNS, MESSAGE_COLUMNS, ddl
 from shoplake.sources.lake import ARCHIVE_FOLDERS, archive_folder, archive_lines
-from shoplake.streaming.feeds import Feed, Schedule, start_sink
+from shoplake.streaming.feeds import Feed, Schedule
 
 # An archive file is closed at this many records, or when this much time has passed.
 RECORD_LIMIT = 50
@@ -30,7 +30,7 @@ def start_archive(messages: DataFrame, lake: str, schedule: Schedule, record_lim
     """
     writer = archive_lines(messages).writeStream.format("text").partitionBy(*ARCHIVE_FOLDERS)
     writer = writer.options(path=archive_folder(lake), maxRecordsPerFile=record_limit)
-    return start_sink(messages.sparkSession, "archive", writer, schedule)
+    return Feed(messages.sparkSession, "archive", writer, schedule)
 
 
 def start_message_sorting(messages: DataFrame, path: str, schedule: Schedule) -> Feed:
@@ -49,7 +49,7 @@ def start_message_sorting(messages: DataFrame, path: str, schedule: Schedule) ->
         .select(*_SORTED_MESSAGES)
     )
     writer = rows.writeStream.format("parquet").partitionBy("status", "day").option("path", path)
-    return start_sink(messages.sparkSession, "message_sorting", writer, schedule)
+    return Feed(messages.sparkSession, "message_sorting", writer, schedule)
 
 
 def _read_sorted(spark: SparkSession, path: str, status: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shoplake.schemas import FACT_PAGE_VIEWS
 from shoplake.sinks.base import KeyedTable, Refresh
 from shoplake.sources.messages import MessageTable
 from shoplake.sources.replay import EARLIER, LAST_HOUR, Replay
-from shoplake.streaming.counts import start_page_views, upsert_valid_into
+from shoplake.streaming.counts import NOTHING_IS_LATE, start_page_views, upsert_valid_into
 from shoplake.streaming.feeds import Feed, FeedFailure, Schedule, Writer, supervise
 from shoplake.workspace import materialize
 
@@ -20,7 +20,7 @@ class PlannedFailure(RuntimeError):
 
 def _starter(spark: SparkSession, replay: Replay) -> Callable[[str, Writer], Feed]:
     schedule, source = Schedule.scratch(spark), MessageTable(replay.inbox)
-    return lambda name, write: start_page_views(name, source.stream(spark), write, schedule, lateness=None)
+    return lambda name, write: start_page_views(name, source.stream(spark), write, schedule, NOTHING_IS_LATE)
 
 
 def _supervise_planned_failure(*feeds: Feed, watch: Callable[[Feed], None] | None = None) -> None:

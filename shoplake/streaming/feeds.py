@@ -5,8 +5,10 @@ up no other and can catch up alone.
 """
 
 import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +39,13 @@ class FeedFailure(RuntimeError):
 class Schedule:
     """Where a feed saves its progress, and how often it refreshes.
 
-    Without an interval in `every`, the feed works off the waiting input and stops.
+    Without an interval in `every`, the feed works off the waiting input and stops. With `retry_after`, a feed that
+    fails is started again that much later, as often as it takes.
     """
 
     progress: str
     every: str | None = None
+    retry_after: timedelta | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Schedule":
@@ -85,14 +89,44 @@ class _RefreshFolders:
                 self._made.pop(number).remove()
 
 
-@dataclass
 class Feed:
-    """A started streaming query."""
-
-    name: str
-    query: StreamingQuery
-    _folders: _RefreshFolders | None = None
-    _last_reported: int = -1
+    """A streaming query with saved progress. It starts at once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        writer: DataStreamWriter,
+        schedule: Schedule,
+        folders: _RefreshFolders | None = None,
+    ):
+        self.name = name
+        self._spark, self._writer, self._schedule, self._folders = spark, writer, schedule, folders
+        self._last_reported = -1
+        self._retry_at: float | None = None
+        self.query = self._start()
+
+    def _start(self) -> StreamingQuery:
+        trigger = {"processingTime": self._schedule.every} if self._schedule.every else {"availableNow": True}
+        checkpoint = self._schedule.checkpoint(self._spark, self.name)
+        with overridden(self._spark, _single_machine_defaults(self._spark)):
+            return self._writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+    def has_ended(self) -> bool:
+        """Wait about a second for the feed to end. A failure is logged, and raised unless it will be retried."""
+        if self._retry_at is not None:
+            time.sleep(POLL_SECONDS)
+            if time.monotonic() >= self._retry_at:
+                self.query, self._retry_at = self._start(), None
+            return False
+        try:
+            return self.query.awaitTermination(POLL_SECONDS)
+        except StreamingQueryException as error:
+            log.error("Feed %s failed: %s", self.name, error)
+            if self._schedule.retry_after is None:
+                raise
+            self._retry_at = time.monotonic() + self._schedule.retry_after.total_seconds()
+            return False
 
     def refreshes(self) -> list[StreamingQueryProgress]:
         """Spark's progress reports on the refreshes that this run has completed lately."""
@@ -116,13 +150,6 @@ class Feed:
             self._folders.remove_committed()
 
 
-def start_sink(spark: SparkSession, name: str, writer: DataStreamWriter, schedule: Schedule) -> Feed:
-    """Start a feed into one of Spark's own streaming sinks."""
-    trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    with overridden(spark, _single_machine_defaults(spark)):
-        return Feed(name, writer.trigger(**trigger).start(checkpointLocation=schedule.checkpoint(spark, name)))
-
-
 def start_feed(name: str, rows: DataFrame, write: Writer, schedule: Schedule) -> Feed:
     """Start a feed that hands the new or changed rows of each refresh to `write`."""
     spark = rows.sparkSession
@@ -130,7 +157,7 @@ def start_feed(name: str, rows: DataFrame, write: Writer, schedule: Schedule) ->
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda changed, number: write(changed, folders.begin(number))
     )
-    return Feed(name, start_sink(spark, name, writer, schedule).query, folders)
+    return Feed(spark, name, writer, schedule, folders)
 
 
 def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
@@ -152,10 +179,9 @@ def supervise(*feeds: Feed, watch: Callable[[Feed], None] | None = None) -> None
         while running:
             feed = running.pop(0)
             try:
-                if not feed.query.awaitTermination(POLL_SECONDS):
+                if not feed.has_ended():
                     running.append(feed)
             except StreamingQueryException as error:
-                log.error("Feed %s failed: %s", feed.name, error)
                 errors[feed.name] = error
             if watch:
                 watch(feed)

@@ -46,6 +46,7 @@ class _Position:
     refresh_no: int = -1
     consumed_rows: int = 0
     heard_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    failed_run: str | None = None
 
 
 class HealthMonitor:
@@ -87,7 +88,10 @@ class HealthMonitor:
                 stalled=False,
             )
 
-        failed = feed.query.exception() is not None
+        # A failure is recorded once, however long the feed then waits for its retry.
+        failed = feed.query.exception() is not None and position.failed_run != feed.query.runId
+        if failed:
+            position.failed_run = feed.query.runId
         if failed or datetime.now(UTC) - position.heard_at > self._stall_after:
             position.heard_at = datetime.now(UTC)
             backlog = self._backlog(position)

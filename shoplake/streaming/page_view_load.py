@@ -8,13 +8,13 @@ from shoplake.schemas import FACT_PAGE_VIEWS
 from shoplake.sinks.files import FileTable
 from shoplake.sinks.targets import Target
 from shoplake.sources.messages import MessageStore
-from shoplake.streaming.counts import LATENESS, PAGE_VIEW_QUARANTINE, start_page_views, upsert_valid_into
+from shoplake.streaming import counts
 from shoplake.streaming.feeds import Feed, Schedule
 
 
 def page_view_quarantine(spark: SparkSession, quarantine: str, target: Target) -> FileTable:
     """The counts that a target's feed set aside because their url is null or too long."""
-    return FileTable(spark, PAGE_VIEW_QUARANTINE, f"{quarantine}/{FACT_PAGE_VIEWS.name}/{target.name}")
+    return FileTable(spark, counts.PAGE_VIEW_QUARANTINE, f"{quarantine}/{FACT_PAGE_VIEWS.name}/{target.name}")
 
 
 def start_page_view_load(
@@ -23,15 +23,14 @@ def start_page_view_load(
     targets: Sequence[Target],
     quarantine: str,
     schedule: Schedule,
-    lateness: str | None = LATENESS,
-    drop_redeliveries: bool = False,
+    rules: counts.CountingRules = counts.DEFAULT_RULES,
 ) -> list[Feed]:
     """Start one feed per target, named after it. Each resumes from its own saved progress."""
     feeds = []
     for target in targets:
         table = target.keyed_table(spark, FACT_PAGE_VIEWS)
-        write = upsert_valid_into(table, page_view_quarantine(spark, quarantine, target))
-        feeds.append(start_page_views(target.name, source.stream(spark), write, schedule, lateness, drop_redeliveries))
+        write = counts.upsert_valid_into(table, page_view_quarantine(spark, quarantine, target))
+        feeds.append(counts.start_page_views(target.name, source.stream(spark), write, schedule, rules))
     return feeds
 
 
@@ -41,4 +40,4 @@ def reset_page_view_load(spark: SparkSession, targets: Sequence[Target], quarant
     for target in targets:
         schedule.reset(spark, target.name)
         target.keyed_table(spark, FACT_PAGE_VIEWS).replace(nothing)
-        page_view_quarantine(spark, quarantine, target).replace(PAGE_VIEW_QUARANTINE.empty(spark))
+        page_view_quarantine(spark, quarantine, target).replace(counts.PAGE_VIEW_QUARANTINE.empty(spark))

@@ -133,8 +133,8 @@ def page_views_without_redeliveries(spark: SparkSession, data_dir: str) -> DataF
     """Views per minute and page, counting a click once however often the topic delivered it."""
 
     def start(messages: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
-        write = counts.upsert_valid_into(table)
-        return counts.start_page_views("page_views", messages, write, schedule, drop_redeliveries=True)
+        rules = counts.CountingRules(drop_redeliveries=True)
+        return counts.start_page_views("page_views", messages, counts.upsert_valid_into(table), schedule, rules)
 
     return _backlog_into(spark, data_dir, start, FACT_PAGE_VIEWS)
 
@@ -148,7 +148,7 @@ def page_views_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table.create()
 
     def merge(changed: DataFrame, refresh: Refresh) -> None:
-        valid = refresh.store("counts", changed).where(fits(FACT_PAGE_VIEWS))
+        valid = refresh.store(changed, "counts").where(fits(FACT_PAGE_VIEWS))
         table.upsert(valid, refresh)
         if refresh.number == 0:
             table.upsert(valid, refresh)
@@ -156,7 +156,7 @@ def page_views_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_hourly(read_table(spark, data_dir, "click_messages"))
     messages, schedule = MessageTable(replay.inbox).stream(spark), Schedule.scratch(spark)
     for _ in replay.deliveries():
-        supervise(counts.start_page_views("page_views", messages, merge, schedule, lateness=None))
+        supervise(counts.start_page_views("page_views", messages, merge, schedule, counts.NOTHING_IS_LATE))
     return table.read()
 
 

@@ -73,7 +73,7 @@ def start_country_actions(
     def write(clicks: DataFrame, refresh: Refresh) -> None:
         countries = current_users().groupBy(F.col("user_id").alias("userid")).agg(F.min("country").alias("country"))
         located = lookup(per_window(clicks, ["userid"], count_activity()), countries, ["userid"], "left")
-        added = refresh.store("added", summed(located))
+        added = refresh.store(summed(located), "added")
         table.rewrite(table.partitions_of(added), lambda stored: summed(stored.unionByName(added)), refresh)
 
     clicks = having(parse_clicks(messages), "event_timestamp").select("event_timestamp", "userid", "action")

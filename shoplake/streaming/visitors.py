@@ -111,7 +111,7 @@ def start_unique_clicks(clicks: DataFrame, table: FileTable, schedule: Schedule)
     """
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        table.insert_missing(refresh.store("events", arrived.distinct()))
+        table.insert_missing(refresh.store(arrived.distinct(), "events"))
 
     return start_feed(table.spec.name, having(clicks, "event_timestamp").select(*CLICK_COLUMNS), write, schedule)
 
@@ -121,11 +121,11 @@ def start_sessions(clicks: DataFrame, table: JournalTable, schedule: Schedule) -
     lookback = SESSION_GAP + timedelta(hours=_LONG_SESSION_HOURS)
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        pieces = refresh.store("pieces", session_pieces(arrived, *count_activity()).drop("slot"))
+        pieces = refresh.store(session_pieces(arrived, *count_activity()).drop("slot"), "pieces")
 
         def changes() -> DataFrame:
             days = _days_between(pieces, F.col("session_start") - lookback, F.col("session_end") + SESSION_GAP)
-            before = refresh.store("before", matching(table.read(days | {"long"}), pieces, ["userid"]))
+            before = refresh.store(matching(table.read(days | {"long"}), pieces, ["userid"]), "before")
             after = join_pieces(number_sessions(before.unionByName(pieces)), *sum_activity())
             return change_set(before, after, table.spec.key)
 
@@ -143,7 +143,7 @@ def start_cart_outcomes(clicks: DataFrame, outcomes: JournalTable, checkouts: Fi
     action = F.col("action")
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        steps = refresh.store("steps", arrived)
+        steps = refresh.store(arrived, "steps")
         changed = refresh.once("outcomes", lambda: _changed_outcomes(steps, outcomes, checkouts, refresh))
         remember = partial(checkouts.insert, steps.where(action == CHECKOUT))
         together(refresh.spark, remember, partial(outcomes.upsert, changed, refresh))
@@ -166,8 +166,7 @@ def _changed_outcomes(steps: DataFrame, outcomes: JournalTable, checkouts: FileT
 
     carts = with_new(outcomes.read(days).withColumnRenamed("cart_at", "event_timestamp"), ADD_TO_CART)
     paid = with_new(checkouts.read(days), CHECKOUT)
-    store = partial(refresh.store, "carts-and-checkouts")
-    matched = with_nearest(carts, paid, "userid", *CLICK_ORDER, "after", CHECKOUT_WITHIN, store)
+    matched = with_nearest(carts, paid, "userid", *CLICK_ORDER, "after", CHECKOUT_WITHIN, refresh.store)
     is_new, earliest = F.isnull("abandoned"), F.least("checkout_at", "nearest.event_timestamp")
     return matched.where(is_new | ~earliest.eqNullSafe(F.col("checkout_at"))).withColumns(
         {"cart_at": time, "checkout_at": earliest, "abandoned": earliest.isNull()}
@@ -182,7 +181,7 @@ def start_user_state(clicks: DataFrame, states: JournalTable, open_carts: Journa
     """
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        activity = refresh.store("activity", _combine_states(arrived, "userid", "cart_at"))
+        activity = refresh.store(_combine_states(arrived, "userid", "cart_at"), "activity")
 
         def changed_users() -> DataFrame:
             before = lookup(states.read(), activity.select("userid").distinct(), ["userid"], "left_semi")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,9 @@ from shoplake.session import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows out under a label and returns a scan of them, as `materialize` does.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
@@ -42,12 +47,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets later steps read only the columns they need, and gives the planner the
     true size, so that the result is broadcast only if it really is small.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
+    return _written(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, also returning one aggregate of the stored rows."""
     stored = materialize(rows, label)
     return stored, stored.agg(measure).first()[0]
+
+
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables are removed at the end of the `with` block."""
+    folder = storage.OwnFolder(spark, scratch_path(spark, "temporary"))
+    try:
+        yield lambda rows, label: _written(rows, f"{folder.path}/{label}")
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))

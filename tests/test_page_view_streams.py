@@ -36,7 +36,8 @@ class Shop:
 
     def start(self, name="views", write=None, **options):
         write = write or counts.upsert_valid_into(self.table)
-        return counts.start_page_views(name, self.source.stream(self.spark), write, self.schedule, **options)
+        rules = counts.CountingRules(**options)
+        return counts.start_page_views(name, self.source.stream(self.spark), write, self.schedule, rules)
 
     def run(self, *clicks, **options):
         if clicks:
@@ -130,6 +131,28 @@ def test_a_timed_feed_goes_on_after_its_neighbour_has_failed(shop):
     assert_rows(shop.table.read(), [minute("10:00", "/a", 2)])
 
 
+def test_a_failed_feed_is_retried_until_its_target_is_back(shop, tmp_path):
+    outages = [OSError("made-up outage")] * 2
+
+    def write(changed, refresh):
+        if outages:
+            raise outages.pop()
+        counts.upsert_valid_into(shop.table)(changed, refresh)
+
+    shop.schedule = Schedule(shop.schedule.progress, retry_after=timedelta(seconds=1.5))
+    monitor = HealthMonitor(shop.spark, shop.source, str(tmp_path / "health"))
+    shop.send(("/a", at("10:00")))
+    supervise(shop.start(write=write, lateness=None), watch=monitor)
+    assert_rows(shop.table.read(), [minute("10:00", "/a", 1)])
+    assert_rows(monitor.read().select("stalled"), [(True,), (True,), (False,)])
+
+
+def test_a_clock_far_ahead_closes_no_minute_if_its_lead_is_limited(shop):
+    shop.run(("/a", at("11:59")), ("/wrong", at("12:00", day=365)), max_clock_lead=timedelta(minutes=1))
+    shop.run(("/a", at("11:59")), ("/a", at("12:01")), max_clock_lead=timedelta(minutes=1))
+    assert_rows(shop.table.read(), [minute("11:59", "/a", 2), minute("12:01", "/a", 1)])
+
+
 def test_a_hanging_target_is_flagged_as_stalled(shop, tmp_path):
     monitor, flagged = HealthMonitor(shop.spark, shop.source, str(tmp_path / "health"), timedelta(0)), Event()
 

@@ -10,7 +10,8 @@ from shoplake.operators.clicks import parse_clicks
 from shoplake.operators.joins import lookup
 from shoplake.operators.windows import page_views
 from shoplake.session import overridden
-from shoplake.sources.raw_tables import read_table
+from shoplake.sources.raw_tables import read_spread, read_table
+from tests.support import sample_shop
 
 # With these, a few megabytes are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -58,3 +59,11 @@ def test_a_message_is_parsed_once_and_counted_before_the_only_shuffle(spark, sho
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, shops, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(queries.top_products_per_market(spark, shops["sample"])))
+
+
+def test_only_a_single_file_of_some_size_is_spread(spark, tmp_path, plan_of):
+    messages = read_spread(spark, sample_shop("sf0.1"), "click_messages")
+    assert "RoundRobinPartitioning" in plan_of(messages)
+    messages.write.parquet(f"{tmp_path}/click_messages.parquet")
+    for shop in (str(tmp_path), sample_shop("sf0.001")):
+        assert "Exchange" not in plan_of(read_spread(spark, shop, "click_messages"))
