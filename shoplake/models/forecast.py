@@ -11,6 +11,9 @@ from shoplake.schemas import ACTIONS
 
 HISTORY_DAYS = 21
 
+# A past hour weighs at most this many times the median of its action at that time of day.
+SURGE_FACTOR = 5
+
 
 def hourly_forecast(clicks: DataFrame, cutoff: date | None, history_days: int = HISTORY_DAYS) -> DataFrame:
     """The `forecast` for each action and hour of the week from `cutoff`, beside the `actual_count`.
@@ -18,14 +21,17 @@ def hourly_forecast(clicks: DataFrame, cutoff: date | None, history_days: int =
     A forecast is the weekday's usual volume times the usual shares of the hour and of the action, all taken
     from the `history_days` before the cutoff. Pooling this way keeps rare actions from being fitted to noise.
     Days without any click are taken for gaps in the record; a weekday with no record gets the average day.
+    A one-off surge, such as a script's, is damped so that it is not forecast again.
     """
     start = day_start(cutoff)
-    past = F.when(F.col("hour_start") < start, F.col("count"))
-    totals = _hourly_counts(clicks, start, -24 * history_days, 24 * HOLDOUT_DAYS).withColumns(
+    seen = F.when((F.col("hour_start") < start) & (F.col("count") > 0), F.col("count"))
+    ceiling = SURGE_FACTOR * F.median(seen).over(Window.partitionBy("action", F.hour("hour_start")))
+    hours = _hourly_counts(clicks, start, -24 * history_days, 24 * HOLDOUT_DAYS)
+    totals = hours.withColumn("past", F.when(seen > ceiling, ceiling).otherwise(seen)).withColumns(
         {
-            "of_day": F.nullif(F.sum(past).over(Window.partitionBy(F.to_date("hour_start"))), F.lit(0)),
-            "of_hour": F.sum(past).over(Window.partitionBy(F.hour("hour_start"))),
-            "of_action": F.sum(past).over(Window.partitionBy("action")),
+            "of_day": F.sum("past").over(Window.partitionBy(F.to_date("hour_start"))),
+            "of_hour": F.sum("past").over(Window.partitionBy(F.hour("hour_start"))),
+            "of_action": F.sum("past").over(Window.partitionBy("action")),
         }
     )
     overall = F.sum("of_action").over(Window.partitionBy("hour_start"))

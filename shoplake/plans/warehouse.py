@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.versions import change_set
 from shoplake.plans.order_loads import load_day
 from shoplake.schemas import FACT_ORDERS, FACT_PAGE_VIEWS
+from shoplake.session import together
 from shoplake.sinks.base import Table
 from shoplake.sinks.targets import Target
 from shoplake.sources.messages import MessageStore
@@ -33,8 +34,7 @@ class Warehouse:
     def reset(self) -> None:
         """Return both facts to their empty declared shape, and the stream to the start of its source."""
         reset_page_view_load(self.spark, self.targets, self.quarantine, self.schedule)
-        for target in self.targets:
-            target.table(self.spark, FACT_ORDERS).replace(FACT_ORDERS.empty(self.spark))
+        together(self.spark, *[target.table(self.spark, FACT_ORDERS).reset for target in self.targets])
 
     def run(
         self,

@@ -57,6 +57,9 @@ class Table(Protocol):
     def create(self) -> None:
         """Create the table empty, unless it exists."""
 
+    def reset(self) -> None:
+        """Leave the table empty and in its declared shape, whatever it was before."""
+
     def read(self) -> DataFrame:
         """The stored rows."""
 

@@ -28,6 +28,9 @@ class ConnectorTable:
     def create(self) -> None:
         self._save(self.spec.empty(self.spark), "ignore")
 
+    def reset(self) -> None:
+        self.replace(self.spec.empty(self.spark))
+
     def read(self) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**self.options, dbtable=self.spec.name)
         return self.spec.project(reader.load())
@@ -53,6 +56,9 @@ class LoggedTable:
     def create(self) -> None:
         self.log.create()
 
+    def reset(self) -> None:
+        self.log.reset()
+
     def read(self) -> DataFrame:
         return self.spec.project(latest_per_key(self.log.read(), self.spec.key, "refresh_no"))
 

@@ -127,6 +127,10 @@ class DatabaseTable:
         if not self.database.has_table(self.spark, self.spec.name):
             self.database.execute(self.spark, self.create_statement())
 
+    def reset(self) -> None:
+        drop = [f"DROP TABLE {self.spec.name}"] if self.database.has_table(self.spark, self.spec.name) else []
+        self.database.execute(self.spark, *drop, self.create_statement())
+
     def read(self) -> DataFrame:
         """The stored rows, fetched in parallel over ranges of the first timestamp column."""
         options = self.database.properties()

@@ -35,6 +35,9 @@ class FileTable:
     def create(self) -> None:
         storage.make_folder(self.spark, self.path)
 
+    def reset(self) -> None:
+        self.replace(self.spec.empty(self.spark))
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The stored rows. With `partitions`, no other partition's files are even listed."""
         folders = self._existing_folders(partitions)

@@ -38,8 +38,11 @@ class JournalTable:
     def create(self) -> None:
         self._journal.create()
 
+    def reset(self) -> None:
+        self.replace(self.spec.empty(self.spark))
+
     def read(self, partitions: Partitions = None) -> DataFrame:
-        """The current rows, of the given `partitions` only if there are any."""
+        """The current rows of the whole table, or of the given `partitions`."""
         rows = self._rows.read(partitions)
         return apply_changes(rows, self._net_changes(partitions), self.spec.key) if self._journal.partitions() else rows
 
@@ -82,4 +85,4 @@ class JournalTable:
 
     def _clear_journal(self) -> None:
         if self._journal.partitions():
-            self._journal.replace(self._journal.spec.empty(self.spark))
+            self._journal.reset()

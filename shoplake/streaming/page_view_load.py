@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shoplake.schemas import FACT_PAGE_VIEWS
+from shoplake.session import together
 from shoplake.sinks.files import FileTable
 from shoplake.sinks.targets import Target
 from shoplake.sources.messages import MessageStore
@@ -36,8 +37,8 @@ def start_page_view_load(
 
 def reset_page_view_load(spark: SparkSession, targets: Sequence[Target], quarantine: str, schedule: Schedule) -> None:
     """Empty the fact and make its feeds start over. Progress goes first: a recount is safe, a gap is not."""
-    nothing = FACT_PAGE_VIEWS.empty(spark)
     for target in targets:
         schedule.reset(spark, target.name)
-        target.keyed_table(spark, FACT_PAGE_VIEWS).replace(nothing)
-        page_view_quarantine(spark, quarantine, target).replace(counts.PAGE_VIEW_QUARANTINE.empty(spark))
+    tables = [target.keyed_table(spark, FACT_PAGE_VIEWS) for target in targets]
+    tables += [page_view_quarantine(spark, quarantine, target) for target in targets]
+    together(spark, *[table.reset for table in tables])

@@ -159,6 +159,17 @@ def test_the_forecast_beats_the_hourly_mean(spark, large_shop):
     assert (hours.forecast - hours.actual_count).abs().sum() <= 0.8 * (baseline - hours.actual_count).abs().sum()
 
 
+def test_a_flood_in_one_past_hour_hardly_moves_the_forecast(spark):
+    def forecast(clicks) -> pd.Series:
+        return collected(hourly_forecast(clicks, cutoff)).to_pandas().set_index(["action", "hour_start"]).forecast
+
+    cutoff = date(2025, 3, 24)
+    clicks = read_table(spark, sample_shop("sf0.01"), "click_history").select("action", "event_timestamp")
+    flood = spark.range(1_000_000).select(F.lit("checkout"), day_start(date(2025, 3, 12)))
+    usual = forecast(clicks)
+    assert (forecast(clicks.union(flood)) - usual).abs().sum() < 0.01 * usual.sum()
+
+
 @pytest.mark.parametrize(("model", "outcome"), [(hourly_forecast, "actual_count"), (return_chances, "came_back")])
 def test_predictions_are_the_same_without_the_week_they_predict(spark, shops, model, outcome):
     def predictions(clicks) -> dict:

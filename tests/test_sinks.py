@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from shoplake.schemas import FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY
+from shoplake.schemas import FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, TableSpec
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import CREDENTIAL_VARIABLES, Database, DatabaseTable
 from shoplake.sinks.files import FileTable
@@ -54,6 +54,16 @@ def test_replace_leaves_nothing_of_the_old_rows(spark, target):
         assert_rows(table.read(), rows)
 
 
+def test_a_reset_restores_the_declared_shape(spark, target):
+    outdated = TableSpec(FACT_PAGE_VIEWS.name, {"url": "string"})
+    target.table(spark, outdated).replace(views(spark, minute("10:00", "/a", 1)))
+    table = target.table(spark, FACT_PAGE_VIEWS)
+    table.reset()
+    assert_rows(table.read(), [])
+    table.replace(views(spark, minute("10:00", "/b", 2)))
+    assert_rows(table.read(), [minute("10:00", "/b", 2)])
+
+
 @pytest.mark.parametrize("target", ["files", "database"], indirect=True)
 def test_a_log_takes_a_repeated_refresh_once(spark, target):
     log = target.table(spark, FACT_PAGE_VIEWS.as_log())
