@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake import storage
 from shoplake.operators.versions import apply_changes, latest_per_key
 from shoplake.schemas import TableSpec
 from shoplake.sinks.base import Refresh
@@ -56,6 +57,10 @@ class JournalTable:
     def merge(self, changes: DataFrame, refresh: Refresh) -> None:
         """A repeated refresh adds its changes again, to no effect, and finishes any compaction that it began."""
         number = 1 + max(map(int, self._journal.partitions()), default=0)
+        if number == 1 and not storage.exists(self.spark, self._rows.path):
+            # The first change set may be a whole backlog, which every later read would have to apply.
+            self._rows.merge(changes, refresh)
+            return
         self._journal.append(changes, replace(refresh, number=number))
         if number >= self.compact_every or refresh.has(self._compaction_name):
             self.compact(refresh)

@@ -67,14 +67,17 @@ def start_country_actions(
     are counted per user before the lookup, so a busy account is one row per minute in the join.
     """
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*table.spec.key).agg(*sum_activity())
-
     def write(clicks: DataFrame, refresh: Refresh) -> None:
-        countries = current_users().groupBy(F.col("user_id").alias("userid")).agg(F.min("country").alias("country"))
-        located = lookup(per_window(clicks, ["userid"], count_activity()), countries, ["userid"], "left")
-        added = refresh.store(summed(located), "added")
-        table.rewrite(table.partitions_of(added), lambda stored: summed(stored.unionByName(added)), refresh)
+        activity = refresh.store(per_window(clicks, ["userid"], count_activity()), "activity")
+        users = current_users().withColumnRenamed("user_id", "userid")
+        active_users = lookup(users, activity.select("userid").distinct(), ["userid"], "left_semi")
+        countries = active_users.groupBy("userid").agg(F.min("country").alias("country"))
+        added = table.spec.project(lookup(activity, countries, ["userid"], "left"))
+
+        def increased(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(added).groupBy(*table.spec.key).agg(*sum_activity())
+
+        table.rewrite(table.partitions_of(activity), increased, refresh)
 
     clicks = having(parse_clicks(messages), "event_timestamp").select("event_timestamp", "userid", "action")
     return start_feed(table.spec.name, clicks, write, schedule)
