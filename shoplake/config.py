@@ -27,10 +27,10 @@ def load_targets(path: str) -> list[Target]:
 
 
 def _option_text(value: object) -> str:
-    def from_environment(reference: re.Match) -> str:
-        if reference[1] not in os.environ:
-            raise ValueError(f"The environment variable {reference[1]} is not set")
-        return os.environ[reference[1]]
+    def from_environment(placeholder: re.Match) -> str:
+        if placeholder[1] not in os.environ:
+            raise ValueError(f"The environment variable {placeholder[1]} is not set")
+        return os.environ[placeholder[1]]
 
     return re.sub(r"\$\{(\w+)\}", from_environment, value) if isinstance(value, str) else str(value).lower()
 
