@@ -54,7 +54,7 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted categories for products that lack one. Ids ending in 0 are held out to judge the model."""
+    """Predicted categories for products that lack one. Ids ending in 0 are held out to test the model."""
     products = latest_snapshot(read_table(spark, data_dir, "product_snapshots"))
     purchases = purchases_of(latest_snapshot(read_table(spark, data_dir, "order_snapshots")))
     return impute_categories(products, purchases, held_out=F.col("product_id").endswith("0"))

@@ -84,7 +84,7 @@ class Recommender:
         return self._best_unbought(scored)
 
     def hit_rates(self, suggestions: DataFrame, later_purchases: DataFrame) -> HitRates:
-        """Judge `suggestions` by what known buyers newly bought later, beside suggesting the best sellers."""
+        """Rate `suggestions` by what known buyers newly bought later, beside suggesting the best sellers."""
         new = later_purchases.join(self._purchases, _PAIR, "left_anti")
         new = materialize(lookup(new, self._purchases.select("user_id").distinct(), ["user_id"]), "new-purchases")
         their_purchases = lookup(self._purchases, new.select("user_id").distinct(), ["user_id"])

@@ -134,6 +134,9 @@ class Feed:
 
     def new_refreshes(self) -> list[StreamingQueryProgress]:
         """The refreshes completed since this method was last called."""
+        latest = self.query.lastProgress
+        if latest is None or latest.batchId <= self._last_reported:
+            return []
         fresh = [report for report in self.refreshes() if report.batchId > self._last_reported]
         if fresh:
             self._last_reported = fresh[-1].batchId
@@ -161,9 +164,10 @@ def start_feed(name: str, rows: DataFrame, write: Writer, schedule: Schedule) ->
 
 
 def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
-    """State partitions are never coalesced, and Spark's default of 200 would swamp a single machine."""
+    """The settings that a stream needs on a single machine, unless the session has chosen its own."""
     if not on_one_machine(spark):
         return {}
+    # State partitions are never coalesced, and Spark's default of 200 would swamp the machine.
     defaults = {**SINGLE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 

@@ -7,14 +7,24 @@ from shoplake.workspace import SHARED_FOLDER_SETTING
 from tests import odd_shop
 from tests.support import sample_shop, write_shop
 
+# For a long run of small jobs.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The inputs are tiny, so optimising compilation would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        # The tests write thousands of tiny files, and a checksum file beside each would double that.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Any job that plans a Cartesian product fails.
         "spark.sql.crossJoin.enabled": "false",
         "spark.log.level": "FATAL",

@@ -1,6 +1,7 @@
 """Every query on ordinary, odd and empty tables, compared with the SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,7 @@ def results(request, spark, shops):
     def run(name: str, shop: str):
         return collected(QUERIES[name](spark, shops[shop]))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["shop"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -32,3 +33,8 @@ def test_query_matches_its_sql(results, shops, name, shop):
 @pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
 def test_query_without_sql_has_rows_unless_the_shop_is_empty(results, name, shop):
     assert (results[name, shop].result().num_rows == 0) == (shop == "empty")
+
+
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in documentation] == []
