@@ -139,10 +139,12 @@ class DatabaseTable:
             bounds = self.spark.read.jdbc(self.database.url, query, properties=options)
             earliest, latest = bounds.select(*[F.col(name).cast("string") for name in bounds.columns]).first()
             if earliest != latest:
-                options |= {"partitionColumn": time, "lowerBound": earliest, "upperBound": latest}
+                column = self._stored_names(self.spec.name)[time]
+                options |= {"partitionColumn": column, "lowerBound": earliest, "upperBound": latest}
         if self._is_derby:
             options["pushDownPredicate"] = "false"
-        return self.spec.project(self.spark.read.jdbc(self.database.url, self.spec.name, properties=options))
+        rows = self.spark.read.jdbc(self.database.url, self.spec.name, properties=options)
+        return self.spec.project(rows.toDF(*map(str.lower, rows.columns)))
 
     def replace(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
@@ -166,6 +168,11 @@ class DatabaseTable:
             earlier_attempt = f"DELETE FROM {self.spec.name} WHERE refresh_no = {refresh.number:d}"
             self.database.execute(self.spark, earlier_attempt, self._insert_from(staging))
 
+    def _stored_names(self, table: str) -> dict[str, str]:
+        """Each column's name as the database spells it, since some turn names to upper case."""
+        columns = self.spark.read.jdbc(self.database.url, table, properties=self.database.properties()).columns
+        return {name.lower(): name for name in columns}
+
     def _padded_columns(self) -> list[str]:
         return [name for name, kind in self.spec.columns.items() if kind == "string" and self._is_derby]
 
@@ -188,7 +195,8 @@ class DatabaseTable:
         staging = f"{self.spec.name}_staging_{uuid.uuid4().hex[:8]}"
         self.database.execute(self.spark, f"CREATE TABLE {staging} ({', '.join(self._column_definitions())})")
         try:
-            self.spec.project(rows).write.jdbc(self.database.url, staging, "append", self.database.properties())
+            named = self.spec.project(rows).withColumnsRenamed(self._stored_names(staging))
+            named.write.jdbc(self.database.url, staging, "append", self.database.properties())
             if indexed:
                 key = ", ".join(self.spec.key)
                 self.database.execute(self.spark, f"CREATE INDEX {staging}_key ON {staging} ({key})")

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shoplake.schemas import FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, TableSpec
+from shoplake.session import overridden
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import CREDENTIAL_VARIABLES, Database, DatabaseTable
 from shoplake.sinks.files import FileTable
@@ -88,6 +89,13 @@ def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark):
     assert_rows(table.read(), [minute("10:00", "/a", 1)])
 
 
+def test_a_case_sensitive_session_finds_the_columns_that_the_database_upper_cased(spark):
+    table = DatabaseTable(spark, FACT_PAGE_VIEWS, Database.embedded(spark))
+    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
+        table.replace(views(spark, minute("10:00", "/a", 1), minute("11:00", "/a", 2)))
+        assert_rows(table.read(), [minute("10:00", "/a", 1), minute("11:00", "/a", 2)])
+
+
 def test_a_named_jdbc_class_is_used(spark):
     database = replace(Database.embedded(spark), options={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     table = DatabaseTable(spark, FACT_PAGE_VIEWS, database)
