@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.columnar import Columns, with_computed
 from shoplake.llm.segments import SegmentScheme, allocated_probes, index_entries, isolated_documents, shared_entries
 from shoplake.llm.shingles import exact_shingles, hashed_shingles, intersection_sizes
-from shoplake.llm.tables import one_row_per_id, stored, text_or_empty
+from shoplake.llm.tables import broadcast_if_few, one_row_per_id, stored, text_or_empty
 from shoplake.operators.graphs import connected_components
 from shoplake.operators.joins import lookup
 
@@ -46,9 +46,11 @@ def similarity_classes(
     texts = one_row_per_id(named.where(F.col("doc_id").isNotNull()), "doc_id", "text")
 
     isolated = stored(isolated_documents(index_entries(texts, scheme)), "isolated")
-    others = stored(_with_fingerprints(texts.join(isolated, "doc_id", "left_anti"), width), "not-isolated")
+    other_ids = stored(texts.select("doc_id").join(isolated, "doc_id", "left_anti"), "other-ids")
+    others = stored(_with_fingerprints(_with_text(other_ids, texts), width), "others")
     sets = stored(_distinct_sets(others), "sets")
-    verified = stored(_verified_tiles(*_candidate_tiles(sets, scheme, block_weight), scheme), "verified")
+    blocks, tiles = _candidate_tiles(sets, others, scheme, block_weight)
+    verified = stored(_verified_tiles(_with_text(blocks, others), tiles, scheme), "verified")
 
     links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     links = stored(links, "links")
@@ -73,7 +75,12 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     surplus = similarity_classes(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(surplus, "duplicates"), "doc_id", "left_anti").to(docs.schema)
+    return docs.join(broadcast_if_few(stored(surplus, "duplicates")), "doc_id", "left_anti").to(docs.schema)
+
+
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The join's own tables hold only ids and numbers. Texts are fetched for the steps that read them."""
+    return texts.select("doc_id", "text").join(broadcast_if_few(rows), "doc_id")
 
 
 def _with_fingerprints(texts: DataFrame, width: int) -> DataFrame:
@@ -85,23 +92,24 @@ def _with_fingerprints(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _distinct_sets(documents: DataFrame) -> DataFrame:
-    """One text for every non-empty set, under the smallest id of its `copies`."""
-    chosen = [F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"), F.count("*").alias("copies")]
+    """Every non-empty set, under the smallest id of its `copies`."""
+    chosen = [F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")]
     return documents.where("size > 0").groupBy("fingerprint", "size").agg(*chosen)
 
 
-def _candidate_tiles(sets: DataFrame, scheme: SegmentScheme, block_weight: int) -> tuple[DataFrame, DataFrame]:
+def _candidate_tiles(
+    sets: DataFrame, texts: DataFrame, scheme: SegmentScheme, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
     """The sets that may have a partner, each with its `block`, and the (low, high) pairs of blocks that meet."""
-    entries = stored(index_entries(sets, scheme), "segments")
+    entries = stored(index_entries(_with_text(sets.select("doc_id"), texts), scheme), "segments")
     probes = stored(allocated_probes(shared_entries(entries), per_segment=1), "probes")
-    blocked = stored(_in_blocks(sets, probes, block_weight), "blocked")
-    blocks = blocked.select("doc_id", "block", "crowded")
+    blocks = stored(_in_blocks(sets, probes, block_weight), "blocks")
 
     # Single probes follow one order of lists, so partners both probe the cheapest segment that they share.
     plain = probes.join(blocks, "doc_id").withColumns({"fine": F.lit(False), "asks": ~F.col("crowded")})
     contacts = plain.withColumn("answers", F.lit(True))
-    crowded = blocked.where("crowded")
-    if not crowded.isEmpty():
+    if not blocks.where("crowded").isEmpty():
+        crowded = _with_text(blocks.where("crowded"), texts)
         neighbourhoods = stored(index_entries(crowded, scheme, with_deletions=True), "neighbourhoods")
         postings = stored(shared_entries(neighbourhoods), "postings")
         asking = allocated_probes(postings, per_segment=2).selectExpr("doc_id", "signature", "cut", "true AS asks")
@@ -113,7 +121,7 @@ def _candidate_tiles(sets: DataFrame, scheme: SegmentScheme, block_weight: int)
     contacts = stored(contacts.groupBy(*in_list, "block").agg(*roles), "contacts")
     answering = contacts.where("answers").select(*in_list, F.col("block").alias("other"))
     met = contacts.where("asks").join(answering, in_list)
-    return blocked, met.select(F.least("block", "other"), F.greatest("block", "other")).toDF("low", "high").distinct()
+    return blocks, met.select(F.least("block", "other"), F.greatest("block", "other")).toDF("low", "high").distinct()
 
 
 def _in_blocks(sets: DataFrame, probes: DataFrame, block_weight: int) -> DataFrame:
@@ -122,7 +130,8 @@ def _in_blocks(sets: DataFrame, probes: DataFrame, block_weight: int) -> DataFra
     active = sets.join(homes, "doc_id")
     parts = active.groupBy("home").agg(F.ceil(F.sum(F.col("size") + SET_WEIGHT) / block_weight).alias("parts"))
     return lookup(active, parts, ["home"]).select(
-        *("doc_id", "text", "copies"),
+        "doc_id",
+        "copies",
         F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block"),
         (F.col("cost") > F.col("size")).alias("crowded"),
     )

@@ -13,6 +13,9 @@ from shoplake.workspace import materialize
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# The most rows of a few numbers each that are broadcast: about 100 MB on an executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -35,6 +38,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a stored table of ids and numbers, and have it broadcast if that is safe, which spares a shuffle of texts.
+
+    A larger table is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def text_or_empty() -> Column:
     """The `text` column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
