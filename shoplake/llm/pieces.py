@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,29 +25,40 @@ from shoplake.llm.tables import text_or_empty
 
 ID_TYPE = np.dtype("<i4")
 
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 20
 MEMO_WORD_LENGTH = 48
 
+# Latin, Greek or Cyrillic letters, which normalisation leaves as letters, and then perhaps closing punctuation.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+)(?P<marks>[.,;:!?]*)$"
+
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
 
 
 class WordTokenizer:
-    """A tokenizer of the `tokenizers` library that drops white space, so each distinct word is encoded only once."""
+    """A tokenizer of the `tokenizers` library that folds case, drops white space and parts words from punctuation.
+
+    For such a tokenizer `Word,` is `word` and `,` wherever it stands, so each of those is encoded only once.
+    """
 
     def __init__(self, path: str | Path):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._memo: dict[str, bytes] = {}
-        probe = " It's 42\t\twords,\r\n or\vso\f. "
+        probe = " It's 42\t\tWords,\r\n OR?!\vso\f. "
         if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"The tokenizer in {path} does not encode word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         words = split_words(texts)
-        packed, bounds = utf8_bytes(self._packed_ids(words.vocabulary.to_numpy(False).tolist()).take(words.ids))
+        letters, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
+        parts = pc.coalesce(pc.ascii_lower(letters), words.vocabulary), marks.fill_null("")
+        of_words = pc.binary_join_element_wise(*map(self._packed_ids, parts), pa.scalar(b"", pa.large_binary()))
+        packed, bounds = utf8_bytes(of_words.take(words.ids))
         return packed.view(ID_TYPE), bounds[bounds_of(words.counts)] // ID_TYPE.itemsize
 
-    def _packed_ids(self, words: list[str]) -> pa.Array:
+    def _packed_ids(self, parts: pa.Array) -> pa.Array:
+        distinct = parts.dictionary_encode()
+        words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._memo) > MEMO_WORDS:
             self._memo.clear()
         packed = list(map(self._memo.get, words))
@@ -58,7 +70,7 @@ class WordTokenizer:
             packed[at] = ids[start:end]
             if len(words[at]) <= MEMO_WORD_LENGTH:
                 self._memo[words[at]] = packed[at]
-        return pa.array(packed, pa.large_binary())
+        return pa.array(packed, pa.large_binary()).take(distinct.indices)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: WordTokenizer, capacity: int, end_id: int) -> DataFrame:
