@@ -81,11 +81,13 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     path_strength = _prior_strength(sites, path_good, path_n, host_good / host_n, host_n)
 
     from_other_paths = _shrunk(host_good - path_good, host_n - path_n, overall, host_strength)
-    prior = _shrunk(path_good - vote, path_n - 1, from_other_paths, path_strength)
+    # That estimate of the host is itself uncertain, which adds to how far the path may be from it.
+    strength = 1 / (1 / path_strength + 1 / (host_strength + host_n - path_n))
+    prior = _shrunk(path_good - vote, path_n - 1, from_other_paths, strength)
     located = scored.join(sites, ["host", "path"]).withColumns(
         {
             "host_quality": _shrunk(host_good, host_n, overall, host_strength),
-            "path_quality": _shrunk(path_good, path_n, from_other_paths, path_strength),
+            "path_quality": _shrunk(path_good, path_n, from_other_paths, strength),
             "prior": F.least(F.greatest(prior, F.lit(1e-9)), F.lit(1 - 1e-9)),
         }
     )
@@ -94,7 +96,7 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     return located.select(*homeless.columns).union(homeless)
 
 
-def _shrunk(good: Column, count: Column, prior: Column, strength: float) -> Column:
+def _shrunk(good: Column, count: Column, prior: Column, strength: Column | float) -> Column:
     """The mean of a beta posterior."""
     return (good + strength * prior) / (count + strength)
 
