@@ -74,7 +74,8 @@ def _runs(line: DataFrame) -> np.ndarray:
         .groupBy(F.shiftright("position", _ROW_BITS).alias("range"), "kind", "size")
         .agg(F.min("position").alias("first"), F.count("*").alias("rows"))
     )
-    return np.sort(np.array([*map(tuple, counted.collect())], [(name, "i8") for name in counted.columns]), order="first")
+    runs = np.array([*map(tuple, counted.collect())], [(name, "i8") for name in counted.columns])
+    return np.sort(runs, order="first")
 
 
 def _sequences_lacking(runs: np.ndarray, capacity: int) -> int:

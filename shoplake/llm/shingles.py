@@ -41,7 +41,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def hashed_shingles(texts: pa.Array, width: int) -> ShingleSets:
     """Shingles as 64-bit hashes, which are the same in every batch."""
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(False)
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.append(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), np.uint64(0))
     counts = _shingle_counts(words, width)
     hashes = np.zeros(counts.sum(), np.uint64)

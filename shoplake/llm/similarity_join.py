@@ -75,7 +75,8 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     surplus = similarity_classes(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return docs.join(broadcast_if_few(stored(surplus, "duplicates")), "doc_id", "left_anti").to(docs.schema)
+    surplus = broadcast_if_few(stored(surplus, "duplicates"))
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
 def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ def one_row_per_id(rows: DataFrame, id_column: str, prefer: str) -> DataFrame:
     if not repeated.count():
         return rows
     repeated = stored(repeated, "repeated-ids")
-    versions = rows.join(repeated, id_column, "left_semi").select(id_column, F.struct("*").alias("version"))
+    same_id = rows[id_column] == repeated[id_column]
+    versions = rows.join(repeated, same_id, "left_semi").select(id_column, F.struct("*").alias("version"))
     chosen = versions.groupBy(id_column).agg(F.max_by("version", F.struct(F.col("version")[prefer])).alias("version"))
-    return rows.join(repeated, id_column, "left_anti").union(chosen.select("version.*")).to(rows.schema)
+    return rows.join(repeated, same_id, "left_anti").union(chosen.select("version.*"))

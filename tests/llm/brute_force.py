@@ -31,7 +31,10 @@ def license_mentions(text: str | None) -> tuple:
     words = PLAIN_WORD.findall(_lowered(text))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
     found = {
-        at: label for label, phrase in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase
+        at: label
+        for label, phrase in phrases.items()
+        for at in range(len(words))
+        if words[at : at + len(phrase)] == phrase
     }
     return len(words), len(found), min(found, default=None), max(found, default=None), sorted(set(found.values()))
 
