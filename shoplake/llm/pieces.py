@@ -29,7 +29,8 @@ MEMO_WORDS = 1 << 20
 MEMO_WORD_LENGTH = 48
 
 # Latin, Greek or Cyrillic letters, which normalisation leaves as letters, and then perhaps closing punctuation.
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+)(?P<marks>[.,;:!?]*)$"
+# The dotted capital I is left out, since its lower case ends in a mark.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+)(?P<marks>[.,;:!?]*)$"
 
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
 

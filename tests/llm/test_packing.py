@@ -62,6 +62,11 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, plain, text):
     assert tokenizer.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_no_letter_joins_the_punctuation_after_it_unnoticed(tokenizer, plain):
+    text = " ".join(f"J{chr(code)}." for code in range(0x600))
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_encodes_white_space_is_refused():
     with pytest.raises(ValueError, match="word by word"):
         WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
