@@ -186,9 +186,11 @@ def with_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Places count code points and ends are exclusive. Matches of different rules may overlap, while a span that is
     not `by_rule` overlaps none. A null or empty text has no spans, and repeated rows have the same.
     """
-    joined = docs.join(findings, _document() == findings["document"], "left")
-    others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name.lower() != "spans"]
-    return joined.select(*others, F.coalesce(findings["spans"], F.array().cast(SPANS_TYPE)).alias("spans"))
+    # The key is computed before the join, so a text is shuffled only if a later step reads it.
+    keyed = docs.withColumn("spans", _document())
+    joined = keyed.join(findings, keyed["spans"] == findings["document"], "left")
+    found = joined.drop(keyed["spans"], findings["document"])
+    return found.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 
 def redacted(docs: DataFrame, findings: DataFrame) -> DataFrame:
