@@ -9,6 +9,7 @@ where the index lists are shortest, which steers them away from boilerplate.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -18,10 +19,15 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.columnar import Columns, bounds_of, map_batches, owners_of, places_in
 from shoplake.llm.shingles import ShingleSets, hashed_shingles, mixed
+from shoplake.llm.tables import stored
 from shoplake.operators.joins import lookup
 
 BAND_GROWTH = Fraction(3, 2)
 
+# The index grows with the share of shingles in which partners may differ. It is shuffled in one pass per this share,
+# which keeps the disk in use at about the size of the texts.
+DIFFERENCE_PER_PASS = Fraction(1, 9)
+
 _ENTRY_COLUMNS = """
     doc_id bigint, size int, bands int, band int, probes int, segments int, segment int, cut boolean, signature bigint
 """
@@ -46,14 +52,20 @@ class SegmentScheme:
         share = (1 - self.threshold) / (1 + self.threshold)
         return total_size * share.numerator // share.denominator
 
-    def entries(self, sets: ShingleSets, with_deletions: bool) -> dict[str, np.ndarray]:
-        """The index entries of a batch. A pair meets in the band of its larger set, so a set may be in two."""
+    def band_groups(self) -> list[slice]:
+        """The bands in groups that can be indexed one after the other. A lower threshold has a larger index."""
+        groups = max(ceil((1 / self.threshold - 1) / DIFFERENCE_PER_PASS), 1)
+        return [slice(first, None, groups) for first in range(groups)]
+
+    def entries(self, sets: ShingleSets, with_deletions: bool, bands: slice = slice(None)) -> dict[str, np.ndarray]:
+        """A batch's index entries in `bands`. A pair meets in the band of its larger set, so a set may be in two."""
         tops = self.band_tops()
         reach = np.minimum(sets.sizes * self.threshold.denominator // self.threshold.numerator, tops[-1])
         own_band = np.searchsorted(tops, sets.sizes)
         band_counts = np.where(sets.sizes > 0, np.searchsorted(tops, reach) - own_band + 1, 0)
-        text = owners_of(band_counts)
-        band, size = own_band[text] + places_in(band_counts), sets.sizes[text]
+        text, band = owners_of(band_counts), np.repeat(own_band, band_counts) + places_in(band_counts)
+        is_wanted = np.isin(band, np.arange(len(tops))[bands])
+        text, band, size = text[is_wanted], band[is_wanted], sets.sizes[text[is_wanted]]
         probes = self.max_difference(size + np.minimum(reach[text], tops[band])) + 1
         # Segments beyond the least that would do are the ones a set can leave without a probe.
         segments = self.max_difference(2 * tops[band]) * 9 // 8 + 3
@@ -69,8 +81,7 @@ class SegmentScheme:
         if with_deletions:
             signature = np.append(signature, signature[slot_of_hash] - hashes)
             of_slot, segment = np.append(of_slot, holder), np.append(segment, segment[slot_of_hash])
-        bands = band_counts[text]
-        per_set = {"text": text, "size": size, "bands": bands, "band": band, "probes": probes, "segments": segments}
+        per_set = dict(text=text, size=size, bands=band_counts[text], band=band, probes=probes, segments=segments)
         return {
             **{name: values.astype(np.int32)[of_slot] for name, values in per_set.items()},
             "segment": segment,
@@ -79,30 +90,39 @@ class SegmentScheme:
         }
 
 
-def index_entries(texts: DataFrame, scheme: SegmentScheme, with_deletions: bool = False) -> DataFrame:
+def index_entries(
+    texts: DataFrame, scheme: SegmentScheme, with_deletions: bool = False, bands: slice = slice(None)
+) -> DataFrame:
     """One row per segment of every (doc_id, text), and on request one more, marked `cut`, per deleted shingle."""
 
     def index(batch: pa.RecordBatch) -> Columns:
-        entries = scheme.entries(hashed_shingles(batch["text"], scheme.width), with_deletions)
+        entries = scheme.entries(hashed_shingles(batch["text"], scheme.width), with_deletions, bands)
         return {**entries, "doc_id": batch["doc_id"].take(entries["text"])}
 
     return map_batches(texts.select("doc_id", "text"), _ENTRY_COLUMNS, index)
 
 
-def isolated_documents(entries: DataFrame) -> DataFrame:
+def isolated_documents(texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """(doc_id, size) of the documents that can spend all their probes on segments that no other document has.
 
     They have no partner and no copy. Most of a corpus ends here, after one pre-aggregated shuffle of the index.
     That shuffle is the join's largest, so what it must know about a segment's set is packed into one number.
     """
     packed = F.expr("shiftleft(bigint(size), 32) + probes * 4L + (bands - 1) * 2 + band % 2")
+
+    def isolated_in(bands: slice) -> DataFrame:
+        return (
+            index_entries(texts, scheme, bands=bands)
+            .groupBy("signature")
+            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min(packed).alias("packed"))
+            .where("holders = 1")
+            .groupBy("doc_id", "packed")
+            .count()
+            .where("count >= shiftright(packed & 4294967295, 2)")
+        )
+
     return (
-        entries.groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min(packed).alias("packed"))
-        .where("holders = 1")
-        .groupBy("doc_id", "packed")
-        .count()
-        .where("count >= shiftright(packed & 4294967295, 2)")
+        reduce(DataFrame.union, [stored(isolated_in(bands), "isolated-in-band") for bands in scheme.band_groups()])
         .groupBy("doc_id", F.shiftright("packed", 32).alias("size"))
         .agg((F.count("*") > F.max(F.getbit("packed", F.lit(1)))).alias("in_every_band"))
         .where("in_every_band")

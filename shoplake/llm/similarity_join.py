@@ -45,7 +45,7 @@ def similarity_classes(
     named = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).toDF("doc_id", "text")
     texts = one_row_per_id(named.where(F.col("doc_id").isNotNull()), "doc_id", "text")
 
-    isolated = stored(isolated_documents(index_entries(texts, scheme)), "isolated")
+    isolated = stored(isolated_documents(texts, scheme), "isolated")
     other_ids = stored(texts.select("doc_id").join(isolated, "doc_id", "left_anti"), "other-ids")
     others = stored(_with_fingerprints(_with_text(other_ids, texts), width), "others")
     sets = stored(_distinct_sets(others), "sets")
