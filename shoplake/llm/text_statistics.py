@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from shoplake.llm.columnar import Words, histograms, owners_of, tuple_ids, utf8_bytes
 
 REPEAT_WINDOW = 8
+_HASH_FACTOR = 6364136223846793005
 
 # The white space that separates words, and the symbols that are typical of markup and spam.
 SEPARATORS = " \t\n\v\f\r"
@@ -48,10 +49,19 @@ def duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def repeated_words(words: Words, window: int = REPEAT_WINDOW) -> np.ndarray:
-    """How many words of each text lie in a run of `window` words that the text holds twice or more."""
+    """How many words of each text lie in a run of `window` words that the text holds twice or more.
+
+    A cheap hash rules out most runs, and the rest are compared exactly.
+    """
     owners = owners_of(words.counts)
     last_owners = owners[window - 1 :]
-    starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
+    hashes = last_owners.copy()
+    for step in range(window):
+        hashes *= _HASH_FACTOR
+        hashes += words.ids[step:][: len(hashes)]
+    in_order = np.sort(hashes)
+    is_suspect = pc.is_in(hashes, pa.array(in_order[1:][in_order[1:] == in_order[:-1]])).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(is_suspect & (owners[: len(hashes)] == last_owners))
     runs = tuple_ids(iter([owners[starts], *(words.ids[starts + step] for step in range(window))]))
     repeated = starts[np.bincount(runs)[runs] > 1]
     covered = np.zeros(len(owners), bool)
