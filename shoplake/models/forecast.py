@@ -9,51 +9,63 @@ from shoplake.functions.times import HOUR, day_start, floor_time
 from shoplake.models.training import HOLDOUT_DAYS
 from shoplake.schemas import ACTIONS
 
-HISTORY_DAYS = 21
+# A day counts half as much as one that is this much newer.
+HALF_LIFE_DAYS = 28
 
-# A past hour weighs at most this many times the median of its action at that time of day.
-SURGE_FACTOR = 5
+# A count that is this many times above or below the usual one is trusted by half.
+DOUBTFUL_RATIO = 5
 
+# The average day counts as this many days of every weekday.
+AVERAGE_DAY_WEIGHT = 0.01
 
-def hourly_forecast(clicks: DataFrame, cutoff: date | None, history_days: int = HISTORY_DAYS) -> DataFrame:
+
+def hourly_forecast(clicks: DataFrame, cutoff: date | None, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """The `forecast` for each action and hour of the week from `cutoff`, beside the `actual_count`.
 
-    A forecast is the weekday's usual volume times the usual shares of the hour and of the action, all taken
-    from the `history_days` before the cutoff. Pooling this way keeps rare actions from being fitted to noise.
-    Days without any click are taken for gaps in the record; a weekday with no record gets the average day.
-    A one-off surge, such as a script's, is damped so that it is not forecast again.
+    A forecast is the weekday's usual volume times the usual shares of the hour and of the action. Pooling this way
+    keeps rare actions from being fitted to noise. All events before the cutoff are learned from, the newer ones with
+    more weight. Two kinds of record are trusted less the further they are from the usual: an hour's surge, such as a
+    script's, and a nearly empty day, such as wrong clocks leave. A weekday with no record gets the average day.
+
+    Clicks are counted per hour first, so everything after that is bounded by the calendar.
     """
-    start = day_start(cutoff)
+    start, day, hour = day_start(cutoff), F.to_date("hour_start"), F.hour("hour_start")
+    everything = Window.partitionBy(F.lit(0))
+
+    def total(value: Column, *per: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*per) if per else everything)
+
+    def trust(ratio: Column) -> Column:
+        return 1 / (1 + (ratio / DOUBTFUL_RATIO) ** 4)
+
     seen = F.when((F.col("hour_start") < start) & (F.col("count") > 0), F.col("count"))
-    ceiling = SURGE_FACTOR * F.median(seen).over(Window.partitionBy("action", F.hour("hour_start")))
-    hours = _hourly_counts(clicks, start, -24 * history_days, 24 * HOLDOUT_DAYS)
-    totals = hours.withColumn("past", F.when(seen > ceiling, ceiling).otherwise(seen)).withColumns(
-        {
-            "of_day": F.sum("past").over(Window.partitionBy(F.to_date("hour_start"))),
-            "of_hour": F.sum("past").over(Window.partitionBy(F.hour("hour_start"))),
-            "of_action": F.sum("past").over(Window.partitionBy("action")),
-        }
+    age = F.datediff(F.max(F.when(seen > 0, day)).over(everything), day)
+    recency, usual, past, of_day, weight = map(F.col, ("recency", "usual", "past", "of_day", "weight"))
+    median = F.percentile(seen, 0.5, F.ceil(1e6 * recency) + 1).over(Window.partitionBy("action", hour))
+    # A day's weight is shared between its rows, so that sums over rows count each day once.
+    day_weight = weight * past / of_day
+    average_day = total(weight * past) / total(day_weight)
+    volume, days = (F.zeroifnull(total(value, F.weekday(day))) for value in (weight * past, day_weight))
+    usual_day = (volume + AVERAGE_DAY_WEIGHT * average_day) / (days + AVERAGE_DAY_WEIGHT)
+    shares = total(weight * past, hour) * total(weight * past, "action") / total(weight * past) ** 2
+    return (
+        _hourly_counts(clicks, start)
+        .withColumn("recency", F.pow(0.5, F.greatest(age, F.lit(0)) / half_life_days))
+        .withColumn("usual", median)
+        .withColumn("past", usual + (seen - usual) * trust(seen / usual))
+        .withColumn("of_day", total(past, day))
+        .withColumn("weight", recency * trust(total(recency * past * of_day) / total(recency * past) / of_day))
+        .withColumn("forecast", F.coalesce(usual_day * shares, F.lit(0.0)))
+        .where(F.col("hour_start") >= start)
+        .select("action", "hour_start", F.col("count").alias("actual_count"), "forecast")
     )
-    overall = F.sum("of_action").over(Window.partitionBy("hour_start"))
-    usual_day = F.coalesce(
-        F.avg("of_day").over(Window.partitionBy(F.weekday("hour_start"))),
-        F.avg("of_day").over(Window.partitionBy("action")),
-    )
-    forecast = usual_day * F.try_divide("of_hour", overall) * F.try_divide("of_action", overall)
-    return totals.select(
-        "action", "hour_start", F.col("count").alias("actual_count"), F.coalesce(forecast, F.lit(0.0)).alias("forecast")
-    ).where(F.col("hour_start") >= start)
-
-
-def _hourly_counts(clicks: DataFrame, origin: Column, first_hour: int, end_hour: int) -> DataFrame:
-    """One row per action and hour, counted from `origin`, however many or few clicks there are."""
-    time = F.col("event_timestamp")
-    in_reach = (time >= origin + first_hour * HOUR) & (time < origin + end_hour * HOUR)
-    counts = (
-        clicks.where(F.col("action").isin(*ACTIONS) & in_reach)
-        .groupBy("action", floor_time(time, HOUR).alias("hour_start"))
-        .count()
-    )
-    hours = clicks.sparkSession.range(first_hour, end_hour, numPartitions=1).where(origin.isNotNull())
-    grid = hours.select(F.explode(F.lit(list(ACTIONS))), F.timestamp_add("HOUR", F.col("id"), origin))
-    return grid.toDF("action", "hour_start").join(counts, ["action", "hour_start"], "left").fillna(0, "count")
+
+
+def _hourly_counts(clicks: DataFrame, start: Column) -> DataFrame:
+    """A row per action and earlier hour with clicks, and per action and hour of the week from `start`."""
+    time, week = F.col("event_timestamp"), 24 * HOLDOUT_DAYS
+    counted = clicks.where(F.col("action").isin(*ACTIONS) & (time < start + week * HOUR))
+    hours = clicks.sparkSession.range(week, numPartitions=1).where(start.isNotNull())
+    empty = hours.select(F.explode(F.lit(list(ACTIONS))), F.timestamp_add("HOUR", F.col("id"), start), F.lit(0))
+    rows = counted.select("action", floor_time(time, HOUR).alias("hour_start"), F.lit(1).alias("count")).union(empty)
+    return rows.groupBy("action", "hour_start").agg(F.sum("count").alias("count"))

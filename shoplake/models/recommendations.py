@@ -1,26 +1,32 @@
-"""Suggests products to buyers from what the buyers of their products also bought.
+"""Suggests products to buyers by propagating taste labels over the graph of purchases.
 
-Picture a walk from one of the user's products to a random buyer of it, and on to a random product of that buyer.
-A product's score is the chance that the walk ends there, plus its share of all purchases. A product that no
-likely walk leads to can only rank as a best seller, so the exact top of each user's list is found without
-scoring every product for every user.
+Every product starts as a label of its own. A buyer's taste is the mixture of their products' labels, and a product's
+the mixture of its buyers'; repeating that lets groups of buyers settle on common labels. Each label then has a chart
+of what its buyers bought, and a product's score is its share in the charts of the buyer's labels, plus its share of
+all purchases. Every purchase takes part, whatever the size of its basket. No products are paired, and no buyer is
+scored against the catalogue: the work is a constant number of rows per purchase.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.baskets import with_basket_sizes
 from shoplake.operators.joins import lookup
-from shoplake.operators.ordered import top_per_group, with_rank
+from shoplake.operators.ordered import top_per_group, with_running
 from shoplake.operators.repeats import repeat
+from shoplake.session import shuffle_partitions
 from shoplake.workspace import materialize
 
 SUGGESTIONS = 10
 
-# Less likely walks from one product to another are noise. This leaves a product 50 rules at most.
-MIN_CHANCE = 0.02
+# The capacity of the model, like the rank of a factorisation: how many labels describe one buyer or product.
+LABELS = 8
+PROPAGATIONS = 2
+
+# The label whose chart is the best-seller list. All other labels are non-negative.
+_EVERYONE = -1
 
 _PAIR = ["user_id", "product_id"]
 
@@ -33,34 +39,22 @@ class HitRates(NamedTuple):
     best_sellers: float | None
 
 
-def walk_rules(purchases: DataFrame, min_chance: float = MIN_CHANCE) -> DataFrame:
-    """Every (product_id, suggested, chance) whose walk has at least `min_chance`, from purchases with basket sizes.
-
-    A chance is a mean of 1 / basket size over the product's buyers, so it needs a common buyer whose basket is
-    small. Only such baskets are paired up, and the large ones are looked up for the pairs that could still
-    qualify. The result is exact, and the work stays below 1 / `min_chance` rows per purchase.
-    """
-    steps = purchases.select(*_PAIR, (1 / F.col("basket_size")).alias("weight"))
-    is_small = F.col("weight") >= min_chance
-    small, large = steps.where(is_small), steps.where(~is_small)
-    products = steps.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.sum(F.when(is_small, 0.0).otherwise(F.col("weight"))).alias("large_weight")
-    )
-    pairs = (
-        small.join(small.select(_PAIR).toDF("user_id", "suggested"), "user_id")
-        .where("product_id <> suggested")
-        .groupBy("product_id", "suggested")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    could_qualify = F.col("weight") + F.col("large_weight") >= min_chance * F.col("buyers")
-    candidates = materialize(lookup(pairs, products, ["product_id"]).where(could_qualify), "candidate-rules")
-    via_large = (
-        candidates.drop("weight")
-        .join(large, "product_id")
-        .join(large.select(_PAIR).toDF("user_id", "suggested"), ["user_id", "suggested"], "left_semi")
-    )
-    walks = candidates.unionByName(via_large.drop("user_id")).groupBy("product_id", "suggested")
-    return walks.agg((F.sum("weight") / F.max("buyers")).alias("chance")).where(F.col("chance") >= min_chance)
+def _mixtures(votes: DataFrame, holder: str, labels: int) -> DataFrame:
+    """Each holder's strongest labels, with weights that sum to 1. Ties are broken alike for all, so groups agree."""
+    summed = votes.groupBy(holder, "label").agg(F.sum("weight").cast("float").alias("weight"))
+    strongest = top_per_group(summed, [holder], [F.desc("weight"), "label"], labels, "place")
+    weight = F.col("weight") / F.sum("weight").over(Window.partitionBy(holder))
+    return strongest.select(holder, "label", weight.alias("weight"))
+
+
+def buyer_tastes(purchases: DataFrame, labels: int = LABELS, propagations: int = PROPAGATIONS) -> DataFrame:
+    """(user_id, label, weight) from stored, distinct purchases."""
+    own_label = {"label": F.shiftrightunsigned(F.xxhash64("product_id"), 1), "weight": F.lit(1.0)}
+    tastes = _mixtures(purchases.withColumns(own_label), "user_id", labels)
+    for _ in range(propagations - 1):
+        of_products = _mixtures(lookup(purchases, tastes, ["user_id"]), "product_id", labels)
+        tastes = _mixtures(lookup(purchases, of_products, ["product_id"]), "user_id", labels)
+    return tastes
 
 
 class Recommender:
@@ -69,38 +63,47 @@ class Recommender:
     def __init__(self, purchases: DataFrame, count: int = SUGGESTIONS):
         self._count = count
         self._purchases = with_basket_sizes(purchases)
-        share = F.count("*") / max(self._purchases.count(), 1)
-        shares = materialize(self._purchases.groupBy("product_id").agg(share.alias("score")), "shares")
-        self._chart = materialize(with_rank(shares, "score", "product_id", "chart_rank"), "chart")
+        buyers = self._purchases.select("user_id", "basket_size").distinct()
+        general = buyers.withColumns({"label": F.lit(_EVERYONE), "weight": F.lit(1.0)})
+        self._tastes = materialize(buyer_tastes(self._purchases).join(buyers, "user_id").unionByName(general), "tastes")
+
+        votes = self._purchases.join(self._tastes, "user_id").groupBy("label", "product_id")
+        masses = votes.agg(F.sum("weight").alias("mass"))
+        totals = self._tastes.groupBy("label").agg(F.sum(F.col("weight") * F.col("basket_size")).alias("total"))
+        share = (F.col("mass") / F.col("total")).cast("float")
+        shares = lookup(masses, totals, ["label"]).select("label", "product_id", share.alias("share"))
+        entries = materialize(shares, "shares").withColumns({"_negated": -F.col("share"), "_one": F.lit(1)})
+        ranked = with_running(entries, ["label"], ["_negated", "product_id"], F.sum, "_one", "chart_rank")
+        self._charts = materialize(ranked.drop("_negated", "_one"), "charts")
 
     def suggest(self) -> DataFrame:
         """Each buyer's best unbought products, as (user_id, suggestion_rank, product_id, score)."""
-        votes = lookup(self._purchases, walk_rules(self._purchases), ["product_id"]).select(
-            "user_id", F.col("suggested").alias("product_id"), (F.col("chance") / F.col("basket_size")).alias("score")
-        )
-        candidates = votes.union(self._chart_toppers(self._purchases).select(*_PAIR, F.lit(0.0)))
-        summed = candidates.groupBy(*_PAIR).agg(F.sum("score").alias("from_rules"))
-        scored = lookup(summed, self._chart, ["product_id"]).withColumn("score", F.col("score") + F.col("from_rules"))
-        return self._best_unbought(scored)
+        return self._best_unbought(self._tastes)
 
     def hit_rates(self, suggestions: DataFrame, later_purchases: DataFrame) -> HitRates:
         """Rate `suggestions` by what known buyers newly bought later, beside suggesting the best sellers."""
         new = later_purchases.join(self._purchases, _PAIR, "left_anti")
         new = materialize(lookup(new, self._purchases.select("user_id").distinct(), ["user_id"]), "new-purchases")
-        their_purchases = lookup(self._purchases, new.select("user_id").distinct(), ["user_id"])
-        best_sellers = self._best_unbought(self._chart_toppers(their_purchases))
+        general = self._tastes.where(F.col("label") == _EVERYONE)
+        best_sellers = self._best_unbought(general.join(new.select("user_id").distinct(), "user_id"))
         for name, suggested in (("model", suggestions), ("best_sellers", best_sellers)):
             new = new.join(suggested.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left").fillna(0, name)
         hits = new.groupBy("user_id").agg(F.max("model").alias("model"), F.max("best_sellers").alias("best_sellers"))
         return HitRates(*hits.agg(F.count("*"), F.avg("model"), F.avg("best_sellers")).first())
 
-    def _chart_toppers(self, purchases: DataFrame) -> DataFrame:
-        """For each buyer, enough best sellers to fill their list even if all they bought is among them."""
-        buyers = purchases.select("user_id", "basket_size").distinct()
-        ranks = repeat(buyers, F.col("basket_size") + self._count, "chart_rank").drop("basket_size")
-        return ranks.join(self._chart, "chart_rank")
+    def _chart_toppers(self, tastes: DataFrame) -> DataFrame:
+        """For each taste, enough of its chart to fill the buyer's list even if all they bought is at the top.
+
+        A chart is copied for each of as many lanes as there are tasks, so its buyers do not meet on a few ranks.
+        """
+        lane = F.pmod(F.xxhash64("user_id"), shuffle_partitions(tastes.sparkSession))
+        wanted = tastes.withColumns({"lane": lane, "depth": F.col("basket_size") + self._count})
+        deepest = wanted.groupBy("label", "lane").agg(F.max("depth").alias("depth"))
+        charts = repeat(deepest, F.col("depth"), "chart_rank").drop("depth").join(self._charts, ["label", "chart_rank"])
+        return repeat(wanted, F.col("depth"), "chart_rank").join(charts, ["label", "lane", "chart_rank"])
 
-    def _best_unbought(self, scored: DataFrame) -> DataFrame:
-        unbought = scored.join(self._purchases, _PAIR, "left_anti")
+    def _best_unbought(self, tastes: DataFrame) -> DataFrame:
+        score = F.round(F.sum(F.col("weight") * F.col("share")), 12).alias("score")
+        unbought = self._chart_toppers(tastes).groupBy(*_PAIR).agg(score).join(self._purchases, _PAIR, "left_anti")
         ranked = top_per_group(unbought, ["user_id"], [F.desc("score"), "product_id"], self._count, "suggestion_rank")
         return ranked.select("user_id", "suggestion_rank", "product_id", "score")

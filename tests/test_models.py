@@ -1,8 +1,8 @@
 """The models against held-out data and simple baselines, and against leaks from what they predict."""
 
 from collections import Counter, defaultdict
-from datetime import date
-from itertools import chain, islice, permutations
+from datetime import date, datetime, timedelta
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -14,9 +14,9 @@ from shoplake.functions.times import day_start
 from shoplake.models import queries
 from shoplake.models.categories import impute_categories
 from shoplake.models.forecast import hourly_forecast
-from shoplake.models.recommendations import walk_rules
+from shoplake.models.recommendations import Recommender
 from shoplake.models.returns import return_chances
-from shoplake.operators.baskets import purchases_of, with_basket_sizes
+from shoplake.operators.baskets import purchases_of
 from shoplake.schemas import CATEGORIES
 from shoplake.sources.raw_tables import current_shop, read_table
 from shoplake.sql_definitions import definition
@@ -73,24 +73,27 @@ def test_suggestions_beat_the_best_sellers(spark, large_shop):
     assert hits["model"] > hits["baseline"] > 0
 
 
-def test_walk_rules_equal_following_every_walk(spark):
-    draw, catalogue, min_chance = Random(0), [f"p{number}" for number in range(30)], 0.0613
-    bought = [draw.sample(catalogue, size) for size in [30, 25, 17, 16, 9, *[3] * 20, 1]]
-    buyers, chances = Counter(chain(*bought)), Counter()
-    for basket in bought:
-        chances.update({(start, end): 1 / len(basket) / buyers[start] for start, end in permutations(basket, 2)})
-    purchases = frame(spark, PURCHASES, [(f"u{user}", item) for user, basket in enumerate(bought) for item in basket])
-    rules = rows_of(walk_rules(with_basket_sizes(purchases), min_chance))
-    expected = {pair: chance for pair, chance in chances.items() if chance >= min_chance}
-    assert expected
-    assert {(start, end): chance for start, end, chance in rules} == pytest.approx(expected)
+@pytest.mark.parametrize(("basket_size", "group_size"), [(5, 25), (51, 60), (200, 215)])
+def test_taste_groups_are_found_in_baskets_of_any_size_beside_accounts_that_bought_everything(
+    spark, basket_size, group_size
+):
+    draw, bought, later = Random(0), [], []
+    groups = [[f"p{group}-{number}" for number in range(group_size)] for group in range(10)]
+    for user in range(600):
+        held_out, *basket = [(f"u{user}", product) for product in draw.sample(groups[user % 10], basket_size + 1)]
+        bought += basket
+        later.append(held_out)
+    bought += [(guest, product) for guest in ("g1", "g2", "g3") for group in groups for product in group]
+    recommender = Recommender(frame(spark, PURCHASES, bought))
+    rates = recommender.hit_rates(recommender.suggest(), frame(spark, PURCHASES, later))
+    assert rates.users == 600 and rates.model > max(0.4, 5 * rates.best_sellers)
 
 
-def test_several_accounts_that_bought_everything_are_never_paired_up(spark):
-    guests = spark.range(100_000).select(F.explode(F.lit(["g1", "g2", "g3"])), F.concat(F.lit("p"), "id"))
-    purchases = guests.toDF(*PURCHASES).union(frame(spark, PURCHASES, [("u", "p1"), ("u", "p2")]))
-    chance = pytest.approx((1 / 2 + 3 / 100_000) / 4)
-    assert sorted(rows_of(walk_rules(with_basket_sizes(purchases)))) == [("p1", "p2", chance), ("p2", "p1", chance)]
+def test_several_accounts_that_bought_everything_cost_no_more_than_their_purchases(spark):
+    guests = spark.range(30_000).select(F.explode(F.lit(["g1", "g2", "g3"])), F.concat(F.lit("p"), "id"))
+    purchases = guests.toDF(*PURCHASES).union(frame(spark, PURCHASES, [("u", "p1"), ("u", "p2"), ("v", "p1")]))
+    suggested = rows_of(Recommender(purchases).suggest().drop("score"))
+    assert len(suggested) == 20 and ("v", 1, "p2") in suggested
 
 
 def test_segments_are_tight_clusters(spark, large_shop):
@@ -159,6 +162,19 @@ def test_the_forecast_beats_the_hourly_mean(spark, large_shop):
     assert (hours.forecast - hours.actual_count).abs().sum() <= 0.8 * (baseline - hours.actual_count).abs().sum()
 
 
+def test_the_fifth_week_back_matters_but_stray_clocks_do_not(spark):
+    def total(fifth_week_rate: int, strays: int = 0) -> float:
+        hours = [hour for hour in range(1, 5 * 168 + 1) for _ in range(fifth_week_rate if hour > 4 * 168 else 2)]
+        hours += range(5 * 168 + 1, 5 * 168 + 1 + 24 * strays, 24)
+        rows = [("view_item", datetime(2025, 3, 24) - timedelta(hours=hour)) for hour in hours]
+        clicks = frame(spark, {"action": "string", "event_timestamp": "timestamp"}, rows)
+        return hourly_forecast(clicks, date(2025, 3, 24)).agg(F.sum("forecast")).first()[0]
+
+    assert total(2) == pytest.approx(2 * 168)
+    assert total(2, strays=400) == pytest.approx(2 * 168, rel=0.01)
+    assert total(5) > 1.1 * 2 * 168
+
+
 def test_a_flood_in_one_past_hour_hardly_moves_the_forecast(spark):
     def forecast(clicks) -> pd.Series:
         return collected(hourly_forecast(clicks, cutoff)).to_pandas().set_index(["action", "hour_start"]).forecast
