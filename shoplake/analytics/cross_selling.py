@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.baskets import ProductSets
+from shoplake.operators.baskets import ProductSets, overlap_links, with_basket_sizes
 from shoplake.operators.graphs import connected_components
 from shoplake.operators.joins import lookup
 from shoplake.workspace import materialize
@@ -37,12 +37,11 @@ def families(purchases: DataFrame) -> DataFrame:
     Two products are linked if they have two or more common buyers who make up at least a fifth of those who
     bought either. A family is everything connected by links.
     """
-    products = ProductSets.singles(purchases, min_buyers=2)
-    links = product_pairs(products).where("5 * common_buyers >= buyers_a + buyers_b - common_buyers")
-    components = connected_components(links.select("product_a", "product_b").toDF("source", "target"))
+    purchases = with_basket_sizes(purchases)
+    components = connected_components(overlap_links(purchases, min_buyers=2, one_in=5))
     members = materialize(components.toDF("product_id", "component"), "components")
     named = members.groupBy("component").agg(F.min("product_id").alias("family_id"), F.count("*").alias("family_size"))
-    catalogue = products.purchases.select("product_id").distinct()
+    catalogue = purchases.select("product_id").distinct()
     return catalogue.join(lookup(members, named, ["component"]), "product_id", "left").select(
         "product_id",
         F.coalesce("family_id", "product_id").alias("family_id"),

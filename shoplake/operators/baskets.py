@@ -6,12 +6,12 @@ smallest of them is not among the `s - 1` largest buyers of any of its subsets.
 largest buyers are set aside while candidates are formed, and are then looked up for each candidate.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import having
-from shoplake.operators.joins import lookup
-from shoplake.operators.ordered import top_per_group
+from shoplake.operators.joins import blocked_join, lookup
+from shoplake.operators.ordered import top_per_group, with_running
 from shoplake.workspace import materialize
 
 # What is left of a large basket is matched in blocks of about this many products, each in its own task.
@@ -29,6 +29,63 @@ def with_basket_sizes(purchases: DataFrame) -> DataFrame:
     return materialize(lookup(purchases, baskets, ["user_id"]), "purchases")
 
 
+def overlap_links(purchases: DataFrame, min_buyers: int, one_in: int) -> DataFrame:
+    """(source, target) edges that connect exactly the products that links connect, from `with_basket_sizes`.
+
+    Two products are linked if their common buyers are `min_buyers` or more, and at least one in `one_in` of those who
+    bought either. The threshold is used while candidates are formed (Xiao, Wang, Lin and Yu, 2008): with buyers
+    ordered from the smallest basket to the largest, the first common buyer must leave enough buyers after it in both
+    products. So the largest baskets are reached only by products for which they alone could make a link.
+    """
+    products = _with_twins_merged(purchases, min_buyers, one_in)
+    distinct = products.where("product_id = twin").select("product_id", "buyers")
+    held = materialize(purchases.where("basket_size > 1").join(distinct, "product_id"), "shared-purchases")
+    largest_first = held.withColumns({"_negated": -F.col("basket_size"), "_one": F.lit(1)})
+    ranked = with_running(largest_first, ["product_id"], ["_negated", "user_id"], F.sum, "_one", "remaining")
+    remaining, buyers = F.col("remaining"), F.col("buyers")
+    prefixes = ranked.where((remaining >= min_buyers) & (one_in * remaining >= buyers))
+    prefixes = materialize(prefixes.select("user_id", "product_id", "buyers", "remaining"), "prefixes")
+
+    def reaches_threshold(common: Column) -> Column:
+        return (common >= min_buyers) & ((one_in + 1) * common >= F.col("source_buyers") + F.col("target_buyers"))
+
+    smaller = prefixes.where((one_in + 1) * remaining >= 2 * buyers).toDF("user_id", "source", "source_buyers", "left")
+    candidates = (
+        blocked_join(prefixes.toDF("user_id", "target", "target_buyers", "right"), smaller, ["user_id"])
+        .where(F.struct("source_buyers", "source") < F.struct("target_buyers", "target"))
+        .where(reaches_threshold(F.least("left", "right")))
+        .select("source", "target", "source_buyers", "target_buyers")
+        .distinct()
+    )
+    bought = held.select("user_id", "product_id")
+    return (
+        candidates.join(bought.toDF("user_id", "source"), "source")
+        .join(bought.toDF("user_id", "target"), ["user_id", "target"], "left_semi")
+        .groupBy(*candidates.columns)
+        .count()
+        .where(reaches_threshold(F.col("count")))
+        .select("source", "target")
+        .union(products.where("product_id <> twin").select("product_id", "twin"))
+    )
+
+
+def _with_twins_merged(purchases: DataFrame, min_buyers: int, one_in: int) -> DataFrame:
+    """(product_id, buyers, twin). Linked products that no third one can tell apart share the smallest as `twin`.
+
+    They have equally many buyers, and the same ones among those who bought anything else, by a 128-bit fingerprint.
+    """
+    is_shared = F.col("basket_size") > 1
+    halves = [F.bit_xor(F.when(is_shared, F.xxhash64(F.lit(seed), "user_id"))).alias(f"half{seed}") for seed in (1, 2)]
+    described = purchases.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.count_if(is_shared).alias("shared"), *halves
+    )
+    links_to_twins = (F.col("shared") >= min_buyers) & ((one_in + 1) * F.col("shared") >= 2 * F.col("buyers"))
+    kind = F.struct("buyers", "half1", "half2", F.when(~links_to_twins, F.col("product_id")).alias("alone"))
+    described = described.select("product_id", "buyers", kind.alias("kind"))
+    twins = described.groupBy("kind").agg(F.min("product_id").alias("twin"))
+    return materialize(lookup(described, twins, ["kind"]).drop("kind"), "twins")
+
+
 class ProductSets:
     """The sets of `size` products that at least `min_buyers` users bought, where `min_buyers` is 2 or more.
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# In a `blocked_join`, a shuffled row meets about this many others at most.
+BLOCK_ROWS = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` aggregated on those keys.
@@ -17,6 +20,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
+def blocked_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may repeat on both sides. The rows of `others` should be distinct.
+
+    Adaptive execution judges a partition by its input, so it would leave a key's whole product to one task. Here a
+    key's `others` are split into blocks by hash, and `rows` are copied to each block.
+    """
+    blocks = others.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_block"))
+    copied = lookup(rows, blocks, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_block") - 1)))
+    split = lookup(others, blocks, keys).withColumn("_block", F.pmod(F.xxhash64(*others.columns), "_block"))
+    return copied.join(split, [*keys, "_block"]).drop("_block")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Null equals null."""
     return _filter_by_key(rows, others, keys, "left_semi")
