@@ -54,3 +54,8 @@ def json_type(value: Column) -> Column:
 def json_integer(value: Column) -> Column:
     """A variant's number if it was written as a JSON integer, so not as `"12"` or `1.5`."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def json_string(value: Column) -> Column:
+    """A variant's text if it was written as a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

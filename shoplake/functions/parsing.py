@@ -37,15 +37,16 @@ def read_timestamp(text: Column, pattern: str | None = None) -> Column:
 
 
 def read_iso_timestamp(text: Column) -> Column:
-    """An ISO 8601 date or time in extended format, UTC unless it has an offset. Microseconds are kept."""
+    """An ISO 8601 calendar date or time, UTC unless it has an offset. Microseconds are kept.
+
+    A time may be in extended or basic format, and may stop after its hour or minute. A bare date must have its
+    dashes, since it would otherwise be a number.
+    """
     usual = rf"{_DATE}(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?{_ZONE}?)?"
-    without_seconds = rf"{_DATE}[T ]\d\d:\d\d{_ZONE}?"
-    decimal_comma = rf"{_DATE}[T ]\d\d:\d\d:\d\d,\d++{_ZONE}?"
-    castable = (
-        F.when(fullmatch(text, usual), text)
-        .when(fullmatch(text, without_seconds), F.regexp_replace(text, r"[T ]\d\d:\d\d", "$0:00"))
-        .when(fullmatch(text, decimal_comma), F.translate(text, ",", "."))
-    )
+    parts = rf"\A((?!0000)\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d++)?))?)?({_ZONE}?)\z"
+    # Parts that were left out stay empty after their colon, and are then filled with zeros.
+    spelt_out = F.regexp_replace(F.regexp_replace(text, parts, "$1-$2-$3T$4:$5:$6$7"), r":(?!\d)", ":00")
+    castable = F.when(fullmatch(text, usual), text).when(text.rlike(parts), F.translate(spelt_out, ",", "."))
     return castable.try_cast("timestamp")
 
 

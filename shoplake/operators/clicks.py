@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.json_text import json_integer, with_json_object
+from shoplake.functions.json_text import json_integer, json_string, object_members, with_json_object
 from shoplake.functions.parsing import from_epoch_seconds, read_iso_timestamp
 from shoplake.functions.text import first_reason
 from shoplake.functions.times import ISO_TIMESTAMP_FORMAT
@@ -13,19 +13,17 @@ from shoplake.schemas import CLICK_FIELDS, TEXT_LIMIT
 def parse_clicks(messages: DataFrame) -> DataFrame:
     """Add the five click columns, parsed from `payload`. Every message keeps its row.
 
-    Field names are case-sensitive and unknown fields are ignored. The time is ISO 8601 or an integer of
-    epoch seconds, and null if unreadable. A payload that is not a UTF-8 JSON object gives five nulls.
-    `is_object` and `has_timestamp` tell these cases apart.
+    Field names are case-sensitive, unknown fields are ignored, and an object or array in a field is null. The time
+    is ISO 8601 or an integer of epoch seconds, and null if unreadable. A payload that is not a UTF-8 JSON object
+    gives five nulls. `is_object` and `has_timestamp` tell these cases apart.
     """
     parsed = with_json_object(messages, "_fields", F.col("payload").cast("string"), CLICK_FIELDS)
     written = parsed.withColumn("_time_text", F.col("_fields.timestamp").cast("string"))
     as_epoch = from_epoch_seconds(json_integer(F.col("_fields.timestamp")))
     click = F.struct(
-        "_fields.eventid",
-        "_fields.userid",
-        "_fields.url",
+        *map(_unless_nested, ("eventid", "userid", "url")),
         F.coalesce(read_iso_timestamp(F.col("_time_text")), as_epoch).alias("event_timestamp"),
-        "_fields.action",
+        _unless_nested("action"),
         F.isnotnull("_fields").alias("is_object"),
         F.isnotnull("_time_text").alias("has_timestamp"),
     )
@@ -33,6 +31,13 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     return written.select(*messages.columns, F.inline(F.array(click)))
 
 
+def _unless_nested(name: str) -> Column:
+    """A nested value is parsed as its JSON text. Only text that opens a bracket takes a second look to tell."""
+    text = F.col(f"_fields.{name}")
+    as_written = json_string(object_members(F.col("payload").cast("string"))[name])
+    return F.when(text.startswith("{") | text.startswith("["), as_written).otherwise(text).alias(name)
+
+
 def unusable_reason() -> Column:
     """Why a parsed message cannot reach the page-view fact; null if it can."""
     return first_reason(

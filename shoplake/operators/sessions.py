@@ -22,7 +22,7 @@ def session_pieces(clicks: DataFrame, *measures: Column) -> DataFrame:
     """Sum up each user's half hours as pieces of sessions: `session_start`, `session_end` and `measures`.
 
     This is a plain aggregate. It leaves at most 48 rows per user and day, however much the user clicks, and
-    only those rows are ever sorted.
+    only those rows are brought together by user. A measure on text or structs makes each task sort its own input.
     """
     span = [F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end")]
     by_slot = having(clicks, "userid", "event_timestamp").groupBy("userid", session_slot().alias("slot"))

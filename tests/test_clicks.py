@@ -27,6 +27,12 @@ def test_payloads_are_parsed_field_by_field(spark):
         b'{"timestamp": "junk", "url": "/a"}': (None, None, "/a", None, None),
         b'{"timestamp": {"a": 1, "a": 2}, "url": "/a"}': (None, None, "/a", None, None),
         b'{"timestamp": 1740996000000000, "url": "/a"}': (None, None, "/a", None, None),
+        b'{"url": {"a": 1}, "userid": ["u"], "action": "{\\"a\\":1}"}': (None, None, None, None, '{"a":1}'),
+        b'{"timestamp": "20250303T100000Z"}': (None, None, None, at("10:00"), None),
+        b'{"timestamp": "20250303T113000,25+0130"}': (None, None, None, at("10:00:00.25"), None),
+        b'{"timestamp": "2025-03-03T10"}': (None, None, None, at("10:00"), None),
+        b'{"timestamp": "2025-03-03T12+02:00"}': (None, None, None, at("10:00"), None),
+        b'{"timestamp": "20250303"}': NOTHING,
         b'{"timestamp": 1740996000.0}': NOTHING,
         b'{"timestamp": "1740996000"}': NOTHING,
         b'{"url": "/a", "action": "cut': NOTHING,
