@@ -31,6 +31,8 @@ _ARROW_TYPES = {
 
 def sample_shop(scale: str) -> str:
     """The folder of the sample raw tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -63,7 +65,7 @@ def deliver(folder: Path, columns: Mapping[str, str], rows: Iterable[Sequence])
 
 
 def write_shop(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write the six raw tables into a folder. Those not given are empty."""
+    """Write the raw tables into a folder. Those not given are empty."""
     for name, columns in RAW_TABLES.items():
         pq.write_table(arrow_table(columns, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
