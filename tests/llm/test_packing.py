@@ -21,6 +21,8 @@ from tests.llm.brute_force import best_fit_decreasing
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_namesakes
 from tests.support import assert_rows
 
+TRICKY_PARTS = [*"aJSÉİΣЖ\u030c\u0958'.,!7 \n\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer() -> WordTokenizer:
@@ -57,7 +59,7 @@ def test_pieces_hold_the_ids_of_the_whole_text_and_the_end_id(spark, tokenizer,
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"aJSÉİΣЖ\u030c\u0958'.,!7 \n\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join))
+@given(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join))
 def test_encoding_word_by_word_changes_no_id(tokenizer, plain, text):
     assert tokenizer.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
