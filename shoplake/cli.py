@@ -10,6 +10,7 @@ from shoplake.catalog import QUERIES
 from shoplake.plans.click_upkeep import TARGET_FILE_BYTES
 from shoplake.session import ROCKSDB_STATE_SETTINGS, build_session, object_store_settings
 from shoplake.streaming.archive import RECORD_LIMIT, TIME_LIMIT
+from shoplake.streaming.click_table import JOB_VERSIONS
 from shoplake.streaming.counts import LATENESS, REFRESH_INTERVAL
 from shoplake.streaming.side_feeds import COUNT_FEEDS, VISITOR_FEEDS
 
@@ -99,13 +100,18 @@ _OPTIONS = {
     "--record-limit": {"type": int, "default": RECORD_LIMIT, "help": "records per archive file (default: %(default)s)"},
     "--lateness": {"default": LATENESS, "help": "how long a minute stays open (default: %(default)s)"},
     "--drop-redeliveries": {"action": "store_true", "help": "count copies of a click once"},
-    "--max-clock-lead": {**_DURATION, "help": "leave clicks stamped further ahead of their arrival to the repair"},
+    "--max-clock-lead": {**_DURATION, "help": "set aside clicks that are stamped further ahead of their arrival"},
+    "--by-header": {"action": "store_true", "help": "bind CSV columns by name, and refuse a day that lacks one"},
+    "--job-version": {"type": int, "choices": JOB_VERSIONS, "default": max(JOB_VERSIONS), "help": "default: the last"},
+    "--differences": {"help": "a folder in which every differing key is kept with both targets' values"},
+    "--requests": {"required": True, "help": "a Parquet table with the user_id of each account to erase"},
     "--incremental": {"action": "store_true", "help": "send the targets only the orders that changed"},
     "--reset": {"action": "store_true", "help": "first empty both facts and start the stream over"},
     "--health": {"help": "a folder in which each refresh's rate, backlog, state size and write time are recorded"},
 }
 
 _STREAM = "--clicks --click-option --progress --every --catch-up --retry-after"
+_ORDER_LOAD = "--lake --day --targets --quarantine --incremental --by-header"
 _RULES = "--lateness --drop-redeliveries --max-clock-lead"
 _COMMANDS = {
     commands.seed: "folder --users --products --orders --seed",
@@ -114,15 +120,18 @@ _COMMANDS = {
     commands.replay: "--lake --since --clicks --click-option",
     commands.ingest: f"--drop --lake --day {_STREAM} --record-limit",
     commands.schema: "file",
-    commands.load: f"--lake --day --targets --quarantine --incremental {_STREAM} {_RULES} --reset --health",
-    commands.count: f"counts --tables {_STREAM} --lateness",
+    commands.convert: "--lake --tables --since",
+    commands.load: f"{_ORDER_LOAD} {_STREAM} {_RULES} --reset --health",
+    commands.count: f"counts --tables {_STREAM} {_RULES}",
     commands.follow: f"subject --tables {_STREAM}",
     commands.triage: f"--tables {_STREAM}",
+    commands.flatten: f"--tables {_STREAM} --job-version",
     commands.backfill: "--data --tables --quarantine --since",
     commands.compact: "--data --tables --file-bytes",
     commands.rebuild: "--lake --targets --quarantine",
     commands.repair: "--lake --targets --since",
-    commands.compare: "--targets",
+    commands.compare: "--targets --differences",
+    commands.erase: "--tables --requests",
     commands.query: "name --data --output",
 }
 

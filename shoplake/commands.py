@@ -5,11 +5,12 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
+from shoplake import storage
 from shoplake.catalog import QUERIES
 from shoplake.config import load_targets, message_store
-from shoplake.plans import click_upkeep, ingestion, order_loads, seeding
-from shoplake.plans.order_quarantine import OrderQuarantine
-from shoplake.plans.warehouse import Warehouse, target_differences
+from shoplake.plans import click_upkeep, erasure, ingestion, order_loads, seeding, typed_tables
+from shoplake.plans.reconciliation import DIFFERENCES, reconcile
+from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import FACT_PAGE_VIEWS
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.files import FileTable
@@ -19,14 +20,18 @@ from shoplake.sources.lake import read_archived_clicks
 from shoplake.sources.messages import JsonLinesFolder, MessageStore
 from shoplake.sources.raw_tables import read_snapshots, read_table, snapshot_dates
 from shoplake.streaming.archive import start_message_sorting
+from shoplake.streaming.click_table import ClickTable
 from shoplake.streaming.counts import PAGE_VIEW_QUARANTINE, CountingRules
 from shoplake.streaming.feeds import Schedule, supervise
 from shoplake.streaming.health import HealthMonitor
 from shoplake.streaming.side_feeds import COUNT_FEEDS, VISITOR_FEEDS
 from shoplake.streaming.visitors import as_click_records
+from shoplake.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
+PRINTED_ROWS = 1000
+
 
 class TargetsDiffer(RuntimeError):
     """Two targets do not hold the same facts."""
@@ -72,21 +77,28 @@ def schema(spark: SparkSession, args: Namespace) -> None:
     read_undeclared_csv(spark, args.file).printSchema()
 
 
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Store every landed CSV file as a typed table, and print a profile of its columns."""
+    tables = typed_tables.store_typed_tables(spark, args.lake, args.tables, args.since)
+    typed_tables.profile_tables(spark, tables).orderBy(1, 2, 3).show(PRINTED_ROWS, truncate=False)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace fact_orders in every target, then keep fact_page_views current there."""
     warehouse, clicks = Warehouse(spark, load_targets(args.targets), args.quarantine, _schedule(args)), _clicks(args)
     if args.reset:
         warehouse.reset()
     monitor = HealthMonitor(spark, clicks, args.health) if args.health else None
-    rules = CountingRules(args.lateness, args.drop_redeliveries, args.max_clock_lead)
-    warehouse.run(args.lake, args.day, clicks, rules, args.incremental, monitor)
+    rules = CountingRules(args.lateness, args.drop_redeliveries, args.max_clock_lead, report_late=bool(args.health))
+    warehouse.run(args.lake, args.day, clicks, rules, args.incremental, monitor, args.by_header)
     warehouse.summary().show(2 * len(warehouse.targets), truncate=False)
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
     """Keep a further windowed count of the click stream current."""
     feed = COUNT_FEEDS[args.counts]
-    supervise(feed.start(_clicks(args).stream(spark), *feed.tables(spark, args.tables), _schedule(args), args.lateness))
+    rules = CountingRules(args.lateness, args.drop_redeliveries, args.max_clock_lead, report_late=False)
+    supervise(feed.start(_clicks(args).stream(spark), *feed.tables(spark, args.tables), _schedule(args), rules))
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -102,11 +114,17 @@ def triage(spark: SparkSession, args: Namespace) -> None:
     supervise(start_message_sorting(_clicks(args).stream(spark), f"{args.tables}/messages", _schedule(args)))
 
 
+def flatten(spark: SparkSession, args: Namespace) -> None:
+    """Keep one flat table of all clicks. A newer job version widens it and resumes where the last one stopped."""
+    table = ClickTable(spark, f"{args.tables}/clicks")
+    supervise(table.start(_clicks(args).stream(spark), _schedule(args), args.job_version))
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the history of the order fact from the daily snapshots."""
     snapshots, spec = read_snapshots(spark, args.data), order_loads.ORDER_HISTORY
     dates = [day for day in snapshot_dates(snapshots.orders) if day >= args.since]
-    quarantine = OrderQuarantine(spark, f"{args.quarantine}/{spec.name}", by_date=True)
+    quarantine = FileTable(spark, order_loads.HISTORY_QUARANTINE, f"{args.quarantine}/{spec.name}")
     order_loads.load_history(snapshots, dates, FileTable(spark, spec, f"{args.tables}/{spec.name}"), quarantine)
 
 
@@ -135,12 +153,28 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Check that every target holds the same facts as the first."""
-    differences = target_differences(spark, load_targets(args.targets)).collect()
-    if differences:
-        raise TargetsDiffer("; ".join("{} in {}: {} {} rows".format(*difference) for difference in differences))
+    first, *others = load_targets(args.targets)
+    if not others:
+        raise ValueError("A comparison takes at least two targets")
+    folder = args.differences or scratch_path(spark, "differences")
+    found = [
+        f"{table} in {other.name}: {count} {kind} rows"
+        for other in others
+        for table, *counts in reconcile(spark, first, other, f"{folder}/{other.name}").collect()
+        for kind, count in zip(DIFFERENCES, counts)
+        if count
+    ]
+    if found:
+        raise TargetsDiffer("; ".join(found))
     log.info("All targets agree")
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the user, order and click tables that a folder keeps by day. Their sales stay."""
+    requests = spark.read.parquet(storage.literal(args.requests))
+    erasure.erase_users(spark, args.tables, requests).orderBy(1, 2).show(PRINTED_ROWS, truncate=False)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of raw tables."""
     result = QUERIES[args.name](spark, args.data)

@@ -8,9 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import lookup
+from shoplake.operators.repeats import with_copy_counts
 from shoplake.schemas import TableSpec
-from shoplake.workspace import Store, materialize
 
 
 class KeyViolationError(ValueError):
@@ -46,35 +45,22 @@ def fits(spec: TableSpec) -> Column:
     return ~_any(row_faults(spec).values())
 
 
-def _split(rows: DataFrame, spec: TableSpec, faults: dict[str, Column]) -> Conformed:
-    faulty = _any(faults.values())
+def with_reason(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    """Add a flag for each of the `faults`, and as `reason` the names of those that apply."""
     reason = F.concat_ws(",", *[F.when(applies, F.lit(name)) for name, applies in faults.items()])
-    return Conformed(spec.project(rows.where(~faulty)), rows.where(faulty).withColumns({**faults, "reason": reason}))
+    return rows.withColumns({**faults, "reason": reason})
 
 
 def conform_values(rows: DataFrame, spec: TableSpec) -> Conformed:
     """Check rows whose key is unique by construction, such as aggregates. Needs no shuffle."""
-    return _split(rows, spec, row_faults(spec))
-
-
-def conform(rows: DataFrame, spec: TableSpec, copies: str | None = None, store: Store = materialize) -> Conformed:
-    """Check values and key. All rows of a repeated key are refused, since none is known to be the right one.
-
-    `copies` names a column that counts how many rows each stands for. Only the keys are shuffled to
-    find the repeats; the wide rows stay in place while the repeats are few.
-    """
-    stored = store(rows, f"{spec.name}-candidates")
-    repeats = stored.groupBy(*spec.key).agg(F.sum(copies or F.lit(1)).alias("row_count")).where("row_count > 1")
-    repeated = store(repeats.select(*spec.key, F.lit(True).alias("duplicate_key")), "repeated-keys")
-    marked = lookup(stored, repeated, spec.key, "left").select(*rows.columns, "duplicate_key")
-    return _split(marked, spec, {"duplicate_key": F.isnotnull("duplicate_key"), **row_faults(spec)})
+    return Conformed(spec.project(rows.where(fits(spec))), with_reason(rows.where(~fits(spec)), row_faults(spec)))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that are null or repeated, with their `row_count` and number of different rows, `version_count`."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return (
-        versions.groupBy(*key)
+        with_copy_counts(rows, "_copies")
+        .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
         .where((F.col("row_count") > 1) | _any(F.isnull(name) for name in key))
     )

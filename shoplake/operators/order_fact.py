@@ -1,16 +1,16 @@
 """The order fact: complete orders joined to their user and product."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import read_timestamp
 from shoplake.operators.cleaning import drop_incomplete
-from shoplake.operators.conform import conform_values
+from shoplake.operators.conform import fits
 from shoplake.operators.joins import lookup
-from shoplake.operators.repeats import one_per_key
 from shoplake.schemas import FACT_ORDERS
 
 
@@ -38,20 +38,44 @@ def join_orders(tables: ShopTables, per: Sequence[str] = ()) -> DataFrame:
     return lookup(with_user, tables.products, [*per, "product_id"])
 
 
-def fact_candidates(tables: ShopTables, per: Sequence[str] = ()) -> DataFrame:
-    """One row per order that has a user and a product, in the fact's column order and still unchecked.
+def refused_order_ids(cleaned: ShopTables, per: Sequence[str] = ()) -> DataFrame:
+    """The order ids that have a joined row which the fact refuses, and whether each is a `duplicate_key`.
 
-    Repeated users and products would repeat the order's key, so such an order is refused whatever they hold.
-    They are counted instead of multiplied out: the row stands for `copies` joined rows and lacks their values.
+    Such an id loses all its rows. Joined rows are counted and never formed, so this is linear however many users
+    and orders share an id, and only ids and flags are shuffled.
     """
-    users, products, orders = clean(tables)
-    users = one_per_key(users, [*per, "user_id"], "user_rows")
-    products = one_per_key(products, [*per, "product_id"], "product_rows")
-    copies = (F.col("user_rows") * F.col("product_rows")).alias("copies")
-    return join_orders(ShopTables(users, products, orders), per).select(*per, *FACT_ORDERS.columns, copies)
+
+    def faulty(rows: DataFrame) -> Column:
+        own_columns = {name: kind for name, kind in FACT_ORDERS.columns.items() if name in rows.columns}
+        return ~fits(replace(FACT_ORDERS, columns=own_columns, key=()))
+
+    def per_id(rows: DataFrame, name: str) -> DataFrame:
+        measures = F.count("*").alias(f"{name}_rows"), F.bool_or(faulty(rows)).alias(f"{name}_faulty")
+        return rows.groupBy(*per, f"{name}_id").agg(*measures)
+
+    users, products, orders = cleaned
+    keys = orders.select(*per, "order_id", "user_id", "product_id", faulty(orders).alias("order_faulty"))
+    return (
+        join_orders(ShopTables(per_id(users, "user"), per_id(products, "product"), keys), per)
+        .groupBy(*per, "order_id")
+        .agg(
+            F.expr("count(*) > 1 OR max(greatest(user_rows, product_rows)) > 1").alias("duplicate_key"),
+            F.expr("bool_or(order_faulty OR user_faulty OR product_faulty)").alias("faulty"),
+        )
+        .where("duplicate_key OR faulty")
+        .drop("faulty")
+    )
+
+
+def accepted_orders(cleaned: ShopTables, refused_ids: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The joined rows of all orders but those with the `refused_order_ids`."""
+    orders = lookup(cleaned.orders, refused_ids, [*per, "order_id"], "left_anti")
+    joined = join_orders(cleaned._replace(orders=orders), per)
+    # The optimiser may move a cast below the join that removes the values it cannot take.
+    return joined.select(*per, *[F.col(name).try_cast(kind).alias(name) for name, kind in FACT_ORDERS.columns.items()])
 
 
 def order_fact(tables: ShopTables) -> DataFrame:
     """The rows that a load accepts, as one lazy plan for readers that have no use for the rejects."""
-    candidates = one_per_key(fact_candidates(tables), FACT_ORDERS.key, "order_rows")
-    return conform_values(candidates.where("order_rows = 1 AND copies = 1"), FACT_ORDERS).accepted
+    cleaned = clean(tables)
+    return accepted_orders(cleaned, refused_order_ids(cleaned))

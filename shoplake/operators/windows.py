@@ -55,7 +55,6 @@ def _interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
-def page_views(clicks: DataFrame, lateness: str | None = None, drop_redeliveries: bool = False) -> DataFrame:
+def page_views(clicks: DataFrame) -> DataFrame:
     """`view_count` per minute and exact url. Every action counts, and a null url is a group."""
-    views = [F.count("*").alias("view_count")]
-    return per_window(clicks, ["url"], views, lateness=lateness, drop_redeliveries=drop_redeliveries)
+    return per_window(clicks, ["url"], [F.count("*").alias("view_count")])

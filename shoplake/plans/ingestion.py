@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.session import together
+from shoplake.sources.csv_files import read_header, record_header
 from shoplake.sources.lake import CLICKSTREAM, day_folder, read_archive, read_landed_lines
 from shoplake.sources.messages import MessageStore
 from shoplake.streaming.archive import RECORD_LIMIT, start_archive
@@ -20,18 +20,15 @@ log = logging.getLogger(__name__)
 
 
 def land_file(spark: SparkSession, source: str, destination: str) -> bool:
-    """Copy a text file line by line, in parallel pieces, over any earlier copy. False if it is missing."""
-    try:
-        lines = spark.read.text(storage.literal(source))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    """Copy a text file line by line, in parallel pieces, over any earlier copy. False if it is missing.
+
+    The header is recorded beside the pieces, since only one of them starts with it.
+    """
+    if not storage.exists(spark, source):
         log.warning("Skipping %s, which is missing", source)
         return False
-    if not lines.inputFiles():
-        log.warning("Skipping %s, which is hidden or an empty folder", source)
-        return False
-    lines.write.mode("overwrite").text(destination)
+    storage.read_lines(spark, source).write.mode("overwrite").text(destination)
+    record_header(spark, destination, read_header(spark, source))
     return True
 
 

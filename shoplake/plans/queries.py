@@ -12,9 +12,10 @@ from shoplake import storage
 from shoplake.functions.json_text import with_json_object
 from shoplake.operators.clicks import click_json, parse_clicks
 from shoplake.operators.order_fact import clean, join_orders, order_fact
+from shoplake.operators.repeats import repeat
 from shoplake.operators.versions import validity_periods
-from shoplake.plans import click_upkeep, ingestion, order_loads, seeding
-from shoplake.plans.order_quarantine import FAULTS, OrderQuarantine
+from shoplake.plans import click_upkeep, ingestion, order_loads, seeding, typed_tables
+from shoplake.plans.order_quarantine import FAULTS, ORDER_QUARANTINE
 from shoplake.plans.warehouse import Warehouse
 from shoplake.schemas import (
     CLICK_COLUMNS,
@@ -76,6 +77,15 @@ def raw_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.lake_inventory(spark, lake)
 
 
+def landed_csv_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV files, store each as a typed table, and profile the stored columns."""
+    drop_folders = restore_files(read_table(spark, data_dir, "export_lines"), scratch_path(spark, "drop"))
+    lake = scratch_path(spark, "lake")
+    ingestion.land_drop_folders(spark, drop_folders, lake)
+    tables = typed_tables.store_typed_tables(spark, lake, scratch_path(spark, "typed"))
+    return typed_tables.profile_tables(spark, tables)
+
+
 def fact_orders_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact of the last upload day's CSV files, as loaded into two targets."""
     lake, day = _lake_of_latest_upload(spark, data_dir)
@@ -95,9 +105,9 @@ def warehouse_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined order rows that the fact's key, lengths or decimal types refuse, with a flag for each."""
-    quarantine = OrderQuarantine.scratch(spark)
+    quarantine = FileTable.scratch(spark, ORDER_QUARANTINE)
     order_loads.load_order_fact(raw_tables.current_shop(spark, data_dir), [], quarantine)
-    return quarantine.joined_rows().select("order_id", "user_id", "product_id", *FAULTS)
+    return repeat(quarantine.read(), F.col("copies"), "copy_no").select("order_id", "user_id", "product_id", *FAULTS)
 
 
 def fact_orders_database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +117,7 @@ def fact_orders_database_refresh(spark: SparkSession, data_dir: str) -> DataFram
     table.create()
     dates = snapshot_dates(snapshots.orders)
     for day in dates[:1] + dates[-1:]:
-        order_loads.load_order_fact(shop_on(snapshots, day), [table], OrderQuarantine.scratch(spark))
+        order_loads.load_order_fact(shop_on(snapshots, day), [table], FileTable.scratch(spark, ORDER_QUARANTINE))
     return table.read()
 
 
@@ -115,7 +125,7 @@ def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact of every snapshot date, backfilled at once, after which the last date is reloaded."""
     snapshots = read_snapshots(spark, data_dir)
     history = FileTable.scratch(spark, order_loads.ORDER_HISTORY)
-    quarantine = OrderQuarantine.scratch(spark, by_date=True)
+    quarantine = FileTable.scratch(spark, order_loads.HISTORY_QUARANTINE)
     dates = snapshot_dates(snapshots.orders)
     order_loads.load_history(snapshots, dates, history, quarantine)
     order_loads.load_history(snapshots, dates[-1:], history, quarantine)

@@ -8,14 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.versions import change_set
 from shoplake.plans.order_loads import load_day
 from shoplake.schemas import FACT_ORDERS, FACT_PAGE_VIEWS
 from shoplake.session import together
 from shoplake.sinks.base import Table
 from shoplake.sinks.targets import Target
 from shoplake.sources.messages import MessageStore
-from shoplake.streaming.counts import DEFAULT_RULES, CountingRules
+from shoplake.streaming.counts import SINGLE_PASS, CountingRules
 from shoplake.streaming.feeds import Feed, Schedule, supervise
 from shoplake.streaming.page_view_load import reset_page_view_load, start_page_view_load
 
@@ -41,12 +40,13 @@ class Warehouse:
         lake: str,
         day: date,
         clicks: MessageStore,
-        rules: CountingRules = DEFAULT_RULES,
+        rules: CountingRules = SINGLE_PASS,
         incremental: bool = False,
         watch: Callable[[Feed], None] | None = None,
+        by_header: bool = False,
     ) -> None:
         """Load the orders landed on `day`. Only if that succeeds, run the stream for as long as scheduled."""
-        load_day(self.spark, lake, day, self.targets, self.quarantine, incremental)
+        load_day(self.spark, lake, day, self.targets, self.quarantine, incremental, by_header)
         for target in self.targets:
             target.keyed_table(self.spark, FACT_PAGE_VIEWS).create()
         feeds = start_page_view_load(self.spark, clicks, self.targets, self.quarantine, self.schedule, rules)
@@ -58,27 +58,6 @@ class Warehouse:
         return reduce(DataFrame.union, totals)
 
 
-def target_differences(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
-    """Count the `missing`, `surplus` and `different` rows of each target, measured against the first.
-
-    Targets are loaded independently, so a failed load or a stalled feed can leave them apart.
-    """
-    first, *others = targets
-    if not others:
-        raise ValueError("A comparison takes at least two targets")
-    kinds = {"delete": "missing", "insert": "surplus", "update": "different"}
-    counts = [
-        change_set(expected.read(), actual.read(), actual.spec.key)
-        .groupBy("change_type")
-        .count()
-        .replace(kinds, subset="change_type")
-        .select(F.lit(actual.spec.name), F.lit(other.name), "count", "change_type")
-        for other in others
-        for expected, actual in zip(_facts(spark, first), _facts(spark, other))
-    ]
-    return reduce(DataFrame.union, counts).toDF("table_name", "target", "row_count", "difference")
-
-
 def _facts(spark: SparkSession, target: Target) -> tuple[Table, Table]:
     return target.table(spark, FACT_ORDERS), target.keyed_table(spark, FACT_PAGE_VIEWS)
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.csv_text import is_well_quoted, split_fields
-from shoplake.functions.parsing import READERS, read_integer, read_number, read_timestamp
+from shoplake.functions.parsing import READERS
 from shoplake.functions.text import first_reason
+from shoplake.operators.inference import column_types
 from shoplake.operators.joins import lookup
 from shoplake.schemas import CSV_LAYOUTS, CsvLayout, Partitioning, TableSpec
 from shoplake.workspace import materialize
@@ -64,46 +65,4 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     name, line = F.col("file_name"), F.col("line_text")
     filled = lines.where(name.endswith(".csv") & ~name.contains("/") & (line != ""))
     headers = materialize(filled.groupBy(*_FILE).agg(F.min_by(line, "line_id").alias("header")), "headers")
-
-    # The header line stays in as a row without values, so that a file without records is reported too.
-    is_record = line != F.col("header")
-    columns = F.arrays_zip(split_fields(F.col("header")).alias("name"), split_fields(line).alias("text"))
-    cells = (
-        lookup(filled, headers, _FILE)
-        .select(*_FILE, is_record.alias("is_record"), F.posexplode(columns).alias("index", "cell"))
-        .where("cell.name IS NOT NULL")
-        .withColumn("kind", F.when(F.col("is_record") & (F.col("cell.text") != ""), _narrowest(F.col("cell.text"))))
-    )
-    column = [*_FILE, (F.col("index") + 1).alias("column_no"), F.col("cell.name").alias("column_name")]
-    per_kind = cells.groupBy(*column, "kind").agg(F.count_if("is_record").alias("records"))
-    return per_kind.groupBy(*_FILE, "column_no", "column_name").agg(
-        _common_type(F.collect_set("kind")).alias("inferred_type"),
-        F.sum(F.when(F.isnull("kind"), F.col("records")).otherwise(0)).alias("null_count"),
-    )
-
-
-def _narrowest(text: Column) -> Column:
-    return first_reason(
-        {
-            "int": read_integer(text).isNotNull(),
-            "bigint": read_integer(text, "bigint").isNotNull(),
-            "double": read_number(text).isNotNull() | (text == "NaN"),
-            "timestamp": read_timestamp(text).isNotNull(),
-            "string": F.lit(True),
-        }
-    )
-
-
-def _common_type(kinds: Column) -> Column:
-    def all_among(*allowed: str) -> Column:
-        return (F.size(kinds) > 0) & F.forall(kinds, lambda kind: kind.isin(*allowed))
-
-    return first_reason(
-        {
-            "int": all_among("int"),
-            "bigint": all_among("int", "bigint"),
-            "double": all_among("int", "bigint", "double"),
-            "timestamp": all_among("timestamp"),
-            "string": F.lit(True),
-        }
-    )
+    return column_types(lookup(filled, headers, _FILE), _FILE)

@@ -1,17 +1,3 @@
-WITH records AS (
-    SELECT *, first(line_text) OVER in_file AS header, first(fields) OVER in_file AS names
-    FROM {{csv_records}}
-    WHERE ends_with(file_name, '.csv') AND NOT contains(file_name, '/')
-    WINDOW in_file AS (PARTITION BY upload_date, file_name ORDER BY line_id)
-), numbered AS (
-    SELECT *, generate_subscripts(names, 1)::INTEGER AS column_no FROM records
-), cells AS (
-    SELECT
-        *,
-        coalesce(names[column_no], '') AS column_name,
-        CASE WHEN line_text <> header THEN fields[column_no] END AS cell
-    FROM numbered
-)
 SELECT
     upload_date, file_name, column_no, column_name,
     CASE
@@ -25,5 +11,5 @@ SELECT
         ELSE 'string'
     END AS inferred_type,
     count(*) FILTER (line_text <> header AND cell IS NULL) AS null_count
-FROM cells
+FROM {{csv_cells}}
 GROUP BY upload_date, file_name, column_no, column_name

@@ -35,6 +35,7 @@ ORDER_COLUMNS = {
     "quantity": "int",
     "total_amount": "double",
 }
+SHOP_COLUMNS = (USER_COLUMNS, PRODUCT_COLUMNS, ORDER_COLUMNS)
 
 
 def ddl(columns: Mapping[str, str]) -> str:

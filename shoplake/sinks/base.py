@@ -64,7 +64,7 @@ class Table(Protocol):
         """The stored rows."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
+        """Make `rows` the table's whole content. If computing or writing them fails, the old rows stay."""
 
 
 class KeyedTable(Table, Protocol):

@@ -1,69 +1,71 @@
-"""Tables behind a warehouse's Spark connector, which can overwrite and append but not merge."""
+"""Tables in a warehouse whose Spark connector can bulk-load but not merge, and which enforces no key."""
 
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.operators.versions import latest_per_key
 from shoplake.schemas import TableSpec
-from shoplake.sinks.base import LogTable, Refresh
+from shoplake.sinks.database import DatabaseTable
+from shoplake.workspace import temporary_store
 
 
 @dataclass(frozen=True)
-class ConnectorTable:
-    """A table of any Spark data source that takes its name as the option `dbtable`."""
+class Connector:
+    """Any Spark data source that takes a table's name as the option `dbtable`."""
 
-    spark: SparkSession
-    spec: TableSpec
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = self.spec.project(rows).write.format(self.format).mode(mode)
-        writer.options(**self.options, dbtable=self.spec.name).save()
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.format(self.format).options(**self.options, dbtable=table).load()
+
+    def save(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.format(self.format).mode(mode).options(**self.options, dbtable=table).save()
+
+
+@dataclass(frozen=True)
+class ConnectorTable:
+    """A table that is reached through its connector alone, which is enough for full loads."""
+
+    spark: SparkSession
+    spec: TableSpec
+    connector: Connector
 
     def create(self) -> None:
-        self._save(self.spec.empty(self.spark), "ignore")
+        self.connector.save(self.spec.empty(self.spark), self.spec.name, "ignore")
 
     def reset(self) -> None:
-        self.replace(self.spec.empty(self.spark))
+        self.connector.save(self.spec.empty(self.spark), self.spec.name, "overwrite")
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.format).options(**self.options, dbtable=self.spec.name)
-        return self.spec.project(reader.load())
+        return self.spec.project(self.connector.read(self.spark, self.spec.name))
 
     def replace(self, rows: DataFrame) -> None:
-        self._save(rows, "overwrite")
-
-    def append(self, rows: DataFrame, refresh: Refresh) -> None:
-        """Add a refresh to a log. After a crash, the same refresh may be added twice."""
-        self._save(rows.withColumn("refresh_no", F.lit(refresh.number)), "append")
+        """The rows are complete before the table is touched. Whether the load is atomic is up to the connector."""
+        with temporary_store(self.spark) as store:
+            self.connector.save(store(self.spec.project(rows), self.spec.name), self.spec.name, "overwrite")
 
 
 @dataclass(frozen=True)
-class LoggedTable:
-    """A keyed table on top of an append-only log: each key's row is the one of its latest refresh.
+class WarehouseTable(DatabaseTable):
+    """A table with one row per key for any reader.
 
-    Refreshes are numbered by the clock here, so that those of a stream and of a repair sort together.
+    Rows travel through the `connector`, in bulk and in declared order, into a staging table. The `database`
+    connection carries only statements: one transaction merges the staged rows, and the staging table is dropped.
     """
 
-    spec: TableSpec
-    log: LogTable
-
-    def create(self) -> None:
-        self.log.create()
+    connector: Connector
 
-    def reset(self) -> None:
-        self.log.reset()
+    def create_statement(self) -> str:
+        return f"CREATE TABLE {self.spec.name} ({', '.join(self._column_definitions())})"
 
     def read(self) -> DataFrame:
-        return self.spec.project(latest_per_key(self.log.read(), self.spec.key, "refresh_no"))
+        rows = self.connector.read(self.spark, self.spec.name)
+        return self.spec.project(rows.toDF(*map(str.lower, rows.columns)))
 
-    def replace(self, rows: DataFrame) -> None:
-        self.log.replace(rows.withColumn("refresh_no", F.lit(-1)))
+    def _load(self, rows: DataFrame, table: str) -> None:
+        self.connector.save(rows.toDF(*self.connector.read(self.spark, table).columns), table, "append")
 
-    def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
-        self.log.append(rows, Refresh(refresh.spark, time.time_ns(), refresh.folder))
+    def _index(self, staging: str) -> None:
+        """Warehouses join without indexes."""

@@ -21,7 +21,6 @@ URL_SETTING = "spark.shoplake.jdbc.url"
 CREDENTIAL_VARIABLES = {"user": "SHOPLAKE_JDBC_USER", "password": "SHOPLAKE_JDBC_PASSWORD"}
 
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
-_UNLIMITED_TEXT = 4000
 
 
 @dataclass(frozen=True)
@@ -106,8 +105,10 @@ class DatabaseTable:
         return self.database.url.startswith("jdbc:derby:")
 
     def _column_definitions(self) -> list[str]:
+        if "string" in self.spec.columns.values() and not self.spec.text_limit:
+            raise ValueError(f"{self.spec.name} must declare a text limit to be stored in a database")
         # Derby measures text in UTF-16 units, of which one character may take two.
-        width = (self.spec.text_limit or _UNLIMITED_TEXT) * (2 if self._is_derby else 1)
+        width = (self.spec.text_limit or 0) * (2 if self._is_derby else 1)
         sql_types = {"string": f"VARCHAR({width})", "double": "DOUBLE PRECISION"}
         return [f"{name} {sql_types.get(kind, kind.upper())}" for name, kind in self.spec.columns.items()]
 
@@ -173,6 +174,13 @@ class DatabaseTable:
         columns = self.spark.read.jdbc(self.database.url, table, properties=self.database.properties()).columns
         return {name.lower(): name for name in columns}
 
+    def _load(self, rows: DataFrame, table: str) -> None:
+        named = rows.withColumnsRenamed(self._stored_names(table))
+        named.write.jdbc(self.database.url, table, "append", self.database.properties())
+
+    def _index(self, staging: str) -> None:
+        self.database.execute(self.spark, f"CREATE INDEX {staging}_key ON {staging} ({', '.join(self.spec.key)})")
+
     def _padded_columns(self) -> list[str]:
         return [name for name, kind in self.spec.columns.items() if kind == "string" and self._is_derby]
 
@@ -195,11 +203,9 @@ class DatabaseTable:
         staging = f"{self.spec.name}_staging_{uuid.uuid4().hex[:8]}"
         self.database.execute(self.spark, f"CREATE TABLE {staging} ({', '.join(self._column_definitions())})")
         try:
-            named = self.spec.project(rows).withColumnsRenamed(self._stored_names(staging))
-            named.write.jdbc(self.database.url, staging, "append", self.database.properties())
+            self._load(self.spec.project(rows), staging)
             if indexed:
-                key = ", ".join(self.spec.key)
-                self.database.execute(self.spark, f"CREATE INDEX {staging}_key ON {staging} ({key})")
+                self._index(staging)
             yield staging
         finally:
             self.database.execute(self.spark, f"DROP TABLE {staging}")

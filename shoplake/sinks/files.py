@@ -1,21 +1,37 @@
-"""Tables in plain partitioned files, which any Parquet or ORC reader can use."""
+"""Tables in plain partitioned files, which any Parquet or ORC reader can use.
 
+Every change is a dynamic partition overwrite: Spark writes beside the table and swaps the folders in only when the
+whole job has succeeded, so a failed write leaves the old rows. That takes partitions, so a table that declares none
+keeps all its files in one, `version=current`.
+"""
+
+import re
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.operators.joins import matching, without
 from shoplake.operators.versions import written_rows
-from shoplake.schemas import TableSpec, ddl
+from shoplake.schemas import Partitioning, TableSpec, ddl
 from shoplake.sinks.base import Refresh
 from shoplake.workspace import scratch_path
 
 # Partitions are named by their value as text. None stands for the whole table.
 Partitions = Collection[str] | None
 
+UNDIVIDED = Partitioning("version", "'current'")
+
+# A partition that so many inserts have added files to is written anew.
+CONSOLIDATE_AFTER = 30
+
+_PENDING_SWAP = ".spark-staging-"
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -36,7 +52,8 @@ class FileTable:
         storage.make_folder(self.spark, self.path)
 
     def reset(self) -> None:
-        self.replace(self.spec.empty(self.spark))
+        nothing = self._arranged(self.spec.empty(self.spark))
+        self._writer(nothing).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The stored rows. With `partitions`, no other partition's files are even listed."""
@@ -50,23 +67,22 @@ class FileTable:
     def partitions(self) -> set[str]:
         """The partitions that are stored."""
         folders = [name.split("=", 1) for name in storage.list_folder(self.spark, self.path) if "=" in name]
-        if foreign := {column for column, _ in folders} - {self.spec.partitioning.column}:
-            raise ValueError(f"{self.path} is divided by {foreign.pop()}, not by {self.spec.partitioning.column}")
+        if foreign := {column for column, _ in folders} - {self._layout.column}:
+            raise ValueError(f"{self.path} is divided by {foreign.pop()}, not by {self._layout.column}")
         return {value for _, value in folders}
 
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
-        if not self.spec.partitioning:
-            return None
-        return set(rows.agg(F.collect_set(F.expr(self.spec.partitioning.expression).cast("string"))).first()[0])
+        return set(rows.agg(F.collect_set(F.expr(self._layout.expression).cast("string"))).first()[0])
 
     def replace(self, rows: DataFrame) -> None:
-        self._writer(self._arranged(rows)).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        self.replace_partitions(rows, None)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make `rows` the content of `partitions` and leave the others alone. The rows may be read twice."""
-        self._empty_vacated(partitions, rows)
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> None:
+        """Make `rows`, which may be computed from the table, the content of `partitions`. Others are left alone."""
+        before = self._files(partitions)
         self._overwrite(self._arranged(rows))
+        self._empty_unwritten(before, partitions)
 
     def append(self, rows: DataFrame, refresh: Refresh) -> None:
         """Add a refresh to a log. Each refresh is a partition, so a repeated one takes its own place."""
@@ -76,68 +92,101 @@ class FileTable:
         """Add `rows` without looking at what is stored."""
         self._writer(self._arranged(rows)).save(self.path, mode="append")
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add those of the distinct `rows` whose key is not stored yet. No file is rewritten."""
-        known = matching(self.read(self.partitions_of(rows)), rows, self.spec.key)
+    def insert_missing(self, rows: DataFrame, partitions: Collection[str], near: Column) -> None:
+        """Add those of the distinct `rows` whose key is not among the rows of `partitions` that pass `near`."""
+        self._finish_swaps()
+        known = matching(self.read(partitions).where(near), rows, self.spec.key)
         self.insert(without(rows, known, self.spec.key))
 
+    def consolidate(self, partitions: Partitions, after: int = CONSOLIDATE_AFTER) -> None:
+        """Write those of `partitions` anew, in few files, that hold the files of `after` writes or more."""
+        writes = {(_partition_of(file), *_WRITE_ID.findall(file)) for file in self._files(partitions)}
+        if crowded := [name for name, count in Counter(write[0] for write in writes).items() if count >= after]:
+            self._overwrite(self._arranged(self.read(crowded)))
+
     def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
-        """Insert new keys and replace known ones. The rows are read more than once, so store them first."""
-        self._replace_keys(rows, rows, refresh)
+        """Insert new keys and replace known ones, writing each touched partition once. Store the rows first."""
+        self._finish_swaps()
+        rows = self.spec.project(rows)
+        if touched := self.partitions_of(rows):
+            self._overwrite(self._arranged(without(self.read(touched), rows, self.spec.key).union(rows)))
 
     def merge(self, changes: DataFrame, refresh: Refresh) -> None:
-        self._replace_keys(changes, written_rows(changes), refresh, removes=True)
+        keys, rows = self.spec.project(changes), self.spec.project(written_rows(changes))
+        touched = self.partitions_of(keys)
+        if self._existing_folders(touched) or refresh.has(self._staging_name):
+            self.rewrite(touched, lambda stored: without(stored, keys, self.spec.key).union(rows), refresh)
+        elif touched:
+            self._overwrite(self._arranged(rows))
 
-    def rewrite(
-        self, partitions: Partitions, change: Callable[[DataFrame], DataFrame], refresh: Refresh, removes: bool = False
-    ) -> None:
+    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame], refresh: Refresh) -> None:
         """Replace the rows of `partitions` by `change(rows)`, once however often the refresh is repeated.
 
-        Swapping files is not atomic. The new rows are therefore completed in the refresh's folder first, from
-        where a repeated refresh finishes the swap. Set `removes` if the change can leave a partition empty.
+        The new rows are completed in the refresh's folder first, so that a repeat does not apply the change again.
         """
         content = refresh.once(self._staging_name, lambda: self._arranged(change(self.read(partitions))))
-        if removes and self.spec.partitioning:
-            self._empty_vacated(self.partitions() if partitions is None else partitions, content)
+        before = self._files(partitions)
         self._overwrite(content)
+        self._empty_unwritten(before, partitions)
+
+    @property
+    def _layout(self) -> Partitioning:
+        return self.spec.partitioning or UNDIVIDED
 
     @property
     def _staging_name(self) -> str:
         return f"new-{self.spec.name}"
 
-    def _replace_keys(self, keys: DataFrame, rows: DataFrame, refresh: Refresh, removes: bool = False) -> None:
-        keys, rows = self.spec.project(keys), self.spec.project(rows)
-        touched = self.partitions_of(keys)
-        if self._existing_folders(touched) or refresh.has(self._staging_name):
-            self.rewrite(touched, lambda stored: without(stored, keys, self.spec.key).union(rows), refresh, removes)
-        elif touched is None or touched:
-            self._overwrite(self._arranged(rows))
-
     def _existing_folders(self, partitions: Partitions) -> list[str]:
+        stored = self.partitions()
         if partitions is None:
-            return [self.path] if storage.exists(self.spark, self.path) else []
-        column = self.spec.partitioning.column
-        return [f"{self.path}/{column}={value}" for value in sorted(self.partitions() & set(partitions))]
+            return [self.path] if stored else []
+        return [f"{self.path}/{self._layout.column}={value}" for value in sorted(stored & set(partitions))]
+
+    def _files(self, partitions: Partitions) -> set[str]:
+        return set(self.read(partitions).inputFiles()) if self._existing_folders(partitions) else set()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's shape, spread so that small partitions get one file and hot ones many tasks."""
-        rows = self.spec.project(rows)
-        if partitioning := self.spec.partitioning:
-            rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-            return rows.hint("rebalance", partitioning.column)
-        return rows
+        rows = self.spec.project(rows).withColumn(self._layout.column, F.expr(self._layout.expression))
+        return rows.hint("rebalance", self._layout.column) if self.spec.partitioning else rows
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        writer = arranged.write.format(self.format).options(**self.options)
-        return writer.partitionBy(self.spec.partitioning.column) if self.spec.partitioning else writer
+        return arranged.write.format(self.format).options(**self.options).partitionBy(self._layout.column)
 
     def _overwrite(self, arranged: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, or the whole of a table that has none."""
+        """Replace the partitions that the rows fall in."""
         self._writer(arranged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def _empty_vacated(self, partitions: Collection[str], content: DataFrame) -> None:
-        if not self._existing_folders(partitions):
-            return
-        nothing = self.spec.empty(self.spark).drop(self.spec.partitioning.column)
-        for folder in self._existing_folders(set(partitions) - self.partitions_of(content)):
-            nothing.write.save(folder, self.format, "overwrite", **self.options)
+    def _empty_unwritten(self, files_before: set[str], partitions: Partitions) -> None:
+        """Empty the partitions that an overwrite had no rows for, and which therefore still have their old files."""
+        if files_before:
+            for folder in self._existing_folders({*map(_partition_of, files_before & self._files(partitions))}):
+                replace(self, path=folder).reset()
+
+    def _finish_swaps(self) -> None:
+        """Move in the complete new partitions of a write that died after it had removed their old versions."""
+        for name in storage.list_folder(self.spark, self.path):
+            pending = storage.list_folder(self.spark, f"{self.path}/{name}") if name.startswith(_PENDING_SWAP) else []
+            for folder in pending if "_SUCCESS" in pending else []:
+                if "=" in folder and not storage.exists(self.spark, f"{self.path}/{folder}"):
+                    storage.move(self.spark, f"{self.path}/{name}/{folder}", f"{self.path}/{folder}")
+
+
+def _partition_of(file: str) -> str:
+    return unquote(file.split("/")[-2].partition("=")[2])
+
+
+class StagedFileTable(FileTable):
+    """A file table that takes changes as a bulk-loading warehouse does: loaded into a staging table, then merged."""
+
+    @property
+    def staging(self) -> FileTable:
+        """The table beside this one that holds a refresh until it is merged."""
+        spec = replace(self.spec, name=f"{self.spec.name}_staging", partitioning=None)
+        return FileTable(self.spark, spec, f"{self.path}_staging", self.format, self.options)
+
+    def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
+        self.staging.replace(rows)
+        super().upsert(self.staging.read(), refresh)
+        self.staging.reset()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
@@ -15,6 +15,9 @@ from shoplake.workspace import scratch_path
 
 COMPACT_EVERY = 30
 
+# Compaction rewrites all of an undivided table, so it waits until the journal has this share of the table's size.
+MIN_JOURNAL_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class JournalTable:
@@ -40,15 +43,23 @@ class JournalTable:
         self._journal.create()
 
     def reset(self) -> None:
-        self.replace(self.spec.empty(self.spark))
+        self._clear_journal()
+        self._rows.reset()
+
+    def read(self, partitions: Partitions = None, where: Column | str = "true") -> DataFrame:
+        """The current rows of the whole table, or of the given `partitions`.
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """The current rows of the whole table, or of the given `partitions`."""
-        rows = self._rows.read(partitions)
-        return apply_changes(rows, self._net_changes(partitions), self.spec.key) if self._journal.partitions() else rows
+        `where` reaches the scans of both rows and journal, so it must hold for all versions of a key or for none.
+        """
+        rows = self._rows.read(partitions).where(where)
+        if not self._journal.partitions():
+            return rows
+        return apply_changes(rows, self._net_changes(partitions, where), self.spec.key)
 
     def replace(self, rows: DataFrame) -> None:
-        self._clear_journal()
+        """The journal is folded in first, which changes no content, so a failure at any point keeps the old rows."""
+        if self._journal.partitions():
+            self.compact(Refresh.single(self.spark))
         self._rows.replace(rows)
 
     def upsert(self, rows: DataFrame, refresh: Refresh) -> None:
@@ -62,7 +73,7 @@ class JournalTable:
             self._rows.merge(changes, refresh)
             return
         self._journal.append(changes, replace(refresh, number=number))
-        if number >= self.compact_every or refresh.has(self._compaction_name):
+        if (number >= self.compact_every and self._is_worth_compacting()) or refresh.has(self._compaction_name):
             self.compact(refresh)
 
     def compact(self, refresh: Refresh) -> None:
@@ -82,8 +93,14 @@ class JournalTable:
     def _compaction_name(self) -> str:
         return f"net-changes-{self.spec.name}"
 
-    def _net_changes(self, partitions: Partitions = None) -> DataFrame:
-        changes = self._journal.read()
+    def _is_worth_compacting(self) -> bool:
+        if self.spec.partitioning:
+            return True
+        journal_bytes, row_bytes = (storage.extent(self.spark, part.path)[1] for part in (self._journal, self._rows))
+        return journal_bytes >= MIN_JOURNAL_SHARE * row_bytes
+
+    def _net_changes(self, partitions: Partitions = None, where: Column | str = "true") -> DataFrame:
+        changes = self._journal.read().where(where)
         if partitions is not None:
             changes = changes.where(F.expr(self.spec.partitioning.expression).cast("string").isin(list(partitions)))
         return latest_per_key(changes, self.spec.key, "refresh_no").drop("refresh_no")

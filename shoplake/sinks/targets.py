@@ -1,7 +1,7 @@
 """A named destination for the fact tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shoplake.schemas import TableSpec
 from shoplake.sinks.base import KeyedTable, Table
-from shoplake.sinks.connectors import ConnectorTable, LoggedTable
+from shoplake.sinks.connectors import Connector, ConnectorTable, WarehouseTable
 from shoplake.sinks.database import Database, DatabaseTable
-from shoplake.sinks.files import FileTable
+from shoplake.sinks.files import FileTable, StagedFileTable
 from shoplake.sinks.journal import JournalTable
 from shoplake.workspace import scratch_path
 
@@ -21,7 +21,8 @@ class Target:
     """A Spark format with its options.
 
     The format `jdbc` with a `url` is a database. A file format with a `path` keeps one folder per table
-    there, with a journal of changes if `journal` is true. Anything else is taken to be a warehouse connector.
+    there, with a journal of changes if `journal` is true, or a staging table if `staging` is. Anything else is
+    taken to be a warehouse connector. For upserts it needs `sql_url`, the JDBC url that takes its statements.
     """
 
     name: str
@@ -34,14 +35,20 @@ class Target:
         if self.format == "jdbc":
             return DatabaseTable(spark, spec, Database(options.pop("url"), options))
         if "path" in options:
-            table_type = JournalTable if options.pop("journal", None) == "true" else FileTable
+            journal, staging = (options.pop(name, None) == "true" for name in ("journal", "staging"))
+            table_type = JournalTable if journal else StagedFileTable if staging else FileTable
             return table_type(spark, spec, f"{options.pop('path')}/{spec.name}", self.format, options)
-        return ConnectorTable(spark, spec, self.format, options)
+        if "sql_url" in options:
+            database = Database(options.pop("sql_url"), options)
+            return WarehouseTable(spark, spec, database, Connector(self.format, options))
+        return ConnectorTable(spark, spec, Connector(self.format, options))
 
     def keyed_table(self, spark: SparkSession, spec: TableSpec) -> KeyedTable:
         """This target's table of the given shape, for upserts."""
         table = self.table(spark, spec)
-        return LoggedTable(spec, replace(table, spec=spec.as_log())) if isinstance(table, ConnectorTable) else table
+        if isinstance(table, ConnectorTable):
+            raise ValueError(f"Target {self.name} needs the option sql_url to keep {spec.name} current")
+        return table
 
 
 def scratch_targets(spark: SparkSession) -> list[Target]:

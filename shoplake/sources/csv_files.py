@@ -1,5 +1,8 @@
 """Reads and writes the shop's CSV files: UTF-8, comma-separated, inner quotes doubled."""
 
+import csv
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -7,17 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
+from shoplake.functions.csv_text import split_fields
 from shoplake.functions.parsing import READERS
 from shoplake.functions.times import CSV_TIMESTAMP_FORMAT
 from shoplake.operators.cleaning import snake_case_columns
+from shoplake.operators.inference import column_types
 from shoplake.operators.order_fact import ShopTables
-from shoplake.schemas import CSV_LAYOUTS, CsvLayout, ddl
+from shoplake.schemas import CSV_LAYOUTS, SHOP_COLUMNS, CsvLayout, ddl
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A file whose values may hold line breaks cannot be split between tasks, so exports come in pieces.
 EXPORT_ROWS_PER_FILE = 2_000_000
 
+# Pieces are in no order, so a landed file keeps its header beside them, under a name that readers pass over.
+_HEADER_NOTE = "_header"
+
+
+class MissingColumns(ValueError):
+    """Export files lack declared columns. `missing` lists them by file name."""
+
+    def __init__(self, missing: Mapping[str, list[str]]):
+        super().__init__("; ".join(f"{name} lacks {', '.join(columns)}" for name, columns in missing.items()))
+        self.missing = dict(missing)
+
+
+def read_header(spark: SparkSession, path: str) -> str:
+    """The first non-empty line of a file or of a folder of its pieces, landed or not; empty if there is none."""
+    note = f"{path}/{_HEADER_NOTE}"
+    has_note = not storage.is_file(spark, path) and storage.exists(spark, note)
+    return storage.first_line(spark, note if has_note else path) or ""
+
+
+def record_header(spark: SparkSession, pieces: str, header: str) -> None:
+    """Note which line of a folder of pieces is the header."""
+    storage.write_line(spark, f"{pieces}/{_HEADER_NOTE}", header)
+
 
 def _as_text(layout: CsvLayout) -> str:
     return ddl(dict.fromkeys(layout.fields, "string"))
@@ -36,13 +64,47 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
 
 
 def read_undeclared_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file that has no declared layout: names from its header, types from an extra pass."""
-    return spark.read.options(**_DIALECT).csv(storage.literal(path), header=True, inferSchema=True)
+    """Read a file that has no declared layout: names as written in its header, types from an extra pass.
+
+    Empty lines and lines equal to the header are no records. Empty and missing fields are null, and surplus ones
+    are ignored. A file without a header has no columns.
+    """
+    header, line = read_header(spark, path), F.col("line_text")
+    lines = storage.read_lines(spark, path).toDF("line_text").where(line != "")
+    columns = sorted(column_types(lines.withColumn("header", F.lit(header))).collect())
+    records = lines.where(line != header).select(split_fields(line).alias("fields"))
+    typed = [F.nullif(F.get("fields", no - 1), F.lit("")).cast(kind).alias(name) for no, name, kind, _ in columns]
+    return records.select(*typed)
 
 
-def read_shop_files(spark: SparkSession, folder: str) -> ShopTables:
-    """Read the user, product and order files of one folder, and nothing else in it."""
-    return ShopTables(*[read_csv(spark, f"{folder}/{layout.file_name}", layout) for layout in CSV_LAYOUTS])
+def layouts_by_header(spark: SparkSession, folder: str) -> list[CsvLayout]:
+    """The layouts of a folder's three shop files as their own headers give them. Undeclared columns are text.
+
+    Raises `MissingColumns`, naming all of them, if any declared column is absent.
+    """
+    layouts, missing = [], {}
+    for declared in CSV_LAYOUTS:
+        [names] = csv.reader([read_header(spark, f"{folder}/{declared.file_name}")])
+        if len(set(names)) < len(names):
+            raise ValueError(f"The header of {declared.file_name} repeats a name")
+        if absent := [name for name in declared.fields if name not in names]:
+            missing[declared.file_name] = absent
+        layouts.append(replace(declared, fields={name: declared.fields.get(name, "string") for name in names}))
+    if missing:
+        raise MissingColumns(missing)
+    return layouts
+
+
+def read_shop_files(
+    spark: SparkSession, folder: str, by_header: bool = False, read: Callable[..., DataFrame] = read_csv
+) -> ShopTables:
+    """Read the user, product and order files of one folder, and nothing else in it.
+
+    Columns are bound by position, or else `by_header`; then all three headers are checked before any row is read.
+    """
+    layouts = layouts_by_header(spark, folder) if by_header else CSV_LAYOUTS
+    tables = [read(spark, f"{folder}/{layout.file_name}", layout) for layout in layouts]
+    return ShopTables(*[table.select(*columns) for table, columns in zip(tables, SHOP_COLUMNS)])
 
 
 def export_csv(rows: DataFrame, path: str, layout: CsvLayout) -> None:
@@ -56,3 +118,10 @@ def read_export(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read what `export_csv` wrote, as text. Every value survives, except that empty text becomes null."""
     reader = spark.read.schema(_as_text(layout)).options(**_DIALECT)
     return snake_case_columns(reader.csv(storage.literal(path), header=True, multiLine=True, lineSep="\n"))
+
+
+def read_typed_export(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Like `read_export`, with numbers as they were before the export, NaN and infinity included."""
+    rows = read_export(spark, path, layout)
+    kinds = zip(rows.columns, layout.fields.values())
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in kinds if kind in ("int", "double")})

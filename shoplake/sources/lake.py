@@ -1,6 +1,6 @@
 """The layout of the raw lake.
 
-    <lake>/YYYY/MM/DD/<name>.csv/                                        landed files, in pieces
+    <lake>/YYYY/MM/DD/<name>.csv/                                        landed files, in pieces, with their header
     <lake>/clickstream/status=S/schema_version=N/year=Y/month=M/day=D/   newline-delimited JSON
 
 Archived and quarantined messages share one table, so that a single commit covers both.
@@ -39,6 +39,17 @@ def archive_folder(lake: str) -> str:
     return f"{lake}/{CLICKSTREAM}"
 
 
+def landed_names(spark: SparkSession, lake: str) -> list[tuple[date, str]]:
+    """The upload day and name of every landed file."""
+    prefixes = [()]
+    for _ in ("year", "month", "day"):
+        children = {prefix: storage.list_folder(spark, "/".join([lake, *prefix])) for prefix in prefixes}
+        prefixes = [(*prefix, name) for prefix, names in children.items() for name in names if name.isdecimal()]
+    days = [date(*map(int, prefix)) for prefix in prefixes]
+    listed = [(day, name) for day in days for name in storage.list_folder(spark, day_folder(lake, day))]
+    return [(day, name) for day, name in listed if name.endswith(".csv")]
+
+
 def read_landed_lines(spark: SparkSession, lake: str) -> DataFrame:
     """Every line of every landed file, as (day_prefix, file_name, line_text), in one scan."""
     try:
@@ -73,7 +84,8 @@ def archive_lines(messages: DataFrame) -> DataFrame:
 
 def import_archive(messages: DataFrame, lake: str) -> None:
     """Write stored messages as the archive of a lake that has none yet, for batch jobs to read."""
-    archive_lines(messages).write.partitionBy(*ARCHIVE_FOLDERS).text(archive_folder(lake))
+    by_folder = archive_lines(messages).hint("rebalance", *ARCHIVE_FOLDERS)
+    by_folder.write.partitionBy(*ARCHIVE_FOLDERS).text(archive_folder(lake))
 
 
 def _read_lines(spark: SparkSession, lake: str, status: str) -> DataFrame:

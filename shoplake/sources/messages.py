@@ -1,15 +1,16 @@
 """Places that hold raw click messages. All present them as (message_id, received_at, payload)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
 from shoplake.schemas import MESSAGE_COLUMNS, ddl
-from shoplake.sources.spreading import spread_single_file
+from shoplake.sources.spreading import spread_over_cores
 
 
 class MessageStore(Protocol):
@@ -68,6 +69,10 @@ def _watched(path: str) -> str:
     return parent + separator + "{" + name.replace(",", r"\,") + "}"
 
 
+def _paths(uris: Iterable[str]) -> list[str]:
+    return [storage.literal(unquote(uri)) for uri in uris]
+
+
 @dataclass(frozen=True)
 class MessageTable:
     """Messages in Parquet, as one file or a folder. It keeps arrival times and undecodable bytes.
@@ -80,7 +85,7 @@ class MessageTable:
 
     def _load(self, reader) -> DataFrame:
         reader = reader.schema(ddl(MESSAGE_COLUMNS)).options(recursiveFileLookup="true", **self.options)
-        return spread_single_file(reader.parquet(_watched(self.path)), self.path)
+        return spread_over_cores(reader.parquet(_watched(self.path)), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.readStream)
@@ -88,6 +93,10 @@ class MessageTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
 
+    def count_in(self, spark: SparkSession, files: Iterable[str]) -> int:
+        """The messages in some of the `inputFiles`, from their footers."""
+        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(*_paths(files)).count()
+
     def publish(self, payloads: DataFrame) -> None:
         spark = payloads.sparkSession
         last_id = self.read(spark).agg(F.max("message_id")).first()[0] if storage.exists(spark, self.path) else None
@@ -114,5 +123,9 @@ class JsonLinesFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
 
+    def count_in(self, spark: SparkSession, files: Iterable[str]) -> int:
+        """The messages in some of the `inputFiles`."""
+        return spark.read.text(_paths(files)).count()
+
     def publish(self, payloads: DataFrame) -> None:
         payloads.select(F.col("payload").cast("string")).write.mode("append").text(self.path)

@@ -1,4 +1,4 @@
-"""The shop's six raw Parquet tables, each stored as `<name>.parquet` in one folder."""
+"""The shop's raw Parquet tables, each stored as `<name>.parquet` in one folder."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from shoplake.operators.order_fact import ShopTables
 from shoplake.schemas import CLICK_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, USER_COLUMNS, ddl
 from shoplake.session import prepare
 from shoplake.sources.messages import MessageTable
-from shoplake.sources.spreading import spread_single_file
+from shoplake.sources.spreading import spread_over_cores
 
 RAW_TABLES = {
     "export_lines": {"line_id": "bigint", "upload_date": "date", "file_name": "string", "line_text": "string"},
@@ -18,6 +18,7 @@ RAW_TABLES = {
     "product_snapshots": {"snapshot_date": "date", **PRODUCT_COLUMNS},
     "order_snapshots": {"snapshot_date": "date", **ORDER_COLUMNS},
     "click_messages": MESSAGE_COLUMNS,
+    "clock_fault_messages": MESSAGE_COLUMNS,
     "click_history": {"record_id": "bigint", "archived_at": "timestamp", **CLICK_COLUMNS},
 }
 
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for jobs that parse or format every row."""
-    return spread_single_file(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread_over_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def message_backlog(spark: SparkSession, data_dir: str) -> MessageTable:

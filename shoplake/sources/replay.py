@@ -45,11 +45,12 @@ class Replay:
 
 
 EARLIER, LAST_HOUR = "earlier", "last-hour"
+HOUR_LABEL = "yyyy-MM-dd-HH"
 
 
 def replay_hourly(messages: DataFrame) -> Replay:
     """One delivery per hour of `received_at`."""
-    return Replay(messages, F.date_format("received_at", "yyyy-MM-dd-HH"))
+    return Replay(messages, F.date_format("received_at", HOUR_LABEL))
 
 
 def replay_last_hour_apart(messages: DataFrame) -> Replay:
@@ -68,15 +69,16 @@ def replay_in_spans(rows: DataFrame, time: str, spans: int = 3) -> Replay:
 
 
 def restore_files(lines: DataFrame, root: str) -> dict[date, str]:
-    """Turn (upload_date, file_name, line_text) rows back into files; return each day's `<root>/YYYY/MM/DD`.
+    """Turn the rows of `export_lines` back into files; return each day's `<root>/YYYY/MM/DD`.
 
-    One pass writes all files, each as a folder of pieces, so a large file is written by many tasks. A name
-    that would lead out of its day's folder is left out.
+    One pass writes all files, each as a folder of pieces in the order of its lines, so a large file is written by
+    many tasks. A name that would lead out of its day's folder is left out.
     """
     spark = lines.sparkSession
     pieces = scratch_path(spark, "pieces")
     keyed = lines.withColumn("file_key", F.md5("file_name"))
-    text = keyed.select("upload_date", "file_key", on_one_line(F.col("line_text")).alias("line"))
+    in_order = keyed.orderBy("upload_date", "file_key", "line_id")
+    text = in_order.select("upload_date", "file_key", on_one_line(F.col("line_text")).alias("line"))
     text.write.partitionBy("upload_date", "file_key").text(pieces)
 
     folders = {}

@@ -1,4 +1,4 @@
-"""Keeps costly work per row, such as parsing, from falling to a single task."""
+"""Keeps costly work per row, such as parsing, from falling to a few tasks."""
 
 from pyspark.sql import DataFrame
 
@@ -8,12 +8,11 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_TASK_BYTES = 256 * 1024
 
 
-def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a Parquet file out to all cores if it is small enough to be one row group.
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a Parquet file or folder if its row groups would leave most cores idle.
 
-    A row group is read by one task. A larger file or a folder is split by Spark itself and is not shuffled.
+    A row group is read by one task. Input with enough of them is not shuffled. The rows are the same either way.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = storage.file_size(rows.sparkSession, path) or 0
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else rows
+    files, size = storage.extent(rows.sparkSession, path)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * max(files, size // ROW_GROUP_BYTES, 1) else rows

@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what a query returns. Tests compare the Spark jobs with it.
 
 Each definition is a file `sql/<name>.sql` in the query's package and reads the raw tables as views.
-`{{other}}` stands for the definition `other`, as a subquery.
+`{{other}}` stands for the definition `other`, as a subquery, and `{{other table}}` for the same with `table` read in
+place of `click_messages`.
 """
 
 import re
@@ -17,4 +18,8 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """The complete SQL of a definition."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{definition(found[1])})", _FILES[name].read_text("utf-8"))
+
+    def subquery(found: re.Match) -> str:
+        return f"(\n{definition(found[1]).replace('click_messages', found[2] or 'click_messages')})"
+
+    return re.sub(r"\{\{(\w+)(?: (\w+))?\}\}", subquery, _FILES[name].read_text("utf-8"))

@@ -1,10 +1,12 @@
 """Folder operations on any file system that Spark can reach (local, HDFS, S3A and so on)."""
 
 import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-ESCAPED_COLON = "%3A"
+# The private-use character that file servers commonly store in place of a colon.
+ESCAPED_COLON = "\uf03a"
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -32,10 +34,61 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length of a file in bytes; None for a folder or a missing path."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, and not a folder or missing."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+    return file_system.isFile(location)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name, even when they are asked for it."""
+    return name.startswith(("_", "."))
+
+
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes. A missing path has none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file of any name, or of a folder of its pieces, as `value`.
+
+    A hidden file is read in place through a Hadoop mount that shows it under another name.
+    """
+    if not (is_hidden(path.rpartition("/")[2]) and is_file(spark, path)):
+        return spark.read.text(literal(path))
+    file_system, location = _locate(spark, path)
+    mount, target = uuid.uuid4().hex, file_system.makeQualified(location).toUri().toString()
+    return spark.read.option(f"fs.viewfs.mounttable.{mount}.link./file", target).text(f"viewfs://{mount}/file")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first non-empty line of a text file, or of a folder's pieces in order of name. Nothing after it is read."""
+    if not is_file(spark, path):
+        pieces = [f"{path}/{name}" for name in list_folder(spark, path) if not is_hidden(name)]
+        return next(filter(None, (first_line(spark, piece) for piece in pieces)), None)
+    file_system, location = _locate(spark, path)
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
+    try:
+        opening = (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
+        return opening or next(filter(None, iter(reader.readLine, None)), None)
+    finally:
+        reader.close()
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make one line the content of a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(f"{line}\n".encode())
+    finally:
+        stream.close()
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

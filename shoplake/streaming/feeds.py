@@ -5,7 +5,9 @@ up no other and can catch up alone.
 """
 
 import logging
+import threading
 import time
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from shoplake import storage
-from shoplake.session import SINGLE_MACHINE_SETTINGS, on_one_machine, overridden
+from shoplake.session import ROCKSDB_STATE_SETTINGS, SINGLE_MACHINE_SETTINGS, on_one_machine, overridden
 from shoplake.sinks.base import Refresh
 from shoplake.workspace import scratch_path
 
@@ -26,6 +28,9 @@ Writer = Callable[[DataFrame, Refresh], None]
 
 POLL_SECONDS = 1
 
+# A query takes its settings from the session as it starts, so feeds that need their own start one at a time.
+_STARTING = threading.Lock()
+
 
 class FeedFailure(RuntimeError):
     """One or more feeds ended with an error."""
@@ -89,8 +94,32 @@ class _RefreshFolders:
                 self._made.pop(number).remove()
 
 
+class Ledger:
+    """What the refreshes of a run have measured: `totals` over all of them, and the figures of the recent ones."""
+
+    RECENT = 1000
+
+    def __init__(self):
+        self.totals: Counter[str] = Counter()
+        self._recent: dict[int, Mapping[str, float]] = {}
+
+    def record(self, number: int, **figures: float) -> None:
+        """Enter a refresh. One that is repeated replaces its earlier figures."""
+        self.totals.subtract(self.of(number))
+        self.totals.update(figures)
+        self._recent[number] = figures
+        self._recent.pop(number - self.RECENT, None)
+
+    def of(self, number: int) -> Mapping[str, float]:
+        """The figures of a recent refresh."""
+        return self._recent.get(number, {})
+
+
 class Feed:
-    """A streaming query with saved progress. It starts at once."""
+    """A streaming query with saved progress. It starts at once.
+
+    If its `state_grows` without a limit, that state is kept in RocksDB unless the session has chosen a store.
+    """
 
     def __init__(
         self,
@@ -99,8 +128,11 @@ class Feed:
         writer: DataStreamWriter,
         schedule: Schedule,
         folders: _RefreshFolders | None = None,
+        ledger: Ledger | None = None,
+        state_grows: bool = False,
     ):
-        self.name = name
+        self.name, self.ledger = name, ledger or Ledger()
+        self._state_grows = state_grows
         self._spark, self._writer, self._schedule, self._folders = spark, writer, schedule, folders
         self._last_reported = -1
         self._retry_at: float | None = None
@@ -109,7 +141,7 @@ class Feed:
     def _start(self) -> StreamingQuery:
         trigger = {"processingTime": self._schedule.every} if self._schedule.every else {"availableNow": True}
         checkpoint = self._schedule.checkpoint(self._spark, self.name)
-        with overridden(self._spark, _single_machine_defaults(self._spark)):
+        with _STARTING, overridden(self._spark, _stream_defaults(self._spark, self._state_grows)):
             return self._writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def has_ended(self) -> bool:
@@ -142,9 +174,9 @@ class Feed:
             self._last_reported = fresh[-1].batchId
         return fresh
 
-    def late_drops(self) -> int:
-        """The late rows that this run's recent refreshes dropped. Spark counts them after pre-aggregation."""
-        return sum(state.numRowsDroppedByWatermark for report in self.refreshes() for state in report.stateOperators)
+    def late_drops(self) -> int | None:
+        """The messages that all refreshes of this run dropped as late; None if the feed has not counted them."""
+        return self.ledger.totals.get("late")
 
     def stop(self) -> None:
         """Stop the query. An unfinished refresh is repeated at the next start."""
@@ -153,22 +185,23 @@ class Feed:
             self._folders.remove_committed()
 
 
-def start_feed(name: str, rows: DataFrame, write: Writer, schedule: Schedule) -> Feed:
-    """Start a feed that hands the new or changed rows of each refresh to `write`."""
+def start_feed(name: str, rows: DataFrame, write: Writer, schedule: Schedule, **options) -> Feed:
+    """Start a feed that hands the new or changed rows of each refresh to `write`. `options` go to `Feed`."""
     spark = rows.sparkSession
     folders = _RefreshFolders(spark, schedule.checkpoint(spark, name))
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda changed, number: write(changed, folders.begin(number))
     )
-    return Feed(spark, name, writer, schedule, folders)
+    return Feed(spark, name, writer, schedule, folders, **options)
 
 
-def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
-    """The settings that a stream needs on a single machine, unless the session has chosen its own."""
-    if not on_one_machine(spark):
-        return {}
-    # State partitions are never coalesced, and Spark's default of 200 would swamp the machine.
-    defaults = {**SINGLE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def _stream_defaults(spark: SparkSession, state_grows: bool) -> dict[str, str]:
+    """The settings that a stream needs, unless the session has chosen its own."""
+    defaults = dict(ROCKSDB_STATE_SETTINGS if state_grows else {})
+    if on_one_machine(spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp the machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= SINGLE_MACHINE_SETTINGS
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 

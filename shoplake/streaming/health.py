@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.schemas import TableSpec
+from shoplake.schemas import TableSpec, ddl
 from shoplake.sinks.files import FileTable
 from shoplake.sources.messages import KafkaTopic, MessageStore
 from shoplake.streaming.feeds import Feed
@@ -16,6 +16,7 @@ from shoplake.streaming.feeds import Feed
 log = logging.getLogger(__name__)
 
 STALL_AFTER = timedelta(minutes=5)
+WRITE_EVERY = timedelta(minutes=10)
 
 STREAM_HEALTH = TableSpec(
     "stream_health",
@@ -53,7 +54,8 @@ class HealthMonitor:
     """Pass it to `supervise` as `watch`. It writes `STREAM_HEALTH` rows to `path`.
 
     There is a row for each completed refresh, and a `stalled` row when a feed has failed or has completed
-    nothing for `stall_after` although messages are waiting.
+    nothing for `stall_after` although messages are waiting. Rows are written together every `WRITE_EVERY`, and at
+    once when a feed stalls or ends.
     """
 
     def __init__(self, spark: SparkSession, source: MessageStore, path: str, stall_after: timedelta = STALL_AFTER):
@@ -61,30 +63,36 @@ class HealthMonitor:
         self._source = source
         self._table = FileTable(spark, STREAM_HEALTH, path)
         self._stall_after = stall_after
-        self._topic_size = 0
+        self._published, self._counted_files = 0, set()
+        self._unwritten: list[dict] = []
         latest = F.max_by(F.struct("refresh_no", "consumed_rows"), "recorded_at")
         recorded = self.read().where("NOT stalled").groupBy("target").agg(latest).collect()
         self._positions = {target: _Position(*position) for target, position in recorded}
 
     def read(self) -> DataFrame:
         """All rows recorded so far."""
+        self._write()
         return self._table.read()
 
     def __call__(self, feed: Feed) -> None:
         position = self._positions.setdefault(feed.name, _Position())
         for report in feed.new_refreshes():
-            self._advance(position, report)
+            measured = feed.ledger.of(report.batchId)
+            # Spark counts a message once for every pass that the feed makes over it.
+            messages = measured.get("messages", report.numInputRows)
+            rate = report.inputRowsPerSecond or report.processedRowsPerSecond
+            self._advance(position, report, messages)
             self._record(
                 target=feed.name,
                 refresh_no=report.batchId,
-                input_rows=report.numInputRows,
-                input_rows_per_second=report.inputRowsPerSecond or report.processedRowsPerSecond,
+                input_rows=messages,
+                input_rows_per_second=rate * messages / max(report.numInputRows, 1),
                 consumed_rows=position.consumed_rows,
                 backlog_rows=self._backlog(position),
-                late_rows=sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+                late_rows=measured.get("late"),
                 state_rows=sum(state.numRowsTotal for state in report.stateOperators),
                 state_bytes=sum(state.memoryUsedBytes for state in report.stateOperators),
-                write_seconds=report.durationMs["addBatch"] / 1000,
+                write_seconds=measured.get("write_seconds"),
                 stalled=False,
             )
 
@@ -104,23 +112,33 @@ class HealthMonitor:
                     backlog_rows=backlog,
                     stalled=True,
                 )
+                self._write()
+        overdue = self._unwritten and datetime.now(UTC) - self._unwritten[0]["recorded_at"] >= WRITE_EVERY
+        if overdue or not feed.query.isActive:
+            self._write()
 
-    def _advance(self, position: _Position, report) -> None:
+    def _advance(self, position: _Position, report, messages: int) -> None:
         position.refresh_no, position.heard_at = report.batchId, datetime.now(UTC)
         if isinstance(self._source, KafkaTopic):
             position.consumed_rows = offset_total(report.sources[0].endOffset)
-            self._topic_size = max(self._topic_size, offset_total(report.sources[0].latestOffset or "{}"))
+            self._published = max(self._published, offset_total(report.sources[0].latestOffset or "{}"))
         else:
-            position.consumed_rows = report.numInputRows + (position.consumed_rows if report.batchId else 0)
+            position.consumed_rows = messages + (position.consumed_rows if report.batchId else 0)
 
     def _backlog(self, position: _Position) -> int:
-        is_topic = isinstance(self._source, KafkaTopic)
-        published = self._topic_size if is_topic else self._source.read(self._spark).count()
-        return max(published - position.consumed_rows, 0)
+        """A topic reports its own size. In a folder, only files that have not been seen before are counted."""
+        if not isinstance(self._source, KafkaTopic):
+            if fresh := set(self._source.read(self._spark).inputFiles()) - self._counted_files:
+                self._published += self._source.count_in(self._spark, fresh)
+                self._counted_files |= fresh
+        return max(self._published - position.consumed_rows, 0)
 
     def _record(self, **values) -> None:
-        values["recorded_at"] = datetime.now(UTC)
-        row = self._spark.range(1, numPartitions=1).select(
-            *[F.lit(values.get(name)).alias(name) for name in STREAM_HEALTH.columns]
-        )
-        self._table.insert(row)
+        self._unwritten.append({**values, "recorded_at": datetime.now(UTC)})
+
+    def _write(self) -> None:
+        if self._unwritten:
+            text = json.dumps(self._unwritten, default=datetime.isoformat)
+            rows = F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(STREAM_HEALTH.columns)}>>"))
+            self._table.insert(self._spark.range(1, numPartitions=1).select(rows))
+            self._unwritten = []

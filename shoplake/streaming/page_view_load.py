@@ -24,7 +24,7 @@ def start_page_view_load(
     targets: Sequence[Target],
     quarantine: str,
     schedule: Schedule,
-    rules: counts.CountingRules = counts.DEFAULT_RULES,
+    rules: counts.CountingRules = counts.SINGLE_PASS,
 ) -> list[Feed]:
     """Start one feed per target, named after it. Each resumes from its own saved progress."""
     feeds = []

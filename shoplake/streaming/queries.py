@@ -10,20 +10,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.times import MINUTE
 from shoplake.operators.conform import fits
 from shoplake.schemas import FACT_PAGE_VIEWS, TableSpec
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
 from shoplake.sinks.journal import JournalTable
-from shoplake.sinks.targets import read_targets, scratch_targets
+from shoplake.sinks.targets import Target, read_targets, scratch_targets
 from shoplake.sources.lake import read_archive
 from shoplake.sources.messages import MessageTable
 from shoplake.sources.raw_tables import latest_snapshot, message_backlog, read_table
-from shoplake.sources.replay import Replay, replay_hourly, replay_in_spans, replay_last_hour_apart
+from shoplake.sources.replay import (
+    EARLIER,
+    HOUR_LABEL,
+    LAST_HOUR,
+    Replay,
+    replay_hourly,
+    replay_in_spans,
+    replay_last_hour_apart,
+)
 from shoplake.streaming import archive, counts, drills, totals, visitors
+from shoplake.streaming.click_table import ClickTable
 from shoplake.streaming.feeds import Feed, Schedule, supervise
 from shoplake.streaming.health import HealthMonitor
+from shoplake.streaming.merge_audit import MERGE_AUDIT, audited_merge_into
 from shoplake.streaming.page_view_load import start_page_view_load
 from shoplake.streaming.side_feeds import VISITOR_FEEDS
 from shoplake.workspace import scratch_path
@@ -45,14 +56,27 @@ def _backlog_into(spark: SparkSession, data_dir: str, start: Callable[..., Feed]
     return table.read()
 
 
-def _follow_history(spark: SparkSession, data_dir: str, name: str) -> JournalTable | FileTable:
-    """Start one of the `VISITOR_FEEDS` anew for each delivery of the click history; return its result table."""
+def _follow_history(spark: SparkSession, data_dir: str, name: str) -> list[JournalTable | FileTable]:
+    """Start one of the `VISITOR_FEEDS` anew for each delivery of the click history; return its tables."""
     replay = replay_in_spans(read_table(spark, data_dir, "click_history"), "archived_at")
     feed, clicks = VISITOR_FEEDS[name], visitors.archived_click_stream(spark, replay.inbox)
     tables, schedule = feed.tables(spark, scratch_path(spark, name)), Schedule.scratch(spark)
     for _ in replay.deliveries():
         supervise(feed.start(clicks, *tables, schedule))
-    return tables[0]
+    return tables
+
+
+def _hourly_runs(spark: SparkSession, received: DataFrame, rules: counts.CountingRules) -> DataFrame:
+    """Count page views in one scheduled run per hour of arrival, and log what each run left out."""
+    replay = replay_hourly(received)
+    messages, schedule = MessageTable(replay.inbox).stream(spark), Schedule.scratch(spark)
+    table = FileTable.scratch(spark, FACT_PAGE_VIEWS)
+    for hour in replay.deliveries():
+        feed = counts.start_page_views("page_views", messages, counts.upsert_valid_into(table), schedule, rules)
+        supervise(feed)
+        set_aside = feed.ledger.totals["set_aside"]
+        log.info("The run for %s dropped %d late messages and set %d aside", hour, feed.late_drops(), set_aside)
+    return table.read()
 
 
 def fact_page_views_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,20 +136,53 @@ def page_views_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_hourly(read_table(spark, data_dir, "click_messages"))
     messages, schedule = MessageTable(replay.inbox).stream(spark), Schedule.scratch(spark)
     change_log = FileTable.scratch(spark, FACT_PAGE_VIEWS.as_log(delivery_hour="timestamp"))
+    write = counts.append_to(change_log)
     for _ in replay.deliveries():
-        supervise(counts.start_page_view_changes(messages, counts.append_to(change_log), schedule, lateness=None))
+        supervise(counts.start_page_view_changes(messages, write, schedule, counts.NOTHING_IS_LATE))
     return change_log.read().drop("refresh_no")
 
 
 def page_views_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views after hourly scheduled runs that drop the messages of closed minutes."""
-    replay = replay_hourly(read_table(spark, data_dir, "click_messages"))
+    return _hourly_runs(spark, read_table(spark, data_dir, "click_messages"), counts.DEFAULT_RULES)
+
+
+def page_views_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same through a night of wrong clocks, with messages stamped over a minute ahead set aside."""
+    rules = counts.CountingRules(max_clock_lead=MINUTE)
+    return _hourly_runs(spark, read_table(spark, data_dir, "clock_fault_messages"), rules)
+
+
+def page_views_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of hourly merges into a warehouse that takes only bulk loads. Files stand in for it.
+
+    Every merge is sent twice, as it would be after a crash.
+    """
+    warehouse = Target("warehouse", "parquet", {"path": scratch_path(spark, "warehouse"), "staging": "true"})
+    table, audit = warehouse.keyed_table(spark, FACT_PAGE_VIEWS), FileTable.scratch(spark, MERGE_AUDIT)
+    table.create()
+
+    def merge_twice(changed: DataFrame, refresh: Refresh) -> None:
+        for _ in range(2):
+            audited_merge_into(table, audit)(changed, refresh)
+
+    replay, hours = replay_hourly(read_table(spark, data_dir, "click_messages")), []
     messages, schedule = MessageTable(replay.inbox).stream(spark), Schedule.scratch(spark)
-    table = FileTable.scratch(spark, FACT_PAGE_VIEWS)
     for hour in replay.deliveries():
-        feed = counts.start_page_views("page_views", messages, counts.upsert_valid_into(table), schedule)
-        supervise(feed)
-        log.info("The run for %s dropped %d late page counts", hour, feed.late_drops())
+        hours.append(hour)
+        supervise(counts.start_page_views("warehouse", messages, merge_twice, schedule, counts.NOTHING_IS_LATE))
+    delivery = F.lit(hours).cast("array<string>")[F.col("refresh_no")]
+    return audit.read().select(F.to_timestamp(delivery, HOUR_LABEL).alias("delivery_hour"), "*").drop("refresh_no")
+
+
+def click_schema_upgrade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table of all clicks, whose job was upgraded to the wider schema before the last hour."""
+    replay = replay_last_hour_apart(read_table(spark, data_dir, "click_messages"))
+    messages, schedule = MessageTable(replay.inbox).stream(spark), Schedule.scratch(spark)
+    table = ClickTable(spark, scratch_path(spark, "clicks"))
+    for version, delivery in enumerate((EARLIER, LAST_HOUR), 1):
+        replay.release(delivery)
+        supervise(table.start(messages, schedule, version))
     return table.read()
 
 
@@ -133,7 +190,7 @@ def page_views_without_redeliveries(spark: SparkSession, data_dir: str) -> DataF
     """Views per minute and page, counting a click once however often the topic delivered it."""
 
     def start(messages: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
-        rules = counts.CountingRules(drop_redeliveries=True)
+        rules = counts.CountingRules(drop_redeliveries=True, report_late=False)
         return counts.start_page_views("page_views", messages, counts.upsert_valid_into(table), schedule, rules)
 
     return _backlog_into(spark, data_dir, start, FACT_PAGE_VIEWS)
@@ -148,7 +205,7 @@ def page_views_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table.create()
 
     def merge(changed: DataFrame, refresh: Refresh) -> None:
-        valid = refresh.store(changed, "counts").where(fits(FACT_PAGE_VIEWS))
+        valid = changed.where(fits(FACT_PAGE_VIEWS))
         table.upsert(valid, refresh)
         if refresh.number == 0:
             table.upsert(valid, refresh)
@@ -184,24 +241,24 @@ def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_redelivery_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived click event once, without its redeliveries."""
-    return _follow_history(spark, data_dir, "unique_clicks").read()
+    return _follow_history(spark, data_dir, "unique_clicks")[0].read()
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user session with its span, clicks, cart additions and checkouts."""
-    sessions = _follow_history(spark, data_dir, "user_sessions")
+    [sessions] = _follow_history(spark, data_dir, "user_sessions")
     sessions.compact(Refresh.single(spark))
     return sessions.read()
 
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart addition with the checkout that followed within 30 minutes, if one did."""
-    return _follow_history(spark, data_dir, "cart_outcomes").read()
+    return _follow_history(spark, data_dir, "cart_outcomes")[0].read()
 
 
 def user_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's click count, first and last time, last page and action, and open cart additions."""
-    return _follow_history(spark, data_dir, "user_state").read().drop("last_record_id", "last_checkout")
+    return visitors.current_user_states(*_follow_history(spark, data_dir, "user_state"))
 
 
 def order_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

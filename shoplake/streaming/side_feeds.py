@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.schemas import TableSpec
 from shoplake.sinks.files import FileTable
@@ -13,14 +13,18 @@ from shoplake.streaming.feeds import Feed
 
 
 class SideFeed(NamedTuple):
-    """A function `start(rows, *tables, schedule)` and its tables, first those with a journal, then the plain ones."""
+    """A function `start(rows, *tables, schedule)` and its tables, first those with a journal, then the plain ones.
+
+    `result(*tables)` reads what the feed keeps current, which is the first table unless the feed says otherwise.
+    """
 
     start: Callable[..., Feed]
     journaled: Sequence[TableSpec] = ()
     plain: Sequence[TableSpec] = ()
+    result: Callable[..., DataFrame] = lambda first, *_: first.read()
 
     def tables(self, spark: SparkSession, folder: str) -> list[JournalTable | FileTable]:
-        """The feed's tables, each under its name in `folder`. The first holds the result."""
+        """The feed's tables, each under its name in `folder`."""
         kinds = (JournalTable, self.journaled), (FileTable, self.plain)
         return [kind(spark, spec, f"{folder}/{spec.name}") for kind, specs in kinds for spec in specs]
 
@@ -37,5 +41,10 @@ VISITOR_FEEDS = {
     "unique_clicks": SideFeed(visitors.start_unique_clicks, plain=[visitors.UNIQUE_CLICKS]),
     "user_sessions": SideFeed(visitors.start_sessions, [visitors.USER_SESSIONS]),
     "cart_outcomes": SideFeed(visitors.start_cart_outcomes, [visitors.CART_OUTCOMES], [visitors.CHECKOUTS]),
-    "user_state": SideFeed(visitors.start_user_state, [visitors.USER_STATE, visitors.OPEN_CARTS]),
+    "user_state": SideFeed(
+        visitors.start_user_state,
+        [visitors.USER_STATE, visitors.CLOSED_CARTS],
+        [visitors.CART_ADDITIONS],
+        visitors.current_user_states,
+    ),
 }

@@ -1,13 +1,15 @@
 """Streams that follow users through their clicks: unique events, sessions, carts and current state.
 
-No click is ever too late for these jobs, so their state lives in partitioned tables rather than in Spark's
-state store. A refresh reads only the partitions that its clicks can affect, and writes only the rows that change.
+No click is ever too late for these jobs. What they know about a time lives in tables stored by the hour, of which a
+refresh reads only the minutes that its clicks can affect. What they know about a user lives in RocksDB. So a refresh
+costs what it changes, however much is stored.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import storage
@@ -21,29 +23,30 @@ from shoplake.operators.versions import change_set
 from shoplake.schemas import ADD_TO_CART, CHECKOUT, CLICK_COLUMNS, Partitioning, TableSpec, ddl
 from shoplake.session import together
 from shoplake.sinks.base import Refresh
-from shoplake.sinks.files import FileTable
+from shoplake.sinks.files import CONSOLIDATE_AFTER, FileTable
 from shoplake.sinks.journal import JournalTable
 from shoplake.sources.raw_tables import RAW_TABLES
 from shoplake.streaming.feeds import Feed, Schedule, start_feed
+from shoplake.streaming.reach import Reach
 from shoplake.streaming.totals import ACTIVITY_COUNTS, count_activity, sum_activity
 
 CHECKOUT_WITHIN = timedelta(minutes=30)
 
 UNIQUE_CLICKS = TableSpec(
-    "unique_clicks", CLICK_COLUMNS, key=tuple(CLICK_COLUMNS), partitioning=Partitioning.by_day("event_timestamp")
+    "unique_clicks", CLICK_COLUMNS, key=tuple(CLICK_COLUMNS), partitioning=Partitioning.by_hour("event_timestamp")
 )
 
-# Sessions are stored by the day they start on. The few that last longer than this share a partition, which
-# bounds how far back a new click has to look for its session.
+# Sessions are stored by the hour they end in. The few that last longer than this share a partition, which
+# bounds how far ahead a late click has to look for its session.
 _LONG_SESSION_HOURS = 12
 USER_SESSIONS = TableSpec(
     "user_sessions",
     {"userid": "string", "session_start": "timestamp", "session_end": "timestamp", **ACTIVITY_COUNTS},
     key=("userid", "session_start", "session_end"),
     partitioning=Partitioning(
-        "day",
+        "hour",
         f"IF(session_end > session_start + INTERVAL {_LONG_SESSION_HOURS} HOURS,"
-        " 'long', date_format(session_start, 'yyyy-MM-dd'))",
+        " 'long', date_format(session_end, 'yyyy-MM-dd-HH'))",
     ),
 )
 
@@ -58,12 +61,12 @@ CART_OUTCOMES = TableSpec(
         "abandoned": "boolean",
     },
     key=("record_id",),
-    partitioning=Partitioning.by_day("cart_at"),
+    partitioning=Partitioning.by_hour("cart_at"),
 )
 CHECKOUTS = TableSpec(
     "checkouts",
     {"record_id": "bigint", "userid": "string", "event_timestamp": "timestamp"},
-    partitioning=Partitioning.by_day("event_timestamp"),
+    partitioning=Partitioning.by_hour("event_timestamp"),
 )
 
 USER_STATE = TableSpec(
@@ -75,15 +78,12 @@ USER_STATE = TableSpec(
         "last_seen": "timestamp",
         "last_url": "string",
         "last_action": "string",
-        "open_cart_count": "bigint",
-        "last_record_id": "bigint",
-        "last_checkout": "timestamp",
+        "cart_count": "bigint",
     },
     key=("userid",),
 )
-OPEN_CARTS = TableSpec(
-    "open_carts", {"userid": "string", "cart_at": "timestamp", "cart_count": "bigint"}, key=("userid", "cart_at")
-)
+CLOSED_CARTS = TableSpec("closed_carts", {"userid": "string", "closed_count": "bigint"}, key=("userid",))
+CART_ADDITIONS = replace(CHECKOUTS, name="cart_additions")
 
 
 def archived_click_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,10 +97,10 @@ def as_click_records(messages: DataFrame) -> DataFrame:
     return parse_clicks(messages).select("message_id", "received_at", *CLICK_COLUMNS).toDF(*RAW_TABLES["click_history"])
 
 
-def _days_between(rows: DataFrame, earliest: Column, latest: Column) -> set[str]:
-    """The day partitions that the rows' spans from `earliest` to `latest` reach into."""
-    days = rows.select(F.explode(F.sequence(F.to_date(earliest), F.to_date(latest))).alias("day"))
-    return set(days.agg(F.collect_set(F.col("day").cast("string"))).first()[0])
+def _tidy(table: FileTable, reach: Reach, refresh: Refresh) -> None:
+    """Now and then, join the small files that refreshes have added to the hours in reach."""
+    if (refresh.number + 1) % CONSOLIDATE_AFTER == 0:
+        table.consolidate(reach.hours)
 
 
 def start_unique_clicks(clicks: DataFrame, table: FileTable, schedule: Schedule) -> Feed:
@@ -111,21 +111,25 @@ def start_unique_clicks(clicks: DataFrame, table: FileTable, schedule: Schedule)
     """
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        table.insert_missing(refresh.store(arrived.distinct(), "events"))
+        events, time = refresh.store(arrived.distinct(), "events"), F.col("event_timestamp")
+        reach = Reach.of(events, time, time)
+        table.insert_missing(events, reach.hours, reach.touches("event_timestamp"))
+        _tidy(table, reach, refresh)
 
     return start_feed(table.spec.name, having(clicks, "event_timestamp").select(*CLICK_COLUMNS), write, schedule)
 
 
 def start_sessions(clicks: DataFrame, table: JournalTable, schedule: Schedule) -> Feed:
     """Keep `USER_SESSIONS` current. A late click may extend a stored session or join two into one."""
-    lookback = SESSION_GAP + timedelta(hours=_LONG_SESSION_HOURS)
+    earliest, latest = F.col("session_start") - SESSION_GAP, F.col("session_end") + SESSION_GAP
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         pieces = refresh.store(session_pieces(arrived, *count_activity()).drop("slot"), "pieces")
 
         def changes() -> DataFrame:
-            days = _days_between(pieces, F.col("session_start") - lookback, F.col("session_end") + SESSION_GAP)
-            before = refresh.store(matching(table.read(days | {"long"}), pieces, ["userid"]), "before")
+            reach = Reach.of(pieces, earliest, latest, beyond=timedelta(hours=_LONG_SESSION_HOURS))
+            nearby = table.read(reach.hours | {"long"}, reach.touches("session_start", "session_end"))
+            before = refresh.store(matching(nearby, pieces, ["userid"]), "before")
             after = join_pieces(number_sessions(before.unionByName(pieces)), *sum_activity())
             return change_set(before, after, table.spec.key)
 
@@ -140,22 +144,29 @@ def start_cart_outcomes(clicks: DataFrame, outcomes: JournalTable, checkouts: Fi
     A cart counts as abandoned until its checkout arrives. `checkouts` (see `CHECKOUTS`) remembers the
     checkouts for carts that arrive after them; a repeated refresh stores them twice, which changes no outcome.
     """
-    action = F.col("action")
+    time, action = F.col("event_timestamp"), F.col("action")
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
         steps = refresh.store(arrived, "steps")
-        changed = refresh.once("outcomes", lambda: _changed_outcomes(steps, outcomes, checkouts, refresh))
+        reach = Reach.of(steps, time - CHECKOUT_WITHIN, time + CHECKOUT_WITHIN)
+
+        def changes() -> DataFrame:
+            carts = outcomes.read(reach.hours, reach.touches("cart_at"))
+            paid = checkouts.read(reach.hours).where(reach.touches("event_timestamp"))
+            return _changed_outcomes(steps, carts, paid, refresh)
+
+        changed = refresh.once("outcomes", changes)
         remember = partial(checkouts.insert, steps.where(action == CHECKOUT))
         together(refresh.spark, remember, partial(outcomes.upsert, changed, refresh))
+        _tidy(checkouts, reach, refresh)
 
     relevant = having(clicks, "userid", "event_timestamp").where(action.isin(ADD_TO_CART, CHECKOUT))
     return start_feed(outcomes.spec.name, relevant.select("userid", "url", "action", *CLICK_ORDER), write, schedule)
 
 
-def _changed_outcomes(steps: DataFrame, outcomes: JournalTable, checkouts: FileTable, refresh: Refresh) -> DataFrame:
+def _changed_outcomes(steps: DataFrame, outcomes: DataFrame, checkouts: DataFrame, refresh: Refresh) -> DataFrame:
     """The carts among the new `steps`, and the stored carts for which they bring a first or an earlier checkout."""
     time, action = F.col("event_timestamp"), F.col("action")
-    days = _days_between(steps, time - CHECKOUT_WITHIN, time + CHECKOUT_WITHIN)
     slot = floor_time(time, CHECKOUT_WITHIN)
     slots_in_reach = F.explode(F.array(slot - CHECKOUT_WITHIN, slot, slot + CHECKOUT_WITHIN))
     reach = steps.select("userid", slots_in_reach.alias("slot")).distinct()
@@ -164,8 +175,8 @@ def _changed_outcomes(steps: DataFrame, outcomes: JournalTable, checkouts: FileT
         nearby = lookup(stored.withColumn("slot", slot), reach, ["userid", "slot"], "left_semi")
         return nearby.unionByName(steps.where(action == step), allowMissingColumns=True).select(stored.columns)
 
-    carts = with_new(outcomes.read(days).withColumnRenamed("cart_at", "event_timestamp"), ADD_TO_CART)
-    paid = with_new(checkouts.read(days), CHECKOUT)
+    carts = with_new(outcomes.withColumnRenamed("cart_at", "event_timestamp"), ADD_TO_CART)
+    paid = with_new(checkouts, CHECKOUT)
     matched = with_nearest(carts, paid, "userid", *CLICK_ORDER, "after", CHECKOUT_WITHIN, refresh.store)
     is_new, earliest = F.isnull("abandoned"), F.least("checkout_at", "nearest.event_timestamp")
     return matched.where(is_new | ~earliest.eqNullSafe(F.col("checkout_at"))).withColumns(
@@ -173,71 +184,63 @@ def _changed_outcomes(steps: DataFrame, outcomes: JournalTable, checkouts: FileT
     )
 
 
-def start_user_state(clicks: DataFrame, states: JournalTable, open_carts: JournalTable, schedule: Schedule) -> Feed:
-    """Keep `USER_STATE` current. A late click never overwrites newer values.
+def start_user_state(
+    clicks: DataFrame, states: JournalTable, closed_carts: JournalTable, additions: FileTable, schedule: Schedule
+) -> Feed:
+    """Keep `USER_STATE` and `CLOSED_CARTS` current; see `current_user_states`. A late click overwrites nothing newer.
 
-    A late checkout may close any part of a cart, so the additions since the last checkout are kept as rows
-    of `open_carts` (see `OPEN_CARTS`), where a user can have any number of them.
+    Clicks are pre-aggregated into one small record per user in the state store, so neither table is ever read. A late
+    checkout may close any part of a cart, so the additions are also kept as rows of `additions` (`CART_ADDITIONS`).
     """
+    time, action = F.col("event_timestamp"), F.col("action")
+    usable, cart_at = having(clicks, "userid", "event_timestamp"), F.when(action == ADD_TO_CART, time)
+    last = F.max(F.struct(*CLICK_ORDER, "url", "action"))
+    users = usable.groupBy("userid").agg(
+        F.count("*").alias("event_count"),
+        F.min(time).alias("first_seen"),
+        F.max(time).alias("last_seen"),
+        last["url"].alias("last_url"),
+        last["action"].alias("last_action"),
+        F.count(cart_at).alias("cart_count"),
+        F.min(cart_at).alias("first_cart"),
+        F.max(cart_at).alias("last_cart"),
+        F.max(F.when(action == CHECKOUT, time)).alias("last_checkout"),
+    )
+    step = F.struct("userid", "action", *CLICK_ORDER).alias("step")
+    rows = users.unionByName(usable.where(action.isin(ADD_TO_CART, CHECKOUT)).select(step), allowMissingColumns=True)
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        activity = refresh.store(_combine_states(arrived, "userid", "cart_at"), "activity")
+        arrived = refresh.store(arrived, "arrived")
+        changed, steps = arrived.where("step IS NULL"), arrived.where("step IS NOT NULL").select("step.*")
 
-        def changed_users() -> DataFrame:
-            before = lookup(states.read(), activity.select("userid").distinct(), ["userid"], "left_semi")
-            return _combine_states(activity.unionByName(before, allowMissingColumns=True), "userid")
+        def recount() -> None:
+            additions.insert(steps.where(action == ADD_TO_CART))
+            closed_carts.upsert(_closed_counts(changed, steps, additions, refresh), refresh)
 
-        users = refresh.once("users", changed_users)
-        carts = refresh.once("carts", lambda: _cart_additions(open_carts.read(), activity, users))
-        sizes = carts.where("is_open").groupBy("userid").agg(F.sum("cart_count").alias("open_cart_count"))
-        together(
-            refresh.spark,
-            partial(states.upsert, users.join(sizes, "userid", "left").fillna(0, "open_cart_count"), refresh),
-            partial(open_carts.merge, having(carts, "change_type"), refresh),
-        )
+        together(refresh.spark, partial(states.upsert, changed, refresh), recount)
 
-    return start_feed(states.spec.name, _one_click_states(clicks), write, schedule)
+    return start_feed(states.spec.name, rows, write, schedule, state_grows=True)
 
 
-def _one_click_states(clicks: DataFrame) -> DataFrame:
-    """Each click as the state of a user who made no other, with `cart_at` if it adds to the cart."""
-    time, action = F.col("event_timestamp"), F.col("action")
-    return having(clicks, "userid", "event_timestamp").select(
-        "userid",
-        F.when(action == ADD_TO_CART, time).alias("cart_at"),
-        F.lit(1).alias("event_count"),
-        time.alias("first_seen"),
-        time.alias("last_seen"),
-        F.col("record_id").alias("last_record_id"),
-        F.col("url").alias("last_url"),
-        action.alias("last_action"),
-        F.when(action == CHECKOUT, time).alias("last_checkout"),
-    )
-
-
-def _combine_states(states: DataFrame, *keys: str) -> DataFrame:
-    return (
-        states.groupBy(*keys)
-        .agg(
-            F.sum("event_count").alias("event_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_checkout").alias("last_checkout"),
-            F.max(F.struct("last_seen", "last_record_id", "last_url", "last_action")).alias("last"),
-        )
-        .select(*keys, "event_count", "first_seen", "last_checkout", "last.*")
-    )
+def _closed_counts(users: DataFrame, steps: DataFrame, additions: FileTable, refresh: Refresh) -> DataFrame:
+    """The additions up to the last checkout, for the users for whom one of the new `steps` can have changed them.
 
-
-def _cart_additions(stored: DataFrame, activity: DataFrame, users: DataFrame) -> DataFrame:
-    """The stored and the open additions of `users`, with the `change_type` that `OPEN_CARTS` needs, if any."""
-    added = having(activity, "cart_at").select("userid", "cart_at", F.col("event_count").alias("added"))
-    both = stored.withColumnRenamed("cart_count", "stored").unionByName(added, allowMissingColumns=True)
-    is_open = F.isnull("last_checkout") | (F.col("cart_at") > F.col("last_checkout"))
-    change_type = F.when(~F.col("is_open"), "delete").when(F.count("added") > 0, "update")
-    return (
-        lookup(both, users.select("userid", "last_checkout"), ["userid"])
-        .withColumn("is_open", is_open)
-        .where("is_open OR stored IS NOT NULL")
-        .groupBy("userid", "cart_at", "is_open")
-        .agg(F.sum(F.coalesce("stored", "added")).alias("cart_count"), change_type.alias("change_type"))
-    )
+    They are counted from the other end, so only the additions after that checkout are read.
+    """
+    first_steps = steps.groupBy("userid").agg(F.min("event_timestamp").alias("first_step"))
+    affected = users.join(first_steps, "userid").where("first_step <= last_checkout AND first_cart <= last_checkout")
+    affected = refresh.store(affected.select("userid", "cart_count", "last_checkout", "last_cart"), "affected")
+    reach = Reach.of(affected.where("last_checkout < last_cart"), F.col("last_checkout"), F.col("last_cart"))
+    _tidy(additions, reach, refresh)
+    later = additions.read(reach.hours).where(reach.touches("event_timestamp")).join(affected, "userid")
+    # A repeated refresh stores its additions twice.
+    still_open = later.where("event_timestamp > last_checkout").select("userid", "record_id").distinct()
+    counted = affected.join(still_open.groupBy("userid").count(), "userid", "left")
+    return refresh.store(counted.withColumn("closed_count", F.col("cart_count") - F.zeroifnull("count")), "closed")
+
+
+def current_user_states(states: JournalTable, closed_carts: JournalTable, *_: FileTable) -> DataFrame:
+    """Each user's state, with `open_cart_count`: their additions to the cart since their last checkout."""
+    both = states.read().join(closed_carts.read(), "userid", "left")
+    still_open = F.col("cart_count") - F.zeroifnull("closed_count")
+    return both.withColumn("open_cart_count", still_open).drop("cart_count", "closed_count")

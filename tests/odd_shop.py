@@ -57,6 +57,7 @@ _CSV_FILES = {
     "Returns.csv": ["a,b,c,d,e", "1,9999999999,1,2020-01-01 00:00:00", "-2,1,99999999999999999999,"],
     "odd name [1]*%20+{é}.csv": ["only,a header"],
     "_draft 10:30.csv": ["text", "carriage\rreturn", "line\nfeed", ""],
+    ".a%3Ab.csv": ['n,N,,"x.`y"', "+1,-0.0,NaN,a", "01,0,NaN,A", "2,1e0,,a"],
     "Orders.CSV": ["skipped"],
     "old/Users.csv": ["skipped"],
     "old": ["skipped"],
@@ -78,6 +79,10 @@ _ODD_PAYLOADS = [
     b'{"url": "/no-time", "timestamp": null}',
     b'{"url": "/old-clock", "timestamp": "1969-12-31T23:58:30"}',
     b'{"url": "/zero", "timestamp": 0}',
+    b'{"schema_version": 2, "device": {"kind": "tv"}, "tags": ["a", "b,c"], "consent": false, "scroll": 1e-1}',
+    b'{"schema_version": 2147483648, "device": {"kind": 7}, "tags": [], "consent": "true", "scroll": 3}',
+    b'{"schema_version": "2", "device": "tv", "tags": ["a", null], "consent": 1, "scroll": "0.5"}',
+    b'{"schema_version": 2.0, "device": {"Kind": "tv"}, "tags": "a", "consent": null, "scroll": true}',
 ]
 
 
@@ -160,6 +165,16 @@ def click_messages(draw: Random) -> list[tuple]:
     return _numbered(draw.sample(rows, len(rows)))
 
 
+def clock_fault_messages(draw: Random) -> list[tuple]:
+    leads = [timedelta(minutes=1, microseconds=off) for off in (-1, 0, 1)] + [timedelta(days=days) for days in (3, 365)]
+    ahead = [
+        (arrival, json.dumps({"url": "/ahead", "timestamp": (arrival + lead).isoformat()}).encode())
+        for arrival in (at("22:59:59"), at("23:30"))
+        for lead in leads
+    ]
+    return _numbered([row[1:] for row in click_messages(draw)] + ahead)
+
+
 def click_history(draw: Random) -> list[tuple]:
     rows = _clicks(draw, 900, [at("23:00", day) for day in (0, 1, 2, 4, 7, 14, 28, 29)])
     for user, events, seconds_apart in (("script", 70, 1), ("just-fast", 30, 2), ("just-slow", 40, 2.1)):
@@ -175,6 +190,6 @@ def click_history(draw: Random) -> list[tuple]:
 
 
 def tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """The rows of all six raw tables."""
-    drawn = (user_snapshots, product_snapshots, order_snapshots, click_messages, click_history)
+    """The rows of all raw tables."""
+    drawn = (user_snapshots, product_snapshots, order_snapshots, click_messages, clock_fault_messages, click_history)
     return {"export_lines": export_lines(), **{build.__name__: build(Random(seed)) for build in drawn}}

@@ -31,5 +31,5 @@ def test_shuffled_deliveries_with_a_compaction_in_between(spark, shops, tmp_path
     replay = Replay(read_table(spark, shops["odd"], "click_history"), F.pmod(F.xxhash64("record_id"), 6))
     for _ in replay.deliveries():
         supervise(feed.start(archived_click_stream(spark, replay.inbox), *tables, schedule))
-    result = collected(tables[0].read().drop("last_record_id", "last_checkout"))
+    result = collected(feed.result(*tables))
     assert_matches_sql(result, shops["odd"], definition(DEFINITIONS[name]))

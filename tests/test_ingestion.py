@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from shoplake.plans import ingestion
+from shoplake.plans import ingestion, typed_tables
 from shoplake.schemas import MESSAGE_COLUMNS, USERS_CSV
+from shoplake.session import overridden
 from shoplake.sources import lake
 from shoplake.sources.csv_files import export_csv, read_export, read_undeclared_csv
 from shoplake.sources.messages import JsonLinesFolder, KafkaTopic, MessageTable
@@ -30,6 +31,37 @@ def test_landing_copies_top_level_csv_files_and_a_rerun_replaces_one_day(spark,
     assert (drop / "Users.csv").exists()
 
 
+def test_real_files_land_under_their_names_whatever_those_are(spark, tmp_path):
+    drop, root = tmp_path / "drop [1]", tmp_path / "lake"
+    names = ["_Returns.csv", ".x.csv", "a%3Ab.csv", "_%41, {b}.csv"]
+    drop.mkdir()
+    for name in names:
+        (drop / name).write_text(f"{name}\n")
+    assert ingestion.land_drop_folders(spark, {MONDAY: str(drop)}, str(root)) == len(names)
+    assert_rows(lake.read_landed_lines(spark, str(root)), [("2025/03/03", name, name) for name in names])
+    assert {path.name for path in (root / "2025/03/03").iterdir()} == set(names)
+
+
+def test_a_file_landed_in_many_pieces_keeps_its_header_and_every_record(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/_big.csv").write_text("\nname,number\n" + "".join(f"x{at},{at}\n" for at in range(20_000)))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        ingestion.land_drop_folders(spark, {MONDAY: f"{tmp_path}/drop"}, f"{tmp_path}/lake")
+    assert len(list(tmp_path.glob("lake/2025/03/03/_big.csv/part-*"))) > 10
+    assert lake.read_landed_lines(spark, f"{tmp_path}/lake").count() == 20_002
+
+    for _ in range(2):
+        [table] = typed_tables.store_typed_tables(spark, f"{tmp_path}/lake", f"{tmp_path}/typed")
+    assert spark.read.parquet(table.path).dtypes == [("name", "string"), ("number", "int")]
+    assert_rows(spark.read.parquet(table.path), [(f"x{at}", at) for at in range(20_000)])
+
+
+def test_an_imported_archive_has_one_file_per_day_and_not_per_task(spark, tmp_path):
+    messages = frame(spark, MESSAGE_COLUMNS, [(number, at("10:00", number % 3), b"{}") for number in range(300)])
+    lake.import_archive(messages.repartition(8), str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*"))) == 3
+
+
 def test_a_missing_file_or_folder_is_skipped(spark, tmp_path):
     assert not ingestion.land_file(spark, str(tmp_path / "gone.csv"), str(tmp_path / "landed.csv"))
     assert ingestion.land_drop_folders(spark, {MONDAY: str(tmp_path / "gone")}, str(tmp_path / "lake")) == 0

@@ -9,16 +9,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import snake_case_columns
-from shoplake.operators.conform import KeyViolationError, conform, require_key
-from shoplake.operators.order_fact import ShopTables, fact_candidates, order_fact
+from shoplake.operators.conform import KeyViolationError, require_key
+from shoplake.operators.order_fact import ShopTables, order_fact
 from shoplake.plans import order_loads
-from shoplake.plans.order_quarantine import FAULTS, OrderQuarantine
+from shoplake.plans.order_quarantine import FAULTS, ORDER_QUARANTINE
 from shoplake.schemas import FACT_ORDERS, ORDERS_CSV, PRODUCTS_CSV, USERS_CSV
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
 from shoplake.sinks.journal import JournalTable
 from shoplake.sinks.targets import Target
+from shoplake.sources.csv_files import MissingColumns
 from shoplake.sources.raw_tables import RAW_TABLES, current_shop
 from tests.support import assert_rows, frame, rows_of
 
@@ -36,8 +37,8 @@ def shop(spark, orders, users=(USER,), products=(PRODUCT,)) -> ShopTables:
     return ShopTables(*[table.drop("snapshot_date") for table in dated])
 
 
-def load(spark, tables: ShopTables) -> tuple[FileTable, OrderQuarantine]:
-    fact, quarantine = FileTable.scratch(spark, FACT_ORDERS), OrderQuarantine.scratch(spark)
+def load(spark, tables: ShopTables) -> tuple[FileTable, FileTable]:
+    fact, quarantine = FileTable.scratch(spark, FACT_ORDERS), FileTable.scratch(spark, ORDER_QUARANTINE)
     order_loads.load_order_fact(tables, [fact], quarantine)
     return fact, quarantine
 
@@ -85,39 +86,39 @@ def test_refused_rows_keep_their_values_and_get_a_reason(spark):
     )
 
 
-def test_copies_of_a_user_and_product_are_counted_instead_of_multiplied(spark):
-    fact, quarantine = load(spark, shop(spark, [order("o")], [USER] * 300, [PRODUCT] * 101))
+def test_exact_copies_of_an_order_a_user_and_a_product_are_counted_instead_of_multiplied(spark):
+    fact, quarantine = load(spark, shop(spark, [order("o")] * 50_000, [USER] * 50_000, [PRODUCT] * 101))
     assert fact.read().isEmpty()
-    assert_rows(quarantine.read().select("order_id", "copies"), [("o", 30_300)])
-    assert quarantine.joined_rows().count() == 30_300
+    stored = quarantine.read().select("order_id", "country", "product_price", "copies")
+    assert_rows(stored, [("o", "Avalon", 9.99, 50_000 * 50_000 * 101)])
 
 
-def test_an_id_that_many_users_and_orders_share_is_quarantined_without_their_join(spark):
-    guests = [("guest", USER[1], f"Country {number}") for number in range(50_000)]
-    orders = [order(f"ord_{number}", "guest") for number in range(50_000)]
+def test_an_id_that_many_users_and_orders_share_is_quarantined_with_every_joined_row(spark):
+    guests = [("guest", USER[1], f"Country {number}") for number in range(500)]
+    orders = [order(f"ord_{number}", "guest") for number in range(400)]
     fact, quarantine = load(spark, shop(spark, [*orders, order("fine")], [*guests, USER]))
     assert_rows(fact.read().select("order_id"), [("fine",)])
-    assert_rows(quarantine.read().groupBy("reason", "copies").count(), [("duplicate_key", 50_000, 50_000)])
-    assert spark.read.parquet(f"{quarantine.path}/users").count() == 50_000
+    versions = quarantine.read().groupBy("reason", "copies").agg(F.count("*"), F.count_distinct("order_id", "country"))
+    assert_rows(versions, [("duplicate_key", 1, 200_000, 200_000)])
 
 
-def test_the_quarantine_gives_back_each_version_of_a_conflict_with_its_own_faults(spark):
+def test_the_quarantine_holds_each_version_of_a_conflict_with_its_own_faults(spark):
     users, products = [USER, ("u", "junk", "x" * 256), ("u", USER[1], None)], [PRODUCT, ("p", "books", inf)]
     _, quarantine = load(spark, shop(spark, [order("o")], users, products))
     assert_rows(
-        quarantine.joined_rows().select("country", "product_price", *FAULTS),
+        quarantine.read().select("signup_date", "country", "product_price", *FAULTS, "reason"),
         [
-            ("Avalon", 9.99, True, False, False),
-            ("Avalon", inf, True, False, True),
-            ("x" * 256, 9.99, True, True, False),
-            ("x" * 256, inf, True, True, True),
+            (USER[1], "Avalon", 9.99, True, False, False, "duplicate_key"),
+            (USER[1], "Avalon", inf, True, False, True, "duplicate_key,money_out_of_range"),
+            ("junk", "x" * 256, 9.99, True, True, False, "duplicate_key,text_too_long"),
+            ("junk", "x" * 256, inf, True, True, True, "duplicate_key,text_too_long,money_out_of_range"),
         ],
     )
 
 
 def test_reports_see_the_rows_that_a_load_accepts(spark, shops):
     tables = current_shop(spark, shops["odd"])
-    accepted = rows_of(conform(fact_candidates(tables), FACT_ORDERS, "copies").accepted)
+    accepted = rows_of(load(spark, tables)[0].read())
     assert accepted
     assert_rows(order_fact(tables), accepted)
 
@@ -145,24 +146,38 @@ def test_the_daily_load_reads_one_day_and_replaces_every_target(spark, tmp_path)
         order_loads.load_day(spark, str(lake), date(2025, 3, 5), targets, quarantine)
 
     for target in targets:
-        stored = spark.read.load(f"{target.options['path']}/fact_orders", target.format)
+        stored = spark.read.load(f"{target.options['path']}/fact_orders/version=current", target.format)
         assert stored.dtypes == list(FACT_ORDERS.columns.items())
         assert_rows(stored.select("order_id"), [("new",)])
     assert_rows(order_loads.order_quarantine(spark, quarantine, TUESDAY).read().select("order_id"), [("dear",)])
 
 
+def test_columns_are_bound_by_header_and_a_day_that_lacks_one_touches_no_target(spark, tmp_path):
+    def load_by_header(day: date, orders: str):
+        land(tmp_path / "lake", day)
+        (tmp_path / f"lake/{day:%Y/%m/%d}/Orders.csv").write_text(orders)
+        order_loads.load_day(spark, f"{tmp_path}/lake", day, [target], f"{tmp_path}/quarantine", by_header=True)
+
+    target = Target("files", "parquet", {"path": str(tmp_path / "facts")})
+    load_by_header(MONDAY, '\ufeff\nnote,"product id",user id,order id,total_amount,quantity\n,p,u,o,5,2\n')
+    with pytest.raises(MissingColumns) as refusal:
+        load_by_header(TUESDAY, "order id,User id,quantity,total_amount\no,u,1,1\n")
+    assert refusal.value.missing == {"Orders.csv": ["user id", "product id"]}
+    stored = target.table(spark, FACT_ORDERS).read()
+    assert_rows(stored.select(stored.columns[:5]), [("o", "u", "p", 2, Decimal(5))])
+
+
 def test_reloading_a_date_leaves_the_others_alone_and_can_empty_it(spark):
     def on_both_days(*orders) -> ShopTables:
         dates = F.explode(F.lit([MONDAY, TUESDAY]))
         return ShopTables(*[table.withColumn("snapshot_date", dates) for table in shop(spark, orders)])
 
     history = FileTable.scratch(spark, order_loads.ORDER_HISTORY)
-    quarantine = OrderQuarantine.scratch(spark, by_date=True)
+    quarantine = FileTable.scratch(spark, order_loads.HISTORY_QUARANTINE)
     order_loads.load_history(on_both_days(order("o")), [MONDAY, TUESDAY], history, quarantine)
     order_loads.load_history(on_both_days(order("o", amount=inf)), [TUESDAY], history, quarantine)
     assert_rows(history.read().select("snapshot_date", "order_id"), [(MONDAY, "o")])
     assert_rows(quarantine.read().select("snapshot_date", "order_id"), [(TUESDAY, "o")])
-    assert_rows(quarantine.joined_rows().select("snapshot_date", "order_id"), [(TUESDAY, "o")])
 
 
 def database_table(spark, spec) -> DatabaseTable:

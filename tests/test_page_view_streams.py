@@ -1,6 +1,7 @@
 """Real streaming queries over a folder: updates, lateness, restarts, failures and health."""
 
 import json
+import time
 from datetime import datetime, timedelta
 from threading import Event
 
@@ -12,9 +13,10 @@ from shoplake.sinks.database import Database, DatabaseTable
 from shoplake.sinks.files import FileTable
 from shoplake.sources.messages import MessageTable
 from shoplake.streaming import counts
-from shoplake.streaming.feeds import FeedFailure, Schedule, supervise
+from shoplake.streaming.feeds import FeedFailure, Ledger, Schedule, supervise
 from shoplake.streaming.health import HealthMonitor, offset_total
 from shoplake.streaming.queries import stream_health_report
+from shoplake.streaming.side_feeds import COUNT_FEEDS
 from tests.support import assert_rows, at, deliver, minute, rows_of, sql_rows
 
 PATIENCE_SECONDS = 120
@@ -29,8 +31,8 @@ class Shop:
         self.table = FileTable(spark, FACT_PAGE_VIEWS, str(folder / "views"))
 
     def send(self, *clicks):
-        """Deliver (url, time) or (url, time, eventid) clicks together."""
-        fields = [dict(zip(("url", "timestamp", "eventid"), click)) for click in clicks]
+        """Deliver clicks together, as (url, time) and perhaps an eventid and a userid."""
+        fields = [dict(zip(("url", "timestamp", "eventid", "userid"), click)) for click in clicks]
         payloads = [json.dumps(click, default=datetime.isoformat).encode() for click in fields]
         deliver(self.inbox, MESSAGE_COLUMNS, [(0, at("12:00"), payload) for payload in payloads])
 
@@ -63,6 +65,60 @@ def test_open_minutes_grow_across_restarts_and_closed_ones_drop_late_clicks(shop
     assert feed.refreshes()[-1].stateOperators[0].numRowsTotal == 2
 
 
+def test_late_drops_are_counted_in_messages_however_they_are_partitioned(shop, tmp_path):
+    def slow(changed, refresh):
+        time.sleep(0.2)
+
+    shop.run(("/a", at("11:00")))
+    for _ in range(5):
+        shop.send(*[("/a", at("10:00"))] * 100, ("/a", at("11:00")), ("/no-time", None))
+    feed, monitor = shop.start(write=slow), HealthMonitor(shop.spark, shop.source, str(tmp_path / "health"))
+    supervise(feed, watch=monitor)
+    assert feed.late_drops() == 500
+    [(messages, late, seconds)] = rows_of(monitor.read().select("input_rows", "late_rows", "write_seconds"))
+    assert (messages, late) == (510, 500) and 0.2 <= seconds < feed.refreshes()[0].durationMs["addBatch"] / 1000 - 0.1
+
+
+def test_a_ledger_totals_any_number_of_refreshes_and_takes_a_repeated_one_once():
+    ledger = Ledger()
+    for number in (*range(5000), 4999):
+        ledger.record(number, late=2)
+    assert (ledger.totals["late"], ledger.of(4999), ledger.of(0)) == (10_000, {"late": 2}, {})
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("action_counts", [(None, 3)]), ("sliding_page_views", [("/a", 3)] * 5), ("hourly_visitors", [(3, 2)])],
+)
+def test_counts_and_sketches_grow_from_saved_state_past_a_wrong_clock(shop, tmp_path, name, expected):
+    feed, rules = COUNT_FEEDS[name], counts.CountingRules(max_clock_lead=timedelta(minutes=1))
+    [table] = feed.tables(shop.spark, str(tmp_path))
+    ann, bob = (("/a", at("11:58"), "evt1", user) for user in ("ann", "bob"))
+    for clicks in ((ann, ("/wrong", at("12:00", day=365))), (ann, bob)):
+        shop.send(*clicks)
+        supervise(feed.start(shop.source.stream(shop.spark), table, shop.schedule, rules))
+    assert [row[-2:] for row in rows_of(table.read())] == expected
+    [(payload,)] = rows_of(counts.set_aside_messages(shop.spark, shop.schedule, name).read().select("payload"))
+    assert json.loads(payload)["url"] == "/wrong"
+
+
+def test_state_without_a_lateness_limit_is_kept_off_the_heap(shop):
+    [state] = shop.run(("/a", at("10:00")), lateness=None).refreshes()[0].stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_the_backlog_counts_every_file_once(shop, tmp_path, monkeypatch):
+    counted, count_in = [], MessageTable.count_in
+    monkeypatch.setattr(MessageTable, "count_in", lambda *call: counted.extend(call[-1]) or count_in(*call))
+    shop.source = MessageTable(str(shop.inbox), {"maxFilesPerTrigger": "1"})
+    monitor = HealthMonitor(shop.spark, shop.source, str(tmp_path / "health"))
+    for _ in range(3):
+        shop.send(("/a", at("10:00")), ("/b", at("10:00")))
+    supervise(shop.start(lateness=None), watch=monitor)
+    assert_rows(monitor.read().select("refresh_no", "backlog_rows"), [(0, 4), (1, 2), (2, 0)])
+    assert len(counted) == 3 and len(list((tmp_path / "health").rglob("*.parquet"))) == 1
+
+
 def test_a_late_click_still_counts_in_the_sliding_windows_that_are_open(shop):
     for click in (("/new", at("10:04")), ("/late", at("10:00:30"))):
         shop.send(click)
@@ -86,7 +142,8 @@ def test_a_crash_after_the_write_repeats_only_that_refresh(shop):
     shop.run(("/a", at("10:00")), ("/b", at("10:00")))
     with pytest.raises(FeedFailure):
         shop.run(("/a", at("10:00")), write=write_and_crash)
-    assert [report.numInputRows for report in shop.run().refreshes()] == [1]
+    feed = shop.run()
+    assert [feed.ledger.of(report.batchId)["messages"] for report in feed.refreshes()] == [1]
     assert_rows(shop.table.read(), [minute("10:00", "/a", 2), minute("10:00", "/b", 1)])
 
 
@@ -119,7 +176,7 @@ def test_a_timed_feed_goes_on_after_its_neighbour_has_failed(shop):
     def watch(feed):
         if feed.query.exception():
             shop.send(("/a", at("10:00")))
-        elif sum(report.numInputRows for report in feed.refreshes()) == 2:
+        elif feed.ledger.totals["messages"] == 2:
             feed.query.processAllAvailable()
             feed.stop()
 

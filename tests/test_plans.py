@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shoplake.analytics import queries
 from shoplake.operators.clicks import parse_clicks
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import blocked_join, lookup
 from shoplake.operators.windows import page_views
 from shoplake.session import overridden
 from shoplake.sources.raw_tables import read_spread, read_table
-from tests.support import sample_shop
+from tests.support import rows_of, sample_shop
 
 # With these, a few megabytes are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -43,10 +43,22 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, plan_of):
 
 def test_a_report_on_the_current_fact_reads_one_date_of_each_snapshot(spark, shops, plan_of):
     pushed = re.findall("PushedFilters: .*", plan_of(queries.revenue_cube(spark, shops["sample"]), "formatted"))
-    assert len(pushed) == 3
+    # Each snapshot is scanned for the ids to refuse, and again for its values.
+    assert len(pushed) == 6
     assert all("EqualTo(snapshot_date," in filters for filters in pushed)
 
 
+def test_the_order_fact_is_never_sorted_to_find_its_repeats(spark, shops, plan_of):
+    assert "SortAggregate" not in plan_of(queries.revenue_cube(spark, shops["sample"]))
+
+
+def test_a_key_that_repeats_on_both_sides_of_a_blocked_join_is_spread_over_tasks(spark):
+    left, right = (spark.range(size).selectExpr("id div 5000 AS key", f"id AS of_{size}") for size in (99, 4000))
+    with overridden(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = rows_of(blocked_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count())
+    assert sum(count for _, count in per_task) == 99 * 4000 > 5 * max(count for _, count in per_task)
+
+
 def test_a_click_report_reads_only_its_columns(spark, shops, plan_of):
     plan = plan_of(queries.traffic_spikes(spark, shops["sample"]), "formatted")
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<url:string,event_timestamp:timestamp>"]
@@ -61,9 +73,11 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, shops, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(queries.top_products_per_market(spark, shops["sample"])))
 
 
-def test_only_a_single_file_of_some_size_is_spread(spark, tmp_path, plan_of):
+def test_files_and_folders_alike_are_spread_if_their_row_groups_are_few(spark, tmp_path, plan_of):
     messages = read_spread(spark, sample_shop("sf0.1"), "click_messages")
-    assert "RoundRobinPartitioning" in plan_of(messages)
-    messages.write.parquet(f"{tmp_path}/click_messages.parquet")
-    for shop in (str(tmp_path), sample_shop("sf0.001")):
+    messages.write.parquet(f"{tmp_path}/many/click_messages.parquet")
+    messages.repartition(1).write.parquet(f"{tmp_path}/one/click_messages.parquet")
+    for shop in (f"{tmp_path}/one", sample_shop("sf0.1")):
+        assert "RoundRobinPartitioning" in plan_of(read_spread(spark, shop, "click_messages"))
+    for shop in (f"{tmp_path}/many", sample_shop("sf0.001")):
         assert "Exchange" not in plan_of(read_spread(spark, shop, "click_messages"))

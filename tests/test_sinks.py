@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoplake.schemas import FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, TableSpec
@@ -25,14 +26,16 @@ def views(spark, *rows):
     return frame(spark, FACT_PAGE_VIEWS.columns, rows).select("url", "view_count", "window_end", "window_start")
 
 
-@pytest.fixture(params=["files", "journal", "database", "connector"])
+@pytest.fixture(params=["files", "journal", "staging", "database", "connector"])
 def target(request, spark, tmp_path) -> Target:
     if request.param == "files":
         return Target("files", "parquet", {"path": str(tmp_path / "odd [name]")})
-    if request.param == "journal":
-        return Target("journal", "parquet", {"path": str(tmp_path / "odd [name]"), "journal": "true"})
-    source = "jdbc" if request.param == "database" else CONNECTOR
-    return Target(request.param, source, {"url": Database.embedded(spark).url})
+    if request.param in ("journal", "staging"):
+        return Target(request.param, "parquet", {"path": str(tmp_path / "odd [name]"), request.param: "true"})
+    url = Database.embedded(spark).url
+    if request.param == "database":
+        return Target("database", "jdbc", {"url": url})
+    return Target("connector", CONNECTOR, {"url": url, "sql_url": url})
 
 
 def test_upserts_replace_counts_and_keep_similar_urls_apart(spark, target):
@@ -55,8 +58,63 @@ def test_replace_leaves_nothing_of_the_old_rows(spark, target):
         assert_rows(table.read(), rows)
 
 
+def failing(rows):
+    """The rows, of which `/broken` fails its task."""
+    broken = F.when(F.col("url") == "/broken", F.raise_error("made-up failure")).otherwise(F.col("url"))
+    return rows.repartition(3).withColumn("url", broken)
+
+
+@pytest.mark.parametrize("spec", [FACT_PAGE_VIEWS, replace(FACT_PAGE_VIEWS, partitioning=None)], ids=["hours", "whole"])
+def test_a_failed_replacement_keeps_the_old_rows(spark, target, spec):
+    table, old = target.keyed_table(spark, spec), [minute("10:00", "/a", 1), minute("11:00", "/b", 1)]
+    table.replace(views(spark, old[0]))
+    table.upsert(views(spark, old[1]), Refresh.single(spark))
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        table.replace(failing(views(spark, minute("10:00", "/new", 1), minute("11:00", "/broken", 1))))
+    assert_rows(table.read(), old)
+
+
+@pytest.mark.parametrize("target", ["connector"], indirect=True)
+def test_a_plain_read_of_a_warehouse_has_one_row_per_key_and_no_staging_table(spark, target):
+    table, url = target.keyed_table(spark, FACT_PAGE_VIEWS), target.options["url"]
+    for count in (1, 2, 2):
+        table.upsert(views(spark, minute("10:00", "/a", count)), Refresh.single(spark, count))
+    assert_rows(spark.read.jdbc(url, "fact_page_views"), [minute("10:00", "/a", 2)])
+    names = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert_rows(names, [("FACT_PAGE_VIEWS",)])
+
+
+def test_a_connector_without_a_statement_url_takes_full_loads_only(spark):
+    target = Target("bare", CONNECTOR, {"url": Database.embedded(spark).url})
+    table = target.table(spark, FACT_PAGE_VIEWS)
+    table.replace(views(spark, minute("10:00", "/a", 1)))
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        table.replace(failing(views(spark, minute("11:00", "/broken", 1))))
+    assert_rows(table.read(), [minute("10:00", "/a", 1)])
+    with pytest.raises(ValueError, match="sql_url"):
+        target.keyed_table(spark, FACT_PAGE_VIEWS)
+
+
+def test_text_in_a_database_needs_a_declared_length(spark):
+    with pytest.raises(ValueError, match="text limit"):
+        DatabaseTable(spark, TableSpec("notes", {"note": "string"}), Database.embedded(spark)).create()
+
+
+def test_an_upsert_writes_its_partitions_once_and_finishes_a_swap_that_died(spark, tmp_path):
+    table, refresh = FileTable(spark, FACT_PAGE_VIEWS, f"{tmp_path}/views"), Refresh(spark, 0, f"{tmp_path}/work")
+    table.replace(views(spark, minute("10:00", "/a", 1)))
+    # A write died between removing a partition's old version and moving in the new one.
+    pending = tmp_path / "views/.spark-staging-1"
+    pending.mkdir()
+    (pending / "_SUCCESS").touch()
+    (tmp_path / "views/hour=2025-03-03-10").rename(pending / "hour=2025-03-03-10")
+    table.upsert(views(spark, minute("10:00", "/b", 1)), refresh)
+    assert_rows(table.read(), [minute("10:00", "/a", 1), minute("10:00", "/b", 1)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
 def test_a_reset_restores_the_declared_shape(spark, target):
-    outdated = TableSpec(FACT_PAGE_VIEWS.name, {"url": "string"})
+    outdated = TableSpec(FACT_PAGE_VIEWS.name, {"url": "string"}, text_limit=10)
     target.table(spark, outdated).replace(views(spark, minute("10:00", "/a", 1)))
     table = target.table(spark, FACT_PAGE_VIEWS)
     table.reset()

@@ -22,14 +22,14 @@ CART, CHECKOUT = "add_to_cart", "checkout"
 def crash_after_each_first_write(monkeypatch):
     written = set()
 
-    def start_fragile_feed(name, rows, write, schedule):
+    def start_fragile_feed(name, rows, write, schedule, **options):
         def write_and_crash_once(changed, refresh):
             write(changed, refresh)
             if refresh.number not in written:
                 written.add(refresh.number)
                 raise OSError("made-up crash")
 
-        return start_feed(name, rows, write_and_crash_once, schedule)
+        return start_feed(name, rows, write_and_crash_once, schedule, **options)
 
     for module in (totals, visitors):
         monkeypatch.setattr(module, "start_feed", start_fragile_feed)
@@ -48,7 +48,7 @@ def click(record_id, time, action="view_item", url="/", eventid="evt1"):
 
 @pytest.fixture(params=[1, COMPACT_EVERY], ids=["compacted", "journaled"])
 def job(request, spark, tmp_path, schedule):
-    """Sets up a job on archived clicks. Calling the result delivers clicks and returns the job's first table."""
+    """Sets up a job on archived clicks. Calling the result delivers clicks and returns the job's result."""
 
     def set_up(name):
         feed = VISITOR_FEEDS[name]
@@ -61,7 +61,7 @@ def job(request, spark, tmp_path, schedule):
             deliver(tmp_path / "inbox", RAW_TABLES["click_history"], clicks)
             stream = visitors.archived_click_stream(spark, str(tmp_path / "inbox"))
             crash_and_recover(lambda: feed.start(stream, *tables, schedule))
-            return tables[0].read()
+            return feed.result(*tables)
 
         return take
 
@@ -118,7 +118,7 @@ def test_a_late_checkout_closes_part_of_the_cart_and_overwrites_nothing_newer(jo
     take = job("user_state")
     take(click(1, at("10:00"), CART), click(2, at("12:00"), CART), click(3, at("12:00"), CART, url=None))
     state = take(click(4, at("10:00"), CHECKOUT), click(5, at("09:00"), CART), click(6, at("11:00"), CART))
-    assert_rows(state.drop("last_record_id", "last_checkout"), [("user1", 6, at("09:00"), at("12:00"), None, CART, 3)])
+    assert_rows(state, [("user1", 6, at("09:00"), at("12:00"), None, CART, 3)])
 
 
 def test_a_new_user_snapshot_applies_to_later_clicks_only(spark, tmp_path, schedule):
