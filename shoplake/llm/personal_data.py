@@ -121,6 +121,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
         F.when(F.col("by_rule"), finder)
         .when(finder != TOKEN, COUNTEREXAMPLE)
         .when(F.col("before").rlike(SECRET_CUE), SECRET)
+        # The card rule reads on into a number beside the card's, such as its expiry date, and then fails.
+        .when(value.rlike(r"\A[0-9]{12,19}\z") & _passes_luhn(value), "card")
     )
     return (
         placed.withColumn("is_free", covered_until <= F.col("start"))

@@ -60,6 +60,10 @@ def test_mixed_or_copied_contexts_are_not_trusted_and_look_alikes_are_never_prom
     assert learned(spark, texts) == []
 
 
+def test_a_card_number_beside_another_number_is_still_found(spark):
+    assert learned(spark, ["4111111111111111 12/30", "4111111111111112 12/30"]) == [("card", "4111111111111111")]
+
+
 def test_given_seeds_and_assigned_secrets_teach_kinds_that_no_rule_knows(spark):
     numbers = [f"KD-{number}0417" for number in range(9)]
     known = table(spark, "value string, kind string", [(number, "customer") for number in numbers[:8]])
