@@ -8,14 +8,17 @@
    tile, whose pairs are verified on the texts themselves by one matrix product.
 5. A tile emits a row per set and none per pair: its number of links, and a root that leads to its class.
 
-So a group of near copies is spread over as many tasks as its size needs, and no link is lost or listed.
+So a group of near copies is spread over as many tasks as its size needs, and no link is lost or listed. Counting the
+links in such a group takes all its tiles. Where only classes are wanted, a few tiles per block first settle who
+belongs together, and tiles within a settled class are skipped, which leaves about linear work.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.columnar import Columns, with_computed
@@ -30,7 +33,7 @@ SET_WEIGHT = 256
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_weight: int = 1 << 18
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_weight: int = 1 << 18, count_links: bool = True
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every document, from its whole `text`.
 
@@ -38,6 +41,7 @@ def similarity_classes(
     ties included. `component_id` is the smallest id that links lead to, and `n_links` counts the directly linked
     documents, copies too. A text that is null or has no word is linked to nothing. Rows without an id are left out,
     rows that repeat an id are one document with the greatest of their texts, and other columns are ignored.
+    Without `count_links` the classes are the same, and `n_links` is left out.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -49,22 +53,27 @@ def similarity_classes(
     other_ids = stored(texts.select("doc_id").join(isolated, "doc_id", "left_anti"), "other-ids")
     others = stored(_with_fingerprints(_with_text(other_ids, texts), width), "others")
     sets = stored(_distinct_sets(others), "sets")
-    blocks, tiles = _candidate_tiles(sets, others, scheme, block_weight)
-    verified = stored(_verified_tiles(_with_text(blocks, others), tiles, scheme), "verified")
+    entries = stored(index_entries(_with_text(sets.select("doc_id"), others), scheme), "segments")
+    probes = stored(allocated_probes(shared_entries(entries), per_segment=1), "probes")
+
+    blocks, verified = _in_blocks(_with_homes(sets, probes), block_weight), []
+    if not count_links and not blocks.where("parts > 1").isEmpty():
+        verified.append(_verified_tiles(_spanning_tiles(blocks), blocks, others, scheme))
+        blocks = _in_blocks(_settled(blocks, _classes(verified[0])), block_weight)
+    tiles = _meeting_blocks(_list_contacts(probes, blocks, others, scheme))
+    verified.append(_verified_tiles(tiles, blocks, others, scheme))
 
-    links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
-    links = stored(links, "links")
-    per_set = sets.join(links.join(_classes_of_roots(verified, links), "root", "left"), "doc_id", "left").select(
+    per_set = sets.join(_classes(reduce(DataFrame.union, verified)), "doc_id", "left").select(
         "fingerprint",
-        F.coalesce("component_id", "root", "doc_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
     everyone = others.join(per_set, "fingerprint", "left").unionByName(isolated, allowMissingColumns=True)
     return everyone.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -74,8 +83,8 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
     Rows without an id belong to no class and stay.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
-    surplus = similarity_classes(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    surplus = broadcast_if_few(stored(surplus, "duplicates"))
+    surplus = similarity_classes(docs, width, threshold, count_links=False).where("doc_id != component_id")
+    surplus = broadcast_if_few(stored(surplus.select("doc_id"), "duplicates"))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
@@ -98,47 +107,70 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
     return documents.where("size > 0").groupBy("fingerprint", "size").agg(*chosen)
 
 
-def _candidate_tiles(
-    sets: DataFrame, texts: DataFrame, scheme: SegmentScheme, block_weight: int
-) -> tuple[DataFrame, DataFrame]:
-    """The sets that may have a partner, each with its `block`, and the (low, high) pairs of blocks that meet."""
-    entries = stored(index_entries(_with_text(sets.select("doc_id"), texts), scheme), "segments")
-    probes = stored(allocated_probes(shared_entries(entries), per_segment=1), "probes")
-    blocks = stored(_in_blocks(sets, probes, block_weight), "blocks")
+def _with_homes(sets: DataFrame, probes: DataFrame) -> DataFrame:
+    """The sets that may have a partner. A set's `home` is the smallest id in the lists that it probes."""
+    homes = probes.groupBy("doc_id").agg(F.min("first").alias("home"), F.sum("cost").alias("cost"))
+    found = sets.join(homes, "doc_id")
+    return found.selectExpr("doc_id", "size", "copies", "cost > size AS crowded", "home", "false AS settled")
+
+
+def _settled(blocks: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets again. Those whose class is partly known move to a `settled` home, all of which is of one class."""
+    moves = {"home": F.coalesce("component_id", "home"), "settled": F.isnotnull("component_id")}
+    return blocks.join(classes, "doc_id", "left").withColumns(moves).drop("component_id", "links", "parts")
+
+
+def _block_of(part: Column) -> Column:
+    return F.xxhash64("home", "settled", part)
+
+
+def _in_blocks(sets: DataFrame, block_weight: int) -> DataFrame:
+    """Store the sets with their `block`. A heavy home is split by hash into several `parts`."""
+    weight = F.sum(F.col("size") + SET_WEIGHT)
+    parts = sets.groupBy("home", "settled").agg(F.ceil(weight / block_weight).alias("parts"))
+    dealt = lookup(sets, parts, ["home", "settled"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return stored(dealt.withColumn("block", _block_of(F.col("part"))), "blocks")
 
+
+def _as_tiles(rows: DataFrame, other_block: Column) -> DataFrame:
+    return rows.select(F.least("block", other_block), F.greatest("block", other_block)).toDF("low", "high").distinct()
+
+
+def _spanning_tiles(blocks: DataFrame) -> DataFrame:
+    """Tiles that tie the blocks of each split home together as a binary tree.
+
+    A large group has a few homes, so each tree is also tied to the block of the set that it is named after.
+    """
+    split, namesakes = blocks.where("parts > 1"), blocks.selectExpr("doc_id AS home", "block AS namesake")
+    upwards = _as_tiles(split.where("part = 0").join(namesakes, "home"), F.col("namesake"))
+    return _as_tiles(split, _block_of(F.expr("part div 2"))).union(upwards).distinct()
+
+
+def _list_contacts(probes: DataFrame, blocks: DataFrame, texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
+    """For each index list and block, whether a set of the block `asks` the list, and whether one `answers` from it."""
     # Single probes follow one order of lists, so partners both probe the cheapest segment that they share.
-    plain = probes.join(blocks, "doc_id").withColumns({"fine": F.lit(False), "asks": ~F.col("crowded")})
-    contacts = plain.withColumn("answers", F.lit(True))
-    if not blocks.where("crowded").isEmpty():
-        crowded = _with_text(blocks.where("crowded"), texts)
-        neighbourhoods = stored(index_entries(crowded, scheme, with_deletions=True), "neighbourhoods")
-        postings = stored(shared_entries(neighbourhoods), "postings")
+    plain = {"fine": F.lit(False), "asks": ~F.col("crowded"), "answers": F.lit(True)}
+    contacts = probes.join(blocks, "doc_id").withColumns(plain)
+    if not (crowded := blocks.where("crowded").select("doc_id")).isEmpty():
+        neighbourhoods = index_entries(_with_text(crowded, texts), scheme, with_deletions=True)
+        postings = stored(shared_entries(stored(neighbourhoods, "neighbourhoods")), "postings")
         asking = allocated_probes(postings, per_segment=2).selectExpr("doc_id", "signature", "cut", "true AS asks")
         fine = asking.union(postings.selectExpr("doc_id", "signature", "cut", "false")).join(blocks, "doc_id")
         contacts = contacts.unionByName(fine.withColumns({"fine": F.lit(True), "answers": ~F.col("asks")}), True)
-
-    in_list = ["fine", "signature", "cut"]
     roles = [F.bool_or("asks").alias("asks"), F.bool_or("answers").alias("answers")]
-    contacts = stored(contacts.groupBy(*in_list, "block").agg(*roles), "contacts")
-    answering = contacts.where("answers").select(*in_list, F.col("block").alias("other"))
-    met = contacts.where("asks").join(answering, in_list)
-    return blocks, met.select(F.least("block", "other"), F.greatest("block", "other")).toDF("low", "high").distinct()
+    index_list, place = F.struct("fine", "signature", "cut").alias("list"), F.struct("home", "settled").alias("place")
+    return stored(contacts.groupBy(index_list, place, "block").agg(*roles), "contacts")
 
 
-def _in_blocks(sets: DataFrame, probes: DataFrame, block_weight: int) -> DataFrame:
-    """A set's home is the smallest id in the lists that it probes. A heavy home is split into blocks by hash."""
-    homes = probes.groupBy("doc_id").agg(F.min("first").alias("home"), F.sum("cost").alias("cost"))
-    active = sets.join(homes, "doc_id")
-    parts = active.groupBy("home").agg(F.ceil(F.sum(F.col("size") + SET_WEIGHT) / block_weight).alias("parts"))
-    return lookup(active, parts, ["home"]).select(
-        "doc_id",
-        "copies",
-        F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block"),
-        (F.col("cost") > F.col("size")).alias("crowded"),
-    )
+def _meeting_blocks(contacts: DataFrame) -> DataFrame:
+    """The tiles of blocks that meet in a list. Homes meet first, so a settled one's blocks are never paired up."""
+    answering = contacts.where("answers").selectExpr("list", "place AS other_place", "block AS other_block")
+    places = lookup(contacts.where("asks"), answering.drop("other_block").distinct(), ["list"])
+    undecided = places.where("NOT (place.settled AND place = other_place)")
+    return _as_tiles(undecided.join(answering, ["list", "other_place"]), F.col("other_block"))
 
 
-def _verified_tiles(blocked: DataFrame, tiles: DataFrame, scheme: SegmentScheme) -> DataFrame:
+def _verified_tiles(tiles: DataFrame, blocks: DataFrame, texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """(doc_id, root, links) for each set that has links in a tile. Every pair of sets is in one tile at most."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -156,8 +188,10 @@ def _verified_tiles(blocked: DataFrame, tiles: DataFrame, scheme: SegmentScheme)
         return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
     sides = tiles.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
-    filled = sides.join(blocked.drop("crowded"), "block").groupBy("low", "high")
-    return filled.applyInArrow(verify, "doc_id bigint, root bigint, links bigint")
+    sides = stored(sides, "tiles")
+    members = blocks.select("doc_id", "block", "copies").join(sides, "block", "left_semi")
+    filled = sides.join(_with_text(members, texts), "block").groupBy("low", "high")
+    return stored(filled.applyInArrow(verify, "doc_id bigint, root bigint, links bigint"), "verified")
 
 
 def _smallest_reachable(ids: np.ndarray, linked: np.ndarray, left: slice, right: slice) -> np.ndarray:
@@ -173,9 +207,10 @@ def _smallest_reachable(ids: np.ndarray, linked: np.ndarray, left: slice, right:
     return roots
 
 
-def _classes_of_roots(verified: DataFrame, links: DataFrame) -> DataFrame:
-    """(root, component_id) for the roots that a set in several tiles ties together."""
-    ties = verified.select("doc_id", F.col("root").alias("source")).join(links, "doc_id")
-    merged = stored(connected_components(ties.select("source", F.col("root").alias("target"))), "root-classes")
-    smallest = merged.groupBy("component").agg(F.min("node").alias("component_id"))
-    return lookup(merged, smallest, ["component"]).select(F.col("node").alias("root"), "component_id")
+def _classes(verified: DataFrame) -> DataFrame:
+    """(doc_id, component_id, links) over all tiles. A set that is in several ties their roots together."""
+    sets = stored(verified.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("root").alias("node")), "linked")
+    ties = verified.select("doc_id", "root").join(sets, "doc_id").selectExpr("root AS source", "node AS target")
+    merged = stored(connected_components(ties), "tied-roots")
+    named = lookup(merged, merged.groupBy("component").agg(F.min("node").alias("smallest")), ["component"])
+    return sets.join(named, "node", "left").selectExpr("doc_id", "coalesce(smallest, node) AS component_id", "links")
