@@ -108,9 +108,14 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
 
 
 def _with_homes(sets: DataFrame, probes: DataFrame) -> DataFrame:
-    """The sets that may have a partner. A set's `home` is the smallest id in the lists that it probes."""
-    homes = probes.groupBy("doc_id").agg(F.min("first").alias("home"), F.sum("cost").alias("cost"))
-    found = sets.join(homes, "doc_id")
+    """The sets that may have a partner, each with a `home` that similar sets are likely to share.
+
+    A set points to the smallest id in the lists that it probes, and its home is where that set points.
+    """
+    per_set = probes.groupBy("doc_id").agg(F.min("first").alias("first"), F.sum("cost").alias("cost"))
+    pointers = stored(per_set, "pointers")
+    onward = pointers.selectExpr("doc_id AS first", "first AS home")
+    found = pointers.join(onward, "first", "left").withColumn("home", F.least("home", "first")).join(sets, "doc_id")
     return found.selectExpr("doc_id", "size", "copies", "cost > size AS crowded", "home", "false AS settled")
 
 
@@ -163,11 +168,20 @@ def _list_contacts(probes: DataFrame, blocks: DataFrame, texts: DataFrame, schem
 
 
 def _meeting_blocks(contacts: DataFrame) -> DataFrame:
-    """The tiles of blocks that meet in a list. Homes meet first, so a settled one's blocks are never paired up."""
-    answering = contacts.where("answers").selectExpr("list", "place AS other_place", "block AS other_block")
-    places = lookup(contacts.where("asks"), answering.drop("other_block").distinct(), ["list"])
-    undecided = places.where("NOT (place.settled AND place = other_place)")
-    return _as_tiles(undecided.join(answering, ["list", "other_place"]), F.col("other_block"))
+    """The tiles of blocks that meet in a list. Homes meet first, so a settled one's blocks are never paired up.
+
+    Each of two crowded partners finds the other, so blocks that meet only in the fine index must do so both ways.
+    """
+    answering = contacts.where("answers").selectExpr("list", "place AS other_place", "block AS other")
+    return (
+        lookup(contacts.where("asks"), answering.drop("other").distinct(), ["list"])
+        .where("NOT (place.settled AND place = other_place)")
+        .join(answering, ["list", "other_place"])
+        .groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.expr("bool_or(NOT list.fine) OR (bool_or(block <= other) AND bool_or(block >= other))").alias("meet"))
+        .where("meet")
+        .drop("meet")
+    )
 
 
 def _verified_tiles(tiles: DataFrame, blocks: DataFrame, texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
