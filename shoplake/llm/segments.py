@@ -142,24 +142,24 @@ def allocated_probes(shared: DataFrame, per_segment: int) -> DataFrame:
     """(doc_id, signature, cut, cost, first): the non-empty lists that each set's cheapest allocation reads.
 
     A segment's first probe reads the list of equal segments. Its second reads the segments that equal one of its
-    deletions, and the deletions that equal it. Probes of empty lists are free and have no row, so the allocation is
+    deletions, and the deletions that equal it. Segments that meet nothing are free and have no row, so the allocation is
     found from the other end, by leaving out the dearest probes that the set can spare.
     """
     of_wholes = "IF(cut, 2, 1), false, wholes - int(NOT cut)"
-    of_deletions = "2, true, IF(cut, 0, cuts)"
+    of_deletions = "2, true, IF(cut, NULL, cuts)"
     reads = shared.selectExpr(
         *("doc_id", "band", "segment", "signature", "first"),
         f"{per_segment} * segments - probes AS spare",
         f"stack(2, {of_wholes}, {of_deletions}) AS (probe, cut, cost)",
     )
-    # A second probe is priced together with the first, so it is always left out before the first is.
+    # A second probe is void without the first, even if it is free. Priced together, it is always left out before it.
     price = F.sum("cost").over(Window.partitionBy("doc_id", "band", "segment").orderBy("probe"))
     dearest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("price"), F.desc("probe"), "segment")
     return (
-        reads.where("cost > 0")
+        reads.where(f"cost IS NOT NULL AND probe <= {per_segment}")
         .repartition("doc_id")
         .withColumn("price", price)
         .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where("rank > spare")
+        .where("rank > spare AND cost > 0")
         .select("doc_id", "signature", "cut", "cost", "first")
     )
