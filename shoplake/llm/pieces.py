@@ -25,8 +25,8 @@ from shoplake.llm.tables import text_or_empty
 
 ID_TYPE = np.dtype("<i4")
 
-MEMO_WORDS = 1 << 20
-MEMO_WORD_LENGTH = 48
+# A worker starts its memo of encoded words afresh at this size, which holds about a million.
+MEMO_BYTES = 32 * 1024 * 1024
 
 # Latin, Greek or Cyrillic letters, which normalisation leaves as letters, and then perhaps closing punctuation.
 # The dotted capital I is left out, since its lower case ends in a mark.
@@ -43,7 +43,7 @@ class WordTokenizer:
 
     def __init__(self, path: str | Path):
         self._tokenizer = Tokenizer.from_file(str(path))
-        self._memo: dict[str, bytes] = {}
+        self._memo = self._encoded(pa.array([], pa.string()))
         probe = " It's 42\t\tWords,\r\n OR?!\vso\f. "
         if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"The tokenizer in {path} does not encode word by word")
@@ -52,26 +52,25 @@ class WordTokenizer:
         """The ids of all texts in a row, and the bounds of each text among them."""
         words = split_words(texts)
         letters, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
-        parts = pc.coalesce(pc.ascii_lower(letters), words.vocabulary), marks.fill_null("")
-        of_words = pc.binary_join_element_wise(*map(self._packed_ids, parts), pa.scalar(b"", pa.large_binary()))
-        packed, bounds = utf8_bytes(of_words.take(words.ids))
+        stems = pc.coalesce(pc.ascii_lower(letters), words.vocabulary)
+        parts = self._packed_ids(pa.concat_arrays([stems, marks.fill_null("")]).cast(pa.string()))
+        of_words = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], b"")
+        packed, bounds = utf8_bytes(of_words.cast(pa.large_binary()).take(words.ids))
         return packed.view(ID_TYPE), bounds[bounds_of(words.counts)] // ID_TYPE.itemsize
 
     def _packed_ids(self, parts: pa.Array) -> pa.Array:
-        distinct = parts.dictionary_encode()
-        words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._memo) > MEMO_WORDS:
-            self._memo.clear()
-        packed = list(map(self._memo.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        encoding = self._tokenizer.encode([words[at] for at in missing], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = bounds_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(missing))) * ID_TYPE.itemsize
-        for at, start, end in zip(missing, bounds.tolist(), bounds[1:].tolist()):
-            packed[at] = ids[start:end]
-            if len(words[at]) <= MEMO_WORD_LENGTH:
-                self._memo[words[at]] = packed[at]
-        return pa.array(packed, pa.large_binary()).take(distinct.indices)
+        known = self._memo.filter(pc.is_in(self._memo["word"], parts))
+        fresh = self._encoded(parts.filter(pc.invert(pc.is_in(parts, known["word"]))).unique())
+        kept = self._memo if self._memo.nbytes < MEMO_BYTES else known
+        self._memo, needed = pa.concat_batches([kept, fresh]), pa.concat_batches([known, fresh])
+        return needed["ids"].take(pc.index_in(parts, needed["word"]))
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
+        bounds = bounds_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words))) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.record_batch({"word": words, "ids": pa.Array.from_buffers(pa.binary(), len(words), buffers)})
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: WordTokenizer, capacity: int, end_id: int) -> DataFrame:
