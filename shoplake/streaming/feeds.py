@@ -28,6 +28,10 @@ Writer = Callable[[DataFrame, Refresh], None]
 
 POLL_SECONDS = 1
 
+# Spark counts input rows once for each time that a plan names its source. A feed that names it more often than once
+# observes its `messages` under this name.
+ARRIVALS = "arrivals"
+
 # A query takes its settings from the session as it starts, so feeds that need their own start one at a time.
 _STARTING = threading.Lock()
 

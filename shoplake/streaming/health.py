@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.schemas import TableSpec, ddl
 from shoplake.sinks.files import FileTable
 from shoplake.sources.messages import KafkaTopic, MessageStore
-from shoplake.streaming.feeds import Feed
+from shoplake.streaming.feeds import ARRIVALS, Feed
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +78,7 @@ class HealthMonitor:
         position = self._positions.setdefault(feed.name, _Position())
         for report in feed.new_refreshes():
             measured = feed.ledger.of(report.batchId)
-            # Spark counts a message once for every pass that the feed makes over it.
-            messages = measured.get("messages", report.numInputRows)
+            messages = report.observedMetrics.get(ARRIVALS, {"messages": report.numInputRows})["messages"]
             rate = report.inputRowsPerSecond or report.processedRowsPerSecond
             self._advance(position, report, messages)
             self._record(
