@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
-from shoplake.workspace import materialize
+from shoplake.workspace import materialize, rolling_store
 
 STEPS_PER_WRITE = 5
 
@@ -29,10 +29,11 @@ def _propagate(values: DataFrame, terms: DataFrame, steps: int) -> DataFrame:
     """
     terms = materialize(terms.toDF("id", "from_id", "factor", "constant"), "terms")
     new_value = F.sum(F.col("factor") * F.col("value") + F.col("constant")).alias("value")
+    store = rolling_store(values.sparkSession)
     for step in range(1, steps + 1):
         values = lookup(terms, values.toDF("from_id", "value"), ["from_id"]).groupBy("id").agg(new_value)
         if step % STEPS_PER_WRITE == 0:
-            values = materialize(values, "values")
+            values = store(values, "values")
     return values.toDF("id", "value")
 
 
@@ -92,13 +93,14 @@ def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
     edges = materialize(edges, "edges")
     origin = start.select("node", F.lit(0).alias("depth"), F.when(F.lit(False), F.col("node")).alias("previous"))
     frontier, levels = materialize(origin, "level"), []
+    fold = rolling_store(edges.sparkSession)
     while True:
         levels.append(frontier)
         reached = reduce(DataFrame.union, levels)
         if frontier.isEmpty():
             return reached
         if len(levels) > _MAX_UNION:
-            reached = materialize(reached, "levels")
+            reached = fold(reached, "levels")
             levels = [reached]
         arrivals = (
             edges.join(frontier, F.col("source") == F.col("node"))

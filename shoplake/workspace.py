@@ -66,6 +66,20 @@ def temporary_store(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+def rolling_store(spark: SparkSession) -> Store:
+    """A `materialize` for the state of a loop. Once a table is complete, the one before it is removed."""
+    folders: list[storage.OwnFolder] = []
+
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        folders.append(storage.OwnFolder(spark, scratch_path(spark, "rolling")))
+        stored = _written(rows, f"{folders[-1].path}/{label}")
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return store
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
