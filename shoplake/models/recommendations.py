@@ -9,14 +9,12 @@ scored against the catalogue: the work is a constant number of rows per purchase
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.baskets import with_basket_sizes
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import blocked_join, lookup
 from shoplake.operators.ordered import top_per_group, with_running
-from shoplake.operators.repeats import repeat
-from shoplake.session import shuffle_partitions
 from shoplake.workspace import materialize
 
 SUGGESTIONS = 10
@@ -25,6 +23,12 @@ SUGGESTIONS = 10
 LABELS = 8
 PROPAGATIONS = 2
 
+# A chart is stored and joined in pages of this many products.
+PAGE_SIZE = 32
+
+# A buyer's candidates are scored in one part, or task, for every so many purchases of theirs.
+PURCHASES_PER_PART = 1000
+
 # The label whose chart is the best-seller list. All other labels are non-negative.
 _EVERYONE = -1
 
@@ -57,11 +61,16 @@ def buyer_tastes(purchases: DataFrame, labels: int = LABELS, propagations: int =
     return tastes
 
 
+def _page_of(chart_rank: Column) -> Column:
+    return F.ceil(chart_rank / PAGE_SIZE)
+
+
 class Recommender:
     """A model learned from distinct (user_id, product_id) purchases."""
 
     def __init__(self, purchases: DataFrame, count: int = SUGGESTIONS):
         self._count = count
+        self._depth = F.col("basket_size") + count
         self._purchases = with_basket_sizes(purchases)
         buyers = self._purchases.select("user_id", "basket_size").distinct()
         general = buyers.withColumns({"label": F.lit(_EVERYONE), "weight": F.lit(1.0)})
@@ -69,12 +78,15 @@ class Recommender:
 
         votes = self._purchases.join(self._tastes, "user_id").groupBy("label", "product_id")
         masses = votes.agg(F.sum("weight").alias("mass"))
-        totals = self._tastes.groupBy("label").agg(F.sum(F.col("weight") * F.col("basket_size")).alias("total"))
+        total = F.sum(F.col("weight") * F.col("basket_size"))
+        totals = self._tastes.groupBy("label").agg(total.alias("total"), F.max(self._depth).alias("deepest"))
         share = (F.col("mass") / F.col("total")).cast("float")
-        shares = lookup(masses, totals, ["label"]).select("label", "product_id", share.alias("share"))
+        shares = lookup(masses, totals, ["label"]).select("label", "product_id", "deepest", share.alias("share"))
         entries = materialize(shares, "shares").withColumns({"_negated": -F.col("share"), "_one": F.lit(1)})
         ranked = with_running(entries, ["label"], ["_negated", "product_id"], F.sum, "_one", "chart_rank")
-        self._charts = materialize(ranked.drop("_negated", "_one"), "charts")
+        pages = ranked.where("chart_rank <= deepest").groupBy("label", _page_of(F.col("chart_rank")).alias("page"))
+        listed = F.collect_list(F.struct("chart_rank", "product_id", "share"))
+        self._charts = materialize(pages.agg(listed.alias("entries")), "charts")
 
     def suggest(self) -> DataFrame:
         """Each buyer's best unbought products, as (user_id, suggestion_rank, product_id, score)."""
@@ -94,16 +106,25 @@ class Recommender:
     def _chart_toppers(self, tastes: DataFrame) -> DataFrame:
         """For each taste, enough of its chart to fill the buyer's list even if all they bought is at the top.
 
-        A chart is copied for each of as many lanes as there are tasks, so its buyers do not meet on a few ranks.
+        Tastes meet whole pages, which are unpacked only after the join. A popular page is spread over many tasks.
         """
-        lane = F.pmod(F.xxhash64("user_id"), shuffle_partitions(tastes.sparkSession))
-        wanted = tastes.withColumns({"lane": lane, "depth": F.col("basket_size") + self._count})
-        deepest = wanted.groupBy("label", "lane").agg(F.max("depth").alias("depth"))
-        charts = repeat(deepest, F.col("depth"), "chart_rank").drop("depth").join(self._charts, ["label", "chart_rank"])
-        return repeat(wanted, F.col("depth"), "chart_rank").join(charts, ["label", "lane", "chart_rank"])
+        wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of(self._depth))))
+        pages = blocked_join(self._charts, wanted, ["label", "page"])
+        entries = pages.select("user_id", "basket_size", "weight", F.inline("entries"))
+        return entries.where(F.col("chart_rank") <= self._depth)
 
     def _best_unbought(self, tastes: DataFrame) -> DataFrame:
-        score = F.round(F.sum(F.col("weight") * F.col("share")), 12).alias("score")
-        unbought = self._chart_toppers(tastes).groupBy(*_PAIR).agg(score).join(self._purchases, _PAIR, "left_anti")
+        """Candidates are shuffled once, with the purchases that rule them out. Only each part's best travel on."""
+        part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("basket_size") / PURCHASES_PER_PART)).alias("part")
+        points = (F.col("weight") * F.col("share")).alias("points")
+        offered = self._chart_toppers(tastes).select(*_PAIR, part, points, F.lit(False).alias("bought"))
+        bought = self._purchases.select(*_PAIR, part, F.lit(0.0).alias("points"), F.lit(True).alias("bought"))
+        unbought = (
+            offered.unionByName(bought)
+            .repartition("user_id", "part")
+            .groupBy(*_PAIR, "part")
+            .agg(F.round(F.sum("points"), 12).alias("score"), F.bool_or("bought").alias("bought"))
+            .where(~F.col("bought"))
+        )
         ranked = top_per_group(unbought, ["user_id"], [F.desc("score"), "product_id"], self._count, "suggestion_rank")
         return ranked.select("user_id", "suggestion_rank", "product_id", "score")
