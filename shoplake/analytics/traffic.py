@@ -13,6 +13,9 @@ from shoplake.workspace import materialize
 SKETCH_DEPTH = 3
 SKETCH_WIDTH = 2048
 
+# In a `section_rollup`, one task counts the sections of about this many clicks at most.
+CLICKS_PER_TASK = 400_000
+
 
 def top_pages(clicks: DataFrame, limit: int = 10) -> DataFrame:
     """Each hour's busiest pages, with their busiest minute and their share of all views in that hour."""
@@ -33,16 +36,30 @@ def top_pages(clicks: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def section_rollup(clicks: DataFrame) -> DataFrame:
-    """Daily views and distinct visitors of the root and of every leading part of each page's path."""
-    views = having(clicks, "url", "event_timestamp")
+    """Daily views and distinct visitors of the root and of every leading part of each page's path.
+
+    Sections are counted per visitor and hour, which spreads a busy visitor over tasks, and then per visitor and day.
+    Those counts take far more memory than their shuffled bytes, by which Spark would size the tasks, so the number
+    of tasks follows the number of clicks instead. The clicks are read twice, so pass a stored table.
+    """
+    tasks = max(clicks.sparkSession.sparkContext.defaultParallelism, clicks.count() // CLICKS_PER_TASK + 1)
+    day, hour = F.to_date("event_timestamp").alias("event_date"), F.hour("event_timestamp").alias("hour")
     section = F.concat(F.lit("/"), F.array_join(F.slice("segments", 1, F.col("depth")), "/"))
-    return (
-        views.groupBy(F.to_date("event_timestamp").alias("event_date"), "url", "userid")
-        .count()
+    hourly = (
+        having(clicks, "url", "event_timestamp")
+        .select(day, hour, "userid", "url")
+        .repartition(tasks, "event_date", "hour", "userid")
         .withColumn("segments", path_segments(F.col("url")))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("segments"))))
-        .groupBy("event_date", section.alias("section_path"), "depth")
-        .agg(F.sum("count").alias("view_count"), F.count_distinct("userid").alias("visitor_count"))
+        .groupBy("event_date", "hour", "userid", section.alias("section_path"), "depth")
+        .count()
+    )
+    return (
+        hourly.repartition(tasks, "event_date", "section_path", "userid")
+        .groupBy("event_date", "section_path", "depth", "userid")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("event_date", "section_path", "depth")
+        .agg(F.sum("count").alias("view_count"), F.count("userid").alias("visitor_count"))
     )
 
 
