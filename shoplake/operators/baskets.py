Pair up each basket once in products_bought_together

Symptom: products_bought_together shuffled 77.7 MB for 13 MB of orders, against 2.3 MB for a tenth of the rows.
Evidence: The basket self-join ran twice, once to list candidate pairs and once to count them, so the baskets were scanned and shuffled four times and the pairs three times, with arrays as keys.
Fix: Candidates keep their count and add the buyers that the lookup confirms. Both sides of the self-join share one shuffle of plain columns, without baskets too small for a larger set. frequent_product_sets uses the same join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 459 -> 300 s, shuffle 0.77 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 159 MB; at 6 GB of input CPU 1209 -> 896 s, shuffle 4.65 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.73 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 393 -> 371 s, shuffle 0.67 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 138 MB.

@@ -90,14 +90,18 @@ class ProductSets:
     """The sets of `size` products that at least `min_buyers` users bought, where `min_buyers` is 2 or more.
 
     `holdings` has a row (products, user_id, basket_size) for every buyer of such a set, and may have rows
-    for rarer sets too. `products` is sorted.
+    for rarer sets too. `products` is sorted. `counted` has the sets' (products, buyer_count), where those
+    can be had for less than by counting the holdings.
     """
 
-    def __init__(self, holdings: DataFrame, purchases: DataFrame, size: int, min_buyers: int):
+    def __init__(
+        self, holdings: DataFrame, purchases: DataFrame, size: int, min_buyers: int, counted: DataFrame | None = None
+    ):
         self.holdings = holdings
         self.purchases = purchases
         self.size = size
         self.min_buyers = min_buyers
+        self._counted = counted
 
     @classmethod
     def singles(cls, purchases: DataFrame, min_buyers: int) -> "ProductSets":
@@ -108,7 +112,9 @@ class ProductSets:
 
     def counts(self) -> DataFrame:
         """The sets as (products, buyer_count)."""
-        counted = self.holdings.groupBy("products").agg(F.count("*").alias("buyer_count"))
+        counted = self._counted
+        if counted is None:
+            counted = self.holdings.groupBy("products").agg(F.count("*").alias("buyer_count"))
         return counted.where(F.col("buyer_count") >= self.min_buyers)
 
     def stored(self) -> "ProductSets":
@@ -116,47 +122,73 @@ class ProductSets:
         return ProductSets(materialize(self.holdings, "holdings"), self.purchases, self.size, self.min_buyers)
 
     def grow(self) -> "ProductSets":
-        """The sets with one more product: unions of two sets that differ only in their last product."""
+        """The sets with one more product: unions of two sets that differ only in their last product.
+
+        A candidate keeps the number of baskets it was found in, so counting the sets pairs up no basket again.
+        """
         found = self._unions(materialize(self._without_largest_buyers(), "small-baskets"))
-        candidates = found.select("products", "product_id", "set_aside").distinct()
-        suspects = candidates.select("products", "product_id", F.inline("set_aside"))
-        confirmed = suspects.join(self.purchases, ["user_id", "product_id"], "left_semi")
-        columns = self.holdings.columns
-        holdings = found.select(columns).union(confirmed.select(columns))
-        return ProductSets(holdings, self.purchases, self.size + 1, self.min_buyers)
+        candidates = found.groupBy(*self._members, "product_id", "set_aside").agg(F.count("*").alias("found_in"))
+        # No list is empty. A plain explode would test for that on one side of the pairing, and so split its shuffle.
+        suspects = candidates.withColumn("user_id", F.explode_outer("set_aside"))
+        looked_up = suspects.join(self.purchases.where(self._has_more), ["user_id", "product_id"], "left")
+        is_confirmed = F.isnotnull("basket_size")
+
+        products = F.sort_array(F.array(*self._members, "product_id")).alias("products")
+        holding = [products, "user_id", "basket_size"]
+        holdings = found.select(holding).union(looked_up.where(is_confirmed).select(holding))
+        counted = (
+            looked_up.where(is_confirmed | (F.col("found_in") >= self.min_buyers))
+            .groupBy(products)
+            .agg((F.max("found_in") + F.count_if(is_confirmed)).alias("buyer_count"))
+        )
+        return ProductSets(holdings, self.purchases, self.size + 1, self.min_buyers, counted)
+
+    @property
+    def _members(self) -> list[str]:
+        """Names for a set's products as plain columns, which cost less to sort and shuffle than an array."""
+        return [f"member_{index}" for index in range(self.size)]
+
+    @property
+    def _has_more(self) -> Column:
+        """Whether a buyer has enough products to hold a larger set."""
+        return F.col("basket_size") > self.size
 
     def _without_largest_buyers(self) -> DataFrame:
-        """The holdings less each set's largest buyers, who are listed in `set_aside`, smallest first."""
+        """The holdings less each set's largest buyers, whose ids are listed in `set_aside`, smallest first.
+
+        `threshold` is the basket size of the first of them.
+        """
+        members = [F.col("products")[index].alias(name) for index, name in enumerate(self._members)]
+        holdings = self.holdings.where(self._has_more).select(*members, "user_id", "basket_size")
         buyer = F.struct("basket_size", "user_id")
         by_size = [F.desc("basket_size"), F.desc("user_id")]
-        largest = top_per_group(self.holdings, ["products"], by_size, self.min_buyers - 1, "position")
-        set_aside = largest.groupBy("products").agg(F.sort_array(F.collect_list(buyer)).alias("set_aside"))
-        return lookup(self.holdings, set_aside, ["products"]).where(buyer < F.col("set_aside")[0])
+        largest = top_per_group(holdings, self._members, by_size, self.min_buyers - 1, "position")
+        set_aside = largest.groupBy(*self._members).agg(F.sort_array(F.collect_list(buyer)).alias("set_aside"))
+        return (
+            lookup(holdings, set_aside, self._members)
+            .where(buyer < F.col("set_aside")[0])
+            .withColumns({"threshold": F.col("set_aside")[0]["basket_size"], "set_aside": F.col("set_aside.user_id")})
+        )
 
     def _unions(self, holdings: DataFrame) -> DataFrame:
         """A row for each union and buyer who is left in both of its halves.
 
-        All other buyers of the union were set aside by the half with the lower threshold. That half gives
-        `set_aside`, and `product_id` is the product of the other half, which those buyers may have too.
+        All other buyers of the union were set aside by the half with the lower threshold. That half gives the members
+        and `set_aside`, and `product_id` is the product of the other half, which those buyers may have too.
         """
+        *prefix, last = self._members
         blocks = F.ceil(F.col("basket_size") / BLOCK_SIZE)
-        halves = holdings.select(
-            "user_id",
-            "basket_size",
-            F.slice("products", 1, self.size - 1).alias("prefix"),
-            F.struct(F.element_at("products", -1).alias("last"), "set_aside").alias("half"),
+        # Every two blocks of a basket meet in one tile. Both sides of the join are alike, so they share one shuffle.
+        tiled = (
+            holdings.withColumn("block", F.pmod(F.xxhash64(last), blocks))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
         )
-        left = halves.withColumn("block", F.pmod(F.xxhash64("half.last"), blocks)).withColumnRenamed("half", "a")
-        right = halves.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumnRenamed("half", "b")
-        a_is_lower = F.col("a.set_aside")[0] <= F.col("b.set_aside")[0]
+        lower_half = [f"a.{name}" for name in (*self._members, "set_aside")]
         return (
-            left.join(right, ["user_id", "basket_size", "prefix", "block"])
-            .where("a.last < b.last")
-            .select(
-                F.concat("prefix", F.array("a.last", "b.last")).alias("products"),
-                "user_id",
-                "basket_size",
-                F.when(a_is_lower, F.col("b.last")).otherwise(F.col("a.last")).alias("product_id"),
-                F.when(a_is_lower, F.col("a.set_aside")).otherwise(F.col("b.set_aside")).alias("set_aside"),
-            )
+            tiled.alias("a")
+            .join(tiled.alias("b"), ["user_id", "basket_size", *prefix, "tile"])
+            .where("a.block <> b.block OR (a.block = a.partner AND b.block = b.partner)")
+            .where(f"(a.threshold, a.set_aside, a.{last}) < (b.threshold, b.set_aside, b.{last})")
+            .select(*lower_half, F.col(f"b.{last}").alias("product_id"), "user_id", "basket_size")
         )
