@@ -44,6 +44,10 @@ ROCKSDB_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Lets a task write two folders side by side, where Spark would sort its rows first. Spark reads this both when it plans
+# a write and when it runs it, so never change it on a session that other jobs are using.
+UNSORTED_SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""

@@ -27,9 +27,13 @@ class Refresh:
         """A refresh outside any stream."""
         return cls(spark, number, scratch_path(spark, "refresh"))
 
-    def store(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute `rows` into the folder and return a scan of them."""
-        rows.write.parquet(f"{self.folder}/{name}", mode="overwrite")
+    def store(self, rows: DataFrame, name: str, split_by: str | None = None) -> DataFrame:
+        """Compute `rows` into the folder and return a scan of them.
+
+        Each value of the column `split_by` gets a folder of its own, so that a scan for one skips the others.
+        """
+        writer = rows.write.partitionBy(split_by).option("partitionOverwriteMode", "static") if split_by else rows.write
+        writer.parquet(f"{self.folder}/{name}", mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(storage.literal(f"{self.folder}/{name}"))
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

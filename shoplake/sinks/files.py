@@ -92,11 +92,25 @@ class FileTable:
         """Add `rows` without looking at what is stored."""
         self._writer(self._arranged(rows)).save(self.path, mode="append")
 
-    def insert_missing(self, rows: DataFrame, partitions: Collection[str], near: Column) -> None:
-        """Add those of the distinct `rows` whose key is not among the rows of `partitions` that pass `near`."""
+    def opens_partition(self) -> Column:
+        """Whether a row belongs in a partition that is not stored yet, so that its key cannot be stored either.
+
+        Never null. An interrupted swap is finished first, since it may hide a stored partition.
+        """
+        self._finish_swaps()
+        # One text carries all names into the JVM, where `isin` would take a call for each.
+        names = ", ".join(map(repr, sorted(self.partitions())))
+        return F.expr(f"(CAST({self._layout.expression} AS string) NOT IN ({names})) IS TRUE" if names else "true")
+
+    def insert_missing(self, rows: DataFrame, partitions: Collection[str], near: Column, is_new: Column) -> None:
+        """Add those of the distinct `rows` whose key is not among the rows of `partitions` that pass `near`.
+
+        Rows that pass `is_new`, which is never null, are added without being compared.
+        """
         self._finish_swaps()
-        known = matching(self.read(partitions).where(near), rows, self.spec.key)
-        self.insert(without(rows, known, self.spec.key))
+        doubtful = rows.where(~is_new)
+        known = matching(self.read(partitions).where(near), doubtful, self.spec.key)
+        self.insert(without(doubtful, known, self.spec.key).union(rows.where(is_new)))
 
     def consolidate(self, partitions: Partitions, after: int = CONSOLIDATE_AFTER) -> None:
         """Write those of `partitions` anew, in few files, that hold the files of `after` writes or more."""

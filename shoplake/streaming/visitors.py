@@ -21,7 +21,7 @@ from shoplake.operators.ordered import with_nearest
 from shoplake.operators.sessions import CLICK_ORDER, SESSION_GAP, join_pieces, number_sessions, session_pieces
 from shoplake.operators.versions import change_set
 from shoplake.schemas import ADD_TO_CART, CHECKOUT, CLICK_COLUMNS, Partitioning, TableSpec, ddl
-from shoplake.session import together
+from shoplake.session import UNSORTED_SPLIT_SETTINGS, overridden, together
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.files import CONSOLIDATE_AFTER, FileTable
 from shoplake.sinks.journal import JournalTable
@@ -107,13 +107,17 @@ def start_unique_clicks(clicks: DataFrame, table: FileTable, schedule: Schedule)
     """Write each event once to `UNIQUE_CLICKS`, however long after the first delivery a copy arrives.
 
     Copies agree in all five click columns. The event id alone would merge different events, because senders
-    restart their count.
+    restart their count. A copy therefore falls in its original's hour, and events of a new hour need no comparing.
     """
+    time, in_new_hour = F.col("event_timestamp"), F.col("in_new_hour")
 
     def write(arrived: DataFrame, refresh: Refresh) -> None:
-        events, time = refresh.store(arrived.distinct(), "events"), F.col("event_timestamp")
-        reach = Reach.of(events, time, time)
-        table.insert_missing(events, reach.hours, reach.touches("event_timestamp"))
+        marked = arrived.distinct().withColumn("in_new_hour", table.opens_partition())
+        # Spark gives each feed a session of its own, so the settings reach no other job.
+        with overridden(arrived.sparkSession, UNSORTED_SPLIT_SETTINGS):
+            events = refresh.store(marked, "events", split_by="in_new_hour")
+        reach = Reach.of(events.where(~in_new_hour), time, time)
+        table.insert_missing(events, reach.hours, reach.touches("event_timestamp"), is_new=in_new_hour)
         _tidy(table, reach, refresh)
 
     return start_feed(table.spec.name, having(clicks, "event_timestamp").select(*CLICK_COLUMNS), write, schedule)
