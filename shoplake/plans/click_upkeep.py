@@ -13,7 +13,7 @@ from shoplake.operators.conform import conform_values, fits, require_key
 from shoplake.operators.versions import latest_per_key
 from shoplake.operators.windows import page_views
 from shoplake.schemas import CLICK_COLUMNS, FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, Partitioning, TableSpec
-from shoplake.session import overridden, together
+from shoplake.session import UNSORTED_SPLIT_SETTINGS, overridden, own_session, together
 from shoplake.sinks.base import KeyedTable, Refresh, Table
 from shoplake.sinks.files import FileTable
 from shoplake.sources.lake import read_archived_clicks
@@ -36,8 +36,13 @@ COMPACTED_CLICKS = TableSpec(
 
 def rebuild_page_views(spark: SparkSession, lake: str, tables: Sequence[Table], quarantine: Table) -> None:
     """Replace the page-view fact in each table by a count of the lake's whole click archive, with no lateness limit."""
-    counts = materialize(page_views(read_archived_clicks(spark, lake)), "page-views")
-    accepted, rejected = conform_values(counts, FACT_PAGE_VIEWS)
+    session = own_session(spark)
+    marked = page_views(read_archived_clicks(session, lake)).withColumn("fits", fits(FACT_PAGE_VIEWS))
+    with overridden(session, UNSORTED_SPLIT_SETTINGS):
+        counts = materialize(marked, "page-views", split_by="fits")
+    # The tables and the quarantine each scan only the folder of their own counts.
+    accepted = conform_values(counts.where("fits"), FACT_PAGE_VIEWS).accepted
+    rejected = conform_values(counts.where("NOT fits"), FACT_PAGE_VIEWS).rejected
     together(spark, *[partial(table.replace, accepted) for table in tables], partial(quarantine.replace, rejected))
 
 

@@ -82,6 +82,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose settings can be changed without affecting other jobs."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

@@ -41,13 +41,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage, lets later steps read only the columns they need, and gives the planner the
-    true size, so that the result is broadcast only if it really is small.
+    true size, so that the result is broadcast only if it really is small. Each value of the column
+    `split_by` gets a folder of its own, so that a scan for one skips the others.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    return _written(rows, scratch_path(rows.sparkSession, label), split_by)
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
@@ -80,6 +81,6 @@ def rolling_store(spark: SparkSession) -> Store:
     return store
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))

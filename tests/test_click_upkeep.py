@@ -1,5 +1,6 @@
-"""Repairing and compacting the click tables."""
+"""Rebuilding, repairing and compacting the click tables."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -8,14 +9,53 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.conform import KeyViolationError
 from shoplake.plans import click_upkeep
-from shoplake.schemas import FACT_PAGE_VIEWS
+from shoplake.schemas import FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, MESSAGE_COLUMNS
 from shoplake.sinks.base import Refresh
 from shoplake.sinks.files import FileTable
+from shoplake.sources.lake import import_archive
+from shoplake.streaming.counts import PAGE_VIEW_QUARANTINE
 from tests.support import assert_rows, at, frame, minute
+from tests.test_refresh_cost import rows_read_by
 
 LOG_COLUMNS = {**FACT_PAGE_VIEWS.columns, "refreshed_at": "timestamp"}
 
 
+def lake_of(spark, folder: Path, clicks: list[tuple[str | None, str | None]]) -> str:
+    """A lake whose archive holds these (url, time of day) clicks."""
+    payloads = [json.dumps({"url": url, "timestamp": clock and at(clock).isoformat()}) for url, clock in clicks]
+    messages = [(number, at("12:00"), payload.encode()) for number, payload in enumerate(payloads)]
+    import_archive(frame(spark, MESSAGE_COLUMNS, messages), str(folder))
+    return str(folder)
+
+
+def test_a_rebuild_reads_each_click_and_each_count_once(spark, tmp_path):
+    clicks = [(None, "10:00"), *[(f"/{number}", "10:00") for number in range(999)]]
+    lake = lake_of(spark, tmp_path, clicks)
+    table, quarantine = (FileTable.scratch(spark, spec) for spec in (FACT_PAGE_VIEWS_BY_DAY, PAGE_VIEW_QUARANTINE))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", lake)
+    try:
+        click_upkeep.rebuild_page_views(spark, lake, [table], quarantine)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_read_by(spark, lake) == 2 * len(clicks)
+    assert (table.read().count(), quarantine.read().count()) == (999, 1)
+
+
+def test_a_rebuild_replaces_tables_and_quarantine_even_if_either_gets_no_rows(spark, tmp_path):
+    specs = (FACT_PAGE_VIEWS, FACT_PAGE_VIEWS_BY_DAY, PAGE_VIEW_QUARANTINE)
+    *tables, quarantine = (FileTable.scratch(spark, spec) for spec in specs)
+    good = [("/a", "10:00"), ("/a", "10:00"), ("", "10:01"), ("é" * 255, "10:00:59"), ("/untimed", None)]
+    bad = [(None, "10:00"), (None, "10:00"), ("x" * 256, "10:00"), (None, None)]
+    counted = [minute("10:00", "/a", 2), minute("10:01", "", 1), minute("10:00", "é" * 255, 1)]
+    refused = [(*minute("10:00", None, 2), "null_key"), (*minute("10:00", "x" * 256, 1), "text_too_long")]
+    archives = [(good + bad, counted, refused), (good, counted, []), (bad, [], refused), ([], [], [])]
+    for number, (clicks, accepted, rejected) in enumerate(archives):
+        click_upkeep.rebuild_page_views(spark, lake_of(spark, tmp_path / str(number), clicks), tables, quarantine)
+        for table in tables:
+            assert_rows(table.read(), accepted)
+        assert_rows(quarantine.read(), rejected)
+
+
 def test_a_repair_raises_counts_but_never_lowers_one(spark):
     table = FileTable.scratch(spark, FACT_PAGE_VIEWS)
     untouched = [minute("10:00", "/right", 1), minute("10:00", "/ahead", 5), minute("11:00", "/unarchived", 1)]

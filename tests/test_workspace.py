@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoplake import storage
-from shoplake.workspace import rolling_store, temporary_store
+from shoplake.session import UNSORTED_SPLIT_SETTINGS, overridden, own_session
+from shoplake.workspace import materialize, rolling_store, temporary_store
 from tests.support import assert_rows
 
 
@@ -31,3 +32,19 @@ def test_temporary_tables_end_with_their_block(spark):
         file = store(spark.range(2), "numbers").inputFiles()[0]
         assert storage.exists(spark, file)
     assert not storage.exists(spark, file)
+
+
+def test_rows_are_split_without_a_sort_and_without_changing_the_shared_session(spark):
+    session, settings = own_session(spark), spark.conf.getAll
+    assert session.conf.getAll == settings
+    numbers = session.range(1000, numPartitions=1).withColumn("odd", F.col("id") % 2 == 1)
+    with overridden(session, UNSORTED_SPLIT_SETTINGS):
+        stored = materialize(numbers, "numbers", split_by="odd")
+        assert spark.conf.getAll == settings
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    [stage] = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    metrics = context.statusStore().lastStageAttempt(stage)
+    assert (metrics.outputRecords(), metrics.peakExecutionMemory()) == (1000, 0)
+    assert_rows(stored.where("odd"), [(number, True) for number in range(1, 1000, 2)])
