@@ -43,5 +43,6 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    # No column is renamed, so rows that are on the left of one such join and the right of another share one shuffle.
+    same_key = [F.col(f"_rows.{key}").eqNullSafe(F.col(f"_others.{key}")) for key in keys]
+    return rows.alias("_rows").join(others.alias("_others"), same_key, how)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shoplake.analytics import queries
 from shoplake.operators.clicks import parse_clicks
-from shoplake.operators.joins import blocked_join, lookup
+from shoplake.operators.joins import blocked_join, lookup, matching, without
 from shoplake.operators.windows import page_views
 from shoplake.session import overridden
 from shoplake.sources.raw_tables import read_spread, read_table
-from tests.support import rows_of, sample_shop
+from shoplake.workspace import materialize
+from tests.support import frame, rows_of, sample_shop
 
 # With these, a few megabytes are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -41,6 +42,16 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, plan_of):
         assert "SortMergeJoin(skew=true)" in plan_of(largest)
 
 
+def test_rows_on_both_sides_of_two_key_filters_are_scanned_and_shuffled_once(spark, plan_of):
+    columns = {"key": "string", "time": "int"}
+    arrived = materialize(frame(spark, columns, [(None, 1), ("", 1), ("", 1), ("a", None)]), "arrived")
+    stored = materialize(frame(spark, columns, [(None, 1), ("a", None), ("a", None), ("b", 1)]), "stored")
+    with overridden(spark, AS_IF_LARGE):
+        missing = without(arrived, matching(stored, arrived, list(columns)), list(columns))
+        assert missing.collect() == [("", 1), ("", 1)]
+        assert plan_of(missing).partition("Initial Plan")[0].count("FileScan") == 2
+
+
 def test_a_report_on_the_current_fact_reads_one_date_of_each_snapshot(spark, shops, plan_of):
     pushed = re.findall("PushedFilters: .*", plan_of(queries.revenue_cube(spark, shops["sample"]), "formatted"))
     # Each snapshot is scanned for the ids to refuse, and again for its values.
